@@ -1,7 +1,8 @@
-"""Orders that keep every schema rule and still look wrong."""
+"""Audits of stored data: broken rules, copies that differ, and orders that merely look wrong."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,70 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import later_than
 from tillroll.functions.money import GRAND_TOTAL
+from tillroll.operators import union_all
+from tillroll.operators.integrity import Rule, bad_rows, check_table, with_reasons
 from tillroll.operators.ordering import scan_in_order
+from tillroll.operators.skew import lookup
 from tillroll.operators.updates import with_line_totals
-from tillroll.schema import ORDER_ITEMS, ORDERS
+from tillroll.schema import ORDER_ITEMS, ORDERS, TABLES, Table
+from tillroll.session import run_for_each
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, read
+from tillroll.sources.tables import Source, Tables, read, read_all
+
+
+def audit_table(tables: Tables, table: Table) -> DataFrame:
+    """A stored table with ``reasons``: broken schema rules, and totals that their lines deny."""
+    checked = check_table(tables[table], table, tables)
+    if table is not ORDERS:
+        return checked
+    stale = Rule("total_amount", "not_sum_of_lines", F.expr("total_amount != line_total"))
+    totalled = with_line_totals(checked, tables[ORDER_ITEMS])
+    return with_reasons(totalled, [stale]).select(*checked.columns)
+
+
+def audit_database(spark: SparkSession, source: Source) -> DataFrame:
+    """For each rule that the seven tables break, the number of ``bad_rows`` and an id to look at.
+
+    Anyone can write to a Parquet folder, so stored data has to be checked again from time to time.
+    """
+    tables = read_all(spark, source)
+
+    def findings(table: Table) -> DataFrame:
+        return bad_rows(audit_table(tables, table)).select(
+            F.lit(table.name).alias("table_name"),
+            F.explode(F.split("reasons", ",")).alias("reason"),
+            F.col(table.key[0]).alias("id"),
+        )
+
+    return (
+        union_all(run_for_each(spark, findings, TABLES).values())
+        .groupBy("table_name", "reason")
+        .agg(F.count("*").alias("bad_rows"), F.min("id").alias("first_id"))
+    )
+
+
+def table_checksums(spark: SparkSession, source: Source) -> DataFrame:
+    """Each table's row count and a 64-bit ``checksum`` of all its values, in any order of rows.
+
+    Equal counts don't show that a copy is faithful. This does, with one scan and no large shuffle.
+    """
+
+    def summarise(table: Table) -> DataFrame:
+        # The hash skips nulls, so it is told where they are.
+        row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        return read(spark, source, table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.bit_xor(row_hash)).alias("checksum"),
+        )
+
+    return union_all(map(summarise, TABLES))
+
+
+def differing_tables(spark: SparkSession, source: Source, copy: Source) -> list[str]:
+    """The names of the tables in which ``copy`` differs from ``source``."""
+    differences = table_checksums(spark, source).subtract(table_checksums(spark, copy))
+    return sorted(table.table_name for table in differences.collect())
 
 
 def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,23 +102,31 @@ def double_submitted_orders(
 ) -> DataFrame:
     """Orders that repeat the same customer's basket at the same store ``within`` a short time.
 
-    A basket is the order's items, each with its summed quantity, so it is no longer than the menu.
-    Each order is compared only with the one just before it that has the same basket.
+    Few orders have any such close neighbour, so baskets are built for those only. A basket is the
+    order's items, each with its summed quantity, and is no longer than the menu.
     """
+    visitor = ["customer_id", "store_id"]
+    orders = read(spark, source, ORDERS).where(F.isnotnull("customer_id"))
+    close = _close_behind(orders.drop("total_amount"), visitor, within)
+    both_orders = F.explode(F.array("order_id", "previous_order_id")).alias("order_id")
+    suspects = materialize(close.select(both_orders))
+
+    lines = read(spark, source, ORDER_ITEMS).select("order_id", "item_id", "quantity")
     baskets = (
-        read(spark, source, ORDER_ITEMS)
+        lookup(lines, suspects, "order_id", "semi")
         .groupBy("order_id", "item_id")
         .agg(F.sum("quantity").alias("units"))
         .groupBy("order_id")
         .agg(F.collect_list(F.concat_ws("x", "item_id", "units")).alias("parts"))
         .select("order_id", F.array_join(F.sort_array("parts"), ",").alias("basket"))
     )
-    orders = read(spark, source, ORDERS).where(F.isnotnull("customer_id"))
-    in_sequence = scan_in_order(
-        materialize(orders.join(baskets, "order_id")),
-        ["customer_id", "store_id", "basket"],
-        ["order_timestamp", "order_id"],
-        previous={"previous_order_id": "order_id", "previous_time": "order_timestamp"},
-    )
-    doubles = in_sequence.where(~later_than("order_timestamp", "previous_time", within))
-    return doubles.select("order_id", "previous_order_id", "customer_id", "store_id", "total_amount")
+    filled = materialize(orders.join(suspects, "order_id", "semi").join(baskets, "order_id"))
+    doubles = _close_behind(filled, [*visitor, "basket"], within)
+    return doubles.select("order_id", "previous_order_id", *visitor, "total_amount")
+
+
+def _close_behind(orders: DataFrame, group: Sequence[str], within: timedelta) -> DataFrame:
+    """The orders that follow their group's ``previous_order_id`` after at most ``within``."""
+    previous = {"previous_order_id": "order_id", "previous_time": "order_timestamp"}
+    in_sequence = scan_in_order(orders, group, ["order_timestamp", "order_id"], previous=previous)
+    return in_sequence.where(~later_than("order_timestamp", "previous_time", within))

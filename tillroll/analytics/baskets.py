@@ -5,14 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import count_together, item_sets, purchases
+from tillroll.operators.baskets import count_together, frequent_sets, item_sets, purchases
 from tillroll.operators.skew import flag_matches
 from tillroll.schema import ORDER_ITEMS
-from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
@@ -40,18 +38,11 @@ def item_pair_affinity(spark: SparkSession, source: Source, min_orders: int = 5)
 def frequent_item_sets(
     spark: SparkSession, source: Source, min_orders: int = 5, min_share: Fraction = Fraction(1, 500)
 ) -> DataFrame:
-    """All sets of items, of any size, on at least ``min_orders`` and ``min_share`` of the orders."""
+    """Item sets of any size that are on ``min_orders`` orders and ``min_share`` of all orders."""
     baskets = _baskets_of_common_items(read(spark, source, ORDER_ITEMS), min_orders)
-    orders = baskets.count()
-    needed = max(min_orders, math.ceil(orders * min_share))
-    # FP-growth turns the share back into a count by taking it up to a whole number. Aiming half an
-    # order low keeps floating-point error from adding one.
-    support = min((needed - 0.5) / max(orders, 1), 1.0)
-    miner = FPGrowth(itemsCol="item_ids", minSupport=support, numPartitions=shuffle_partitions(spark))
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("item_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
+    needed = max(min_orders, math.ceil(baskets.count() * min_share))
+    return frequent_sets(baskets, needed).selectExpr(
+        "item_ids", "size(item_ids) AS set_size", "together AS order_count"
     )
 
 
@@ -63,7 +54,8 @@ def approx_frequent_baskets(spark: SparkSession, source: Source, one_in: int = 1
     reportable basket it counts too many by less than half the threshold.
     """
     baskets = item_sets(purchases(read(spark, source, ORDER_ITEMS)))
-    sketch = f"approx_top_k(array_join(cast(item_ids AS array<string>), ','), {2 * one_in}, {8 * one_in})"
+    as_text = "array_join(cast(item_ids AS array<string>), ',')"
+    sketch = f"approx_top_k({as_text}, {2 * one_in}, {8 * one_in})"
     return (
         baskets.selectExpr("count(*) AS orders", f"{sketch} AS common")
         .select("orders", F.inline("common"))
@@ -77,4 +69,5 @@ def _baskets_of_common_items(lines: DataFrame, min_orders: int) -> DataFrame:
     bought = purchases(lines).select("order_id", "item_id")
     common = materialize(bought.groupBy("item_id").count().where(F.col("count") >= min_orders))
     flagged = flag_matches(bought, common, "item_id", "common")
-    return materialize(item_sets(flagged.selectExpr("order_id", "if(common, item_id, NULL) AS item_id")))
+    blanked = flagged.selectExpr("order_id", "if(common, item_id, NULL) AS item_id")
+    return materialize(item_sets(blanked))

@@ -86,7 +86,7 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _score_limits(merits: DataFrame) -> list:
-    """Per column of ``merits``, the four exact quintiles that a value must exceed to gain a point."""
+    """Per column of ``merits``, the four exact quintiles. Exceeding one gains a point."""
     counts = materialize(merits.unpivot([], None, "name", "merit").groupBy("name", "merit").count())
     ranked = scan_in_order(counts, ["name"], ["merit"], totals={"at_or_below": "count"})
     fifths = ranked.withColumn("fifths", F.explode(F.sequence(F.lit(1), F.lit(TOP_SCORE - 1))))

@@ -45,7 +45,7 @@ def item_price_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def usual_price() -> Column:
-    """Aggregates rows of ``unit_price`` and ``lines`` to the most common price, the higher if tied."""
+    """The aggregate that picks the ``unit_price`` with the most ``lines``, the higher if tied."""
     return F.max(F.struct("lines", "unit_price"))["unit_price"]
 
 

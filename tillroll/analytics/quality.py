@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.operators.integrity import (
-    any_null,
-    as_violations,
-    domain_rules,
-    find_violations,
-    reasons,
-    required_rules,
-)
-from tillroll.operators.updates import line_totals
+from tillroll.operators.integrity import any_null, domain_rules, reasons, required_rules
 from tillroll.operators.versions import each_once
 from tillroll.schema import (
     CUSTOMERS,
@@ -22,13 +14,11 @@ from tillroll.schema import (
     NEW_CUSTOMERS,
     NEW_ORDER_ITEMS,
     NEW_ORDERS,
-    ORDER_ITEMS,
-    ORDERS,
     TABLES,
     ForeignKey,
     Table,
 )
-from tillroll.sources.tables import Source, Tables, read
+from tillroll.sources.tables import Source, read
 
 INSERT_FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS)
 
@@ -80,8 +70,7 @@ def check_unique_values(spark: SparkSession, source: Source) -> DataFrame:
     """Values that break a unique rule, among the stored rows and the waiting sign-ups together."""
 
     def values(rows: DataFrame, table: Table, is_new: bool) -> DataFrame:
-        columns = [field.name for field in table.fields if field.unique]
-        return rows.unpivot([], columns, "column", "repeated_value").select(
+        return rows.unpivot([], table.unique_columns, "column", "repeated_value").select(
             F.concat(F.lit(f"{table.name}."), "column").alias("rule_name"),
             "repeated_value",
             F.lit(is_new).alias("is_new"),
@@ -90,7 +79,7 @@ def check_unique_values(spark: SparkSession, source: Source) -> DataFrame:
     stored = [
         values(read(spark, source, table), table, is_new=False)
         for table in TABLES
-        if any(field.unique for field in table.fields)
+        if table.unique_columns
     ]
     incoming = values(each_once(read(spark, source, NEW_CUSTOMERS)), CUSTOMERS, is_new=True)
     return (
@@ -153,16 +142,6 @@ def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(map(check, INSERT_FEEDS)).where("broken").drop("broken").distinct()
 
 
-def stored_violations(tables: Tables, table: Table) -> DataFrame:
-    """The rows of a stored table that break a schema rule, and the orders whose total is off."""
-    found = find_violations(tables[table], table, tables)
-    if table is not ORDERS:
-        return found
-    totalled = tables[ORDERS].join(line_totals(tables[ORDER_ITEMS]), "order_id")
-    stale = totalled.where("total_amount != line_total")
-    return found.union(as_violations(stale, ORDERS, "total_amount", "not_sum_of_lines"))
-
-
 def _label(table: Table) -> Column:
     return F.lit(table.file_name).alias("table_name")
 

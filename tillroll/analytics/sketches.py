@@ -46,7 +46,10 @@ def customers_per_period(sketches: DataFrame) -> DataFrame:
 def approx_distinct_customers(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
-    """Distinct customers per store for each month and for ``all``, from sketches kept in ``target``."""
+    """Distinct customers per store, for each month and for ``all`` months together.
+
+    The monthly sketches are published in ``target``, and the answer is read from them alone.
+    """
     with Shelf(spark, target).publish() as edition:
         edition.write("customer_sketches", monthly_customer_sketches(read(spark, source, ORDERS)))
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
@@ -77,13 +80,16 @@ def approx_store_overlap(spark: SparkSession, source: Source) -> DataFrame:
     The orders are reduced to one sketch per store, so only the answer itself, a table of stores by
     stores, grows with their square. It is computed in tiles, and a sketch is sent once per tile.
     """
+    bands = math.isqrt(shuffle_partitions(spark)) + 1
     sketches = materialize(
         read(spark, source, ORDERS)
         .where(F.isnotnull("customer_id"))
-        .groupBy("store_id")
+        # The sketches are large, so those of a store's many tasks are merged in two steps.
+        .groupBy("store_id", F.spark_partition_id() % bands)
         .agg(F.theta_sketch_agg("customer_id", _OVERLAP_BITS).alias("sketch"))
+        .groupBy("store_id")
+        .agg(F.theta_union_agg("sketch", _OVERLAP_BITS).alias("sketch"))
     )
-    bands = math.isqrt(shuffle_partitions(spark)) + 1
     own_band = F.pmod(F.hash("store_id"), F.lit(bands))
     each_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
 

@@ -7,7 +7,8 @@ WITH cells AS (
     UNION ALL
     SELECT DISTINCT 'new_orders', row_id,
            unnest(['ticket_id', 'store_id', 'order_timestamp', 'total_amount']),
-           unnest([ticket_id IS NULL, store_id IS NULL, order_timestamp IS NULL, total_amount IS NULL])
+           unnest([ticket_id IS NULL, store_id IS NULL, order_timestamp IS NULL,
+                   total_amount IS NULL])
     FROM new_orders
     UNION ALL
     SELECT DISTINCT 'new_order_items', row_id,
@@ -16,7 +17,8 @@ WITH cells AS (
     FROM new_order_items
 ), required(table_name, column_name) AS (
     SELECT 'new_customers', unnest(['first_name', 'last_name', 'email', 'phone_number'])
-    UNION ALL SELECT 'new_orders', unnest(['ticket_id', 'store_id', 'order_timestamp', 'total_amount'])
+    UNION ALL
+    SELECT 'new_orders', unnest(['ticket_id', 'store_id', 'order_timestamp', 'total_amount'])
     UNION ALL SELECT 'new_order_items', unnest(['ticket_id', 'line_no', 'item_id', 'quantity'])
 )
 SELECT table_name, column_name, count(row_id) AS rows_checked,

@@ -2,7 +2,8 @@ WITH sales AS (
     SELECT store_id, order_timestamp::DATE AS order_date, count(*) AS n, sum(total_amount) AS amount
     FROM store_orders GROUP BY ALL
 ), calendar AS (
-    SELECT store_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS order_date
+    SELECT store_id,
+           unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS order_date
     FROM (SELECT store_id, min(order_date) AS first_day, max(order_date) AS last_day
           FROM sales GROUP BY ALL)
 ), days AS (

@@ -1,5 +1,6 @@
 SELECT store_id, weekday_no, hour_of_day, n AS number_of_orders,
-       (sign(cents) * ((2 * abs(cents) + n) // (2 * n)) * 0.01)::DECIMAL(10, 2) AS average_order_value,
+       (sign(cents) * ((2 * abs(cents) + n) // (2 * n)) * 0.01)::DECIMAL(10, 2)
+       AS average_order_value,
        (rank() OVER (PARTITION BY store_id ORDER BY n DESC))::INT AS busy_rank
 FROM (
     SELECT store_id, isodow(order_timestamp)::INT AS weekday_no,

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import lines_with_orders
-from tillroll.functions.clock import day_of, hour_start, interval, month_of
+from tillroll.functions.clock import day_of, month_of
 from tillroll.functions.money import GRAND_TOTAL, TOTAL, line_amount, mean_money
-from tillroll.operators.ordering import scan_in_order, top_k_per_group
+from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.skew import lookup
 from tillroll.schema import CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.sources.tables import Source, read
@@ -84,49 +82,6 @@ def store_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def store_peak_rush(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's sixty minutes with the most orders, the earliest if tied, to size its kitchen.
-
-    A span that starts on the hour holds that clock hour's orders. As its start moves through the
-    hour, it loses those orders one by one and gains the next hour's. So every clock hour of a store
-    is one running total of its own, and no order is ever compared with another.
-    """
-    one_hour = interval(timedelta(hours=1))
-    time, hour = F.col("order_timestamp"), F.col("hour")
-    opening, leaving, entering = range(3)
-
-    def step(in_hour: Column, at: Column, kind: int) -> Column:
-        return F.struct(in_hour.alias("hour"), at.alias("rush_start"), F.lit(kind).alias("kind"))
-
-    steps = F.array(
-        step(hour, hour, opening),
-        step(hour, time, leaving),
-        step(hour - one_hour, time - one_hour, entering),
-    )
-    sign = F.when(F.col("kind") == leaving, -1).otherwise(1)
-    changes = (
-        read(spark, source, ORDERS)
-        .withColumn("hour", hour_start(time))
-        .select("store_id", "order_id", "total_amount", F.inline(steps))
-        .withColumns({"orders": sign, "amount": sign * F.col("total_amount")})
-    )
-    walked = scan_in_order(
-        changes,
-        ["store_id", "hour"],
-        ["rush_start", "kind", "order_id"],
-        totals={"orders_after": "orders", "amount_after": "amount"},
-    )
-    # Just before an order leaves, the span starts with it. Of orders at the same time, the first to
-    # leave sees them all, and the ranking prefers it.
-    spans = walked.where(F.col("kind") == leaving).select(
-        "store_id",
-        "rush_start",
-        (F.col("orders_after") + 1).alias("order_count"),
-        (F.col("amount_after") + F.col("total_amount")).cast(TOTAL).alias("revenue"),
-    )
-    return top_k_per_group(spans, ["store_id"], "order_count", "rush_start", 1).drop("place")
-
-
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Units, revenue and distinct orders by city, store and category, with subtotals.
 
@@ -193,7 +148,8 @@ def top_customers_per_store(spark: SparkSession, source: Source, k: int = 10) ->
     names = read(spark, source, CUSTOMERS).select("customer_id", "first_name", "last_name")
     spend = orders.groupBy("store_id", "customer_id").agg(F.sum("total_amount").alias("spend"))
     revenue = orders.groupBy("store_id").agg(F.sum("total_amount").cast("double").alias("revenue"))
-    best = top_k_per_group(spend.join(names, "customer_id"), ["store_id"], "spend", "customer_id", k)
+    known = spend.join(names, "customer_id")
+    best = top_k_per_group(known, ["store_id"], "spend", "customer_id", k)
     return best.join(revenue, "store_id").select(
         "store_id",
         "place",

@@ -22,8 +22,8 @@ class SchemaMismatchError(TillrollError):
 
 
 class IntegrityError(TillrollError):
-    """The given rows break the schema's rules; ``violations`` lists how."""
+    """The given rows break the schema's rules; ``bad_rows`` holds them with their ``reasons``."""
 
-    def __init__(self, message: str, violations: DataFrame) -> None:
+    def __init__(self, message: str, bad_rows: DataFrame) -> None:
         super().__init__(message)
-        self.violations = violations
+        self.bad_rows = bad_rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
-from tillroll.schema import TIME
+from tillroll.schema import BIGINT, TIME
 
 # The load time of trial runs, fixed so that their results repeat.
 TRIAL_LOAD_TIME = datetime(2025, 4, 1)
@@ -48,6 +48,12 @@ def hour_start(time: ColumnOrName) -> Column:
     return day_of(time).cast(TIME) + F.make_dt_interval(hours=F.hour(time))
 
 
+def slot_of(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the slot that holds ``time``, if time is cut into whole minutes' ``length``."""
+    minutes = (F.unix_date(day_of(time)).cast(BIGINT) * 24 + F.hour(time)) * 60 + F.minute(time)
+    return F.floor(minutes / (length // timedelta(minutes=1)))
+
+
 def later_than(time: ColumnOrName, since: ColumnOrName, by: timedelta) -> Column:
     """Whether ``time`` lies more than ``by`` after ``since``, to the microsecond."""
     return as_column(time) - as_column(since) > interval(by)

@@ -17,6 +17,7 @@ ASPECTS = ("time", "basket", "price", "total")
 _LEAST_DEVIATION = {"size": 0.2, "rarity": 0.2, "price_gap": 0.02, "amount": 0.2, "total_gap": 0.02}
 # A customer's habits start out as this many orders that are typical of the store.
 _PRIOR_ORDERS = 5
+_DEGREES_OF_FREEDOM = 4
 _HOURS_PER_SLOT = 2
 _SLOTS = 24 // _HOURS_PER_SLOT
 
@@ -25,8 +26,8 @@ def unusual_order_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with a score for each of ``ASPECTS``, their sum, and the ``main_reason``.
 
     A score is a surprise in nats: 0 is as expected, and each further 1 is e times less likely. What
-    is expected of an order blends its store's habits with the customer's other orders, so a caterer's
-    large basket is unremarkable while the same basket from a lunch guest stands out.
+    is expected of an order blends its store's habits with the customer's other orders, so a
+    caterer's large basket is unremarkable while the same basket from a lunch guest stands out.
 
     * time: the time of day.
     * basket: the number of units, and how rarely the items are sold.
@@ -43,7 +44,7 @@ def unusual_order_scores(spark: SparkSession, source: Source) -> DataFrame:
         "price_score": _surprise("price_gap"),
         "total_score": _surprise("amount") + _surprise("total_gap"),
     }
-    ranked = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in ASPECTS]
+    ranked = [F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in ASPECTS]
     return compared.withColumns(scores).select(
         *ORDERS.columns,
         *scores,
@@ -88,14 +89,14 @@ def _habits(orders: DataFrame, owner: str) -> DataFrame:
     """Per store or customer one struct of sums, from which any one order can be taken out again."""
     slots = ", ".join(f"count_if(slot = {slot})" for slot in range(_SLOTS))
     fields = ["count(*) AS orders", f"array({slots}) AS slots"] + [
-        f"struct(count({name}) AS n, sum({name}) AS total, sum({name} * {name}) AS squares) AS {name}"
-        for name in _LEAST_DEVIATION
+        f"struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares) AS {x}"
+        for x in _LEAST_DEVIATION
     ]
     return orders.groupBy(f"{owner}_id").agg(F.expr(f"struct({', '.join(fields)})").alias(owner))
 
 
 def _surprise(measure: str) -> Column:
-    """How far a measure lies from what is expected, under a t distribution, which forgives outliers."""
+    """How far a measure lies from what is expected, under a t distribution with its long tails."""
     others = f"coalesce(customer.{measure}.n - 1, 0)"
 
     def blended(field: str, own: str) -> Column:
@@ -106,8 +107,8 @@ def _surprise(measure: str) -> Column:
     mean = blended("total", measure)
     variance = blended("squares", f"{measure} * {measure}") - mean**2
     variance = F.greatest(variance, F.lit(_LEAST_DEVIATION[measure] ** 2))
-    freedom = 4
-    return F.zeroifnull((freedom + 1) / 2 * F.log1p((F.col(measure) - mean) ** 2 / variance / freedom))
+    distance = (F.col(measure) - mean) ** 2 / variance
+    return F.zeroifnull((_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance / _DEGREES_OF_FREEDOM))
 
 
 def _time_surprise() -> Column:

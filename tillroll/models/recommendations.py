@@ -60,8 +60,9 @@ def backtest_recommendations(
         return F.sum(F.size(F.array_intersect(untried(ranking), "bought_later")))
 
     ranked = lookup(customers, rankings, "taste")
-    metrics = ranked.agg(hits("by_taste").alias("model_hits"), hits("by_all").alias("baseline_hits"))
-    offers = ranked.select("*", F.posexplode(untried("by_taste")).alias("at", "item_id")).selectExpr(
+    metrics = ranked.agg(hits("by_taste"), hits("by_all")).toDF("model_hits", "baseline_hits")
+    each_offer = F.posexplode(untried("by_taste")).alias("at", "item_id")
+    offers = ranked.select("*", each_offer).selectExpr(
         "customer_id", "at + 1 AS place", "item_id", "array_contains(bought_later, item_id) AS hit"
     )
     return Evaluated("menu recommendations", offers, metrics.first().asDict())
@@ -77,10 +78,9 @@ def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
         return customers.withColumn("taste", F.lit(0))
     hashed = HashingTF(inputCol="tried", outputCol="features", numFeatures=_FEATURES, binary=True)
     vectors = hashed.transform(customers)
-    clusterer = KMeans(
-        k=tastes, distanceMeasure="cosine", initMode="random", maxIter=10, predictionCol="taste", seed=seed
-    )
-    return materialize(clusterer.fit(vectors).transform(vectors).drop("features"))
+    clusterer = KMeans(k=tastes, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed)
+    model = clusterer.setPredictionCol("taste").fit(vectors)
+    return materialize(model.transform(vectors).drop("features"))
 
 
 def _rank_menu(customers: DataFrame, tastes: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _rank_menu(customers: DataFrame, tastes: int) -> DataFrame:
         entries = F.collect_list(F.struct((-score).alias("rank"), "item_id"))
         return F.sort_array(entries)["item_id"]
 
-    per_taste = F.expr(f"array({', '.join(f'count_if(taste = {taste})' for taste in range(tastes))})")
+    per_taste = F.array(*(F.expr(f"count_if(taste = {taste})") for taste in range(tastes)))
     buyers = (
         customers.select("taste", F.explode("tried").alias("item_id"))
         .groupBy("item_id")

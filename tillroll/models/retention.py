@@ -21,7 +21,7 @@ _LOOKBACK_DAYS = (30, 90, 180)
 
 
 def backtest_returns(orders: DataFrame, horizon: int = 90) -> Evaluated:
-    """Predict who orders on the last ``horizon`` dates, with a logistic regression on earlier orders.
+    """Predict who orders on the last ``horizon`` dates, by logistic regression on earlier orders.
 
     The model learns on the same question one horizon earlier: given a customer's orders up to then,
     did they come back before the held-out dates began?
@@ -81,5 +81,6 @@ def _quality(predictions: DataFrame) -> dict:
     ).first()
     area = None
     if quality.share_returned not in (None, 0, 1):
-        area = BinaryClassificationEvaluator(rawPredictionCol="return_probability").evaluate(outcomes)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_probability")
+        area = evaluator.evaluate(outcomes)
     return {"area_under_roc": area, **quality.asDict()}

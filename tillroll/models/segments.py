@@ -27,12 +27,12 @@ def category_shares(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"sum(if(category = '{category}', quantity, 0)) / sum(quantity)").alias(share)
         for category, share in zip(CATEGORIES, SHARES, strict=True)
     ]
-    bought = lookup(lines.where(F.isnotnull("customer_id")), menu.select("item_id", "category"), "item_id")
-    return bought.groupBy("customer_id").agg(*shares)
+    bought = lookup(lines, menu.select("item_id", "category"), "item_id")
+    return bought.where(F.isnotnull("customer_id")).groupBy("customer_id").agg(*shares)
 
 
 def find_segments(shares: DataFrame, segments: int = 6, seed: int = 0) -> Evaluated:
-    """Add a k-means ``segment`` to ``category_shares``. The metrics hold each one's centre and size.
+    """Add a k-means ``segment`` to ``category_shares``. The metrics hold the centres and sizes.
 
     Many customers have the very same mix, so k-means runs on the distinct mixes, weighted.
     """

@@ -10,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import union_all
+from tillroll.operators.skew import lookup
+from tillroll.sources.scratch import materialize
+
 # A task works on this many Arrow batches at a time: 100,000 baskets with Spark's default batch.
 _BATCHES_AT_ONCE = 10
 
@@ -58,3 +62,43 @@ def count_together(baskets: DataFrame) -> DataFrame:
     columns = "item_a bigint, item_b bigint, together bigint"
     stripes = baskets.select("item_ids").mapInArrow(count_stripes, columns)
     return stripes.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+
+
+def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Every set ``item_ids`` that at least ``needed`` baskets hold ``together``.
+
+    Sets grow by one item per pass. A row stands for a frequent ``prefix`` in one basket and keeps
+    only the later items that are frequent with that prefix, so the rows soon die out (Agarwal,
+    Aggarwal and Prasad, "A Tree Projection Algorithm for Generation of Frequent Item Sets", 2001).
+    Only counts are shuffled, whereas FP-growth gathers all baskets of an item in one task.
+    """
+    counts = materialize(count_together(baskets).where(F.col("together") >= needed))
+    found = [counts.selectExpr("array_distinct(array(item_a, item_b)) AS item_ids", "together")]
+    level = counts.where("item_a < item_b").selectExpr("array(item_a) AS prefix", "item_b AS item")
+    rows = baskets.selectExpr("cast(array() AS array<bigint>) AS prefix", "item_ids AS later")
+    while True:
+        partners = level.groupBy("prefix").agg(F.collect_list("item").alias("partners"))
+        partners = partners.where("size(partners) > 1")
+        if partners.isEmpty():
+            return union_all(found)
+        rows = materialize(
+            lookup(_extend_prefixes(rows), partners, "prefix")
+            .selectExpr("prefix", "array_intersect(later, partners) AS later")
+            .where("size(later) > 1")
+        )
+        level = materialize(
+            _extend_prefixes(rows)
+            .select("prefix", F.explode("later").alias("item"))
+            .groupBy("prefix", "item")
+            .agg(F.count("*").alias("together"))
+            .where(F.col("together") >= needed)
+        )
+        found.append(level.selectExpr("array_append(prefix, item) AS item_ids", "together"))
+
+
+def _extend_prefixes(rows: DataFrame) -> DataFrame:
+    """One row for each ``later`` item but the last, with that item moved into the ``prefix``."""
+    each = rows.selectExpr("*", "posexplode(later) AS (at, item)").where("at + 1 < size(later)")
+    return each.selectExpr(
+        "array_append(prefix, item) AS prefix", "slice(later, at + 2, size(later)) AS later"
+    )

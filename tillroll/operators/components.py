@@ -47,7 +47,7 @@ def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     # Defined here so that it travels with the task, and executors need not have this package.
     def label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            a, b, rank_a, rank_b = (part.to_numpy() for part in pa.Table.from_batches(chunk).columns)
+            a, b, rank_a, rank_b = map(np.asarray, pa.Table.from_batches(chunk).columns)
             vertices, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             ranks = np.r_[rank_a, rank_b][first]
             by_rank = np.argsort(ranks, kind="stable")

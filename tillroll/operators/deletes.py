@@ -28,30 +28,30 @@ def ids_in_use(tables: Tables, parent: Table) -> DataFrame | None:
     return union_all(holders).groupBy(parent.id).agg(F.count("*").alias("child_rows"))
 
 
-def judge_requests(tables: Tables, table: Table, requests: DataFrame) -> DataFrame:
-    """Apply the restrict rules to ``requests``, which pair a ``request_id`` with ids of ``table``.
+def check_requests(tables: Tables, table: Table, requests: DataFrame) -> DataFrame:
+    """Apply the restrict rules to ``requests``, which pair a ``request_id`` with keys of ``table``.
 
-    One row per request and existing id, with the ``child_rows`` that block the id. One blocked id
-    makes its whole request ``refused``, as one blocked row cancels a SQL statement.
+    One row per request and existing key, with the ``child_rows`` that block the key. One blocked
+    key makes its whole request ``refused``, as one blocked row cancels a SQL statement.
     """
-    named = requests.select("request_id", table.id).where(F.isnotnull(table.id)).distinct()
-    existing = narrow_to(tables[table].select(table.id), named, table.id)
-    named = lookup(named, existing, table.id, "semi")
+    named = requests.select("request_id", *table.key).dropna().distinct()
+    existing = narrow_to(tables[table].select(*table.key), requests, *table.key)
+    named = lookup(named, existing, table.key, "semi")
     in_use = ids_in_use(tables, table)
     if in_use is None:
         return named.withColumns({"child_rows": F.lit(0).cast(BIGINT), "refused": F.lit(False)})
-    counted = lookup(named, in_use, table.id, "left").fillna(0, "child_rows")
+    counted = lookup(named, in_use, table.key, "left").fillna(0, "child_rows")
     refused = counted.where("child_rows > 0").select("request_id").distinct()
     return flag_matches(counted, refused, "request_id", "refused")
 
 
-def after_deleting(tables: Tables, ids: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """The new contents of every table that changes when the rows with ``ids`` are deleted.
+def after_deleting(tables: Tables, keys: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """The new contents of every table that changes when the rows with ``keys`` are deleted.
 
-    The ids must exist and must have passed ``judge_requests``. Rows that had no parent before are
+    The keys must exist and must have passed ``check_requests``. Rows that had no parent before are
     left as they are.
     """
-    deleted = {table: rows.select(table.id).distinct() for table, rows in ids.items()}
+    deleted = {table: rows.select(*table.key).distinct() for table, rows in keys.items()}
     contents = {}
     for table in TABLES:
         touched = [
@@ -68,11 +68,20 @@ def after_deleting(tables: Tables, ids: Mapping[Table, DataFrame]) -> dict[Table
             else:
                 rows = _detach(rows, deleted[key.parent], key.column)
         if table in deleted:
-            rows = rows.join(deleted[table], table.id, "anti")
+            rows = rows.join(deleted[table], list(table.key), "anti")
         contents[table] = rows.select(*table.columns)
     return contents
 
 
+def detach_orphans(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Apply the set-null rules of ``table`` to rows whose parent is already gone."""
+    for key in table.foreign_keys:
+        if key.on_delete is OnDelete.SET_NULL:
+            flagged = flag_matches(rows, parents[key.parent], key.column, "_known")
+            rows = flagged.withColumn(key.column, F.when(F.col("_known"), F.col(key.column)))
+    return rows.drop("_known")
+
+
 def _detach(rows: DataFrame, parent_ids: DataFrame, column: str) -> DataFrame:
     flagged = flag_matches(rows, parent_ids, column, "_detached")
     return flagged.withColumn(column, F.when(~F.col("_detached"), F.col(column))).drop("_detached")

@@ -1,13 +1,12 @@
 """The schema's rules, checked on whole tables at once.
 
-There are two views of the same rules. ``with_reasons`` labels each incoming row, for jobs that
-sort good rows from bad ones. ``find_violations`` lists only the offenders, which shuffles far less
-when a table is expected to be sound.
+A check labels each row with the ``reasons`` why it is bad. The same labels serve jobs that refuse a
+whole load, jobs that set bad rows aside and audits that only count them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillroll.operators import union_all
-from tillroll.operators.skew import flag_matches, lookup, narrow_to
-from tillroll.schema import BIGINT, TEXT, ForeignKey, Table
+from tillroll.operators.skew import flag_matches, narrow_to
+from tillroll.schema import BIGINT, ForeignKey, Table
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
 
 
@@ -39,6 +39,7 @@ def required(*columns: str) -> list[Rule]:
 
 
 def required_rules(table: Table) -> list[Rule]:
+    """``required`` for the columns that ``table`` declares so."""
     return required(*(field.name for field in table.fields if field.required))
 
 
@@ -61,14 +62,14 @@ def domain_rules(rows: DataFrame, table: Table) -> list[Rule]:
 
 
 def row_rules(rows: DataFrame, table: Table) -> list[Rule]:
-    """All rules of ``table`` that can be judged from one row alone."""
+    """All rules of ``table`` that one row alone decides."""
     return [*required_rules(table), *domain_rules(rows, table)]
 
 
 def parent_rules(
     rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: Tables
 ) -> tuple[DataFrame, list[Rule]]:
-    """Look up the rows' parents. Returns the flagged rows and the rules that read the flags."""
+    """Look up each row's parents. Returns the flagged rows and the rules that read the flags."""
     flagged, rules = rows, []
     for key in foreign_keys:
         flag = f"_{key.column}_known"
@@ -78,111 +79,92 @@ def parent_rules(
     return flagged, rules
 
 
-def reasons(rules: Iterable[Rule]) -> Column:
+def reasons(rules: Iterable[Rule], *earlier: str) -> Column:
     """The broken rules of a row, like ``email:missing,last_name:too_long``; null if none is."""
-    listed = F.concat_ws(",", *(F.when(rule.broken, rule.reason) for rule in rules))
+    listed = F.concat_ws(",", *earlier, *(F.when(rule.broken, rule.reason) for rule in rules))
     return F.nullif(listed, F.lit(""))
 
 
 def with_reasons(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Add the column ``reasons`` and drop the flags, named with a leading ``_``, that fed it."""
-    kept = [column for column in rows.columns if not column.startswith("_")]
-    return rows.select(*kept, reasons(rules).alias("reasons"))
+    """Add or extend the column ``reasons``, and drop the flags, named ``_...``, that fed it."""
+    earlier = {"reasons"}.intersection(rows.columns)
+    kept = [name for name in rows.columns if not name.startswith("_") and name not in earlier]
+    return rows.select(*kept, reasons(rules, *earlier).alias("reasons"))
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reasons")).drop("reasons")
+def good_rows(checked: DataFrame) -> DataFrame:
+    """The rows without ``reasons``, and without that column."""
+    return checked.where(F.isnull("reasons")).drop("reasons")
 
 
-def bad_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reasons"))
+def bad_rows(checked: DataFrame) -> DataFrame:
+    """The rows with ``reasons``."""
+    return checked.where(F.isnotnull("reasons"))
 
 
 def any_null(columns: Sequence[str]) -> Column:
+    """Whether one of ``columns`` is null, in a form that reaches the Parquet scan."""
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that stand on several rows, with ``n_rows``. Nulls never clash."""
-    counted = rows.where(~any_null(columns)).groupBy(*columns).agg(F.count("*").alias("n_rows"))
-    return counted.where("n_rows > 1")
+    """The values of ``columns`` that stand on several rows. Nulls never clash."""
+    counted = rows.where(~any_null(columns)).groupBy(*columns).count()
+    return counted.where("count > 1").drop("count")
 
 
-def orphans(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The rows that name a parent which doesn't exist. A null names none, and passes."""
-    ids = narrow_to(parent.select(column), rows, column)
-    return lookup(rows.where(F.isnotnull(column)), ids.distinct(), column, "anti")
+def check_table(
+    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add ``reasons`` for all rules of ``table``, as if ``rows`` were added to the ``stored`` ones.
 
+    Keys, unique values and parents are checked on distinct values only. Rows are joined to the
+    offending values just for those rules that turn out to be broken, so a sound table's rows are
+    never shuffled.
+    """
+    flagged, rules = rows, row_rules(rows, table)
+    for rule in _broken(list(_set_rules(rows, table, parents, stored))):
+        columns, flag = rule.offenders.columns, f"_breaks_{len(rules)}"
+        flagged = flag_matches(flagged, materialize(rule.offenders), columns, flag)
+        rules.append(Rule("+".join(columns), rule.violation, F.col(flag)))
+    return with_reasons(flagged, rules)
 
-def broken_rules(rows: DataFrame, rules: Sequence[Rule], *columns: Column | str) -> DataFrame:
-    """One row per row and rule that it breaks: ``columns``, ``column_name`` and ``violation``."""
-    offenders = rows.select(*columns, reasons(rules).alias("_reasons")).where("_reasons IS NOT NULL")
-    each = offenders.withColumn("_reason", F.explode(F.split("_reasons", ",")))
-    parts = F.split("_reason", ":")
-    labels = {"column_name": parts[0], "violation": parts[1]}
-    return each.withColumns(labels).drop("_reasons", "_reason")
 
+@dataclass(frozen=True)
+class _SetRule:
+    """A rule that other rows decide. ``alarm`` has rows if and only if ``offenders`` has."""
 
-def find_violations(
-    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
-) -> DataFrame:
-    """Every way in which ``rows`` break the rules of ``table``, alone or added to ``stored``.
+    violation: str
+    offenders: DataFrame
+    alarm: DataFrame
 
-    Columns: ``table_name``, ``row_key``, ``column_name``, ``violation``, and ``n_rows``, which is 1
-    except for a null or repeated primary key, where it counts all of ``rows`` with that key.
-    """
-    key = list(table.key)
 
-    def taken(columns: list[str]) -> DataFrame:
+def _set_rules(
+    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None
+) -> Iterator[_SetRule]:
+    for columns in (table.key, *([name] for name in table.unique_columns)):
         values = rows.select(*columns)
         if stored is not None:
-            values = values.union(stored.select(*columns).join(values.distinct(), columns, "semi"))
-        return repeated_values(values, columns).select(*columns)
-
-    def keyed(column: str) -> DataFrame:
-        return rows.select(*dict.fromkeys([*key, column]))
-
-    key_counts = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
-    bad_keys = key_counts.where(any_null(key) | (F.col("n_rows") > 1))
-    if stored is not None:
-        bad_keys = bad_keys.union(key_counts.where("n_rows = 1").join(taken(key), key, "semi"))
-    key_violation = F.when(any_null(key), "null_key").otherwise("repeated_key")
-
-    found = [
-        as_violations(broken_rules(rows, row_rules(rows, table), *key), table),
-        as_violations(bad_keys, table, ",".join(key), key_violation),
-    ]
-    for name in (field.name for field in table.fields if field.unique):
-        repeated = lookup(keyed(name), taken([name]), name, "semi")
-        found.append(as_violations(repeated, table, name, "repeated"))
-    for reference in table.foreign_keys:
-        lost = orphans(keyed(reference.column), parents[reference.parent], reference.column)
-        found.append(as_violations(lost, table, reference.column, "unknown"))
-    return union_all(found)
-
-
-def as_violations(
-    offenders: DataFrame,
-    table: Table,
-    column: str | None = None,
-    violation: Column | str | None = None,
-) -> DataFrame:
-    """Offending rows of ``table`` in the shape of ``find_violations``.
+            values = values.union(narrow_to(stored.select(*columns), rows, *columns))
+        repeated = repeated_values(values, columns)
+        is_id = [field.dataType for field in values.schema] == [BIGINT]
+        yield _SetRule("repeated", repeated, _blocks_with_repeats(values) if is_id else repeated)
+    for key in table.foreign_keys:
+        named = rows.select(key.column).where(F.isnotnull(key.column)).distinct()
+        unknown = named.join(parents[key.parent], key.column, "anti")
+        yield _SetRule("unknown", unknown, unknown)
+
 
-    A label that isn't given is taken from the column of ``offenders`` that has its name.
+def _blocks_with_repeats(ids: DataFrame) -> DataFrame:
+    """The blocks of 64 consecutive ids that have more rows than ids.
+
+    A block travels as one bit mask, so serial ids make a shuffle up to 64 times smaller.
     """
-    key_parts = [F.coalesce(F.col(part).cast(TEXT), F.lit("null")) for part in table.key]
-    n_rows = F.col("n_rows") if "n_rows" in offenders.columns else F.lit(1).cast(BIGINT)
-    return offenders.select(
-        F.lit(table.name).alias("table_name"),
-        F.concat_ws(",", *key_parts).alias("row_key"),
-        "column_name" if column is None else F.lit(column).alias("column_name"),
-        "violation" if violation is None else F.lit(violation).alias("violation"),
-        n_rows.alias("n_rows"),
-    )
-
-
-def count_bad_rows(violations: DataFrame) -> int:
-    """How many rows stand behind ``violations``; one that breaks several rules counts once."""
-    per_key = violations.groupBy("table_name", "row_key").agg(F.max("n_rows").alias("n_rows"))
-    return per_key.agg(F.sum("n_rows")).first()[0] or 0
+    blocks = ids.toDF("id").where("id IS NOT NULL").groupBy(F.shiftright("id", 6))
+    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(id & 63))))")
+    return blocks.agg(surplus.alias("surplus")).where("surplus > 0")
+
+
+def _broken(rules: Sequence[_SetRule]) -> list[_SetRule]:
+    alarms = (rule.alarm.select(F.lit(number).alias("number")) for number, rule in enumerate(rules))
+    return [rules[number] for (number,) in sorted(union_all(alarms).distinct().collect())]

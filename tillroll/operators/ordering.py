@@ -20,14 +20,19 @@ def next_id(rows: DataFrame, key: str) -> int:
 def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add ``key``, counting from ``start`` without gaps in ascending order of ``order_by``.
 
-    Each task numbers one sorted range of the rows, and one count per range says how far to shift
-    its numbers. If ``order_by`` has no ties, the result doesn't depend on how ``rows`` are split.
+    If ``order_by`` has no ties, the result doesn't depend on how ``rows`` are split.
     """
-    numbered = materialize(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()})
-    )
+    return number_sorted(rows.orderBy(*order_by), key, start)
+
+
+def number_sorted(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add ``key``, counting from ``start`` without gaps, to rows that come out of ``orderBy``.
+
+    Each task numbers its own sorted range, and one count per range says how far to shift its
+    numbers. The rows are written before they are counted, so a lost executor can't change them.
+    """
+    numbers = {"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()}
+    numbered = materialize(rows.withColumns(numbers))
     ranges = sorted(numbered.groupBy("_range").agg(F.min(key), F.count("*")).collect())
     shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for range_no, first, count in ranges:

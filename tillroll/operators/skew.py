@@ -43,7 +43,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """The keys that each fill more than an average shuffle partition, judged from a sample.
+    """The keys that each fill more than an average shuffle partition, going by a sample.
 
     The answer only decides which way a row travels. A wrong guess costs time and changes no result.
     """

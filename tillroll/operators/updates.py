@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import line_amount
 from tillroll.operators.skew import lookup
 from tillroll.schema import Default, Table
 
@@ -62,15 +62,3 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``line_count`` and ``line_total``, which are 0 and null for an order without lines."""
     totalled = orders.join(line_totals(lines), "order_id", "left")
     return totalled.withColumn("line_count", F.zeroifnull("line_count"))
-
-
-def backfill_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """Set each order's total from ``line_totals``, if it has lines and their sum fits."""
-    fitting = totals.select("order_id", to_money("line_total").alias("total_amount"))
-    return update_by_key(orders, fitting.where(F.isnotnull("total_amount")), "order_id")
-
-
-def oversized_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ``line_totals`` of existing orders that are more than a total can hold."""
-    too_large = totals.where(F.isnotnull("line_total") & to_money("line_total").isNull())
-    return too_large.join(orders, "order_id", "semi")

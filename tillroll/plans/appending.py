@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillroll.errors import IntegrityError, SchemaMismatchError
-from tillroll.operators.integrity import count_bad_rows, find_violations
+from tillroll.operators.integrity import bad_rows, check_table
 from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup, narrow_to
 from tillroll.operators.updates import apply_defaults
@@ -19,6 +19,8 @@ from tillroll.sources.database import Database
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shelf import Shelf
 
+_ORDER_TABLES = (ORDERS, ORDER_ITEMS)
+
 
 def complete_rows(
     database: Database, table: Table, rows: DataFrame, order_by: Sequence[str], load_time: datetime
@@ -42,82 +44,80 @@ def bulk_append(
     """
     if unknown := sorted(set(rows.columns) - {*table.columns, *order_by}):
         raise SchemaMismatchError(f"{table.name} has no column {', '.join(unknown)}")
+    if table in _ORDER_TABLES:
+        OrderJournal(database).finish_stopped_run()
     if table.id is None or table.id in rows.columns:
         batch = apply_defaults(materialize(rows), table, load_time)
     else:
         batch = complete_rows(database, table, rows, order_by or rows.columns, load_time)
-    violations = find_violations(batch, table, database, stored=database[table])
-    if bad_rows := count_bad_rows(violations):
-        raise IntegrityError(f"{bad_rows} rows break the rules of {table.name}", violations)
+    refused = bad_rows(check_table(batch, table, database, stored=database[table]))
+    if count := refused.count():
+        raise IntegrityError(f"{count} rows break the rules of {table.name}", refused)
     database.insert({table: batch})
     return batch
 
 
-class OrderIntake:
-    """Appends orders with their lines exactly once per ``origin``, the sender's own order number.
+class OrderJournal:
+    """Appends orders with their lines exactly once per origin, the sender's own order number.
 
     Two tables cannot be appended to in one step. So the numbered rows are first committed to a
     journal, together with the origins they came from. A run that stopped halfway is finished from
     the journal, and an origin that is in the journal is never numbered again.
     """
 
-    _TABLES = (ORDERS, ORDER_ITEMS)
-
-    def __init__(self, database: Database, origin: str) -> None:
+    def __init__(self, database: Database) -> None:
         self._database = database
-        self._origin = origin
         # Emptying the orders clears this note, so a reset database starts a new journal.
-        journal = database.notes(ORDERS).get("journal")
-        if journal is None:
-            journal = uuid4().hex
-            database.set_note(ORDERS, "journal", journal)
-        folder = f"{database.location}/order-journals/{journal}/{origin}"
-        self._journal = Shelf(database.spark, folder, keep=1)
-
-    def admitted(self) -> DataFrame:
-        """The ``order_id`` of every origin that any run has appended."""
-        return self._journal.current().read("admitted")
+        name = database.notes(ORDERS).get("journal")
+        if name is None:
+            name = uuid4().hex
+            database.set_note(ORDERS, "journal", name)
+        self._shelf = Shelf(database.spark, f"{database.location}/order-journals/{name}", keep=1)
 
-    def append(self, headers: DataFrame, lines: DataFrame) -> None:
-        """Append the new ones of ``headers``, one row per origin, and their ``lines``.
+    def append(self, headers: DataFrame, lines: DataFrame, origin: str) -> DataFrame:
+        """Append the new ones of ``headers``, one row per value of ``origin``, and their ``lines``.
 
         Orders are numbered by origin, and lines by origin and ``line_no``. Lines without a header
-        are ignored.
+        are ignored. Returns the ``order_id`` of every such origin that any run has appended.
         """
-        database, origin = self._database, self._origin
-        self._finish_stopped_run()
-        headers = headers.select(origin, "customer_id", "store_id", "order_timestamp", "total_amount")
+        database, admitted = self._database, f"admitted_by_{origin}"
+        self.finish_stopped_run()
+        headers = headers.select(origin, *ORDERS.columns[1:])
         lines = lines.select(origin, "line_no", "item_id", "quantity", "unit_price")
-        if "admitted" in self._journal.current():
-            headers = headers.join(narrow_to(self.admitted(), headers, origin), origin, "anti")
+        if admitted in (journal := self._shelf.current()):
+            known = narrow_to(journal.read(admitted), headers, origin)
+            headers = headers.join(known, origin, "anti")
 
-        first_ids = run_for_each(database.spark, database.next_id, self._TABLES)
+        first_ids = run_for_each(database.spark, database.next_id, _ORDER_TABLES)
         orders = assign_keys(headers, "order_id", [origin], first_ids[ORDERS])
         order_ids = orders.select(origin, "order_id")
         lines = lookup(lines, order_ids, origin)
         lines = assign_keys(lines, "order_item_id", [origin, "line_no"], first_ids[ORDER_ITEMS])
 
         pending = {ORDERS: orders.to(ORDERS.schema), ORDER_ITEMS: lines.to(ORDER_ITEMS.schema)}
-        with self._journal.publish() as edition:
+        with self._shelf.publish() as edition:
             run_together(
                 database.spark,
                 lambda: edition.write_all({table.name: rows for table, rows in pending.items()}),
-                lambda: edition.extend("admitted", order_ids),
+                lambda: edition.extend(admitted, order_ids),
             )
         self._store(pending)
+        return edition.read(admitted)
+
+    def finish_stopped_run(self) -> None:
+        """Store the rows that a run numbered and then failed to store, if there are any."""
+        journal = self._shelf.current()
+
+        def missing(table: Table) -> DataFrame:
+            pending = journal.read(table.name)
+            stored = narrow_to(self._database[table].select(table.id), pending, table.id)
+            return pending.join(stored, table.id, "anti")
 
-    def _finish_stopped_run(self) -> None:
-        journal = self._journal.current()
         if ORDERS.name in journal:
-            self._store(
-                {
-                    table: journal.read(table.name).join(self._database[table], table.id, "anti")
-                    for table in self._TABLES
-                }
-            )
+            self._store({table: missing(table) for table in _ORDER_TABLES})
 
     def _store(self, pending: dict[Table, DataFrame]) -> None:
         self._database.insert(pending)
-        with self._journal.publish() as edition:
+        with self._shelf.publish() as edition:
             for table in pending:
                 edition.withdraw(table.name)

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount, to_money
 from tillroll.operators import integrity
 from tillroll.operators.skew import flag_matches
-from tillroll.operators.updates import backfill_totals, line_totals, oversized_totals, update_by_key
+from tillroll.operators.updates import line_totals, update_by_key
 from tillroll.operators.versions import each_once, latest
-from tillroll.schema import CHANGE_REQUESTS, MENU_ITEMS, ORDER_ITEMS, ORDERS, ForeignKey, Table
+from tillroll.schema import (
+    CHANGE_REQUESTS,
+    MENU_ITEMS,
+    MONEY,
+    ORDER_ITEMS,
+    ORDERS,
+    ForeignKey,
+    Table,
+)
 from tillroll.session import run_together
 from tillroll.sources.database import Database, WorkingCopy
 from tillroll.sources.scratch import materialize
@@ -21,26 +29,30 @@ from tillroll.sources.tables import Source, read
 
 @dataclass(frozen=True)
 class AmountChanges:
-    """The amount that each key was set to, and the requests that were ignored, with reasons."""
+    """The amount that each key was set to, and the changes that were not made, with reasons."""
 
     applied: DataFrame
     ignored: DataFrame
 
 
-def backfill(database: Database) -> DataFrame:
+def backfill(database: Database) -> AmountChanges:
     """Replace each stored total with the sum of the order's lines at the prices charged.
 
-    An order without lines keeps its total, and so does one whose sum doesn't fit. The latter are
-    returned, and filed under ``oversized_totals``.
+    An order without lines keeps its total, and so does one whose sum doesn't fit. Every total that
+    was off is filed under ``backfilled_totals``. If none can be mended, nothing is rewritten.
     """
     orders = database[ORDERS]
-    totals = materialize(line_totals(database[ORDER_ITEMS]))
-    oversized, _ = run_together(
-        database.spark,
-        lambda: database.file_report("oversized_totals", oversized_totals(orders, totals)),
-        lambda: database.replace({ORDERS: backfill_totals(orders, totals)}),
+    compared = orders.select("order_id", F.col("total_amount").alias("old_total")).join(
+        line_totals(database[ORDER_ITEMS]), "order_id"
     )
-    return oversized
+    stale = compared.where("old_total != line_total")
+    stale = integrity.with_reasons(stale, [integrity.fits("line_total", MONEY)])
+    stale = database.file_report("backfilled_totals", stale)
+    new_total = to_money("line_total").alias("total_amount")
+    applied = integrity.good_rows(stale).select("order_id", new_total)
+    if not applied.isEmpty():
+        database.replace({ORDERS: update_by_key(orders, applied, "order_id")})
+    return AmountChanges(applied, integrity.bad_rows(stale))
 
 
 def set_totals(database: Database, requests: DataFrame) -> AmountChanges:
@@ -63,14 +75,15 @@ def _set_amounts(
         *integrity.domain_rules(requests, CHANGE_REQUESTS),
         *unknown,
     ]
-    judged = materialize(integrity.with_reasons(flagged, rules))
-    amounts = integrity.good_rows(judged).select(
+    checked = materialize(integrity.with_reasons(flagged, rules))
+    amounts = integrity.good_rows(checked).select(
         table.id, "received_at", "row_id", to_money("new_amount").alias(column)
     )
     applied = latest(amounts, [table.id]).select(table.id, column)
+    unusable = each_once(integrity.bad_rows(checked))
     ignored, _ = run_together(
         database.spark,
-        lambda: database.file_report(f"ignored_{request_type}", each_once(integrity.bad_rows(judged))),
+        lambda: database.file_report(f"ignored_{request_type}", unusable),
         lambda: database.replace({table: update_by_key(database[table], applied, table.id)}),
     )
     return AmountChanges(applied, ignored)
@@ -79,24 +92,23 @@ def _set_amounts(
 def backfill_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Trial run of ``backfill``: every order afterwards, and whether its total ``changed``."""
     database = WorkingCopy(spark, source, [ORDERS])
-    backfill(database)
-    before = read(spark, source, ORDERS).selectExpr("order_id", "total_amount AS old_total")
-    compared = database[ORDERS].join(before, "order_id")
-    return compared.selectExpr(*ORDERS.columns, "total_amount != old_total AS changed")
+    changes = backfill(database)
+    return flag_matches(database[ORDERS], changes.applied, "order_id", "changed")
 
 
 def update_order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``set_totals``: every order afterwards, and whether a request ``matched`` it."""
+    """Trial run of ``set_totals``: every order afterwards, and whether a request ``matched``."""
     database = WorkingCopy(spark, source, [ORDERS])
     changes = set_totals(database, read(spark, source, CHANGE_REQUESTS))
     return flag_matches(database[ORDERS], changes.applied, "order_id", "matched")
 
 
 def update_menu_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``set_prices``: each item's old and new price, and its untouched past revenue."""
+    """Trial run of ``set_prices``: each item's old and new price, and its past revenue."""
     database = WorkingCopy(spark, source, [MENU_ITEMS])
     set_prices(database, read(spark, source, CHANGE_REQUESTS))
-    earned = database[ORDER_ITEMS].groupBy("item_id").agg(F.sum(line_amount()).alias("past_revenue"))
+    lines = database[ORDER_ITEMS]
+    earned = lines.groupBy("item_id").agg(F.sum(line_amount()).alias("past_revenue"))
     return (
         read(spark, source, MENU_ITEMS)
         .selectExpr("item_id", "price AS old_price")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.operators.deletes import after_deleting, ids_in_use, judge_requests
-from tillroll.operators.skew import lookup
+from tillroll.operators.deletes import after_deleting, ids_in_use, check_requests
+from tillroll.operators.skew import flag_matches, lookup
 from tillroll.schema import (
     CHANGE_REQUESTS,
     CUSTOMERS,
@@ -24,7 +24,7 @@ from tillroll.schema import (
 )
 from tillroll.session import run_for_each
 from tillroll.sources.database import Database, WorkingCopy
-from tillroll.sources.tables import Source, read, summary_rows
+from tillroll.sources.tables import Source, read, read_all, summary_rows
 
 REQUEST_TYPES = {
     STORES: "delete_store",
@@ -39,43 +39,43 @@ def requests_by_table(
     change_requests: DataFrame, tables: Iterable[Table] = REQUEST_TYPES
 ) -> dict[Table, DataFrame]:
     """Split the delete requests out of the change feed, in the form that ``delete_rows`` takes."""
-    request_type = F.col("request_type")
-    return {
-        table: change_requests.where(request_type == REQUEST_TYPES[table]).select("request_id", table.id)
-        for table in tables
-    }
+
+    def requests_for(table: Table) -> DataFrame:
+        of_type = change_requests.where(F.col("request_type") == REQUEST_TYPES[table])
+        return of_type.select("request_id", table.id)
+
+    return {table: requests_for(table) for table in tables}
 
 
 def delete_rows(database: Database, requests: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """Run delete requests, each a ``request_id`` with ids of one table, against any tables.
+    """Run delete requests, each a ``request_id`` with keys of one table, against any tables.
 
-    All requests are judged before anything changes, so their order doesn't matter. The verdicts,
-    described at ``judge_requests``, are returned and filed under ``deletes_from_<table>``. Tables
+    All requests are checked before anything changes, so their order doesn't matter. The decisions,
+    described at ``check_requests``, are returned and filed under ``deletes_from_<table>``. Tables
     that no accepted request reaches are not rewritten.
     """
     accepted = {}
 
-    def judge(table: Table) -> DataFrame:
-        verdicts = judge_requests(database, table, requests[table])
-        verdicts = database.file_report(f"deletes_from_{table.name}", verdicts)
-        if not (ids := verdicts.where("NOT refused")).isEmpty():
+    def decide(table: Table) -> DataFrame:
+        decisions = check_requests(database, table, requests[table])
+        decisions = database.file_report(f"deletes_from_{table.name}", decisions)
+        if not (ids := decisions.where("NOT refused")).isEmpty():
             accepted[table] = ids
-        return verdicts
+        return decisions
 
-    verdicts = run_for_each(database.spark, judge, requests)
+    decisions = run_for_each(database.spark, decide, requests)
     database.replace(after_deleting(database, accepted))
-    return verdicts
+    return decisions
 
 
 def blocked_deletes(spark: SparkSession, source: Source) -> DataFrame:
     """The requested stores, items and ingredients that other rows still hold on to."""
-    tables = {table: read(spark, source, table) for table in TABLES}
-    blocked = []
+    tables, blocked = read_all(spark, source), []
+    request_count = F.count_distinct("request_id").alias("request_count")
     for table, requests in requests_by_table(read(spark, source, CHANGE_REQUESTS)).items():
         if (in_use := ids_in_use(tables, table)) is not None:
-            asked = requests.groupBy(table.id).agg(F.count_distinct("request_id").alias("request_count"))
             blocked.append(
-                in_use.join(asked, table.id)
+                in_use.join(requests.groupBy(table.id).agg(request_count), table.id)
                 .join(tables[table], table.id, "semi")
                 .select(F.lit(table.name).alias("table_name"), "*")
                 .withColumnRenamed(table.id, "blocked_id")
@@ -90,7 +90,8 @@ def delete_orders_cascade(spark: SparkSession, source: Source) -> DataFrame:
     orders, lines = database[ORDERS].select("order_id", "total_amount"), database[ORDER_ITEMS]
     # A full outer join could not split an order with very many lines.
     without_lines = orders.join(lines.select("order_id").distinct(), "order_id", "anti")
-    return lookup(lines, orders, "order_id", "left").unionByName(without_lines, allowMissingColumns=True)
+    with_totals = lookup(lines, orders, "order_id", "left")
+    return with_totals.unionByName(without_lines, allowMissingColumns=True)
 
 
 def delete_customers_keep_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,17 +102,18 @@ def delete_customers_keep_orders(spark: SparkSession, source: Source) -> DataFra
 
 
 def delete_menu_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of the item deletes: each item's ``outcome`` and its recipe rows before and after."""
+    """Trial run of the item deletes: each item's ``outcome``, and its recipe before and after."""
     database = WorkingCopy(spark, source, [MENU_ITEMS, RECIPES])
     requests = requests_by_table(read(spark, source, CHANGE_REQUESTS), [MENU_ITEMS])
-    verdicts = delete_rows(database, requests)[MENU_ITEMS]
+    decisions = delete_rows(database, requests)[MENU_ITEMS]
+    named = decisions.groupBy("item_id").agg(F.every("refused").alias("refused"))
 
     def recipe_rows(recipes: DataFrame, name: str) -> DataFrame:
         return recipes.groupBy("item_id").agg(F.count("*").alias(name))
 
     return (
         read(spark, source, MENU_ITEMS)
-        .join(verdicts.groupBy("item_id").agg(F.every("refused").alias("refused")), "item_id", "left")
+        .join(named, "item_id", "left")
         .join(recipe_rows(read(spark, source, RECIPES), "before"), "item_id", "left")
         .join(recipe_rows(database[RECIPES], "after"), "item_id", "left")
         .selectExpr(
@@ -144,6 +146,8 @@ def apply_delete_requests(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _mark_detached(before: DataFrame, after: DataFrame) -> DataFrame:
-    owners = before.selectExpr("order_id", "customer_id IS NOT NULL AS had_customer")
-    compared = after.join(owners, "order_id")
-    return compared.selectExpr(*ORDERS.columns, "had_customer AND customer_id IS NULL AS detached")
+    """Only the orders without a customer have to be compared."""
+    never_owned = before.where(F.isnull("customer_id"))
+    anonymous = flag_matches(after.where(F.isnull("customer_id")), never_owned, "order_id", "as_is")
+    owned = after.where(F.isnotnull("customer_id")).withColumn("detached", F.lit(False))
+    return owned.union(anonymous.selectExpr(*ORDERS.columns, "NOT as_is"))

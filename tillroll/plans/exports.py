@@ -44,7 +44,9 @@ RECEIPT_SCHEMA = """
 """
 
 
-def publish_business_report(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def publish_business_report(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Publish the five answers together, each under its name in ``QUESTIONS``.
 
     Returns them as published, in one ranked list of ``subject_id`` and ``measure``.
@@ -70,7 +72,9 @@ def publish_business_report(spark: SparkSession, source: Source, target: Target
     return answers.select("question", place, "subject_id", "measure")
 
 
-def dashboard_sales_extract(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def dashboard_sales_extract(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Publish every line of a known order, with its labels, as the CSV dataset ``sales``."""
     names = read(spark, source, CUSTOMERS).select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name")
@@ -82,14 +86,14 @@ def dashboard_sales_extract(spark: SparkSession, source: Source, target: Target
     sales = lookup(read(spark, source, ORDER_ITEMS), orders, "order_id")
     # The labels from the small tables are added last, so that they aren't shuffled with the lines.
     sales = lookup(lookup(sales, cities, "store_id", "left"), menu, "item_id", "left")
-    sales = sales.withColumn("line_amount", line_amount()).to(StructType.fromDDL(SALES_EXTRACT_SCHEMA))
+    sales = sales.withColumn("line_amount", line_amount())
     with Shelf(spark, target).publish() as edition:
-        text_formats.write_csv(edition, "sales", sales)
+        text_formats.write_csv(edition, "sales", sales.to(StructType.fromDDL(SALES_EXTRACT_SCHEMA)))
     return text_formats.read_csv(edition, "sales", SALES_EXTRACT_SCHEMA)
 
 
 def export_order_receipts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Publish each order as one JSON document, with its lines in order, as the dataset ``receipts``.
+    """Publish the dataset ``receipts``: each order as one JSON document, with its lines in order.
 
     A receipt is a single value, so one order's lines have to fit into one row of at most 2 GB.
     """
@@ -142,8 +146,8 @@ def cut_sample(source: Source, database: Database, share: float, seed: int) -> N
         F.when(F.col("known"), drawn("customer_id")).otherwise(drawn("order_id"))
     )
     database.insert({CUSTOMERS: customers.where(drawn("customer_id")), ORDERS: orders})
-    kept = database[ORDERS].select("order_id")
-    database.insert({ORDER_ITEMS: lookup(read(spark, source, ORDER_ITEMS), kept, "order_id", "semi")})
+    lines, kept = read(spark, source, ORDER_ITEMS), database[ORDERS].select("order_id")
+    database.insert({ORDER_ITEMS: lookup(lines, kept, "order_id", "semi")})
 
 
 def sample_consistent_subset(

@@ -14,8 +14,8 @@ from tillroll.session import run_together
 from tillroll.sources.database import Database, TrialDatabase
 from tillroll.sources.tables import Source, read
 
-_BYTES_PER_BUCKET = 256 * 2**20
-_FEWEST_BUCKETS = 4
+_SMALLEST_BUCKET = 2**20
+_LARGEST_BUCKET = 256 * 2**20
 
 
 def write_clustered(source: Source, database: Database, buckets: int | None = None) -> None:
@@ -27,9 +27,7 @@ def write_clustered(source: Source, database: Database, buckets: int | None = No
     """
     spark = database.spark
     orders, lines = read(spark, source, ORDERS), read(spark, source, ORDER_ITEMS)
-    if buckets is None:
-        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(math.ceil(estimated_bytes(lines) / _BYTES_PER_BUCKET), _FEWEST_BUCKETS), most)
+    buckets = buckets or _bucket_count(lines)
 
     def write_orders() -> None:
         dated = orders.withColumn("order_month", month_of("order_timestamp"))
@@ -44,6 +42,14 @@ def write_clustered(source: Source, database: Database, buckets: int | None = No
     run_together(spark, write_orders, write_lines)
 
 
+def _bucket_count(lines: DataFrame) -> int:
+    """One bucket per core, as far as that keeps the buckets' sizes within their limits."""
+    spark, size = lines.sparkSession, estimated_bytes(lines)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUCKET + 2)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(for_all_cores, math.ceil(size / _LARGEST_BUCKET)), allowed)
+
+
 def _by_bucket(lines: DataFrame, buckets: int) -> DataFrame:
     """One task, and so one file, per bucket; the lines of a huge order get tasks of their own."""
     hot = find_hot_keys(lines, ["order_id"])
@@ -56,7 +62,7 @@ def _by_bucket(lines: DataFrame, buckets: int) -> DataFrame:
 def write_clustered_facts(
     spark: SparkSession, source: Source, target: Database | None = None
 ) -> DataFrame:
-    """``write_clustered``, then orders, revenue, lines and units per store and month from the copies."""
+    """``write_clustered``, then the copies' orders, revenue, lines and units by store and month."""
     database = target or TrialDatabase(spark)
     write_clustered(source, database)
     group = ["store_id", "order_month"]

@@ -14,7 +14,7 @@ from tillroll.sources.tables import Source, require_declared_columns, summary_ro
 
 
 def describe(database: Database) -> DataFrame:
-    """One row per column of the seven tables as the catalog has them, with the table's row count."""
+    """One row per column of the seven tables as the catalog has them, with its table's size."""
     listed = database.table_names()
     columns = []
     for table in TABLES:
@@ -42,13 +42,14 @@ def empty_tables(database: Database, tables: Iterable[Table]) -> DataFrame:
     database.truncate(tables)
 
     def state(table: Table) -> tuple:
-        rows = database[table]
-        return table.name, rows_before[table], rows.count(), len(rows.columns), database.next_id(table)
+        rows, next_id = database[table], database.next_id(table)
+        return table.name, rows_before[table], rows.count(), len(rows.columns), next_id
 
     return summary_rows(
         spark,
         run_for_each(spark, state, TABLES).values(),
-        "table_name string, rows_before bigint, rows_after bigint, column_count int, next_id bigint",
+        "table_name string, rows_before bigint, rows_after bigint, column_count int,"
+        " next_id bigint",
     )
 
 
@@ -58,7 +59,7 @@ def reset(database: Database) -> DataFrame:
 
 
 def deploy_schema(spark: SparkSession, source: Source, target: Database | None = None) -> DataFrame:
-    """Check that ``source`` has the declared columns, create empty tables for it and describe them."""
+    """Check that ``source`` has the declared columns, then create and describe empty tables."""
     run_for_each(spark, lambda table: require_declared_columns(spark, source, table), TABLES)
     database = target or TrialDatabase(spark)
     database.create_tables()

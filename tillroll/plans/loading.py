@@ -1,4 +1,4 @@
-"""Fill an empty database: from an export, with invented rows, or with new ids."""
+"""Fill an empty database from an export or with invented rows."""
 
 from __future__ import annotations
 
@@ -8,94 +8,124 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.quality import stored_violations
-from tillroll.errors import IntegrityError, TargetInUseError
+from tillroll.analytics.audits import audit_table
+from tillroll.errors import TargetInUseError, TillrollError
 from tillroll.functions.clock import TRIAL_LOAD_TIME
 from tillroll.functions.money import placeholder_total
-from tillroll.operators import union_all
-from tillroll.operators.integrity import as_violations, count_bad_rows, find_violations
-from tillroll.operators.ordering import assign_keys
-from tillroll.operators.skew import lookup
-from tillroll.operators.updates import backfill_totals, line_totals, oversized_totals
+from tillroll.operators.deletes import detach_orphans
+from tillroll.operators.integrity import bad_rows, check_table, good_rows
+from tillroll.operators.updates import with_line_totals
 from tillroll.plans.corrections import backfill
-from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table
-from tillroll.session import run_for_each, run_together
+from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table, load_waves
+from tillroll.session import run_for_each
 from tillroll.sources.database import Database, TrialDatabase
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, read, summary_rows
+from tillroll.sources.tables import Source, read, read_all, summary_rows
 from tillroll.synthetic.tables import DEFAULT_SEED, Sizes, invent_dataset
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The bad rows that a load found per table, and what is wrong with them."""
+    """How many rows a load read from each table, and how many of them were bad."""
 
+    rows_read: dict[Table, int]
     bad_rows: dict[Table, int]
-    violations: DataFrame
 
     @property
-    def cancelled(self) -> bool:
-        return any(self.bad_rows.values())
+    def faulty_tables(self) -> list[Table]:
+        return [table for table, count in self.bad_rows.items() if count]
 
 
 def load(source: Source, database: Database) -> LoadResult:
     """Check the seven tables of ``source`` against every rule, then store them with their ids.
 
     Orders with lines get the sum of their lines as total. One bad row anywhere cancels the load
-    before the first write, and the violations are filed under ``load_violations``.
+    before the first write, and the bad rows are filed under ``rejected_<table>``.
     """
     spark = database.spark
     database.prepare_empty()
-    tables = {table: read(spark, source, table) for table in TABLES}
-    to_store, violations = dict(tables), {}
+    tables, checked, result = read_all(spark, source), {}, LoadResult({}, {})
 
-    def check(table: Table) -> int:
-        violations[table] = find_violations(tables[table], table, tables)
+    def check(table: Table) -> None:
+        rows = tables[table]
         if table is ORDERS:
-            totals = materialize(line_totals(tables[ORDER_ITEMS]))
-            too_large = oversized_totals(tables[ORDERS], totals)
-            too_large = as_violations(too_large, ORDERS, "total_amount", "out_of_range")
-            violations[ORDERS] = violations[ORDERS].union(too_large)
-            to_store[ORDERS] = backfill_totals(tables[ORDERS], totals)
-        return count_bad_rows(violations[table])
+            rows = materialize(_with_true_totals(rows, tables[ORDER_ITEMS]))
+        checked[table] = check_table(rows, table, tables)
+        result.rows_read[table], result.bad_rows[table] = _tally(checked[table])
 
-    bad_rows = run_for_each(spark, check, TABLES)
-    found = union_all(violations.values())
-    if any(bad_rows.values()):
-        return LoadResult(bad_rows, database.file_report("load_violations", found))
-    database.insert(to_store)
-    return LoadResult(bad_rows, found)
+    run_for_each(spark, check, TABLES)
+    if faulty := result.faulty_tables:
+        run_for_each(spark, lambda table: _file_rejected(database, table, checked[table]), faulty)
+    else:
+        database.insert(checked)
+    return result
 
 
 def load_dataset(spark: SparkSession, source: Source, target: Database | None = None) -> DataFrame:
-    """``load`` into ``target`` or a trial database, and report per table what was read and stored."""
+    """``load`` into ``target`` or a trial database, and report what was read and stored."""
     database = target or TrialDatabase(spark)
-    result = load(source, database)
+    return describe_load(database, load(source, database))
+
+
+def salvage(source: Source, database: Database) -> LoadResult:
+    """Store what is sound in an export that ``load`` refuses, such as one copied table by table.
+
+    Bad rows are filed under ``rejected_<table>``, and so are the rows that depend on them. Only an
+    order outlives a lost customer. Totals stay as exported, since an order may have lost lines.
+    """
+    spark = database.spark
+    database.prepare_empty()
+    result = LoadResult({}, {})
+
+    def store(table: Table) -> None:
+        rows = read(spark, source, table)
+        if table is ORDERS:
+            rows = materialize(detach_orphans(rows, table, database))
+        checked = check_table(rows, table, database)
+        result.rows_read[table], result.bad_rows[table] = _tally(checked)
+        if result.bad_rows[table]:
+            _file_rejected(database, table, checked)
+        database.insert({table: good_rows(checked)})
+
+    for wave in load_waves(TABLES):
+        run_for_each(spark, store, wave)
+    return result
+
+
+def salvage_dataset(
+    spark: SparkSession, source: Source, target: Database | None = None
+) -> DataFrame:
+    """``salvage`` into ``target`` or a trial database, and report what was read and stored."""
+    database = target or TrialDatabase(spark)
+    return describe_load(database, salvage(source, database))
+
+
+def describe_load(database: Database, result: LoadResult) -> DataFrame:
+    """One row per table: what a load read and refused, and what the database now holds."""
 
     def outcome(table: Table) -> tuple:
         amount = "coalesce(sum(total_amount), 0)" if table is ORDERS else "NULL"
         stored = database[table].selectExpr("count(*)", amount).first()
-        return table.name, read(spark, source, table).count(), result.bad_rows[table], *stored
+        return table.name, result.rows_read[table], result.bad_rows[table], *stored
 
     return summary_rows(
-        spark,
-        run_for_each(spark, outcome, TABLES).values(),
+        database.spark,
+        run_for_each(database.spark, outcome, TABLES).values(),
         "table_name string, rows_read bigint, bad_rows bigint, rows_loaded bigint,"
         " amount_loaded decimal(20,2)",
     )
 
 
 def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -> DataFrame:
-    """Invent and load a whole database, then count and audit what was stored."""
+    """Invent and ``load`` a whole database, then count and audit what was stored."""
     spark = database.spark
     database.prepare_empty()
-    result = load(invent_dataset(spark, sizes, seed, load_time), database)
-    if result.cancelled:
-        raise IntegrityError("the invented rows break the schema's rules", result.violations)
+    if faulty := load(invent_dataset(spark, sizes, seed, load_time), database).faulty_tables:
+        raise TillrollError(f"invented rows break the rules of {faulty[0].name}")
 
     def outcome(table: Table) -> tuple:
-        stored = database[table].selectExpr("count(*)", f"max({table.id or 'NULL'})").first()
-        return table.name, *stored, count_bad_rows(stored_violations(database, table))
+        figures = ["count(*)", f"max({table.id or 'NULL'})", "count(reasons)"]
+        return table.name, *audit_table(database, table).selectExpr(*figures).first()
 
     return summary_rows(
         spark,
@@ -106,8 +136,8 @@ def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -
 
 def populate_database(spark: SparkSession, source: Source) -> DataFrame:
     """Trial run of ``populate`` with as many customers and orders as ``source`` has."""
-    counts = run_for_each(spark, lambda table: read(spark, source, table).count(), (CUSTOMERS, ORDERS))
-    sizes = Sizes(customers=counts[CUSTOMERS], orders=counts[ORDERS])
+    customers, orders = (read(spark, source, table).count() for table in (CUSTOMERS, ORDERS))
+    sizes = Sizes(customers=customers, orders=orders)
     return populate(TrialDatabase(spark), sizes, DEFAULT_SEED, TRIAL_LOAD_TIME)
 
 
@@ -131,50 +161,23 @@ def load_orders_in_stages(source: Source, database: Database) -> None:
         ORDER_ITEMS: read(spark, source, ORDER_ITEMS),
     }
     for table, rows in due.items():
-        missing = rows if state is None else rows.join(database[table], table.id, "anti")
-        database.insert({table: missing})
+        if state is None:
+            database.insert({table: rows})
+        elif database[table].count() < rows.count():
+            database.insert({table: rows.join(database[table], table.id, "anti")})
     backfill(database)
     database.set_note(ORDERS, "staged_load", "finished")
 
 
-def reload_renumbered(source: Source, database: Database) -> dict[Table, DataFrame]:
-    """Store customers, orders and lines with ids from 1, in the order of their old ids.
-
-    Lines of unknown orders are dropped, and an unknown customer becomes null. Returns for each of
-    the three tables its new id column beside the old one, whose name starts with ``old_``.
-    """
-    spark = database.spark
-    database.prepare_empty([CUSTOMERS, ORDERS, ORDER_ITEMS])
-
-    def renumber(table: Table, rows: DataFrame) -> DataFrame:
-        old_id = f"old_{table.id}"
-        return assign_keys(rows.withColumnRenamed(table.id, old_id), table.id, [old_id])
-
-    def mapping(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.select(f"old_{table.id}", table.id)
+def _with_true_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The total stays wider than its column, so that the check finds a sum that doesn't fit."""
+    total = F.coalesce("line_total", "total_amount")
+    return with_line_totals(orders, lines).withColumn("total_amount", total).select(*orders.columns)
 
-    def repoint(rows: DataFrame, parent: Table, parents: DataFrame, how: str) -> DataFrame:
-        old_id = f"old_{parent.id}"
-        return lookup(rows.withColumnRenamed(parent.id, old_id), mapping(parent, parents), old_id, how)
 
-    customers, orders = run_together(
-        spark,
-        lambda: renumber(CUSTOMERS, read(spark, source, CUSTOMERS)),
-        lambda: renumber(ORDERS, read(spark, source, ORDERS)),
-    )
-    lines = renumber(ORDER_ITEMS, repoint(read(spark, source, ORDER_ITEMS), ORDERS, orders, "inner"))
-    renumbered = {CUSTOMERS: customers, ORDERS: orders, ORDER_ITEMS: lines}
-    database.insert(renumbered | {ORDERS: repoint(orders, CUSTOMERS, customers, "left")})
-    return {table: mapping(table, rows) for table, rows in renumbered.items()}
+def _tally(checked: DataFrame) -> tuple[int, int]:
+    return checked.agg(F.count("*"), F.count("reasons")).first()
 
 
-def reload_with_fresh_keys(
-    spark: SparkSession, source: Source, target: Database | None = None
-) -> DataFrame:
-    """``reload_renumbered``, then each stored line with its old id and its order's customer."""
-    database = target or TrialDatabase(spark)
-    line_ids = reload_renumbered(source, database)[ORDER_ITEMS]
-    lines = lookup(database[ORDER_ITEMS], database[ORDERS].select("order_id", "customer_id"), "order_id")
-    return lines.join(line_ids, "order_item_id").select(
-        *line_ids.columns, "order_id", "customer_id", "item_id", "quantity", "unit_price"
-    )
+def _file_rejected(database: Database, table: Table, checked: DataFrame) -> None:
+    database.file_report(f"rejected_{table.name}", bad_rows(checked))

@@ -15,7 +15,7 @@ from tillroll.operators import integrity
 from tillroll.operators.integrity import Rule
 from tillroll.operators.ordering import assign_keys, next_id
 from tillroll.operators.skew import lookup, narrow_to
-from tillroll.plans.appending import OrderIntake
+from tillroll.plans.appending import OrderJournal
 from tillroll.schema import (
     CUSTOMERS,
     MENU_ITEMS,
@@ -49,46 +49,26 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
     and ``reasons`` under ``quarantined_documents``. A rerun adds no document twice.
     """
     parsed = materialize(parse_documents(documents.dropDuplicates(["document_id"]), load_time))
-    items = _smallest_ids(database[MENU_ITEMS], "item_id", "name").toDF("item_name", "item_id")
-    stores = _smallest_ids(database[STORES], "store_id", "phone_number").toDF("store_phone", "store_id")
-    customers = _smallest_ids(narrow_to(database[CUSTOMERS], parsed, "email"), "customer_id", "email")
+    lines = _usable_lines(parsed, database[MENU_ITEMS])
+    checked = materialize(_check_documents(parsed, lines, database))
 
-    lines = lookup(document_lines(parsed), items, "item_name")
-    lines = lines.where(~integrity.any_null(["quantity", "unit_price"]))
-    sums = lines.groupBy("document_id").agg(
-        F.count("*").alias("_good_lines"), F.sum(line_amount()).alias("line_total")
-    )
-    headers = parsed.selectExpr(
-        "document_id", "is_object", "order_timestamp", "store_phone", "email", "array_size(items) AS _lines"
-    )
-    headers = lookup(lookup(headers, customers, "email", "left"), stores, "store_phone", "left")
-    rules = [
-        Rule("store", "unknown", F.isnull("store_id")),
-        Rule("order_timestamp", "invalid", F.isnull("order_timestamp")),
-        Rule("items", "missing", F.expr("coalesce(_lines, 0) = 0")),
-        Rule("items", "invalid", F.expr("coalesce(_good_lines, 0) < _lines")),
-        integrity.fits("line_total", MONEY),
-    ]
-    judged = materialize(integrity.with_reasons(headers.join(sums, "document_id", "left"), rules))
-
-    accepted = integrity.good_rows(judged).withColumn("total_amount", to_money("line_total"))
-    faults = integrity.bad_rows(judged).selectExpr(
+    accepted = integrity.good_rows(checked).withColumn("total_amount", to_money("line_total"))
+    faults = integrity.bad_rows(checked).selectExpr(
         "document_id",
         "if(is_object, 'invalid', 'malformed') AS status",
         "if(is_object, reasons, 'body:no_json_object') AS reasons",
     )
-    quarantined = parsed.select("document_id", "body").join(faults, "document_id")
-    intake = OrderIntake(database, "document_id")
-    _, quarantined = run_together(
+    set_aside = parsed.select("document_id", "body").join(faults, "document_id")
+    loaded, quarantined = run_together(
         database.spark,
-        lambda: intake.append(accepted, lines),
-        lambda: database.file_report("quarantined_documents", quarantined),
+        lambda: OrderJournal(database).append(accepted, lines, "document_id"),
+        lambda: database.file_report("quarantined_documents", set_aside),
     )
-    return Migration(intake.admitted(), quarantined)
+    return Migration(loaded, quarantined)
 
 
 def migrate_order_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``migrate_orders`` into empty tables: each document's status and stored order."""
+    """Trial run of ``migrate_orders`` into empty tables: each document's status and its order."""
     database = WorkingCopy(spark, source, [])
     database.create_tables([ORDERS, ORDER_ITEMS])
     migration = migrate_orders(database, read(spark, source, ORDER_DOCUMENTS), TRIAL_LOAD_TIME)
@@ -152,5 +132,39 @@ def document_lines_with_defaults(
     return document_lines(parsed, "order_timestamp").distinct()
 
 
+def _usable_lines(parsed: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """The documents' lines that name a menu item and have a quantity and a price."""
+    items = _smallest_ids(menu_items, "item_id", "name").toDF("item_name", "item_id")
+    lines = document_lines(parsed).where(~integrity.any_null(["quantity", "unit_price"]))
+    return lookup(lines, items, "item_name")
+
+
+def _check_documents(parsed: DataFrame, lines: DataFrame, database: Database) -> DataFrame:
+    """Each document's header with its store, customer and total, and the ``reasons`` against it."""
+    stores = _smallest_ids(database[STORES], "store_id", "phone_number")
+    customers = narrow_to(database[CUSTOMERS].select("email", "customer_id"), parsed, "email")
+    headers = parsed.selectExpr(
+        "document_id",
+        "is_object",
+        "order_timestamp",
+        "store_phone AS phone_number",
+        "email",
+        "array_size(items) AS _lines",
+    )
+    headers = lookup(headers, _smallest_ids(customers, "customer_id", "email"), "email", "left")
+    headers = lookup(headers, stores, "phone_number", "left").drop("email", "phone_number")
+    sums = lines.groupBy("document_id").agg(
+        F.count("*").alias("_good_lines"), F.sum(line_amount()).alias("line_total")
+    )
+    rules = [
+        Rule("store", "unknown", F.isnull("store_id")),
+        Rule("order_timestamp", "invalid", F.isnull("order_timestamp")),
+        Rule("items", "missing", F.expr("coalesce(_lines, 0) = 0")),
+        Rule("items", "invalid", F.expr("coalesce(_good_lines, 0) < _lines")),
+        integrity.fits("line_total", MONEY),
+    ]
+    return integrity.with_reasons(headers.join(sums, "document_id", "left"), rules)
+
+
 def _smallest_ids(rows: DataFrame, id_column: str, by: str) -> DataFrame:
     return rows.groupBy(by).agg(F.min(id_column).alias(id_column))

@@ -48,15 +48,15 @@ def append_signups(database: Database, signups: DataFrame, load_time: datetime)
         flagged = lookup(flagged, claims.groupBy(column).agg(holder), column, "left")
         taken = F.expr(f"{column} IS NOT NULL AND NOT _{column}_holder.row_id <=> row_id")
         rules.append(Rule(column, "taken", taken))
-    judged = materialize(with_reasons(flagged, rules).select(*rows.columns, "reasons"))
+    checked = materialize(with_reasons(flagged, rules).select(*rows.columns, "reasons"))
 
-    spoiled = bad_rows(judged).select("batch_id").distinct()
-    accepted = lookup(judged, spoiled, "batch_id", "anti").select(*rows.columns)
-    rejected = lookup(judged, spoiled, "batch_id", "semi").fillna("batch_id:rejected", "reasons")
+    spoiled = bad_rows(checked).select("batch_id").distinct()
+    accepted = lookup(checked, spoiled, "batch_id", "anti").select(*rows.columns)
+    rejected = lookup(checked, spoiled, "batch_id", "semi").fillna("batch_id:rejected", "reasons")
     inserted, rejected = run_together(
         database.spark,
         lambda: complete_rows(database, CUSTOMERS, accepted, ["row_id"], load_time),
-        lambda: database.file_report("rejected_signups", rejected.select(*judged.columns)),
+        lambda: database.file_report("rejected_signups", rejected.select(*checked.columns)),
     )
     database.insert({CUSTOMERS: inserted})
     return SignupResult(inserted, rejected)
@@ -86,13 +86,13 @@ def merge_signups(database: Database, signups: DataFrame, load_time: datetime) -
         )
     )
     taken = F.expr("_first_row < row_id OR _first_owner != email OR _last_owner != email")
-    judged = with_reasons(lookup(kept, claims, "phone_number"), [Rule("phone_number", "taken", taken)])
-    judged = materialize(judged)
+    claimed = lookup(kept, claims, "phone_number")
+    decided = materialize(with_reasons(claimed, [Rule("phone_number", "taken", taken)]))
 
-    accepted = good_rows(judged)
+    accepted = good_rows(decided)
     known = narrow_to(customers.select("email"), accepted, "email").distinct()
     newcomers = accepted.join(known, "email", "anti")
-    rejected = each_once(bad_rows(checked)).unionByName(bad_rows(judged))
+    rejected = each_once(bad_rows(checked)).unionByName(bad_rows(decided))
     inserted, rejected = run_together(
         database.spark,
         lambda: complete_rows(database, CUSTOMERS, newcomers, ["row_id"], load_time),
@@ -107,8 +107,8 @@ def append_customer_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Trial run of ``append_signups``: the new accounts as stored, each with its ``row_id``."""
     database = WorkingCopy(spark, source, [CUSTOMERS])
     result = append_signups(database, read(spark, source, NEW_CUSTOMERS), TRIAL_LOAD_TIME)
-    stored = result.inserted.select("row_id", "customer_id").join(database[CUSTOMERS], "customer_id")
-    return stored.select("row_id", *CUSTOMERS.columns)
+    new_ids = result.inserted.select("row_id", "customer_id")
+    return new_ids.join(database[CUSTOMERS], "customer_id").select("row_id", *CUSTOMERS.columns)
 
 
 def upsert_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH signups AS (
     SELECT DISTINCT * REPLACE (left(phone_number, 20) AS phone_number) FROM new_customers
-), judged AS (
+), checked AS (
     SELECT *, coalesce(
         length(first_name) > 100 OR length(last_name) > 100 OR length(email) > 255
         OR phone_number IS NULL
@@ -14,5 +14,5 @@ SELECT row_id,
        (SELECT coalesce(max(customer_id), 0) FROM customers) + row_number() OVER (ORDER BY row_id)
        AS customer_id,
        first_name, last_name, email, phone_number, TIMESTAMP '2025-04-01' AS created_at
-FROM judged
-WHERE batch_id NOT IN (SELECT batch_id FROM judged WHERE bad)
+FROM checked
+WHERE batch_id NOT IN (SELECT batch_id FROM checked WHERE bad)

@@ -1,6 +1,7 @@
 WITH asked AS (
     SELECT item_id,
-           bool_or(item_id IN (SELECT item_id FROM order_items)) OVER (PARTITION BY request_id) AS refused
+           bool_or(item_id IN (SELECT item_id FROM order_items)) OVER (PARTITION BY request_id)
+           AS refused
     FROM change_requests SEMI JOIN menu_items USING (item_id) WHERE request_type = 'delete_item'
 ), outcomes AS (
     SELECT item_id,

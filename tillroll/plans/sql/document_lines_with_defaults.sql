@@ -3,12 +3,14 @@ WITH documents AS (
     FROM (SELECT DISTINCT document_id, try_cast(body AS JSON) AS parsed FROM order_documents)
 ), dated AS (
     SELECT *, CASE WHEN json_type(doc, '$.order_timestamp') IS NULL THEN TIMESTAMP '2025-04-01'
-                   WHEN regexp_full_match(doc ->> '$.order_timestamp', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                   WHEN regexp_full_match(doc ->> '$.order_timestamp',
+                                          '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                    THEN try_strptime(doc ->> '$.order_timestamp', '%Y-%m-%d %H:%M:%S')
               END AS order_timestamp
     FROM documents
 ), elements AS (
-    SELECT document_id, order_timestamp, unnest(items) AS item, generate_subscripts(items, 1) AS line_no
+    SELECT document_id, order_timestamp, unnest(items) AS item,
+           generate_subscripts(items, 1) AS line_no
     FROM (SELECT *, json_extract(doc, '$.items[*]') AS items FROM dated)
 ), typed AS (
     SELECT document_id, line_no::INT AS line_no,

@@ -3,7 +3,7 @@ WITH totalled AS (
     FROM store_orders
     LEFT JOIN (SELECT order_id, sum(quantity * unit_price::DECIMAL(20, 2)) AS line_total
                FROM order_items GROUP BY ALL) USING (order_id)
-), judged(table_name, bad) AS (
+), checked(table_name, bad) AS (
     SELECT 'stores', length(address) > 255 OR length(city) > 100 OR length(phone_number) > 20
                      OR count(*) OVER (PARTITION BY phone_number) > 1
     FROM stores
@@ -25,18 +25,20 @@ WITH totalled AS (
     FROM menu_item_ingredients
     UNION ALL
     SELECT 'orders', abs(total) > 99999999.99 OR store_id NOT IN (SELECT store_id FROM stores)
-                     OR customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+                     OR customer_id IS NOT NULL
+                        AND customer_id NOT IN (SELECT customer_id FROM customers)
     FROM totalled
     UNION ALL
     SELECT 'order_items', order_id NOT IN (SELECT order_id FROM store_orders)
                           OR item_id NOT IN (SELECT item_id FROM menu_items)
     FROM order_items
 ), counted AS (
-    SELECT names.table_name, count(judged.table_name) AS rows_read, count(*) FILTER (bad) AS bad_rows,
+    SELECT names.table_name, count(checked.table_name) AS rows_read,
+           count(*) FILTER (bad) AS bad_rows,
            sum(count(*) FILTER (bad)) OVER () = 0 AS loaded
-    FROM unnest(['stores', 'customers', 'ingredients', 'menu_items', 'menu_item_ingredients', 'orders',
-                 'order_items']) AS names(table_name)
-    LEFT JOIN judged ON judged.table_name = names.table_name
+    FROM unnest(['stores', 'customers', 'ingredients', 'menu_items', 'menu_item_ingredients',
+                 'orders', 'order_items']) AS names(table_name)
+    LEFT JOIN checked ON checked.table_name = names.table_name
     GROUP BY names.table_name
 )
 SELECT table_name, rows_read, bad_rows, if(loaded, rows_read, 0) AS rows_loaded,

@@ -4,7 +4,8 @@ WITH headers AS (
 ), ticket_lines AS (
     SELECT ticket_id, item_id, try_cast(quantity AS INT) AS quantity
     FROM new_order_items WHERE line_no IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ticket_id, line_no ORDER BY received_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY ticket_id, line_no
+                               ORDER BY received_at DESC, row_id DESC) = 1
 ), sums AS (
     SELECT ticket_id, count(*) AS line_count, sum(quantity * price::DECIMAL(20, 2)) AS total
     FROM ticket_lines LEFT JOIN menu_items USING (item_id)
@@ -12,7 +13,8 @@ WITH headers AS (
     HAVING count(quantity) = count(*) AND count(price) = count(*) AND abs(total) <= 99999999.99
 )
 SELECT ticket_id,
-       (SELECT coalesce(max(order_id), 0) FROM store_orders) + row_number() OVER by_ticket AS order_id,
+       (SELECT coalesce(max(order_id), 0) FROM store_orders) + row_number() OVER by_ticket
+       AS order_id,
        customer_id, store_id, order_timestamp, line_count,
        ((SELECT coalesce(max(order_item_id), 0) FROM order_items)
         + sum(line_count) OVER by_ticket - line_count + 1)::BIGINT AS first_line_id,

@@ -16,7 +16,8 @@ WITH documents AS (
 )
 SELECT email,
        coalesce(stored_id, (SELECT coalesce(max(customer_id), 0) FROM customers)
-                           + row_number() OVER (PARTITION BY stored_id IS NULL ORDER BY first_document))
+                           + row_number() OVER (PARTITION BY stored_id IS NULL
+                                                ORDER BY first_document))
        AS customer_id,
        stored_id IS NULL AS is_new, first_name, last_name, phone_number, document_count
 FROM people

@@ -4,8 +4,10 @@ WITH kept AS (
       AND phone_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY email ORDER BY received_at DESC, row_id DESC) = 1
 ), accepted AS (
-    SELECT * FROM (SELECT * FROM kept QUALIFY row_id = min(row_id) OVER (PARTITION BY phone_number)) k
-    WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.phone_number = k.phone_number AND c.email <> k.email)
+    SELECT *
+    FROM (SELECT * FROM kept QUALIFY row_id = min(row_id) OVER (PARTITION BY phone_number)) k
+    WHERE NOT EXISTS (SELECT 1 FROM customers c
+                      WHERE c.phone_number = k.phone_number AND c.email <> k.email)
 )
 SELECT customer_id, coalesce(a.first_name, c.first_name) AS first_name,
        coalesce(a.last_name, c.last_name) AS last_name, email,

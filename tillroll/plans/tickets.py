@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, to_money
@@ -13,7 +13,7 @@ from tillroll.operators.integrity import Rule, bad_rows, good_rows, with_reasons
 from tillroll.operators.skew import flag_matches, lookup
 from tillroll.operators.updates import snapshot_prices
 from tillroll.operators.versions import each_once, latest
-from tillroll.plans.appending import OrderIntake
+from tillroll.plans.appending import OrderJournal
 from tillroll.schema import INT, MENU_ITEMS, MONEY, NEW_ORDER_ITEMS, NEW_ORDERS, ORDER_ITEMS, ORDERS
 from tillroll.session import run_for_each, run_together
 from tillroll.sources.database import Database, WorkingCopy
@@ -49,15 +49,15 @@ def store_priced_lines(lines: DataFrame, menu_items: DataFrame, target: Target =
 
     Returns the stored priced lines, which later changes of the menu no longer reach.
     """
-    judged = materialize(current_lines(lines, menu_items))
-    priced = good_rows(judged).select(
+    checked = materialize(current_lines(lines, menu_items))
+    priced = good_rows(checked).select(
         "ticket_id", "line_no", "item_id", F.col("quantity").cast(INT), "unit_price"
     )
     with Shelf(lines.sparkSession, target).publish() as edition:
         edition.write_all(
             {
                 "priced_lines": priced.withColumn("line_amount", line_amount()),
-                "unpriced_lines": bad_rows(judged),
+                "unpriced_lines": bad_rows(checked),
             }
         )
     return edition.read("priced_lines")
@@ -88,42 +88,42 @@ def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> Ti
         Rule("lines", "invalid", F.col("_bad_lines") > 0),
         integrity.fits("line_total", MONEY),
     ]
-    judged = materialize(with_reasons(flagged.join(sums, "ticket_id", "left"), rules))
-    accepted = good_rows(judged).withColumn("total_amount", to_money("line_total"))
+    checked = materialize(with_reasons(flagged.join(sums, "ticket_id", "left"), rules))
+    accepted = good_rows(checked).withColumn("total_amount", to_money("line_total"))
     refused_lines = lookup(lines, accepted.select("ticket_id"), "ticket_id", "anti")
     refused_lines = refused_lines.fillna("ticket_id:refused", "reasons")
 
-    intake = OrderIntake(database, "ticket_id")
-    _, *refused = run_together(
+    loaded, *refused = run_together(
         spark,
-        lambda: intake.append(accepted, good_rows(lines)),
-        lambda: database.file_report("refused_ticket_headers", bad_rows(judged)),
+        lambda: OrderJournal(database).append(accepted, good_rows(lines), "ticket_id"),
+        lambda: database.file_report("refused_ticket_headers", bad_rows(checked)),
         lambda: database.file_report("refused_ticket_lines", refused_lines),
     )
-    return TicketLoad(intake.admitted(), *refused)
+    return TicketLoad(loaded, *refused)
 
 
 def load_new_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Trial run of ``load_tickets``: each accepted ticket's stored order and its stored lines."""
     database = WorkingCopy(spark, source, [ORDERS, ORDER_ITEMS])
-    first_ids = run_for_each(spark, database.next_id, (ORDERS, ORDER_ITEMS))
+    first_new = run_for_each(spark, database.next_id, (ORDERS, ORDER_ITEMS))
     headers, lines = read(spark, source, NEW_ORDERS), read(spark, source, NEW_ORDER_ITEMS)
     loaded = load_tickets(database, headers, lines).loaded
-    orders, lines = (database[table].where(F.col(table.id) >= first) for table, first in first_ids.items())
-    line_ids = lines.groupBy("order_id").agg(
+    new_orders = database[ORDERS].where(F.col("order_id") >= first_new[ORDERS])
+    new_lines = database[ORDER_ITEMS].where(F.col("order_item_id") >= first_new[ORDER_ITEMS])
+    line_ids = new_lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"), F.min("order_item_id").alias("first_line_id")
     )
     return (
-        loaded.join(orders, "order_id")
+        loaded.join(new_orders, "order_id")
         .join(line_ids, "order_id")
         .select("ticket_id", *ORDERS.columns[:-1], "line_count", "first_line_id", "total_amount")
     )
 
 
 def validate_order_batches(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Judge each batch of headers on its own: one bad row rejects it. Returns one row per batch.
+    """Check each batch of headers on its own: one bad row rejects it. Returns one row per batch.
 
-    ``target`` gets the ``verdicts``, the ``accepted`` batches with their amounts in cents, and the
+    ``target`` gets the ``decisions``, the ``accepted`` batches with their amounts in cents, and the
     ``rejected`` ones with their reasons.
     """
     headers = materialize(each_once(read(spark, source, NEW_ORDERS)))
@@ -138,21 +138,20 @@ def validate_order_batches(spark: SparkSession, source: Source, target: Target =
         "orphan_rows": unknown,
         "overflow_rows": integrity.domain_rules(headers, NEW_ORDERS),
     }
-
-    def rows_with(fault: str) -> Column:
-        return F.count(integrity.reasons(faults[fault])).alias(fault)
-
-    counts = flagged.groupBy("batch_id").agg(F.count("*").alias("row_count"), *map(rows_with, faults))
-    judged = with_reasons(flagged, [rule for rules in faults.values() for rule in rules])
-    spoiled = bad_rows(judged).select("batch_id").distinct()
+    counts = flagged.groupBy("batch_id").agg(
+        F.count("*").alias("row_count"),
+        *(F.count(integrity.reasons(rules)).alias(name) for name, rules in faults.items()),
+    )
+    checked = with_reasons(flagged, [rule for rules in faults.values() for rule in rules])
+    spoiled = bad_rows(checked).select("batch_id").distinct()
     accepted = lookup(headers, spoiled, "batch_id", "anti")
-    rejected = lookup(judged, spoiled, "batch_id", "semi")
+    rejected = lookup(checked, spoiled, "batch_id", "semi")
     with Shelf(spark, target).publish() as edition:
         edition.write_all(
             {
-                "verdicts": counts.withColumn("accepted", F.greatest(*faults) == 0),
+                "decisions": counts.withColumn("accepted", F.greatest(*faults) == 0),
                 "accepted": accepted.withColumn("total_amount", to_money("total_amount")),
                 "rejected": rejected.fillna("batch_id:rejected", "reasons"),
             }
         )
-    return edition.read("verdicts")
+    return edition.read("decisions")

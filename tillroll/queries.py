@@ -14,6 +14,7 @@ from tillroll.analytics import (
     inventory,
     menu,
     quality,
+    rush,
     sketches,
     stores,
 )
@@ -26,12 +27,14 @@ from tillroll.plans import (
     lifecycle,
     loading,
     migration,
+    renumbering,
     signups,
     tickets,
     transfer,
 )
 from tillroll.sources.tables import Source
 from tillroll.streaming import ingest, sales, visits
+from tillroll.streaming.job import LiveJob
 from tillroll.synthetic import stand_ins
 
 Query = Callable[[SparkSession, Source], DataFrame]
@@ -44,6 +47,8 @@ REPORTS = (
     business.average_order_value,
     business.busiest_hours,
     business.table_row_counts,
+    audits.audit_database,
+    audits.table_checksums,
     audits.reconcile_order_totals,
     audits.double_submitted_orders,
     baskets.item_pair_affinity,
@@ -73,7 +78,7 @@ REPORTS = (
     stores.top_items_per_store,
     stores.top_customers_per_store,
     stores.store_hour_profile,
-    stores.store_peak_rush,
+    rush.store_peak_rush,
     deletes.blocked_deletes,
     migration.document_lines_with_defaults,
 )
@@ -114,7 +119,9 @@ TRIAL_RUNS = (
     lifecycle.truncate_with_dependents,
     loading.populate_database,
     loading.load_dataset,
-    loading.reload_with_fresh_keys,
+    loading.salvage_dataset,
+    renumbering.reload_with_fresh_keys,
+    renumbering.merge_duplicate_accounts,
     migration.migrate_order_documents,
     signups.append_customer_batches,
     signups.upsert_customers,
@@ -150,3 +157,16 @@ QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (*REPORTS, *MODELS, *PUBLICATIONS, *TRIAL_RUNS, *REPLAYS, *STAND_INS)
 }
+
+# These follow the feeds for as long as they run.
+LIVE_JOBS: dict[str, type[LiveJob]] = {
+    "order_ingest": ingest.OrderIngest,
+    "order_totals": ingest.OrderTotals,
+    "customer_signups": ingest.CustomerSignups,
+    "daily_sales": sales.DailySales,
+    "revenue_per_store": sales.RevenuePerStore,
+    "top_customers": sales.TopCustomers,
+    "popular_items": sales.PopularItems,
+    "hourly_orders": sales.HourlyOrders,
+    "customer_visits": visits.CustomerVisits,
+}

@@ -91,6 +91,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def unique_columns(self) -> list[str]:
+        """The columns, other than the key, in which no value may repeat."""
+        return [field.name for field in self.fields if field.unique]
+
     @property
     def schema(self) -> StructType:
         """Every column is nullable here, so that a null can be read and then reported."""

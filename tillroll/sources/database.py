@@ -2,11 +2,13 @@
 
 Parquet has no ``UPDATE`` or ``DELETE``, so a changed table is written to a new folder and the
 catalog is then pointed at it. Until that moment readers see the old rows, and a failed job leaves
-them as they were. One job at a time may write to a database.
+them as they were. Earlier versions stay on disk until the table is emptied or dropped. One job at a
+time may write to a database.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -23,6 +25,8 @@ from tillroll.sources.scratch import scratch_path, write_and_reopen
 from tillroll.sources.tables import Source, read
 
 _NOTE = "tillroll."
+# Later versions lie inside the table's first folder. Spark's readers skip names that start with _.
+_VERSIONS = "/_versions/"
 
 
 class Database:
@@ -45,6 +49,7 @@ class Database:
 
     @cached_property
     def location(self) -> str:
+        """The database's folder."""
         return self.spark.catalog.getDatabase(self.name).locationUri
 
     def qualified(self, table_name: str) -> str:
@@ -93,18 +98,18 @@ class Database:
         """Give tables new contents, which may be computed from the present ones.
 
         All contents are written before the first table is switched. Children are switched first,
-        so that no reader finds a child whose parent was deleted. Earlier folders are left in place.
+        so that no reader finds a child whose parent was deleted.
         """
 
         def write(table: Table) -> str:
-            folder = f"{self.location}/{table.name}-{_run_name()}"
+            first_folder, _, _ = self._folder(table).partition(_VERSIONS)
+            folder = first_folder + _VERSIONS + _run_name()
             rows[table].to(table.schema).write.parquet(folder)
             return folder
 
         folders = run_for_each(self.spark, write, rows)
         for table in reversed(_parents_first(folders)):
-            name = self.qualified(table.name)
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folders[table])}")
+            self._alter(table, f"SET LOCATION {_literal(folders[table])}")
 
     def truncate(self, tables: Iterable[Table] = TABLES) -> list[Table]:
         """Empty ``tables`` and all that depend on them, children first, and say which these are.
@@ -113,16 +118,19 @@ class Database:
         """
         emptied = with_dependents(tables)
         for table in reversed(emptied):
-            name = self.qualified(table.name)
-            self.spark.sql(f"TRUNCATE TABLE {name}")
+            self._cover_all_versions(table)
+            self.spark.sql(f"TRUNCATE TABLE {self.qualified(table.name)}")
             for key in self.notes(table):
-                self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ({_literal(_NOTE + key)})")
+                self._alter(table, f"UNSET TBLPROPERTIES ({_literal(_NOTE + key)})")
         return emptied
 
     def drop_tables(self) -> None:
         """Drop those of the seven tables that exist, children first, and nothing else."""
+        listed = self.table_names()
         for table in reversed(TABLES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
+            if table.name in listed:
+                self._cover_all_versions(table)
+                self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
 
     def notes(self, table: Table) -> dict[str, str]:
         """What jobs have noted about a table's rows for their next run."""
@@ -130,8 +138,8 @@ class Database:
         return {key.removeprefix(_NOTE): value for key, value in listed if key.startswith(_NOTE)}
 
     def set_note(self, table: Table, key: str, value: str) -> None:
-        assignment = f"{_literal(_NOTE + key)} = {_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} SET TBLPROPERTIES ({assignment})")
+        """Keep ``value`` in the catalog until the table is emptied."""
+        self._alter(table, f"SET TBLPROPERTIES ({_literal(_NOTE + key)} = {_literal(value)})")
 
     def file_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep one run's findings, such as rejected rows, beside the tables, and return them."""
@@ -141,6 +149,19 @@ class Database:
         """The findings of all runs under ``name``; the column ``run`` sorts them by time."""
         return self.spark.read.parquet(f"{self.location}/job-reports/{name}")
 
+    def _alter(self, table: Table, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} {change}")
+
+    def _folder(self, table: Table) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON")
+        return json.loads(described.collect()[0][0])["location"]
+
+    def _cover_all_versions(self, table: Table) -> None:
+        """Make the table's whole folder its location, so that no version outlives the table."""
+        first_folder, later_version, _ = self._folder(table).partition(_VERSIONS)
+        if later_version:
+            self._alter(table, f"SET LOCATION {_literal(first_folder)}")
+
 
 class TrialDatabase(Database):
     """A new, empty database in scratch space, for trying a job out."""

@@ -14,7 +14,8 @@ from tillroll.functions.json_values import json_int, json_money, json_string, js
 DOCUMENT_SCHEMA = """struct<
     order_timestamp: variant,
     store: struct<phone_number: variant>,
-    customer: struct<first_name: variant, last_name: variant, email: variant, phone_number: variant>,
+    customer: struct<
+        first_name: variant, last_name: variant, email: variant, phone_number: variant>,
     items: array<struct<name: variant, unit_price: variant, quantity: variant>>
 >"""
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone_number")
@@ -64,8 +65,9 @@ def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def document_lines(parsed: DataFrame, *columns: str) -> DataFrame:
-    """One row per object in ``items``, with its place as ``line_no`` and the document's ``columns``."""
-    elements = parsed.select("document_id", *columns, F.posexplode_outer("items").alias("at", "item"))
+    """One row per object in ``items``, with its ``line_no`` and its document's ``columns``."""
+    each_element = F.posexplode_outer("items").alias("at", "item")
+    elements = parsed.select("document_id", *columns, each_element)
     return elements.where(F.isnotnull("item")).select(
         "document_id", (F.col("at") + 1).alias("line_no"), "item.*", *columns
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import ConfigurationError
-from tillroll.session import is_local
 from tillroll.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -17,12 +18,12 @@ _application_folders: dict[tuple[str, str], OwnFolder] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back on a temporary folder.
+    Only a session on one machine falls back on a temporary folder if that setting is missing.
     """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -52,3 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     and has a true size, so Spark can tell whether it is small enough to broadcast.
     """
     return write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the actions of a block, and leave nothing behind.
+
+    This suits jobs that run for months. The lineage is kept, so lost parts are computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -115,7 +115,7 @@ class Shelf:
 
     @contextmanager
     def publish(self) -> Iterator[Edition]:
-        """Start from the current edition, and make the changed one current if the block ends well."""
+        """Hand out a copy of the current edition, and make it current if the block ends well."""
         base = self.current()
         edition = Edition(self.spark, self.root, base.number + 1, dict(base.datasets))
         yield edition
@@ -135,7 +135,7 @@ class Shelf:
     def _remove_own_leftovers(self, edition: Edition) -> None:
         self._recent.append(edition)
         in_use = {
-            folder for kept in self._recent for name in kept.datasets for folder in kept.folders(name)
+            path for kept in self._recent for name in kept.datasets for path in kept.folders(name)
         }
         own = self._own + edition.written
         self._own = [folder for folder in own if folder.path in in_use]

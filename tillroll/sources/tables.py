@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.errors import SchemaMismatchError
-from tillroll.schema import Table
+from tillroll.schema import TABLES, Table
 
 
 class Tables(Protocol):
@@ -32,6 +32,11 @@ def read(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     return source[table]
 
 
+def read_all(spark: SparkSession, source: Source) -> dict[Table, DataFrame]:
+    """The seven database tables of ``source``."""
+    return {table: read(spark, source, table) for table in TABLES}
+
+
 def require_declared_columns(spark: SparkSession, source: Source, table: Table) -> None:
     """Fail unless ``source`` holds ``table`` with exactly the declared columns and types."""
     in_folder = isinstance(source, str | PathLike)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from tillroll.sources.shelf import Edition
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-# RFC 4180 quoting. A null is an empty field and empty text is "".
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n", **_TIMES}
+# RFC 4180 quoting. A null is an empty field and empty text is "". Unless the second escape is
+# named, it is the NUL character, which the reader then swallows.
+_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", **_TIMES}
 # A CSV file with line breaks inside its values can only be read from its start, by one task.
 _CSV_ROWS_PER_FILE = 1_000_000
 

@@ -12,11 +12,19 @@ from tillroll.operators.integrity import Rule, bad_rows, good_rows, with_reasons
 from tillroll.operators.skew import flag_matches, narrow_to
 from tillroll.operators.versions import ARRIVAL_ORDER, revisions
 from tillroll.plans.tickets import price_lines
-from tillroll.schema import BIGINT, CUSTOMERS, MENU_ITEMS, NEW_CUSTOMERS, NEW_ORDER_ITEMS, NEW_ORDERS
+from tillroll.schema import (
+    BIGINT,
+    CUSTOMERS,
+    MENU_ITEMS,
+    NEW_CUSTOMERS,
+    NEW_ORDER_ITEMS,
+    NEW_ORDERS,
+)
+from tillroll.sources.scratch import cached
 from tillroll.sources.shelf import Edition
 from tillroll.sources.tables import Source
 from tillroll.streaming.job import LiveJob
-from tillroll.streaming.state import KeyedTable, distinct_table, merge_all, unseen, version_table
+from tillroll.streaming.state import KeyedTable, distinct_table, merge_all, version_table
 
 QUARANTINE = distinct_table("quarantine", ["row_id"])
 
@@ -28,9 +36,10 @@ class OrderIngest(LiveJob):
 
     def update(self, delivery: DataFrame, edition: Edition) -> None:
         flagged, unknown = integrity.parent_rules(delivery, NEW_ORDERS.foreign_keys, self)
-        judged = with_reasons(flagged, [*integrity.row_rules(delivery, NEW_ORDERS), *unknown])
-        good = good_rows(judged).withColumn("total_amount", to_money("total_amount"))
-        merge_all(edition, {self.tickets: good.drop("batch_id"), QUARANTINE: bad_rows(judged)})
+        rules = [*integrity.row_rules(delivery, NEW_ORDERS), *unknown]
+        with cached(with_reasons(flagged, rules)) as checked:
+            good = good_rows(checked).withColumn("total_amount", to_money("total_amount"))
+            merge_all(edition, {self.tickets: good.drop("batch_id"), QUARANTINE: bad_rows(checked)})
 
     def result(self) -> DataFrame:
         return self.tickets.read(self.shelf.current()).select(
@@ -86,8 +95,8 @@ class OrderTotals(LiveJob):
 
 def _combine_attempts(signups: DataFrame) -> DataFrame:
     details = ["row_id", "first_name", "last_name", "phone_number", "received_at"]
-    first = F.min_by(F.struct(*details), F.struct(*ARRIVAL_ORDER))
-    combined = signups.groupBy("email").agg(first.alias("first"), F.sum("attempts").alias("attempts"))
+    first = F.min_by(F.struct(*details), F.struct(*ARRIVAL_ORDER)).alias("first")
+    combined = signups.groupBy("email").agg(first, F.sum("attempts").alias("attempts"))
     return combined.select("email", "first.*", "attempts")
 
 
@@ -108,13 +117,11 @@ class CustomerSignups(LiveJob):
             stored = narrow_to(self[CUSTOMERS].select(column), rows, column).distinct()
             flagged = flag_matches(flagged, stored, column, f"_{column}_taken")
             rules.append(Rule(column, "taken", F.col(f"_{column}_taken")))
-        judged = with_reasons(flagged, rules)
-        good = good_rows(judged).drop("batch_id")
-        attempts = unseen(self.counted, edition, delivery, good).withColumn("attempts", F.lit(1))
-        merge_all(
-            edition,
-            {self.admitted: attempts, self.counted: good.select("row_id"), QUARANTINE: bad_rows(judged)},
-        )
+        with cached(with_reasons(flagged, rules)) as checked:
+            good = good_rows(checked).drop("batch_id")
+            attempts = self.counted.unseen(edition, good, delivery).withColumn("attempts", F.lit(1))
+            changes = {self.admitted: attempts, self.counted: good.select("row_id")}
+            merge_all(edition, changes | {QUARANTINE: bad_rows(checked)})
 
     def result(self) -> DataFrame:
         return self.admitted.read(self.shelf.current())

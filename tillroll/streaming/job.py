@@ -69,7 +69,8 @@ class LiveJob(ABC):
 
         def as_stream(feed: Table) -> DataFrame:
             rows, folder = self[feed], scratch_path(self.spark, "landing")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(folder)
+            per_delivery = math.ceil(rows.count() / deliveries)
+            rows.write.option("maxRecordsPerFile", per_delivery).parquet(folder)
             files = sum(name.endswith(".parquet") for name in Location(self.spark, folder).names())
             return watch_folder(self.spark, feed, folder, math.ceil(files / deliveries))
 
@@ -131,7 +132,8 @@ class LiveSums(LiveJob):
             (F.col(name) * F.col("sign")).cast(incoming.schema[name].dataType).alias(name)
             for name in measures
         ]
-        merge_all(edition, {self.versions: incoming, self.sums: changes.select(*self.group, *signed)})
+        contributions = changes.select(*self.group, *signed)
+        merge_all(edition, {self.versions: incoming, self.sums: contributions})
         if (report := self.report(self.sums.read(edition))) is not None:
             edition.write("report", report)
 

@@ -35,7 +35,8 @@ class RevenuePerStore(LiveSums):
 
     def report(self, sums: DataFrame) -> DataFrame:
         labelled = self[STORES].select("store_id", "city", "address").join(sums, "store_id")
-        return labelled.withColumn("average_order_value", mean_money("total_revenue", "order_count"))
+        mean = mean_money("total_revenue", "order_count")
+        return labelled.withColumn("average_order_value", mean)
 
 
 class TopCustomers(LiveSums):
@@ -82,7 +83,7 @@ class PopularItems(LiveSums):
 
 
 class HourlyOrders(LiveSums):
-    """Orders per store and clock hour, and how many were reported late, from first versions only."""
+    """Orders per store and clock hour, and how many were reported late, from first versions."""
 
     group = ("store_id", "hour_start")
     count_name = "number_of_orders"
@@ -92,11 +93,12 @@ class HourlyOrders(LiveSums):
         return _placed(delivery).withColumn("hour_start", hour_start("order_timestamp"))
 
     def measures(self) -> dict[str, Column]:
-        return {"late_orders": later_than("received_at", "order_timestamp", LATE_AFTER).cast(BIGINT)}
+        is_late = later_than("received_at", "order_timestamp", LATE_AFTER)
+        return {"late_orders": is_late.cast(BIGINT)}
 
 
 class DailySales(LiveSums):
-    """Orders and revenue per store and date. The stored orders are summarised once, at the start."""
+    """Orders and revenue per store and date. The stored orders are summarised only once."""
 
     group = ("store_id", "order_date")
     count_name = "order_count"

@@ -1,4 +1,4 @@
-"""Stored tables that a delivery changes at a cost in proportion to the delivery."""
+"""Stored tables that take a delivery without being shuffled or rewritten as a whole."""
 
 from __future__ import annotations
 
@@ -43,12 +43,18 @@ class KeyedTable:
         return changed.unionByName(base.join(touched, key, "anti"))
 
     def stored_for(self, edition: Edition, delivery: DataFrame) -> DataFrame | None:
-        """At least the stored rows with the delivery's keys, uncombined; None before the first merge."""
+        """At least the stored rows with the delivery's keys, uncombined; None at the start."""
         if self.name not in edition:
             return None
         return narrow_to(edition.read(self.name), delivery, *self.key)
 
+    def unseen(self, edition: Edition, rows: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Those of ``rows``, taken from ``delivery``, whose key isn't stored yet, each once."""
+        rows, stored = rows.dropDuplicates(list(self.key)), self.stored_for(edition, delivery)
+        return rows if stored is None else rows.join(stored, list(self.key), "anti")
+
     def merge(self, edition: Edition, rows: DataFrame) -> None:
+        """Add ``rows`` to the table in ``edition``."""
         if self.name in edition and self._is_due_for_folding(edition):
             edition.write(self.name, self.combine(rows.unionByName(edition.read(self.name))))
         else:
@@ -88,10 +94,3 @@ def sum_table(name: str, key: Sequence[str]) -> KeyedTable:
         return sums.where(" OR ".join(f"{field.name} != 0" for field in measures))
 
     return KeyedTable(name, tuple(key), add_up)
-
-
-def unseen(table: KeyedTable, edition: Edition, delivery: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of ``rows``, taken from ``delivery``, whose key ``table`` doesn't hold yet, each once."""
-    rows = rows.dropDuplicates(list(table.key))
-    stored = table.stored_for(edition, delivery)
-    return rows if stored is None else rows.join(stored, list(table.key), "anti")

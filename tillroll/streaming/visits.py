@@ -12,7 +12,7 @@ from tillroll.operators.integrity import any_null
 from tillroll.sources.shelf import Edition
 from tillroll.sources.tables import Source
 from tillroll.streaming.job import LiveJob
-from tillroll.streaming.state import KeyedTable, distinct_table, merge_all, unseen
+from tillroll.streaming.state import KeyedTable, distinct_table, merge_all
 
 LONGEST_GAP_MINUTES = 30
 _VISITOR = ("customer_id", "store_id")
@@ -44,15 +44,18 @@ def join_visits(spans: DataFrame) -> DataFrame:
 
 
 class CustomerVisits(LiveJob):
-    """The visits of each customer to each store. A late order can join two stored visits into one."""
+    """Each customer's visits to each store. A late order can join two stored visits into one."""
 
     events = distinct_table("events", [*_VISITOR, "order_timestamp"])
     visits = KeyedTable("visits", _VISITOR, join_visits)
 
     def update(self, delivery: DataFrame, edition: Edition) -> None:
         events = delivery.select(*self.events.key).where(~any_null(self.events.key))
-        spans = unseen(self.events, edition, delivery, events).selectExpr(
-            *_VISITOR, "order_timestamp AS visit_start", "order_timestamp AS visit_end", "1 AS event_count"
+        spans = self.events.unseen(edition, events, delivery).selectExpr(
+            *_VISITOR,
+            "order_timestamp AS visit_start",
+            "order_timestamp AS visit_end",
+            "1 AS event_count",
         )
         merge_all(edition, {self.events: events, self.visits: spans})
 

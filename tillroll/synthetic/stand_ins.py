@@ -33,7 +33,9 @@ def generate_customers(
     return tables.invent_customers(spark, read(spark, source, CUSTOMERS).count(), seed, load_time)
 
 
-def generate_ingredients(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_ingredients(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """As many invented ingredients as ``source`` has."""
     return tables.invent_ingredients(spark, read(spark, source, INGREDIENTS).count(), seed)
 
@@ -61,7 +63,9 @@ def generate_orders(
     return tables.invent_orders(count, customers, stores, seed, load_time)
 
 
-def generate_order_items(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_order_items(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Invented lines for each order of ``source``, from its menu."""
     orders, menu_items = read(spark, source, ORDERS), read(spark, source, MENU_ITEMS)
     return tables.invent_order_items(orders, menu_items, seed).lines

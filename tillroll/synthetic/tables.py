@@ -13,7 +13,7 @@ from tillroll.functions import draws
 from tillroll.functions.draws import random_bits
 from tillroll.functions.money import placeholder_total
 from tillroll.functions.text import display_name
-from tillroll.operators.ordering import assign_keys
+from tillroll.operators.ordering import assign_keys, number_sorted
 from tillroll.operators.skew import lookup
 from tillroll.operators.updates import apply_defaults, line_totals
 from tillroll.schema import (
@@ -181,12 +181,13 @@ def invent_orders(
 def invent_order_items(orders: DataFrame, menu_items: DataFrame, seed: int) -> InventedLines:
     """About three lines per order, at least one, at menu prices. An order may repeat an item."""
     count = draws.draw_count(random_bits(seed, "lines", "order_id"), MEAN_LINES_PER_ORDER)
-    slots = orders.select("order_id", F.explode(F.sequence(F.lit(1), count)).alias("line_no"))
+    in_order = orders.select("order_id").orderBy("order_id")
+    slots = in_order.withColumn("line_no", F.explode(F.sequence(F.lit(1), count)))
     slot = ["order_id", "line_no"]
     urn, numbered = run_together(
         orders.sparkSession,
         lambda: _Urn(menu_items.selectExpr("item_id", "price AS unit_price"), "item_id"),
-        lambda: assign_keys(slots, "order_item_id", slot),
+        lambda: number_sorted(slots, "order_item_id"),
     )
     quantity = draws.draw_int(random_bits(seed, "quantity", *slot), *LINE_QUANTITY)
     lines = (
