@@ -1,4 +1,4 @@
-"""Compare a Spark result with what its SQL statement gives on DuckDB."""
+"""Look at Spark results, and compare them with what their SQL statements give on DuckDB."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillroll.schema import FEEDS, TABLES
 
@@ -51,6 +52,18 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain`` would print. Capturing its output would mix up tests that run at once."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The part of all rows that the fullest partition holds."""
+    sizes = Counter(number for (number,) in result.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

@@ -1,9 +1,8 @@
-"""The session and the data sets that the tests share."""
+"""The sessions and the data sets that the tests share."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -13,17 +12,24 @@ from tests import datasets
 from tillroll.schema import TABLES
 from tillroll.session import start_session
 from tillroll.sources.database import Database, WorkingCopy
+from tillroll.streaming.state import REWRITE_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    folder = tmp_path_factory.mktemp("spark")
+    # The tests run thousands of short jobs, none of which repays the optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    derby_log = f"-Dderby.stream.error.file={folder / 'derby.log'}"
     session = start_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{quick_start} {derby_log}",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
         }
     )
@@ -31,29 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: object) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def nothing_is_small(configure: Callable[[str, object], None]) -> None:
-    """Make every job take the path that it takes on a cluster, where tables are large."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.tillroll.state.rewriteBytes", 0)
+@pytest.fixture(scope="session")
+def large_spark(spark: SparkSession) -> SparkSession:
+    """A session in which nothing counts as small, so jobs take the paths they take on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(REWRITE_BYTES_SETTING, 0)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +57,11 @@ def medium_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tidy_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return datasets.write(tmp_path_factory.mktemp("tidy"), datasets.TIDY)
@@ -87,6 +83,12 @@ def skewed_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return datasets.write(tmp_path_factory.mktemp("skewed"), tables)
 
 
+@pytest.fixture
+def data(request: pytest.FixtureRequest) -> Path:
+    """The data set that an indirect parameter names, such as ``awkward``."""
+    return request.getfixturevalue(f"{request.param}_data")
+
+
 @pytest.fixture
 def database(spark: SparkSession, tidy_data: Path) -> Database:
     """The tidy data set in a database of its own."""

@@ -46,7 +46,8 @@ def write(folder: Path, tables: Mapping[Table, Rows]) -> Path:
     """A data folder with these rows; the other tables and feeds are empty."""
     folder.mkdir(exist_ok=True)
     for table in (*schema.TABLES, *schema.FEEDS):
-        pq.write_table(as_arrow(table, tables.get(table, [])), folder / f"{table.file_name}.parquet")
+        rows = as_arrow(table, tables.get(table, []))
+        pq.write_table(rows, folder / f"{table.file_name}.parquet")
     return folder
 
 
@@ -118,7 +119,7 @@ ODD_TEXT = (
     "#hash",
     "tab\there",
     "nul\0byte",
-    "﻿mark",
+    "\ufeffmark",
     "Zoë 李 مريم",
     "🍕" * 100,
     "x" * 101,
@@ -144,6 +145,7 @@ ODD_STEPS = tuple(
 )
 ODD_MONEY = ("0.00", "0.01", "-0.01", "-12.50", "99999999.99", "-99999999.99")
 ODD_SENT_AMOUNTS = (None, "0.005", "-0.005", "99999999.994", "99999999.995", "-99999999.995")
+BAD_TIMES = ("2023-02-30 12:00:00", "2023-05-06T18:30:00", "2023-5-6 18:30:00", "2023-05-06")
 INT_LIMITS = (-(2**31), 2**31 - 1)
 UNKNOWN_IDS = (7_000_001, 7_000_002, 2**40 + 7)
 
@@ -167,7 +169,8 @@ class Awkward:
         self.ticket_ids = self._ids(size // 2)
 
     def tables(self) -> dict[Table, Rows]:
-        recipes = {(self._pick(self.item_ids), self._pick(self.ingredient_ids[:8])) for _ in range(40)}
+        in_use = self.ingredient_ids[:8]
+        recipes = {(self._pick(self.item_ids), self._pick(in_use)) for _ in range(40)}
         return {
             schema.STORES: [self._store(store_id) for store_id in self.store_ids],
             schema.CUSTOMERS: [
@@ -233,8 +236,8 @@ class Awkward:
         request_type = self.random.choice(
             [*(f"delete_{kind}" for kind in kinds), "set_total", "set_price", "DELETE_ORDER"]
         )
-        known = (self.store_ids, self.customer_ids, self.ingredient_ids, self.item_ids, self.order_ids)
-        keys = [self._odd(self._pick(ids), [None]) for ids in known]
+        parents = (self.store_ids, self.customer_ids, self.ingredient_ids, self.item_ids)
+        keys = [self._odd(self._pick(ids), [None]) for ids in (*parents, self.order_ids)]
         request_id = self._pick(range(self.size // 12))
         return [request_id, request_type, *keys, self._sent_amount(), self._time()]
 
@@ -247,31 +250,36 @@ class Awkward:
         def item() -> object:
             price = self._odd(2.5, [0, 3, 1.005, -1.005, 99999999.994, 99999999.995, 1e30], 0.3)
             quantity = self._odd(2, [0, -1, 1.5, 2**31, *INT_LIMITS])
-            fields = {"name": f"Dish {self._pick(range(9))}", "unit_price": price, "quantity": quantity}
+            name = f"Dish {self._pick(range(9))}"
+            fields = {"name": name, "unit_price": price, "quantity": quantity}
             return self._odd(spoil(fields), [None, 5, [fields]], 0.03)
 
         person = self._person(self.random.randrange(2 * len(self.customer_ids)))
-        bad_times = ["2023-02-30 12:00:00", "2023-05-06T18:30:00", "2023-5-6 18:30:00", "2023-05-06"]
         fields = {
-            "order_timestamp": self._odd("2023-03-12 02:30:00", bad_times),
+            "order_timestamp": self._odd("2023-03-12 02:30:00", BAD_TIMES),
             "store": spoil({"phone_number": f"555-{self._pick(range(6))}"}),
             "customer": spoil(dict(zip(schema.CUSTOMERS.columns[1:5], person, strict=True))),
             "items": [item() for _ in range(self.random.choice([0, 1, 1, 1, 2, 3]))],
         }
-        body = json.dumps(spoil(fields), indent=self._odd(None, [1]), ensure_ascii=self._odd(0, [1], 0.5))
-        return self._odd(body, [None, "", "null", "{}", body[:-9], f"[{body}]", f"{body} x", f"{body}}}"])
+        body = json.dumps(
+            spoil(fields), indent=self._odd(None, [1]), ensure_ascii=self._odd(False, [True], 0.5)
+        )
+        damaged = [None, "", "null", "{}", body[:-9], f"[{body}]", f"{body} x", f"{body}}}"]
+        return self._odd(body, damaged)
 
     def _person(self, number: int) -> tuple[str, str, str, str]:
         other = self.random.randrange(len(self.customer_ids))
         emails = ["", " ", f"p{other}@x.example", f" P{other}@X.example ", f"É{other}", "e" * 256]
         phones = ["", "none", f"555 {other}", f"(555) {other}", f"555 000 000 000 ext. {number}"]
-        email = "none@x.example" if self._is_hot() else self._odd(f"p{number}@x.example", emails, 0.2)
+        own_email = f"p{number}@x.example"
+        email = "none@x.example" if self._is_hot() else self._odd(own_email, emails, 0.2)
         phone = "000" if self._is_hot() else self._odd(f"555 {number}", phones, 0.2)
         return self._text(), self._text(), email, phone
 
     def _feed(self, record) -> Rows:
         rows = [(row_id, *record()) for row_id in self._ids(self.size)]
-        rows += self.random.choices(rows, k=self.size // 10) + rows[:1] * int(self.size * self.hot_share)
+        rows += self.random.choices(rows, k=self.size // 10)
+        rows += rows[:1] * int(self.size * self.hot_share)
         self.random.shuffle(rows)
         return rows
 

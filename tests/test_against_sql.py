@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tillroll.queries import QUERIES
 from tillroll.statements import statement_for
 
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-def test_query_matches_its_statement(spark, request, data, name):
-    folder, query = request.getfixturevalue(data), QUERIES[name]
-    assert_matches_sql(query(spark, folder), statement_for(query), folder)
+@pytest.fixture(scope="module", params=["small", "awkward", "empty", "skewed"])
+def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one data set. Each is too small to fill the cores by itself."""
+    folder = request.getfixturevalue(f"{request.param}_data")
+    spark = request.getfixturevalue("large_spark" if request.param == "skewed" else "spark")
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, statement_for(QUERIES[name]), folder)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("nothing_is_small")
-def test_query_matches_its_statement_when_hot_keys_are_split(spark, skewed_data, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, skewed_data), statement_for(query), skewed_data)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -79,12 +79,16 @@ def _measure_orders(spark: SparkSession, source: Source) -> DataFrame:
             "log1p(coalesce(units, 0)) AS size",
             "rarity",
             "log1p(off_menu / (at_menu + 1)) AS price_gap",
-            "asinh(total_amount) AS amount",
-            "abs(asinh(total_amount) - asinh(coalesce(charged, 0))) AS total_gap",
+            f"{_signed_log('total_amount')} AS amount",
+            f"abs(amount - {_signed_log('coalesce(charged, 0)')}) AS total_gap",
         )
     )
 
 
+def _signed_log(amount: str) -> str:
+    return f"signum({amount}) * log1p(abs({amount}))"
+
+
 def _habits(orders: DataFrame, owner: str) -> DataFrame:
     """Per store or customer one struct of sums, from which any one order can be taken out again."""
     slots = ", ".join(f"count_if(slot = {slot})" for slot in range(_SLOTS))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import date_span, lines_with_orders
 from tillroll.functions.clock import day_of
+from tillroll.models.clustering import with_clusters
 from tillroll.models.evaluation import Evaluated, holdout_start
 from tillroll.operators.baskets import purchases
 from tillroll.operators.skew import lookup
@@ -74,13 +74,9 @@ def recommend_menu_items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
-    if customers.isEmpty():
-        return customers.withColumn("taste", F.lit(0))
     hashed = HashingTF(inputCol="tried", outputCol="features", numFeatures=_FEATURES, binary=True)
-    vectors = hashed.transform(customers)
-    clusterer = KMeans(k=tastes, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed)
-    model = clusterer.setPredictionCol("taste").fit(vectors)
-    return materialize(model.transform(vectors).drop("features"))
+    settings = {"distanceMeasure": "cosine", "initMode": "random", "maxIter": 10, "seed": seed}
+    return materialize(with_clusters(hashed.transform(customers), "taste", tastes, **settings))
 
 
 def _rank_menu(customers: DataFrame, tastes: int) -> DataFrame:

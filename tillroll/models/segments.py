@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import lines_with_orders
+from tillroll.models.clustering import with_clusters
 from tillroll.models.evaluation import Evaluated
 from tillroll.operators.baskets import purchases
 from tillroll.operators.skew import lookup
@@ -32,21 +32,9 @@ def category_shares(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_segments(shares: DataFrame, segments: int = 6, seed: int = 0) -> Evaluated:
-    """Add a k-means ``segment`` to ``category_shares``. The metrics hold the centres and sizes.
-
-    Many customers have the very same mix, so k-means runs on the distinct mixes, weighted.
-    """
-    shares = materialize(shares)
-    mixes = materialize(shares.groupBy(*SHARES).count())
-    if mixes.isEmpty():
-        return Evaluated("customer segments", shares.withColumn("segment", F.lit(0)), {})
-
-    features = array_to_vector(F.array(*SHARES))
-    clusterer = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=2e-3, seed=seed
-    )
-    model = clusterer.fit(mixes.withColumn("features", features))
-    segmented = model.transform(shares.withColumn("features", features)).drop("features")
+    """Add a k-means ``segment`` to ``category_shares``. The metrics hold the centres and sizes."""
+    vectors = materialize(shares).withColumn("features", array_to_vector(F.array(*SHARES)))
+    segmented = with_clusters(vectors, "segment", segments, maxIter=100, tol=2e-3, seed=seed)
     profiles = segmented.groupBy("segment").agg(
         F.count("*").alias("size"), F.array(*map(F.avg, SHARES)).alias("centre")
     )

@@ -19,8 +19,8 @@ from tillroll.session import shuffle_partitions
 _SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 20
 _MOST_HOT_KEYS = 1000
-# A hot key is cut into pieces of about a quarter of an average partition.
-_PIECES_PER_PARTITION = 4
+# The pieces of a hot key land in random partitions, so they must be small to spread evenly.
+_PIECES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,11 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of each expression takes longer than a small job runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and deliveries repeat the same few hundred plans, which should be compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A join needs no sort once its smaller side has been measured and fits a task's memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,20 @@ from tillroll.functions.clock import wall_clock
 from tillroll.functions.json_values import json_int, json_money, json_string, json_time
 
 # The leaves are variants, so that a field of the wrong kind spoils only itself.
-DOCUMENT_SCHEMA = """struct<
+DOCUMENT_FIELDS = """
     order_timestamp: variant,
     store: struct<phone_number: variant>,
     customer: struct<
         first_name: variant, last_name: variant, email: variant, phone_number: variant>,
     items: array<struct<name: variant, unit_price: variant, quantity: variant>>
->"""
+"""
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone_number")
 
-# Spark's parsers stop after the first value and ignore the rest. Inside this wrapper, a body with
-# text after its closing brace no longer parses, or doesn't come out as one complete value.
-_WRAPPER = ('{"bodies":[', '],"complete":true}')
-_WRAPPED_SCHEMA = f"struct<bodies: array<{DOCUMENT_SCHEMA}>, complete: boolean, unparsed: string>"
+# Spark's parsers stop after the first value and ignore the rest. So a body is parsed in a list,
+# before a mark that no body can know. It is one complete value only if that mark comes second.
+_END_MARK = uuid4().hex
+_WRAPPER = ('{"bodies":[', ',{"mark":"' + _END_MARK + '"}]}')
+_WRAPPED = f"struct<bodies: array<struct<{DOCUMENT_FIELDS}, mark: string>>, unparsed: string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,10 +43,10 @@ def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
     wrapped = F.concat(F.lit(_WRAPPER[0]), "body", F.lit(_WRAPPER[1]))
     # The variant parser refuses an object that repeats a key; the other one takes the last value.
     parsed = F.coalesce(
-        F.try_parse_json(wrapped).try_cast(_WRAPPED_SCHEMA),
-        F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON),
+        F.try_parse_json(wrapped).try_cast(_WRAPPED),
+        F.from_json(wrapped, _WRAPPED, _STRICT_JSON),
     )
-    sound = F.expr("wrapper.complete AND wrapper.unparsed IS NULL AND size(wrapper.bodies) = 1")
+    sound = F.isnull("wrapper.unparsed") & (F.get("wrapper.bodies", 1)["mark"] == _END_MARK)
     document = F.col("document")
     time = document["order_timestamp"]
     return (
