@@ -7,7 +7,8 @@ from decimal import Decimal
 from tests.compare import plan_of
 from tests.datasets import frame
 from tillroll.analytics import business
-from tillroll.schema import ORDERS
+from tillroll.schema import CUSTOMERS, ORDERS
+from tillroll.sources.tables import read
 
 
 def test_revenue_per_store_keeps_stores_of_one_city_apart(spark, tidy_data):
@@ -25,6 +26,13 @@ def test_top_customers_keeps_namesakes_apart_and_breaks_ties_by_id(spark, tidy_d
     ]
 
 
+def test_top_customers_looks_past_any_number_of_unknown_big_spenders(large_spark, tidy_data):
+    orders = frame(large_spark, ORDERS, [(key, key, 1, None, str(key)) for key in range(500)])
+    tables = {ORDERS: orders, CUSTOMERS: read(large_spark, tidy_data, CUSTOMERS)}
+    best = business.top_customers(large_spark, tables, k=2).collect()
+    assert [customer.customer_id for customer in best] == [4, 3]
+
+
 def test_most_popular_item_counts_units_and_breaks_ties_by_id(spark, tidy_data):
     assert business.most_popular_item(spark, tidy_data).collect() == [(1, "Large Garden", 5)]
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, values_of
@@ -16,8 +17,8 @@ from tillroll.sources.database import Database, TrialDatabase
 from tillroll.sources.tables import read_all
 
 
-def data_files(database: Database, table_name: str) -> list[Path]:
-    return list(Path(urlparse(database.location).path, table_name).rglob("*.parquet"))
+def data_files(rows: DataFrame) -> list[Path]:
+    return [Path(unquote(urlparse(address).path)) for address in rows.inputFiles()]
 
 
 def test_deploying_changes_nothing_if_one_table_exists(spark):
@@ -63,22 +64,26 @@ def test_tables_can_be_replaced_in_a_folder_with_an_odd_name(spark, tidy_data, t
     for last in (2, 1):
         database.replace({STORES: database[STORES].where(f"store_id <= {last}")})
     assert values_of(database[STORES], "store_id") == [1]
-    database.drop_tables()
-    assert not list(tmp_path.rglob("*.parquet"))
+    earlier = database.unused_versions(STORES)
+    assert [spark.read.parquet(folder).count() for folder in earlier] == [3, 2]
 
 
-def test_emptying_follows_references_and_leaves_no_earlier_version(database):
-    database.replace({RECIPES: database[RECIPES].limit(1)})
+def test_emptying_reaches_dependent_tables_and_restarts_only_their_ids(database):
     database.set_note(RECIPES, "state", "it's half done")
+    files = data_files(database[RECIPES])
     assert database.truncate([INGREDIENTS]) == [INGREDIENTS, RECIPES]
-    assert not data_files(database, RECIPES.name) and not database.notes(RECIPES)
+    assert not any(file.exists() for file in files) and not database.notes(RECIPES)
     assert [database.next_id(table) for table in TABLES] == [4, 5, 1, 5, None, 7, 9]
 
 
-def test_dropping_removes_all_versions_and_spares_other_tables(database):
+def test_dropping_spares_other_tables_and_allows_a_new_deploy(spark, database):
     database[STORES].write.saveAsTable(database.qualified("store_archive"))
     database.replace({CUSTOMERS: database[CUSTOMERS].limit(1)})
+    files = [file for table in TABLES for file in data_files(database[table])]
     database.drop_tables()
     database.drop_tables()
     assert database.table_names() == ["store_archive"]
-    assert data_files(database, "store_archive") and not data_files(database, CUSTOMERS.name)
+    assert spark.table(database.qualified("store_archive")).count() == 3
+    assert not any(file.exists() for file in files)
+    database.create_tables()
+    assert database[CUSTOMERS].isEmpty()

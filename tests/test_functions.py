@@ -30,9 +30,11 @@ def test_an_amount_that_outgrows_the_column_is_null(evaluate):
     assert evaluate(*amounts) == (Decimal("99999999.99"), None)
 
 
-def test_the_largest_line_amount_is_exact(evaluate):
-    price = Decimal("99999999.99")
-    assert evaluate(money.line_amount(F.lit(-(2**31)), F.lit(price))) == (-(2**31) * price,)
+@pytest.mark.parametrize("price", [Decimal("99999999.99"), Decimal("-1000.01")])
+def test_the_largest_line_amounts_and_their_sum_are_exact(spark, price):
+    lines = spark.range(999).withColumns({"quantity": F.lit(-(2**31)), "unit_price": F.lit(price)})
+    amounts = lines.agg(F.max(money.line_amount()), money.sum_line_amounts()).first()
+    assert amounts == (-(2**31) * price, 999 * -(2**31) * price)
 
 
 def test_times_in_a_daylight_saving_gap_stay_where_they_are(evaluate):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import pairwise
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.compare import largest_task_share, rows_of
+from tillroll.operators.bitsets import count_members, singletons, union_by
 from tillroll.operators.components import connected_components
 from tillroll.operators.ordering import assign_keys, scan_in_order, top_k_per_group
 from tillroll.operators.skew import find_hot_keys, lookup
@@ -72,6 +73,14 @@ def test_components_follow_long_chains_and_large_hubs(large_spark):
     assert sorted(components.values(), key=min) == [{-5, 2**60}, set(chain), set(range(1000, 4000))]
 
 
+def test_bitsets_count_members_across_words_and_pages(spark):
+    chance = random.Random(0)
+    pairs = [(chance.randrange(40), chance.randrange(700)) for _ in range(3000)]
+    sets = singletons(summary_rows(spark, pairs, "owner int, member bigint"), "member")
+    counted = count_members(union_by(sets, "owner"))
+    assert dict(counted.collect()) == Counter(member for _, member in set(pairs))
+
+
 def test_defaults_fill_omitted_columns_and_leave_explicit_nulls(spark):
     now = datetime(2025, 1, 2, 3, 4, 5)
     omitted = summary_rows(spark, [(1,)], "order_id bigint")

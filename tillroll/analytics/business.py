@@ -9,17 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import mean_money
+from tillroll.functions.money import mean_money, sum_money
 from tillroll.operators import union_all
 from tillroll.operators.ordering import top_k
+from tillroll.operators.skew import is_small
 from tillroll.schema import CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES, TABLES
 from tillroll.sources.tables import Source, read
 
+_SPARE_LEADERS = 100
+
 
 def revenue_per_store(spark: SparkSession, source: Source) -> DataFrame:
     """The sum of the stored order totals of each known store with orders, highest first."""
     orders = read(spark, source, ORDERS)
-    revenue = orders.groupBy("store_id").agg(F.sum("total_amount").alias("total_revenue"))
+    revenue = orders.groupBy("store_id").agg(sum_money().alias("total_revenue"))
     stores = read(spark, source, STORES).select("store_id", "city", "address")
     return stores.join(revenue, "store_id").orderBy(F.desc("total_revenue"), "store_id")
 
@@ -27,13 +30,25 @@ def revenue_per_store(spark: SparkSession, source: Source) -> DataFrame:
 def lifetime_spend(orders: DataFrame) -> DataFrame:
     """What each customer id on ``orders`` has spent."""
     named = orders.where(F.isnotnull("customer_id"))
-    return named.groupBy("customer_id").agg(F.sum("total_amount").alias("lifetime_spend"))
+    return named.groupBy("customer_id").agg(sum_money().alias("lifetime_spend"))
 
 
 def best_customers(spend: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """The ``k`` known customers with the highest ``lifetime_spend``, with their names."""
-    named = customers.select("customer_id", "first_name", "last_name").join(spend, "customer_id")
-    return top_k(named, "lifetime_spend", "customer_id", k)
+    """The ``k`` known customers with the highest ``lifetime_spend``, with their names.
+
+    A large customer table is searched for the leading ids alone. It is shuffled only if fewer than
+    ``k`` of them turn out to be known.
+    """
+    names = customers.select("customer_id", "first_name", "last_name")
+
+    def best(rows: DataFrame, count: int) -> DataFrame:
+        return top_k(rows, "lifetime_spend", "customer_id", count)
+
+    if not is_small(names):
+        leaders = best(names.join(best(spend, k + _SPARE_LEADERS), "customer_id"), k).toArrow()
+        if leaders.num_rows == k:
+            return spend.sparkSession.createDataFrame(leaders)
+    return best(names.join(spend, "customer_id"), k)
 
 
 def top_customers(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
@@ -52,7 +67,7 @@ def most_popular_item(spark: SparkSession, source: Source, k: int = 1) -> DataFr
 
 def average_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the mean of all stored totals, to the cent; null without orders."""
-    mean = mean_money(F.sum("total_amount"), F.count("*"))
+    mean = mean_money(sum_money(), F.count("*"))
     return read(spark, source, ORDERS).agg(mean.alias("average_order_value"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import day_of, month_of
-from tillroll.functions.money import TOTAL
+from tillroll.functions.money import from_cents, sum_money, to_cents
 from tillroll.functions.text import plain_email, plain_phone
 from tillroll.operators.components import connected_components
 from tillroll.operators.ordering import scan_in_order
@@ -68,7 +68,7 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             last_day.alias("last_day"),
             F.count("*").alias("order_count"),
-            F.sum("total_amount").alias("lifetime_spend"),
+            sum_money().alias("lifetime_spend"),
         )
         .join(read(spark, source, CUSTOMERS), "customer_id", "semi")
         .withColumn("recency_days", F.date_diff(orders.agg(last_day).scalar(), "last_day"))
@@ -103,14 +103,14 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         read(spark, source, ORDERS)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", month_of("order_timestamp").alias("month"))
-        .agg(F.sum("total_amount").alias("revenue"))
+        .agg(F.sum(to_cents("total_amount")).alias("cents"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast(INT).alias("months_since")
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         months.groupBy("cohort_month", months_since)
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").cast(TOTAL).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), from_cents(F.sum("cents")).alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .selectExpr(
             "cohort_month",

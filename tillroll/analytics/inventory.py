@@ -11,8 +11,11 @@ from tillroll.analytics.facts import date_span, lines_with_orders
 from tillroll.functions.clock import day_of, month_of, wall_clock
 from tillroll.functions.money import GRAND_TOTAL
 from tillroll.operators.baskets import purchases
+from tillroll.operators.bitsets import count_members, singletons, union_by
+from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup
 from tillroll.schema import INGREDIENTS, ORDER_ITEMS, ORDERS, RECIPES
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
 
@@ -70,31 +73,40 @@ def ingredient_stock_cover(spark: SparkSession, source: Source) -> DataFrame:
 def ingredient_customer_reach(spark: SparkSession, source: Source) -> DataFrame:
     """The orders, customers and stores that each ingredient reached per month, to size a recall.
 
-    Each order travels once, with its set of ingredients, which the ingredient list bounds.
+    An order, a customer's month and a store's month each travel as one row with their set of
+    ingredients. Counting those sets gives exact distinct counts without a row per ingredient.
     """
-    recipes = read(spark, source, RECIPES).groupBy("item_id")
-    recipes = recipes.agg(F.collect_set("ingredient_id").alias("recipe"))
+    recipes = read(spark, source, RECIPES).select("item_id", "ingredient_id")
+    used = recipes.select("ingredient_id").distinct()
+    numbers = assign_keys(used, "member", ["ingredient_id"], start=0)
+    per_item = union_by(singletons(lookup(recipes, numbers, "ingredient_id"), "member"), "item_id")
     bought = purchases(read(spark, source, ORDER_ITEMS)).select("order_id", "item_id")
-    contents = (
-        lookup(bought, recipes, "item_id")
-        .groupBy("order_id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("recipe"))).alias("ingredient_ids"))
-    )
-    reached = contents.join(read(spark, source, ORDERS), "order_id").select(
-        F.explode("ingredient_ids").alias("ingredient_id"),
-        month_of("order_timestamp").alias("order_month"),
-        "customer_id",
-        "store_id",
+    per_order = union_by(lookup(bought, materialize(per_item), "item_id"), "order_id")
+
+    reached = """stack(3,
+        if(customer_id IS NULL, 'anonymous', 'order'), order_id,
+        'customer', customer_id,
+        'store', store_id) AS (kind, id)"""
+    everyone = (
+        per_order.join(read(spark, source, ORDERS), "order_id")
+        .select("*", month_of("order_timestamp").alias("order_month"))
+        .selectExpr("*", reached)
+        .where(F.isnotnull("id"))
     )
-    group = ["ingredient_id", "order_month"]
-    per_customer_or_store = reached.groupingSets(
-        [[*group, "customer_id"], [*group, "store_id"]], *group, "customer_id", "store_id"
-    ).agg(F.count("*").alias("orders"), (F.grouping("customer_id") == 0).alias("by_customer"))
-    return per_customer_or_store.groupBy(*group).agg(
-        F.expr("sum(if(by_customer, orders, 0))").alias("order_count"),
-        F.expr("sum(if(by_customer AND customer_id IS NULL, orders, 0))").alias("anonymous_orders"),
-        F.count("customer_id").alias("customer_count"),
-        F.count("store_id").alias("store_count"),
+
+    def sets_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("sets")).otherwise(0))
+
+    return (
+        count_members(union_by(everyone, "order_month", "kind", "id"), "order_month", "kind")
+        .join(numbers, "member")
+        .groupBy("ingredient_id", "order_month")
+        .agg(
+            sets_of("order", "anonymous").alias("order_count"),
+            sets_of("anonymous").alias("anonymous_orders"),
+            sets_of("customer").alias("customer_count"),
+            sets_of("store").alias("store_count"),
+        )
     )
 
 

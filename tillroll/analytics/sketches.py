@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import month_of
-from tillroll.schema import BIGINT, MONEY, ORDERS
+from tillroll.functions.money import from_cents, to_cents
+from tillroll.schema import MONEY, ORDERS
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shelf import Shelf, Target
@@ -59,12 +60,9 @@ def approx_distinct_customers(
 
 def approx_order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper percentiles of each store's order totals; each is one of its totals."""
-    cents = (F.col("total_amount") * 100).cast(BIGINT)
+    cents = to_cents("total_amount")
     quantiles = F.percentile_approx(cents, list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    amounts = {
-        name: (F.col("cents")[index].cast("decimal(10,0)") / 100).cast(MONEY)
-        for index, name in enumerate(PERCENTILES)
-    }
+    amounts = {name: from_cents(F.col("cents")[at], MONEY) for at, name in enumerate(PERCENTILES)}
     return (
         read(spark, source, ORDERS)
         .groupBy("store_id")

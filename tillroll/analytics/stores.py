@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.facts import lines_with_orders
 from tillroll.functions.clock import day_of, month_of
-from tillroll.functions.money import GRAND_TOTAL, TOTAL, line_amount, mean_money
+from tillroll.functions.money import GRAND_TOTAL, TOTAL, mean_money, sum_line_amounts, sum_money
 from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.skew import lookup
 from tillroll.schema import CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES
@@ -25,7 +25,7 @@ ROLLUP_LEVELS = {
 def daily_sales(orders: DataFrame) -> DataFrame:
     """``order_count`` and ``revenue`` for each store and date with orders."""
     return orders.groupBy("store_id", day_of("order_timestamp").alias("order_date")).agg(
-        F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue")
+        F.count("*").alias("order_count"), sum_money().alias("revenue")
     )
 
 
@@ -76,7 +76,7 @@ def store_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
         )
         .agg(
             F.count("*").alias("number_of_orders"),
-            mean_money(F.sum("total_amount"), F.count("*")).alias("average_order_value"),
+            mean_money(sum_money(), F.count("*")).alias("average_order_value"),
         )
         .withColumn("busy_rank", F.rank().over(busiest_first))
     )
@@ -97,7 +97,7 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     cells = (
         lookup(lines, categories, "item_id")
         .groupBy("order_id", "category")
-        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), sum_line_amounts().alias("revenue"))
         .withColumn("is_first", category_no == 1)
         .join(orders, "order_id")
         .groupBy("store_id", "category")
@@ -146,8 +146,8 @@ def top_customers_per_store(spark: SparkSession, source: Source, k: int = 10) ->
     """Each store's ``k`` highest spenders, with their share of its whole revenue."""
     orders = read(spark, source, ORDERS)
     names = read(spark, source, CUSTOMERS).select("customer_id", "first_name", "last_name")
-    spend = orders.groupBy("store_id", "customer_id").agg(F.sum("total_amount").alias("spend"))
-    revenue = orders.groupBy("store_id").agg(F.sum("total_amount").cast("double").alias("revenue"))
+    spend = orders.groupBy("store_id", "customer_id").agg(sum_money().alias("spend"))
+    revenue = orders.groupBy("store_id").agg(sum_money().cast("double").alias("revenue"))
     known = spend.join(names, "customer_id")
     best = top_k_per_group(known, ["store_id"], "spend", "customer_id", k)
     return best.join(revenue, "store_id").select(

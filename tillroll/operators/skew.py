@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_partitions
 
+_FEWEST_BYTES_PER_TASK = 2**17
 _SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 20
 _MOST_HOT_KEYS = 1000
@@ -42,6 +43,18 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Split a small input over several cores before costly work on each row, such as parsing.
+
+    Spark reads a file of a few megabytes in one task. Larger inputs are left as they are.
+    """
+    if not is_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(estimated_bytes(rows) // _FEWEST_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """The keys that each fill more than an average shuffle partition, going by a sample.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import sum_line_amounts
 from tillroll.operators.skew import lookup
 from tillroll.schema import Default, Table
 
@@ -54,7 +54,7 @@ def snapshot_prices(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 def line_totals(lines: DataFrame) -> DataFrame:
     """Per order with lines: ``line_count`` and ``line_total``, at the prices that were charged."""
     return lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.sum(line_amount()).alias("line_total")
+        F.count("*").alias("line_count"), sum_line_amounts().alias("line_total")
     )
 
 

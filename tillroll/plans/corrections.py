@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import sum_line_amounts, to_money
 from tillroll.operators import integrity
 from tillroll.operators.skew import flag_matches
 from tillroll.operators.updates import line_totals, update_by_key
@@ -108,7 +108,7 @@ def update_menu_prices(spark: SparkSession, source: Source) -> DataFrame:
     database = WorkingCopy(spark, source, [MENU_ITEMS])
     set_prices(database, read(spark, source, CHANGE_REQUESTS))
     lines = database[ORDER_ITEMS]
-    earned = lines.groupBy("item_id").agg(F.sum(line_amount()).alias("past_revenue"))
+    earned = lines.groupBy("item_id").agg(sum_line_amounts().alias("past_revenue"))
     return (
         read(spark, source, MENU_ITEMS)
         .selectExpr("item_id", "price AS old_price")

@@ -11,7 +11,7 @@ from tillroll.functions.draws import draw_fraction, random_bits
 from tillroll.functions.money import TOTAL, line_amount
 from tillroll.functions.text import full_name
 from tillroll.operators import union_all
-from tillroll.operators.skew import flag_matches, lookup
+from tillroll.operators.skew import flag_matches, lookup, spread
 from tillroll.operators.updates import with_line_totals
 from tillroll.schema import BIGINT, CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.session import run_for_each
@@ -83,7 +83,7 @@ def dashboard_sales_extract(
     menu = read(spark, source, MENU_ITEMS).selectExpr("item_id", "name AS item_name", "category")
 
     orders = lookup(read(spark, source, ORDERS).drop("total_amount"), names, "customer_id", "left")
-    sales = lookup(read(spark, source, ORDER_ITEMS), orders, "order_id")
+    sales = lookup(spread(read(spark, source, ORDER_ITEMS)), orders, "order_id")
     # The labels from the small tables are added last, so that they aren't shuffled with the lines.
     sales = lookup(lookup(sales, cities, "store_id", "left"), menu, "item_id", "left")
     sales = sales.withColumn("line_amount", line_amount())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import month_of
+from tillroll.functions.money import sum_money
 from tillroll.operators.skew import estimated_bytes, find_hot_keys, lookup
 from tillroll.schema import ORDER_ITEMS, ORDERS
 from tillroll.session import run_together
@@ -74,7 +75,7 @@ def write_clustered_facts(
     )
     return (
         orders.groupBy(*group)
-        .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
+        .agg(F.count("*").alias("order_count"), sum_money().alias("revenue"))
         .join(sold, group, "left")
         .fillna(0, ["line_count", "units"])
     )

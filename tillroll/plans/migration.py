@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import TRIAL_LOAD_TIME
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import sum_line_amounts, to_money
 from tillroll.functions.text import cut_phone
 from tillroll.operators import integrity
 from tillroll.operators.integrity import Rule
@@ -154,7 +154,7 @@ def _check_documents(parsed: DataFrame, lines: DataFrame, database: Database) ->
     headers = lookup(headers, _smallest_ids(customers, "customer_id", "email"), "email", "left")
     headers = lookup(headers, stores, "phone_number", "left").drop("email", "phone_number")
     sums = lines.groupBy("document_id").agg(
-        F.count("*").alias("_good_lines"), F.sum(line_amount()).alias("line_total")
+        F.count("*").alias("_good_lines"), sum_line_amounts().alias("line_total")
     )
     rules = [
         Rule("store", "unknown", F.isnull("store_id")),

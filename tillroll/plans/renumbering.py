@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.customers import duplicate_account_groups
+from tillroll.functions.money import sum_money
 from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup
 from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, Table
@@ -79,7 +80,7 @@ def merge_duplicate_accounts(spark: SparkSession, source: Source) -> DataFrame:
     held = (
         database[ORDERS]
         .groupBy("customer_id")
-        .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("lifetime_spend"))
+        .agg(F.count("*").alias("order_count"), sum_money().alias("lifetime_spend"))
     )
     accounts = database[CUSTOMERS].select("customer_id")
     accounts = accounts.join(absorbed, "customer_id", "left").join(held, "customer_id", "left")

@@ -43,10 +43,10 @@ def append_signups(database: Database, signups: DataFrame, load_time: datetime)
     for column in ("email", "phone_number"):
         stored = narrow_to(database[CUSTOMERS].select(column), rows, column)
         claims = rows.select(column, "row_id").unionByName(stored, allowMissingColumns=True)
-        # Nulls sort first, so a stored customer, who has no row id, is always the first holder.
-        holder = F.min(F.struct("row_id")).alias(f"_{column}_holder")
+        # A stored customer has no row id, and leaves the value to no sign-up at all.
+        holder = F.expr("if(every(row_id IS NOT NULL), min(row_id), NULL)").alias(f"_{column}_row")
         flagged = lookup(flagged, claims.groupBy(column).agg(holder), column, "left")
-        taken = F.expr(f"{column} IS NOT NULL AND NOT _{column}_holder.row_id <=> row_id")
+        taken = F.expr(f"{column} IS NOT NULL AND NOT _{column}_row <=> row_id")
         rules.append(Rule(column, "taken", taken))
     checked = materialize(with_reasons(flagged, rules).select(*rows.columns, "reasons"))
 

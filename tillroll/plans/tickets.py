@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_amount, to_money
+from tillroll.functions.money import line_amount, sum_line_amounts, to_money
 from tillroll.operators import integrity
 from tillroll.operators.integrity import Rule, bad_rows, good_rows, with_reasons
 from tillroll.operators.skew import flag_matches, lookup
@@ -78,7 +78,7 @@ def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> Ti
     )
     sums = lines.groupBy("ticket_id").agg(
         F.count("reasons").alias("_bad_lines"),
-        F.sum(F.when(F.isnull("reasons"), line_amount())).alias("line_total"),
+        sum_line_amounts(F.when(F.isnull("reasons"), F.col("quantity"))).alias("line_total"),
     )
     flagged, unknown = integrity.parent_rules(headers, NEW_ORDERS.foreign_keys, database)
     rules = [

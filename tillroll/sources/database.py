@@ -2,12 +2,12 @@
 
 Parquet has no ``UPDATE`` or ``DELETE``, so a changed table is written to a new folder and the
 catalog is then pointed at it. Until that moment readers see the old rows, and a failed job leaves
-them as they were. Earlier versions stay on disk until the table is emptied or dropped. One job at a
-time may write to a database.
+them as they were. Earlier versions stay on disk. One job at a time may write to a database.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 from collections.abc import Iterable, Mapping
@@ -21,12 +21,11 @@ from tillroll.errors import TargetInUseError
 from tillroll.operators.ordering import next_id
 from tillroll.schema import TABLES, Table, load_waves, with_dependents
 from tillroll.session import run_for_each
+from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path, write_and_reopen
 from tillroll.sources.tables import Source, read
 
 _NOTE = "tillroll."
-# Later versions lie inside the table's first folder. Spark's readers skip names that start with _.
-_VERSIONS = "/_versions/"
 
 
 class Database:
@@ -72,6 +71,10 @@ class Database:
         for table in tables:
             name = self.qualified(table.name)
             self.spark.catalog.createTable(name, source="parquet", schema=table.schema)
+            # Rows left in the default folder would keep the table from being created again.
+            folder = f"{self._versions(table)}/{_run_name()}"
+            Location(self.spark, folder).make_folder()
+            self._point_at(table, folder)
 
     def prepare_empty(self, tables: Iterable[Table] = TABLES) -> None:
         """Create those of ``tables`` that are missing, and fail if one of the others has rows."""
@@ -102,14 +105,23 @@ class Database:
         """
 
         def write(table: Table) -> str:
-            first_folder, _, _ = self._folder(table).partition(_VERSIONS)
-            folder = first_folder + _VERSIONS + _run_name()
+            folder = f"{self._versions(table)}/{_run_name()}"
             rows[table].to(table.schema).write.parquet(folder)
             return folder
 
         folders = run_for_each(self.spark, write, rows)
         for table in reversed(_parents_first(folders)):
-            self._alter(table, f"SET LOCATION {_literal(folders[table])}")
+            self._point_at(table, folders[table])
+
+    def unused_versions(self, table: Table) -> list[str]:
+        """The folders of a table's earlier or failed versions, oldest first.
+
+        They still hold deleted rows. It is for the operator to expire them, when no job runs.
+        """
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON")
+        current = json.loads(described.collect()[0][0])["location"]
+        names = sorted(Location(self.spark, self._versions(table)).names())
+        return [f"{self._versions(table)}/{name}" for name in names if not current.endswith(name)]
 
     def truncate(self, tables: Iterable[Table] = TABLES) -> list[Table]:
         """Empty ``tables`` and all that depend on them, children first, and say which these are.
@@ -118,7 +130,6 @@ class Database:
         """
         emptied = with_dependents(tables)
         for table in reversed(emptied):
-            self._cover_all_versions(table)
             self.spark.sql(f"TRUNCATE TABLE {self.qualified(table.name)}")
             for key in self.notes(table):
                 self._alter(table, f"UNSET TBLPROPERTIES ({_literal(_NOTE + key)})")
@@ -126,11 +137,8 @@ class Database:
 
     def drop_tables(self) -> None:
         """Drop those of the seven tables that exist, children first, and nothing else."""
-        listed = self.table_names()
         for table in reversed(TABLES):
-            if table.name in listed:
-                self._cover_all_versions(table)
-                self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
 
     def notes(self, table: Table) -> dict[str, str]:
         """What jobs have noted about a table's rows for their next run."""
@@ -152,15 +160,11 @@ class Database:
     def _alter(self, table: Table, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} {change}")
 
-    def _folder(self, table: Table) -> str:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON")
-        return json.loads(described.collect()[0][0])["location"]
+    def _point_at(self, table: Table, folder: str) -> None:
+        self._alter(table, f"SET LOCATION {_literal(folder)}")
 
-    def _cover_all_versions(self, table: Table) -> None:
-        """Make the table's whole folder its location, so that no version outlives the table."""
-        first_folder, later_version, _ = self._folder(table).partition(_VERSIONS)
-        if later_version:
-            self._alter(table, f"SET LOCATION {_literal(first_folder)}")
+    def _versions(self, table: Table) -> str:
+        return f"{self.location}/table-versions/{table.name}"
 
 
 class TrialDatabase(Database):
@@ -169,6 +173,13 @@ class TrialDatabase(Database):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, f"tillroll_trial_{uuid4().hex}")
         self.create(scratch_path(spark, "database"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._leave_catalog)
+
+    def _leave_catalog(self) -> None:
+        """A metastore would otherwise list the database long after its files have gone."""
+        if SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
 
 
 class WorkingCopy(TrialDatabase):

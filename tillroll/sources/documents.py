@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
 from tillroll.functions.json_values import json_int, json_money, json_string, json_time
+from tillroll.operators.skew import spread
 
 # The leaves are variants, so that a field of the wrong kind spoils only itself.
 DOCUMENT_FIELDS = """
@@ -50,8 +51,9 @@ def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
     document = F.col("document")
     time = document["order_timestamp"]
     return (
+        spread(documents)
         # Filters don't pass a generator, so each body is parsed once whatever the caller adds.
-        documents.withColumn("wrapper", F.explode_outer(F.array(parsed)))
+        .withColumn("wrapper", F.explode_outer(F.array(parsed)))
         .withColumn("document", F.when(sound, F.get("wrapper.bodies", 0)))
         .select(
             *documents.columns,

@@ -17,6 +17,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
         if not self.exists():
@@ -58,5 +61,5 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)

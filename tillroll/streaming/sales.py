@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.business import best_customers
 from tillroll.analytics.stores import daily_sales
 from tillroll.functions.clock import day_of, hour_start, later_than
-from tillroll.functions.money import TOTAL, mean_money, to_money
+from tillroll.functions.money import TOTAL, mean_money, sum_money, to_money
 from tillroll.operators.integrity import any_null
 from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup
@@ -48,7 +48,7 @@ class TopCustomers(LiveSums):
     def history(self) -> DataFrame:
         named = self[ORDERS].where(F.isnotnull("customer_id"))
         return named.groupBy("customer_id").agg(
-            F.count("*").alias("order_count"), F.sum("total_amount").alias("lifetime_spend")
+            F.count("*").alias("order_count"), sum_money().alias("lifetime_spend")
         )
 
     def usable(self, delivery: DataFrame) -> DataFrame:
