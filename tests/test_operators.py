@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.compare import largest_task_share, rows_of
+from tests.compare import largest_task_share, rows_of, values_of
 from tillroll.operators.bitsets import count_members, singletons, union_by
 from tillroll.operators.components import connected_components
-from tillroll.operators.ordering import assign_keys, scan_in_order, top_k_per_group
+from tillroll.operators.ordering import assign_keys, exact_quantiles, scan_in_order, top_k_per_group
 from tillroll.operators.skew import find_hot_keys, lookup
 from tillroll.operators.updates import apply_defaults, update_by_key
 from tillroll.operators.versions import revisions
@@ -58,6 +58,12 @@ def test_assigned_keys_follow_the_order_whatever_the_partitions(lopsided, partit
     assert numbers == list(range(2**40, 2**40 + 30_000))
 
 
+def test_exact_quantiles_cross_bands_and_long_runs_of_ties(lopsided):
+    rows = lopsided.selectExpr("coalesce(key, -1) AS tied", "bigint(hash(id)) AS scattered")
+    expected = {name: values_of(rows, name)[5999:-1:6000] for name in rows.columns}
+    assert exact_quantiles(rows, rows.columns, 5) == expected
+
+
 def test_top_k_per_group_breaks_ties_at_the_cut(spark):
     rows = summary_rows(spark, [(1, 3, 5), (1, 2, 5), (1, 1, 4), (2, 9, 0)], "g int, id int, n int")
     assert rows_of(top_k_per_group(rows, ["g"], "n", "id", 1)) == [(1, 2, 5, 1), (2, 9, 0, 1)]

@@ -9,7 +9,7 @@ from tillroll.functions.clock import day_of, month_of
 from tillroll.functions.money import from_cents, sum_money, to_cents
 from tillroll.functions.text import plain_email, plain_phone
 from tillroll.operators.components import connected_components
-from tillroll.operators.ordering import scan_in_order
+from tillroll.operators.ordering import exact_quantiles, scan_in_order
 from tillroll.operators.skew import lookup
 from tillroll.schema import CUSTOMERS, INT, NEW_CUSTOMERS, ORDERS
 from tillroll.sources.scratch import materialize
@@ -77,23 +77,16 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
-        "spend_score": F.col("lifetime_spend"),
+        "spend_score": to_cents("lifetime_spend"),
+    }
+    limits = exact_quantiles(buyers.withColumns(merits), list(merits), TOP_SCORE)
+    scores = {
+        name: sum(((merit > limit).cast(INT) for limit in limits[name]), F.lit(1))
+        for name, merit in merits.items()
     }
-    scores = dict.fromkeys(merits, F.lit(1))
-    for name, limit in _score_limits(buyers.withColumns(merits).select(*merits)):
-        scores[name] = scores[name] + (merits[name] > F.lit(limit)).cast(INT)
     return buyers.withColumns(scores)
 
 
-def _score_limits(merits: DataFrame) -> list:
-    """Per column of ``merits``, the four exact quintiles. Exceeding one gains a point."""
-    counts = materialize(merits.unpivot([], None, "name", "merit").groupBy("name", "merit").count())
-    ranked = scan_in_order(counts, ["name"], ["merit"], totals={"at_or_below": "count"})
-    fifths = ranked.withColumn("fifths", F.explode(F.sequence(F.lit(1), F.lit(TOP_SCORE - 1))))
-    reached = fifths.where(F.col("at_or_below") * TOP_SCORE / F.col("fifths") >= merits.count())
-    return reached.groupBy("name", "fifths").agg(F.min("merit")).drop("fifths").collect()
-
-
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """For the customers of each first-order month, how many order in each later month.
 

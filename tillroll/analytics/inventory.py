@@ -20,7 +20,7 @@ from tillroll.sources.tables import Source, read
 
 
 def ingredient_daily_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of each ingredient every store used each day. Returns count against the usage.
+    """How much of each ingredient every store used each day. Negative quantities subtract.
 
     Sales are added up per item before the recipes multiply their rows.
     """

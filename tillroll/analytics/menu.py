@@ -118,10 +118,12 @@ def menu_reach_selection(spark: SparkSession, source: Source, size: int = 10) ->
     """
     bought = purchases(lines_with_orders(spark, source, ["item_id", "quantity"], ["customer_id"]))
     per_customer = item_sets(bought.where(F.isnotnull("customer_id")), "customer_id")
-    unreached = materialize(per_customer.groupBy("item_ids").count())
+    tastes = materialize(per_customer.groupBy("item_ids").count())
 
     picks, reached = [], 0
     for pick_no in range(1, size + 1):
+        chosen = F.lit([item_id for _, item_id, *_ in picks]).cast("array<bigint>")
+        unreached = tastes.where(~F.arrays_overlap("item_ids", chosen))
         offers = unreached.select(F.explode("item_ids").alias("item_id"), "count")
         gains = offers.groupBy("item_id").agg(F.sum("count").alias("added"))
         best = top_k(gains, "added", "item_id", 1).first()
@@ -129,6 +131,5 @@ def menu_reach_selection(spark: SparkSession, source: Source, size: int = 10) ->
             break
         reached += best.added
         picks.append((pick_no, best.item_id, best.added, reached))
-        unreached = unreached.where(~F.array_contains("item_ids", best.item_id))
     columns = "pick_no int, item_id bigint, customers_added bigint, customers_reached bigint"
     return summary_rows(spark, picks, columns)

@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics.audits import differing_tables
-from tillroll.errors import TillrollError
+from tillroll.errors import ConfigurationError, TillrollError
 from tillroll.functions.clock import current_load_time
 from tillroll.plans import corrections, intake, lifecycle, loading, migration, transfer
 from tillroll.queries import LIVE_JOBS, PUBLICATIONS, QUERIES
@@ -190,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["spark"] = start_session({"spark.sql.catalogImplementation": "hive"} | settings)
     try:
         result = command(**options)
-    except TillrollError as error:
+    except (TillrollError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -245,5 +246,5 @@ def _open(spark: SparkSession, source: str) -> Source:
 
 def _sql_database() -> SqlDatabase:
     if (database := SqlDatabase.from_environment()) is None:
-        raise TillrollError(f"set {URL_VARIABLE} to the SQL database's address")
+        raise ConfigurationError(f"set {URL_VARIABLE} to the SQL database's address")
     return database

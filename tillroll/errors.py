@@ -17,6 +17,10 @@ class TargetInUseError(TillrollError):
     """The target already holds tables or rows that the job would clash with."""
 
 
+class NotPublishedError(TillrollError):
+    """The folder doesn't hold the dataset that was asked for."""
+
+
 class SchemaMismatchError(TillrollError):
     """The given rows don't have the declared columns."""
 

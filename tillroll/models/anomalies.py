@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import lookup
-from tillroll.schema import MENU_ITEMS, ORDER_ITEMS, ORDERS
+from tillroll.schema import INT, MENU_ITEMS, ORDER_ITEMS, ORDERS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
@@ -19,7 +19,6 @@ _LEAST_DEVIATION = {"size": 0.2, "rarity": 0.2, "price_gap": 0.02, "amount": 0.2
 _PRIOR_ORDERS = 5
 _DEGREES_OF_FREEDOM = 4
 _HOURS_PER_SLOT = 2
-_SLOTS = 24 // _HOURS_PER_SLOT
 
 
 def unusual_order_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,6 +53,7 @@ def unusual_order_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _measure_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Each order with its time ``slot`` and the measures of ``_LEAST_DEVIATION``, as logarithms."""
     lines = read(spark, source, ORDER_ITEMS).selectExpr(
         "order_id", "item_id", "double(quantity)", "double(unit_price)"
     )
@@ -70,57 +70,59 @@ def _measure_orders(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(quantity * unit_price)").alias("charged"),
         )
     )
+    amount = _signed_log(F.col("total_amount"))
     return (
         read(spark, source, ORDERS)
         .join(baskets, "order_id", "left")
-        .selectExpr(
+        .select(
             *ORDERS.columns,
-            f"int(hour(order_timestamp) div {_HOURS_PER_SLOT}) AS slot",
-            "log1p(coalesce(units, 0)) AS size",
+            (F.hour("order_timestamp") / _HOURS_PER_SLOT).cast(INT).alias("slot"),
+            F.log1p(F.zeroifnull("units")).alias("size"),
             "rarity",
-            "log1p(off_menu / (at_menu + 1)) AS price_gap",
-            f"{_signed_log('total_amount')} AS amount",
-            f"abs(amount - {_signed_log('coalesce(charged, 0)')}) AS total_gap",
+            F.log1p(F.col("off_menu") / (F.col("at_menu") + 1)).alias("price_gap"),
+            amount.alias("amount"),
+            F.abs(amount - _signed_log(F.zeroifnull("charged"))).alias("total_gap"),
         )
     )
 
 
-def _signed_log(amount: str) -> str:
-    return f"signum({amount}) * log1p(abs({amount}))"
+def _signed_log(amount: Column) -> Column:
+    return F.signum(amount) * F.log1p(F.abs(amount))
 
 
 def _habits(orders: DataFrame, owner: str) -> DataFrame:
-    """Per store or customer one struct of sums, from which any one order can be taken out again."""
-    slots = ", ".join(f"count_if(slot = {slot})" for slot in range(_SLOTS))
-    fields = ["count(*) AS orders", f"array({slots}) AS slots"] + [
-        f"struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares) AS {x}"
-        for x in _LEAST_DEVIATION
-    ]
-    return orders.groupBy(f"{owner}_id").agg(F.expr(f"struct({', '.join(fields)})").alias(owner))
+    """Counts and sums per store or customer, from which any one order can be taken out again."""
+    slots = ", ".join(f"count_if(slot = {slot})" for slot in range(24 // _HOURS_PER_SLOT))
+    habits = {"orders": "count(*)", "slots": f"array({slots})"}
+    for measure in _LEAST_DEVIATION:
+        habits[f"{measure}_count"] = f"count({measure})"
+        habits[f"{measure}_sum"] = f"sum({measure})"
+        habits[f"{measure}_squares"] = f"sum({measure} * {measure})"
+    columns = [F.expr(habit).alias(f"{owner}_{name}") for name, habit in habits.items()]
+    return orders.groupBy(f"{owner}_id").agg(*columns)
 
 
-def _surprise(measure: str) -> Column:
-    """How far a measure lies from what is expected, under a t distribution with its long tails."""
-    others = f"coalesce(customer.{measure}.n - 1, 0)"
+def _expected(total: str, count: str, own: str) -> Column:
+    """The mean ``total / count`` of the customer's other orders, drawn towards the store's mean.
+
+    ``own`` is what the order itself has added to ``total``.
+    """
+    of_others = F.expr(f"coalesce(customer_{total} - {own}, 0)")
+    others = F.expr(f"greatest(customer_{count} - 1, 0)")
+    at_store = F.expr(f"try_divide(store_{total}, store_{count})")
+    return (of_others + _PRIOR_ORDERS * at_store) / (others + _PRIOR_ORDERS)
 
-    def blended(field: str, own: str) -> Column:
-        of_store = f"{_PRIOR_ORDERS} * store.{measure}.{field} / nullif(store.{measure}.n, 0)"
-        of_customer = f"coalesce(customer.{measure}.{field} - {own}, 0)"
-        return F.expr(f"({of_customer} + {of_store}) / greatest({others} + {_PRIOR_ORDERS}, 1)")
 
-    mean = blended("total", measure)
-    variance = blended("squares", f"{measure} * {measure}") - mean**2
-    variance = F.greatest(variance, F.lit(_LEAST_DEVIATION[measure] ** 2))
+def _surprise(measure: str) -> Column:
+    """How far a measure lies from what is expected, under a t distribution with its long tails."""
+    mean = _expected(f"{measure}_sum", f"{measure}_count", measure)
+    mean_square = _expected(f"{measure}_squares", f"{measure}_count", f"{measure} * {measure}")
+    variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_DEVIATION[measure] ** 2))
     distance = (F.col(measure) - mean) ** 2 / variance
     return F.zeroifnull((_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance / _DEGREES_OF_FREEDOM))
 
 
 def _time_surprise() -> Column:
     """How much rarer the order's time of day is than the store's busiest."""
-    at_store = f"store.slots[slot] / (store.orders + {_SLOTS - 1})"
-    chance = (
-        f"(coalesce(customer.slots[slot] - 1, 0) + {_PRIOR_ORDERS} * {at_store})"
-        f" / (coalesce(customer.orders - 1, 0) + {_PRIOR_ORDERS})"
-    )
-    peak = f"array_max(store.slots) / (store.orders + {_SLOTS - 1})"
-    return F.expr(f"greatest(ln(({peak}) / ({chance})), 0)")
+    peak = F.array_max("store_slots") / F.col("store_orders")
+    return F.greatest(F.ln(peak / _expected("slots[slot]", "orders", "1")), F.lit(0.0))

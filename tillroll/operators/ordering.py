@@ -58,6 +58,32 @@ def top_k_per_group(
     return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
 
 
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[int]]:
+    """Per integer column, the smallest values with 1, 2, ... of ``parts`` of the rows at or below.
+
+    Equal values are counted first. Running counts are then taken within bands of 65,536 values and
+    over the bands' totals, so no task sorts a whole column. Without rows, the lists are empty.
+    """
+    values = rows.unpivot([], list(columns), "name", "value")
+    counts = values.groupBy("name", F.shiftright("value", 16).alias("band"), "value").count()
+    in_column = Window.partitionBy("name")
+    bands = counts.groupBy("name", "band").agg(F.sum("count").alias("rows"))
+    bands = bands.withColumns(
+        {
+            "below": F.sum("rows").over(in_column.orderBy("band")) - F.col("rows"),
+            "total": F.sum("rows").over(in_column),
+        }
+    )
+    in_band = F.sum("count").over(Window.partitionBy("name", "band").orderBy("value"))
+    ranked = counts.join(bands, ["name", "band"]).withColumn("reached", F.col("below") + in_band)
+    cuts = [
+        F.expr(f"min(value) FILTER (WHERE reached * {parts} >= total * {part})")
+        for part in range(1, parts)
+    ]
+    found = dict(ranked.groupBy("name").agg(F.array(*cuts)).collect())
+    return {column: found.get(column, []) for column in columns}
+
+
 def scan_in_order(
     rows: DataFrame,
     group: Sequence[str],

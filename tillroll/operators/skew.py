@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillroll.session import shuffle_partitions
 
@@ -85,9 +86,10 @@ def lookup(
     hot = None if is_small(parents) or is_small(rows) else find_hot_keys(rows, key)
     if hot is None:
         return rows.join(parents, key, how)
-    # A retried task has to salt its rows the same way, so the salt is not drawn at random. The
-    # partition takes part so that even identical rows spread out.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(hot.pieces))
+    # A retried task has to salt its rows the same way, which rules out random numbers and computed
+    # floats or lists. The partition takes part so that even identical rows spread out.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *integers), F.lit(hot.pieces))
     last_salt = F.when(hot.matches, hot.pieces - 1).otherwise(0)
     salted = rows.withColumn("_salt", F.when(hot.matches, salt).otherwise(0))
     repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -90,21 +90,30 @@ def _set_amounts(
 
 
 def backfill_order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``backfill``: every order afterwards, and whether its total ``changed``."""
+    """Try replacing each stored total with the sum of the order's lines.
+
+    Runs ``backfill`` on a copy, and returns every order with whether its total ``changed``.
+    """
     database = WorkingCopy(spark, source, [ORDERS])
     changes = backfill(database)
     return flag_matches(database[ORDERS], changes.applied, "order_id", "changed")
 
 
 def update_order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``set_totals``: every order afterwards, and whether a request ``matched``."""
+    """Try the waiting corrections of order totals.
+
+    Runs ``set_totals`` on a copy, and returns every order with whether a request ``matched`` it.
+    """
     database = WorkingCopy(spark, source, [ORDERS])
     changes = set_totals(database, read(spark, source, CHANGE_REQUESTS))
     return flag_matches(database[ORDERS], changes.applied, "order_id", "matched")
 
 
 def update_menu_prices(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``set_prices``: each item's old and new price, and its past revenue."""
+    """Try the waiting price changes, and see that past sales keep the prices they were charged at.
+
+    Runs ``set_prices`` on a copy, and returns each item's old and new price and its past revenue.
+    """
     database = WorkingCopy(spark, source, [MENU_ITEMS])
     set_prices(database, read(spark, source, CHANGE_REQUESTS))
     lines = database[ORDER_ITEMS]

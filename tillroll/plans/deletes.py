@@ -84,7 +84,11 @@ def blocked_deletes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delete_orders_cascade(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of the order deletes: the remaining lines, and the remaining orders without any."""
+    """Try deleting the requested orders together with their lines.
+
+    Runs ``delete_rows`` on a copy. Returns each remaining line with its order's total, and one row
+    for each remaining order without lines.
+    """
     database = WorkingCopy(spark, source, [ORDERS, ORDER_ITEMS])
     delete_rows(database, requests_by_table(read(spark, source, CHANGE_REQUESTS), [ORDERS]))
     orders, lines = database[ORDERS].select("order_id", "total_amount"), database[ORDER_ITEMS]
@@ -95,14 +99,21 @@ def delete_orders_cascade(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delete_customers_keep_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of the customer deletes: every order, and whether it was ``detached``."""
+    """Try deleting the requested accounts. Their orders stay, so that no revenue goes missing.
+
+    Runs ``delete_rows`` on a copy, and returns every order with whether it was ``detached``.
+    """
     database = WorkingCopy(spark, source, [CUSTOMERS, ORDERS])
     delete_rows(database, requests_by_table(read(spark, source, CHANGE_REQUESTS), [CUSTOMERS]))
     return _mark_detached(read(spark, source, ORDERS), database[ORDERS])
 
 
 def delete_menu_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of the item deletes: each item's ``outcome``, and its recipe before and after."""
+    """Try deleting the requested menu items with their recipes. A sold item refuses its request.
+
+    Runs ``delete_rows`` on a copy, and returns each item's ``outcome`` with its number of recipe
+    rows before and after.
+    """
     database = WorkingCopy(spark, source, [MENU_ITEMS, RECIPES])
     requests = requests_by_table(read(spark, source, CHANGE_REQUESTS), [MENU_ITEMS])
     decisions = delete_rows(database, requests)[MENU_ITEMS]
@@ -127,7 +138,10 @@ def delete_menu_items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def apply_delete_requests(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of all delete requests: the rows that each table loses or has changed."""
+    """Try all waiting delete requests under the restrict, cascade and set-null rules.
+
+    Runs ``delete_rows`` on a copy, and returns how many rows each table loses or has changed.
+    """
     database = WorkingCopy(spark, source, TABLES)
     delete_rows(database, requests_by_table(read(spark, source, CHANGE_REQUESTS)))
 

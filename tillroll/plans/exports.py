@@ -157,7 +157,11 @@ def sample_consistent_subset(
     share: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``cut_sample`` for a development copy, then each kept order with its number of lines."""
+    """Cut a small development copy in which each kept customer has all their orders and lines.
+
+    Runs ``cut_sample`` into ``target`` or a trial database, and returns each kept order with its
+    number of lines.
+    """
     database = target or TrialDatabase(spark)
     cut_sample(source, database, share, seed)
     orders = with_line_totals(database[ORDERS], database[ORDER_ITEMS])

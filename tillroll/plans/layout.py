@@ -63,7 +63,11 @@ def _by_bucket(lines: DataFrame, buckets: int) -> DataFrame:
 def write_clustered_facts(
     spark: SparkSession, source: Source, target: Database | None = None
 ) -> DataFrame:
-    """``write_clustered``, then the copies' orders, revenue, lines and units by store and month."""
+    """Store orders and lines laid out for joins and for reads by store and time.
+
+    Runs ``write_clustered`` into ``target`` or a trial database, and returns the written tables'
+    orders, revenue, lines and units per store and month.
+    """
     database = target or TrialDatabase(spark)
     write_clustered(source, database)
     group = ["store_id", "order_month"]

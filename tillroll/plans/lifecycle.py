@@ -67,12 +67,12 @@ def deploy_schema(spark: SparkSession, source: Source, target: Database | None =
 
 
 def reset_database(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``reset``."""
+    """Try emptying all seven tables for a new load, on a copy: each table before and after."""
     return reset(WorkingCopy(spark, source, TABLES))
 
 
 def truncate_with_dependents(
     spark: SparkSession, source: Source, table: Table = CUSTOMERS
 ) -> DataFrame:
-    """Trial run of ``empty_tables``: which rows would go if ``table`` were emptied."""
+    """Try emptying ``table`` and all that refer to it, on a copy: each table before and after."""
     return empty_tables(WorkingCopy(spark, source, TABLES), [table]).drop("column_count")

@@ -62,7 +62,10 @@ def load(source: Source, database: Database) -> LoadResult:
 
 
 def load_dataset(spark: SparkSession, source: Source, target: Database | None = None) -> DataFrame:
-    """``load`` into ``target`` or a trial database, and report what was read and stored."""
+    """Check a full copy of the seven tables, and load all of it or nothing.
+
+    Runs ``load`` into ``target`` or a trial database, and returns what was read and stored.
+    """
     database = target or TrialDatabase(spark)
     return describe_load(database, load(source, database))
 
@@ -95,7 +98,10 @@ def salvage(source: Source, database: Database) -> LoadResult:
 def salvage_dataset(
     spark: SparkSession, source: Source, target: Database | None = None
 ) -> DataFrame:
-    """``salvage`` into ``target`` or a trial database, and report what was read and stored."""
+    """Load the sound rows of a faulty copy of the seven tables, and set the others aside.
+
+    Runs ``salvage`` into ``target`` or a trial database, and returns what was read and stored.
+    """
     database = target or TrialDatabase(spark)
     return describe_load(database, salvage(source, database))
 
@@ -135,7 +141,7 @@ def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -
 
 
 def populate_database(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``populate`` with as many customers and orders as ``source`` has."""
+    """Fill a trial database with as many invented customers and orders as ``source`` has."""
     customers, orders = (read(spark, source, table).count() for table in (CUSTOMERS, ORDERS))
     sizes = Sizes(customers=customers, orders=orders)
     return populate(TrialDatabase(spark), sizes, DEFAULT_SEED, TRIAL_LOAD_TIME)

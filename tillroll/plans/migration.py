@@ -48,7 +48,10 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
     unknown customer leaves the order without one. Other documents are filed with body, ``status``
     and ``reasons`` under ``quarantined_documents``. A rerun adds no document twice.
     """
-    parsed = materialize(parse_documents(documents.dropDuplicates(["document_id"]), load_time))
+    # The bodies are most of the bytes, so they stay behind until a document is set aside.
+    needed = ["document_id", "is_object", "order_timestamp", "store_phone", "email", "items"]
+    parsed = parse_documents(documents, load_time).select(needed)
+    parsed = materialize(parsed.dropDuplicates(["document_id"]))
     lines = _usable_lines(parsed, database[MENU_ITEMS])
     checked = materialize(_check_documents(parsed, lines, database))
 
@@ -58,7 +61,7 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
         "if(is_object, 'invalid', 'malformed') AS status",
         "if(is_object, reasons, 'body:no_json_object') AS reasons",
     )
-    set_aside = parsed.select("document_id", "body").join(faults, "document_id")
+    set_aside = lookup(documents, faults, "document_id").dropDuplicates(["document_id"])
     loaded, quarantined = run_together(
         database.spark,
         lambda: OrderJournal(database).append(accepted, lines, "document_id"),
@@ -68,7 +71,11 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
 
 
 def migrate_order_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``migrate_orders`` into empty tables: each document's status and its order."""
+    """Try turning the old JSON documents into orders and lines, with the bad ones set aside.
+
+    Runs ``migrate_orders`` into empty tables, and returns each document's ``status`` with the order
+    that it became.
+    """
     database = WorkingCopy(spark, source, [])
     database.create_tables([ORDERS, ORDER_ITEMS])
     migration = migrate_orders(database, read(spark, source, ORDER_DOCUMENTS), TRIAL_LOAD_TIME)

@@ -41,7 +41,11 @@ def reload_renumbered(source: Source, database: Database) -> dict[Table, DataFra
 def reload_with_fresh_keys(
     spark: SparkSession, source: Source, target: Database | None = None
 ) -> DataFrame:
-    """``reload_renumbered``, then each stored line with its old id and its order's customer."""
+    """Reload customers, orders and lines with consecutive ids from 1.
+
+    Runs ``reload_renumbered`` into ``target`` or a trial database, and returns each stored line
+    with its old id and its order's customer.
+    """
     database = target or TrialDatabase(spark)
     line_ids = reload_renumbered(source, database)[ORDER_ITEMS]
     buyers = database[ORDERS].select("order_id", "customer_id")
@@ -71,7 +75,11 @@ def merge_accounts(database: Database, groups: DataFrame) -> DataFrame:
 
 
 def merge_duplicate_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``merge_accounts`` on all duplicates: what each remaining account then holds."""
+    """Try folding each person's duplicate accounts into their first one.
+
+    Runs ``merge_accounts`` on a copy, and returns each remaining account with the accounts, orders
+    and spending that it then holds.
+    """
     database = WorkingCopy(spark, source, [CUSTOMERS, ORDERS])
     merged = merge_accounts(database, duplicate_account_groups(spark, database))
     absorbed = merged.groupBy(F.col("group_id").alias("customer_id")).agg(

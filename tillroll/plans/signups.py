@@ -104,7 +104,10 @@ def merge_signups(database: Database, signups: DataFrame, load_time: datetime) -
 
 
 def append_customer_batches(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``append_signups``: the new accounts as stored, each with its ``row_id``."""
+    """Try appending the waiting batches of sign-ups. One bad row rejects its batch.
+
+    Runs ``append_signups`` on a copy, and returns the new accounts, each with its ``row_id``.
+    """
     database = WorkingCopy(spark, source, [CUSTOMERS])
     result = append_signups(database, read(spark, source, NEW_CUSTOMERS), TRIAL_LOAD_TIME)
     new_ids = result.inserted.select("row_id", "customer_id")
@@ -112,7 +115,10 @@ def append_customer_batches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``merge_signups``: every customer afterwards, with its ``outcome``."""
+    """Try merging the waiting sign-ups by e-mail: update known accounts and insert the others.
+
+    Runs ``merge_signups`` on a copy, and returns every customer with the ``outcome``.
+    """
     database = WorkingCopy(spark, source, [CUSTOMERS])
     merge_signups(database, read(spark, source, NEW_CUSTOMERS), TRIAL_LOAD_TIME)
     details = F.struct(*_DETAILS)

@@ -103,7 +103,11 @@ def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> Ti
 
 
 def load_new_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Trial run of ``load_tickets``: each accepted ticket's stored order and its stored lines."""
+    """Try loading the waiting tickets as orders and lines, with new ids and at menu prices.
+
+    Runs ``load_tickets`` on a copy, and returns each accepted ticket's stored order with the number
+    of its lines and the id of the first.
+    """
     database = WorkingCopy(spark, source, [ORDERS, ORDER_ITEMS])
     first_new = run_for_each(spark, database.next_id, (ORDERS, ORDER_ITEMS))
     headers, lines = read(spark, source, NEW_ORDERS), read(spark, source, NEW_ORDER_ITEMS)

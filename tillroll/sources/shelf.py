@@ -21,6 +21,7 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.errors import NotPublishedError
 from tillroll.session import run_for_each
 from tillroll.sources.files import Location, OwnFolder
 from tillroll.sources.scratch import scratch_path
@@ -87,7 +88,7 @@ class Edition:
 
     def _dataset(self, name: str) -> Dataset:
         if name not in self:
-            raise FileNotFoundError(f"nothing named {name} has been published in {self.root}")
+            raise NotPublishedError(f"nothing named {name} has been published in {self.root}")
         return self.datasets[name]
 
 

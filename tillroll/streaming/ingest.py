@@ -128,15 +128,15 @@ class CustomerSignups(LiveJob):
 
 
 def stream_order_ingest(spark: SparkSession, source: Source) -> DataFrame:
-    """``OrderIngest`` after the waiting headers."""
+    """Stream the waiting headers into a table of each ticket's latest good version."""
     return OrderIngest(spark, source).replay()
 
 
 def stream_order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """``OrderTotals`` after the waiting headers and lines."""
+    """Stream the waiting headers and lines, match them, and total each ticket at menu prices."""
     return OrderTotals(spark, source).replay()
 
 
 def stream_customer_signups(spark: SparkSession, source: Source) -> DataFrame:
-    """``CustomerSignups`` after the waiting sign-ups."""
+    """Stream the waiting sign-ups, and admit the first one of each e-mail that is still free."""
     return CustomerSignups(spark, source).replay()

@@ -114,27 +114,27 @@ class DailySales(LiveSums):
 
 
 def stream_revenue_per_store(spark: SparkSession, source: Source) -> DataFrame:
-    """``RevenuePerStore`` after the waiting tickets."""
+    """Stream the waiting tickets into each store's revenue and mean order value."""
     return RevenuePerStore(spark, source).replay()
 
 
 def stream_top_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """``TopCustomers`` after the waiting tickets."""
+    """The ten highest spenders, from the stored orders and a stream of the waiting tickets."""
     return TopCustomers(spark, source).replay()
 
 
 def stream_popular_items(spark: SparkSession, source: Source) -> DataFrame:
-    """``PopularItems`` after the waiting lines."""
+    """Stream the waiting lines into a ranking of the menu items by units sold."""
     return PopularItems(spark, source).replay()
 
 
 def stream_hourly_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """``HourlyOrders`` after the waiting tickets."""
+    """Stream the waiting tickets into counts per store and hour, with the late ones among them."""
     return HourlyOrders(spark, source).replay()
 
 
 def refresh_daily_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """``DailySales`` after the waiting tickets."""
+    """Summarise the stored orders by store and date, then merge the waiting tickets in."""
     return DailySales(spark, source).replay()
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import narrow_to
+from tillroll.operators.skew import is_small, narrow_to
 from tillroll.operators.versions import pick_version
 from tillroll.session import run_for_each
 from tillroll.sources.shelf import Edition
@@ -43,10 +43,18 @@ class KeyedTable:
         return changed.unionByName(base.join(touched, key, "anti"))
 
     def stored_for(self, edition: Edition, delivery: DataFrame) -> DataFrame | None:
-        """At least the stored rows with the delivery's keys, uncombined; None at the start."""
+        """At least the stored rows with the delivery's keys, uncombined; None at the start.
+
+        Tills number their records as they go, so the span of a delivery's keys lets the scan of a
+        large table skip most of its history.
+        """
         if self.name not in edition:
             return None
-        return narrow_to(edition.read(self.name), delivery, *self.key)
+        stored, leading = edition.read(self.name), F.col(self.key[0])
+        if is_small(stored):
+            return stored
+        lowest, highest = delivery.agg(F.min(leading), F.max(leading)).first()
+        return narrow_to(stored.where(leading.between(lowest, highest)), delivery, *self.key)
 
     def unseen(self, edition: Edition, rows: DataFrame, delivery: DataFrame) -> DataFrame:
         """Those of ``rows``, taken from ``delivery``, whose key isn't stored yet, each once."""

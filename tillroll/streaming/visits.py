@@ -64,5 +64,5 @@ class CustomerVisits(LiveJob):
 
 
 def stream_customer_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """``CustomerVisits`` after the waiting tickets."""
+    """Stream the waiting tickets into visits, each of which ends after 30 minutes of quiet."""
     return CustomerVisits(spark, source).replay()

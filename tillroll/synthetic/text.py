@@ -37,6 +37,7 @@ def person(seed: int, key: str) -> dict[str, Column]:
 
 
 def street_address(seed: int, key: str) -> Column:
+    """An address like ``12 Alder Lane``, which may repeat."""
     return F.concat_ws(
         " ",
         draw_int(random_bits(seed, "house number", key), 1, 999),
@@ -46,6 +47,7 @@ def street_address(seed: int, key: str) -> Column:
 
 
 def city(seed: int, key: str) -> Column:
+    """A name like ``Fernbridge``, which may repeat."""
     return F.concat(
         _word(seed, "city stem", key, words.NAME_STEMS),
         _word(seed, "city ending", key, words.CITY_ENDINGS),
