@@ -42,7 +42,8 @@ def large_spark(spark: SparkSession) -> SparkSession:
     """A session in which nothing counts as small, so jobs take the paths they take on a cluster."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     session.conf.set(REWRITE_BYTES_SETTING, 0)
     return session
 

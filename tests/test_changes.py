@@ -84,6 +84,15 @@ def test_one_sold_item_refuses_its_whole_request(spark, database):
     assert database[MENU_ITEMS].count() == database[RECIPES].count() == 4
 
 
+def test_deleted_ids_are_not_handed_out_again_until_a_reset(spark, database):
+    requests = summary_rows(spark, [(1, 5), (1, 6)], "request_id bigint, order_id bigint")
+    deletes.delete_rows(database, {ORDERS: requests})
+    assert values_of(database[ORDER_ITEMS], "order_item_id") == list(range(1, 8))
+    assert (database.next_id(ORDERS), database.next_id(ORDER_ITEMS)) == (7, 9)
+    database.truncate([ORDERS])
+    assert (database.next_id(ORDERS), database.next_id(ORDER_ITEMS)) == (1, 1)
+
+
 def test_rows_can_be_deleted_by_a_composite_key(spark, database):
     columns = "request_id bigint, item_id bigint, ingredient_id bigint"
     deletes.delete_rows(database, {RECIPES: summary_rows(spark, [(1, 1, 1), (1, 2, 1)], columns)})

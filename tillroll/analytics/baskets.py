@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import count_together, frequent_sets, item_sets, purchases
-from tillroll.operators.skew import flag_matches
+from tillroll.operators.skew import flag_matches, task_group
 from tillroll.schema import ORDER_ITEMS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
@@ -54,10 +54,16 @@ def approx_frequent_baskets(spark: SparkSession, source: Source, one_in: int = 1
     reportable basket it counts too many by less than half the threshold.
     """
     baskets = item_sets(purchases(read(spark, source, ORDER_ITEMS)))
-    as_text = "array_join(cast(item_ids AS array<string>), ',')"
-    sketch = f"approx_top_k({as_text}, {2 * one_in}, {8 * one_in})"
+    as_text, counters = "array_join(cast(item_ids AS array<string>), ',')", 8 * one_in
+    sketches = baskets.groupBy(task_group(spark)).agg(
+        F.count("*").alias("orders"),
+        F.expr(f"approx_top_k_accumulate({as_text}, {counters})").alias("sketch"),
+    )
+    common = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})"
     return (
-        baskets.selectExpr("count(*) AS orders", f"{sketch} AS common")
+        # Without orders this has no group at all. Combining no sketches would fail.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.sum("orders").alias("orders"), F.expr(common).alias("common"))
         .select("orders", F.inline("common"))
         .where(F.col("count") * one_in > F.col("orders"))
         .selectExpr("cast(split(item, ',') AS array<bigint>) AS item_ids", "count AS approx_orders")

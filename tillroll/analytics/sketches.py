@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import month_of
 from tillroll.functions.money import from_cents, to_cents
+from tillroll.operators.skew import task_group
 from tillroll.schema import MONEY, ORDERS
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
@@ -78,16 +79,15 @@ def approx_store_overlap(spark: SparkSession, source: Source) -> DataFrame:
     The orders are reduced to one sketch per store, so only the answer itself, a table of stores by
     stores, grows with their square. It is computed in tiles, and a sketch is sent once per tile.
     """
-    bands = math.isqrt(shuffle_partitions(spark)) + 1
     sketches = materialize(
         read(spark, source, ORDERS)
         .where(F.isnotnull("customer_id"))
-        # The sketches are large, so those of a store's many tasks are merged in two steps.
-        .groupBy("store_id", F.spark_partition_id() % bands)
+        .groupBy("store_id", task_group(spark))
         .agg(F.theta_sketch_agg("customer_id", _OVERLAP_BITS).alias("sketch"))
         .groupBy("store_id")
         .agg(F.theta_union_agg("sketch", _OVERLAP_BITS).alias("sketch"))
     )
+    bands = math.isqrt(shuffle_partitions(spark)) + 1
     own_band = F.pmod(F.hash("store_id"), F.lit(bands))
     each_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
 

@@ -67,15 +67,15 @@ def count_together(baskets: DataFrame) -> DataFrame:
 def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     """Every set ``item_ids`` that at least ``needed`` baskets hold ``together``.
 
-    Sets grow by one item per pass. A row stands for a frequent ``prefix`` in one basket and keeps
-    only the later items that are frequent with that prefix, so the rows soon die out (Agarwal,
-    Aggarwal and Prasad, "A Tree Projection Algorithm for Generation of Frequent Item Sets", 2001).
-    Only counts are shuffled, whereas FP-growth gathers all baskets of an item in one task.
+    Sets grow by one item per pass. A row stands for the baskets that hold a frequent ``prefix`` and
+    the same ``later`` items that are frequent with it, so the rows soon die out (Agarwal, Aggarwal
+    and Prasad, "A Tree Projection Algorithm for Generation of Frequent Item Sets", 2001). Spark's
+    FP-growth would instead gather all baskets of a best seller in one task.
     """
     counts = materialize(count_together(baskets).where(F.col("together") >= needed))
     found = [counts.selectExpr("array_distinct(array(item_a, item_b)) AS item_ids", "together")]
     level = counts.where("item_a < item_b").selectExpr("array(item_a) AS prefix", "item_b AS item")
-    rows = baskets.selectExpr("cast(array() AS array<bigint>) AS prefix", "item_ids AS later")
+    rows = baskets.selectExpr("array()::array<bigint> AS prefix", "item_ids AS later", "1L AS sets")
     while True:
         partners = level.groupBy("prefix").agg(F.collect_list("item").alias("partners"))
         partners = partners.where("size(partners) > 1")
@@ -83,14 +83,16 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
             return union_all(found)
         rows = materialize(
             lookup(_extend_prefixes(rows), partners, "prefix")
-            .selectExpr("prefix", "array_intersect(later, partners) AS later")
+            .withColumn("later", F.array_intersect("later", "partners"))
             .where("size(later) > 1")
+            .groupBy("prefix", "later")
+            .agg(F.sum("sets").alias("sets"))
         )
         level = materialize(
             _extend_prefixes(rows)
-            .select("prefix", F.explode("later").alias("item"))
+            .withColumn("item", F.explode("later"))
             .groupBy("prefix", "item")
-            .agg(F.count("*").alias("together"))
+            .agg(F.sum("sets").alias("together"))
             .where(F.col("together") >= needed)
         )
         found.append(level.selectExpr("array_append(prefix, item) AS item_ids", "together"))
@@ -100,5 +102,5 @@ def _extend_prefixes(rows: DataFrame) -> DataFrame:
     """One row for each ``later`` item but the last, with that item moved into the ``prefix``."""
     each = rows.selectExpr("*", "posexplode(later) AS (at, item)").where("at + 1 < size(later)")
     return each.selectExpr(
-        "array_append(prefix, item) AS prefix", "slice(later, at + 2, size(later)) AS later"
+        "array_append(prefix, item) AS prefix", "slice(later, at + 2, size(later)) AS later", "sets"
     )

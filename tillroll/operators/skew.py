@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -44,18 +44,25 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Split a small input over several cores before costly work on each row, such as parsing.
 
-    Spark reads a file of a few megabytes in one task. Larger inputs are left as they are.
+    Spark reads a file of a few megabytes in one task. Larger inputs are left as they are. For
+    joined rows, ``origin`` names the input that sets their size.
     """
-    if not is_small(rows):
+    origin = rows if origin is None else origin
+    if not is_small(origin):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(estimated_bytes(rows) // _FEWEST_BYTES_PER_TASK, cores)
+    tasks = min(estimated_bytes(origin) // _FEWEST_BYTES_PER_TASK, cores)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
+def task_group(spark: SparkSession) -> Column:
+    """An extra grouping column for merging large sketches in two steps, not all in one task."""
+    return F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """The keys that each fill more than an average shuffle partition, going by a sample.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.operators.deletes import after_deleting, ids_in_use, check_requests
+from tillroll.operators.deletes import after_deleting, check_requests, ids_in_use
 from tillroll.operators.skew import flag_matches, lookup
 from tillroll.schema import (
     CHANGE_REQUESTS,
@@ -64,7 +64,7 @@ def delete_rows(database: Database, requests: Mapping[Table, DataFrame]) -> dict
         return decisions
 
     decisions = run_for_each(database.spark, decide, requests)
-    database.replace(after_deleting(database, accepted))
+    database.keep_only(after_deleting(database, accepted))
     return decisions
 
 

@@ -83,7 +83,8 @@ def dashboard_sales_extract(
     menu = read(spark, source, MENU_ITEMS).selectExpr("item_id", "name AS item_name", "category")
 
     orders = lookup(read(spark, source, ORDERS).drop("total_amount"), names, "customer_id", "left")
-    sales = lookup(spread(read(spark, source, ORDER_ITEMS)), orders, "order_id")
+    lines = read(spark, source, ORDER_ITEMS)
+    sales = spread(lookup(lines, orders, "order_id"), origin=lines)
     # The labels from the small tables are added last, so that they aren't shuffled with the lines.
     sales = lookup(lookup(sales, cities, "store_id", "left"), menu, "item_id", "left")
     sales = sales.withColumn("line_amount", line_amount())
@@ -104,11 +105,9 @@ def export_order_receipts(spark: SparkSession, source: Source, target: Target =
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(line)).alias("receipt_lines"))
     )
-    receipts = (
-        read(spark, source, ORDERS)
-        .join(lines, "order_id", "left")
-        .withColumn("receipt_lines", F.coalesce("receipt_lines", F.array()))
-    )
+    orders = read(spark, source, ORDERS)
+    receipts = spread(orders.join(lines, "order_id", "left"), origin=orders)
+    receipts = receipts.withColumn("receipt_lines", F.coalesce("receipt_lines", F.array()))
     with Shelf(spark, target).publish() as edition:
         text_formats.write_json(edition, "receipts", receipts)
     return text_formats.read_json(edition, "receipts", RECEIPT_SCHEMA)

@@ -65,7 +65,7 @@ def merge_accounts(database: Database, groups: DataFrame) -> DataFrame:
     leaving = groups.where("customer_id != group_id").select("customer_id", "group_id")
     merged = database.file_report("merged_accounts", leaving)
     orders = lookup(database[ORDERS], merged, "customer_id", "left")
-    database.replace(
+    database.keep_only(
         {
             ORDERS: orders.withColumn("customer_id", F.coalesce("group_id", "customer_id")),
             CUSTOMERS: database[CUSTOMERS].join(merged, "customer_id", "anti"),

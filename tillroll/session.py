@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each expression takes longer than a small job runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and deliveries repeat the same few hundred plans, which should be compiled only once.

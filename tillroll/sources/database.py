@@ -85,8 +85,11 @@ class Database:
         self.create_tables(table for table in tables if table not in present)
 
     def next_id(self, table: Table) -> int | None:
-        """The id that the next appended row gets: one more than the largest stored id."""
-        return None if table.id is None else next_id(self[table], table.id)
+        """The id that the next appended row gets: one more than any stored or deleted id."""
+        if table.id is None:
+            return None
+        after_stored = next_id(self[table], table.id)
+        return max(after_stored, int(self.notes(table).get("next_id", after_stored)))
 
     def insert(self, rows: Mapping[Table, DataFrame]) -> None:
         """Append rows to tables, parents first."""
@@ -113,6 +116,16 @@ class Database:
         for table in reversed(_parents_first(folders)):
             self._point_at(table, folders[table])
 
+    def keep_only(self, rows: Mapping[Table, DataFrame]) -> None:
+        """``replace`` for deletes. The ids that go are never handed out again.
+
+        Otherwise a request that is sent twice could delete a newcomer with the same id.
+        """
+        for table, first_free in run_for_each(self.spark, self.next_id, rows).items():
+            if first_free is not None:
+                self.set_note(table, "next_id", str(first_free))
+        self.replace(rows)
+
     def unused_versions(self, table: Table) -> list[str]:
         """The folders of a table's earlier or failed versions, oldest first.
 
