@@ -36,6 +36,17 @@ def test_a_database_from_deploy_to_drop(tillroll, tidy_data, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_empty_feeds_change_nothing(tillroll, database, tidy_data, empty_data):
+    assert "new_accounts" in tillroll("take-in", database.name, empty_data)
+    tillroll("migrate", database.name, empty_data, "--load-time", "2025-01-02 03:04")
+    tillroll("backfill", database.name)
+    tillroll("compare", tidy_data, f"db:{database.name}")
+
+
+def test_a_missing_source_is_reported_without_a_traceback(tillroll, tmp_path):
+    assert "Path does not exist" in tillroll("run", "busiest_hours", tmp_path, status=1)
+
+
 def test_a_refused_load_fails_and_says_where_to_look(tillroll, awkward_data):
     assert "rejected_orders" in tillroll("load", "torn_shop", awkward_data, status=1)
     assert "store_id:unknown" in tillroll("findings", "torn_shop", "rejected_orders")

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of, values_of
-from tests.datasets import TIDY, write
+from tests.datasets import TIDY, load, write
 from tests.failures import FailsAmongTheLines, StagedFailure
 from tillroll.errors import TargetInUseError
 from tillroll.functions.clock import TRIAL_LOAD_TIME
@@ -37,6 +37,14 @@ def test_a_filled_database_is_populated_only_after_a_reset(database):
     assert min(values_of(database[ORDERS], "total_amount")) >= Decimal("1.50")
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"], indirect=True)
+def test_a_trial_population_takes_its_sizes_from_the_source(spark, data):
+    report = {name: figures for name, *figures in loading.populate_database(spark, data).collect()}
+    for table in (CUSTOMERS, ORDERS):
+        count = len(load(data, table))
+        assert report[table.name] == [count, count or None, 0]
+
+
 def test_one_bad_row_cancels_the_load_and_is_filed(spark, torn_data):
     database = TrialDatabase(spark)
     assert loading.load(torn_data, database).faulty_tables == [ORDERS]

@@ -145,6 +145,19 @@ def test_rows_depend_on_the_seed_and_not_on_the_cluster(spark, large_spark, awkw
     assert rows_of(generate(spark, awkward_data, seed=1)) != rows
 
 
+@pytest.mark.parametrize(
+    ("generate", "table"),
+    [
+        (stand_ins.generate_customers, CUSTOMERS),
+        (stand_ins.generate_ingredients, INGREDIENTS),
+        (stand_ins.generate_menu_items, MENU_ITEMS),
+    ],
+)
+def test_a_stand_in_numbers_as_many_rows_as_its_table_has(spark, awkward_data, generate, table):
+    ids = values_of(generate(spark, awkward_data).dropna(), table.id)
+    assert ids == list(range(1, len(ids_in(awkward_data, table)) + 1))
+
+
 @pytest.mark.parametrize("generate", STAND_INS)
 def test_stand_ins_of_empty_tables_are_empty_and_typed(spark, empty_data, generate):
     rows = generate(spark, empty_data)

@@ -20,7 +20,7 @@ from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table, load_
 from tillroll.session import run_for_each
 from tillroll.sources.database import Database, TrialDatabase
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, read, read_all, summary_rows
+from tillroll.sources.tables import Source, Tables, read, read_all, summary_rows
 from tillroll.synthetic.tables import DEFAULT_SEED, Sizes, invent_dataset
 
 
@@ -42,23 +42,8 @@ def load(source: Source, database: Database) -> LoadResult:
     Orders with lines get the sum of their lines as total. One bad row anywhere cancels the load
     before the first write, and the bad rows are filed under ``rejected_<table>``.
     """
-    spark = database.spark
     database.prepare_empty()
-    tables, checked, result = read_all(spark, source), {}, LoadResult({}, {})
-
-    def check(table: Table) -> None:
-        rows = tables[table]
-        if table is ORDERS:
-            rows = materialize(_with_true_totals(rows, tables[ORDER_ITEMS]))
-        checked[table] = check_table(rows, table, tables)
-        result.rows_read[table], result.bad_rows[table] = _tally(checked[table])
-
-    run_for_each(spark, check, TABLES)
-    if faulty := result.faulty_tables:
-        run_for_each(spark, lambda table: _file_rejected(database, table, checked[table]), faulty)
-    else:
-        database.insert(checked)
-    return result
+    return _check_and_store(read_all(database.spark, source), database)
 
 
 def load_dataset(spark: SparkSession, source: Source, target: Database | None = None) -> DataFrame:
@@ -123,10 +108,11 @@ def describe_load(database: Database, result: LoadResult) -> DataFrame:
 
 
 def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -> DataFrame:
-    """Invent and ``load`` a whole database, then count and audit what was stored."""
+    """Invent, check and store a whole database, then count and audit what was stored."""
     spark = database.spark
     database.prepare_empty()
-    if faulty := load(invent_dataset(spark, sizes, seed, load_time), database).faulty_tables:
+    invented = invent_dataset(spark, sizes, seed, load_time)
+    if faulty := _check_and_store(invented, database).faulty_tables:
         raise TillrollError(f"invented rows break the rules of {faulty[0].name}")
 
     def outcome(table: Table) -> tuple:
@@ -175,6 +161,24 @@ def load_orders_in_stages(source: Source, database: Database) -> None:
     database.set_note(ORDERS, "staged_load", "finished")
 
 
+def _check_and_store(tables: Tables, database: Database) -> LoadResult:
+    spark, checked, result = database.spark, {}, LoadResult({}, {})
+
+    def check(table: Table) -> None:
+        rows = tables[table]
+        if table is ORDERS:
+            rows = materialize(_with_true_totals(rows, tables[ORDER_ITEMS]))
+        checked[table] = check_table(rows, table, tables)
+        result.rows_read[table], result.bad_rows[table] = _tally(checked[table])
+
+    run_for_each(spark, check, TABLES)
+    if faulty := result.faulty_tables:
+        run_for_each(spark, lambda table: _file_rejected(database, table, checked[table]), faulty)
+    else:
+        database.insert(checked)
+    return result
+
+
 def _with_true_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The total stays wider than its column, so that the check finds a sum that doesn't fit."""
     total = F.coalesce("line_total", "total_amount")

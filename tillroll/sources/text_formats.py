@@ -15,7 +15,7 @@ from tillroll.sources.shelf import Edition
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # RFC 4180 quoting. A null is an empty field and empty text is "". Unless the second escape is
 # named, it is the NUL character, which the reader then swallows.
-_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", **_TIMES}
+_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # A CSV file with line breaks inside its values can only be read from its start, by one task.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -30,6 +30,7 @@ def write_csv(edition: Edition, name: str, rows: DataFrame) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
         **_CSV,
+        **_TIMES,
     )
 
 
@@ -48,4 +49,4 @@ def write_json(edition: Edition, name: str, rows: DataFrame) -> None:
 
 def read_json(edition: Edition, name: str, schema: str) -> DataFrame:
     """Read what ``write_json`` wrote."""
-    return edition.spark.read.options(**_TIMES).json(edition.folders(name), schema, mode="FAILFAST")
+    return edition.spark.read.json(edition.folders(name), schema, mode="FAILFAST")
