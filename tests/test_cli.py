@@ -8,6 +8,7 @@ import pytest
 
 from tillroll import cli
 from tillroll.queries import QUERIES
+from tillroll.schema import TABLES
 from tillroll.sources.jdbc import URL_VARIABLE
 from tillroll.sources.shelf import Shelf
 
@@ -38,6 +39,7 @@ def test_a_database_from_deploy_to_drop(tillroll, tidy_data, tmp_path):
 
 def test_empty_feeds_change_nothing(tillroll, database, tidy_data, empty_data):
     assert "new_accounts" in tillroll("take-in", database.name, empty_data)
+    assert not any(map(database.unused_versions, TABLES))
     tillroll("migrate", database.name, empty_data, "--load-time", "2025-01-02 03:04")
     tillroll("backfill", database.name)
     tillroll("compare", tidy_data, f"db:{database.name}")

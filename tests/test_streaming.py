@@ -13,11 +13,14 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import frame
 from tests.failures import StagedFailure
 from tillroll.queries import LIVE_JOBS, REPLAYS
-from tillroll.schema import NEW_ORDERS
+from tillroll.schema import NEW_ORDERS, STORES
+from tillroll.sources.database import Database
+from tillroll.sources.shelf import Shelf
 from tillroll.statements import statement_for
 from tillroll.streaming.ingest import QUARANTINE, OrderIngest
 from tillroll.streaming.job import LiveJob, watch_folder
 from tillroll.streaming.sales import RevenuePerStore
+from tillroll.streaming.state import sum_table
 from tillroll.streaming.visits import CustomerVisits
 
 NOON = datetime(2025, 1, 2, 12)
@@ -69,6 +72,15 @@ def test_a_correction_moves_revenue_and_a_failed_delivery_shows_nothing(spark, t
     assert rows_of(job.result(), "store_id", "order_count", "total_revenue") == [(2, 1, 4)]
 
 
+def test_a_store_that_another_application_adds_counts_from_the_next_delivery(spark, database):
+    session = spark.newSession()
+    job = OrderIngest(session, Database(session, database.name))
+    job.deliver(frame(session, NEW_ORDERS, [header(1, ticket=1, store=9)]))
+    database.insert({STORES: frame(spark, STORES, [(9, "9 Fir St", "Bray", "555-0009")])})
+    job.deliver(frame(session, NEW_ORDERS, [header(2, ticket=2, store=9)]))
+    assert rows_of(job.result(), "ticket_id") == [(2,)]
+
+
 def test_a_late_order_joins_two_stored_visits(spark, tidy_data):
     job = CustomerVisits(spark, tidy_data)
     job.deliver(frame(spark, NEW_ORDERS, [header(1, 1, 1), header(2, 2, 1, minute=60)]))
@@ -87,3 +99,16 @@ def test_a_large_table_takes_a_delivery_without_being_rewritten(large_spark, tid
     assert edition.folders(job.tickets.name)[0] == base
     assert rows_of(job.result(), "ticket_id", "store_id")[:3] == [(0, 2), (1, 1), (2, 1)]
     assert rows_of(QUARANTINE.read(edition), "row_id", "reasons") == [(101, "store_id:unknown")]
+
+
+def test_many_small_merges_leave_few_folders_and_the_large_one_alone(large_spark):
+    table, shelf = sum_table("sums", ["id"]), Shelf(large_spark)
+    with shelf.publish() as edition:
+        table.merge(edition, large_spark.range(50_000).selectExpr("id", "1L AS amount"))
+        [large] = edition.folders(table.name)
+        for key in range(12):
+            table.merge(edition, large_spark.sql(f"SELECT {key % 3}L AS id, -1L AS amount"))
+            folders = edition.folders(table.name)
+            assert folders[0] == large and len(folders) <= 5
+    sums = table.read(edition).where("id < 4")
+    assert rows_of(sums) == [(0, -3), (1, -3), (2, -3), (3, 1)]

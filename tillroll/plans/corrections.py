@@ -41,17 +41,14 @@ def backfill(database: Database) -> AmountChanges:
     An order without lines keeps its total, and so does one whose sum doesn't fit. Every total that
     was off is filed under ``backfilled_totals``. If none can be mended, nothing is rewritten.
     """
-    orders = database[ORDERS]
-    compared = orders.select("order_id", F.col("total_amount").alias("old_total")).join(
-        line_totals(database[ORDER_ITEMS]), "order_id"
-    )
+    stored = database[ORDERS].select("order_id", F.col("total_amount").alias("old_total"))
+    compared = stored.join(line_totals(database[ORDER_ITEMS]), "order_id")
     stale = compared.where("old_total != line_total")
     stale = integrity.with_reasons(stale, [integrity.fits("line_total", MONEY)])
     stale = database.file_report("backfilled_totals", stale)
     new_total = to_money("line_total").alias("total_amount")
     applied = integrity.good_rows(stale).select("order_id", new_total)
-    if not applied.isEmpty():
-        database.replace({ORDERS: update_by_key(orders, applied, "order_id")})
+    _update(database, ORDERS, applied)
     return AmountChanges(applied, integrity.bad_rows(stale))
 
 
@@ -65,30 +62,6 @@ def set_prices(database: Database, requests: DataFrame) -> AmountChanges:
     return _set_amounts(database, MENU_ITEMS, "price", requests, "set_price")
 
 
-def _set_amounts(
-    database: Database, table: Table, column: str, requests: DataFrame, request_type: str
-) -> AmountChanges:
-    requests = requests.where(F.col("request_type") == request_type)
-    flagged, unknown = integrity.parent_rules(requests, [ForeignKey(table.id, table)], database)
-    rules = [
-        *integrity.required(table.id, "new_amount"),
-        *integrity.domain_rules(requests, CHANGE_REQUESTS),
-        *unknown,
-    ]
-    checked = materialize(integrity.with_reasons(flagged, rules))
-    amounts = integrity.good_rows(checked).select(
-        table.id, "received_at", "row_id", to_money("new_amount").alias(column)
-    )
-    applied = latest(amounts, [table.id]).select(table.id, column)
-    unusable = each_once(integrity.bad_rows(checked))
-    ignored, _ = run_together(
-        database.spark,
-        lambda: database.file_report(f"ignored_{request_type}", unusable),
-        lambda: database.replace({table: update_by_key(database[table], applied, table.id)}),
-    )
-    return AmountChanges(applied, ignored)
-
-
 def backfill_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Try replacing each stored total with the sum of the order's lines.
 
@@ -125,3 +98,32 @@ def update_menu_prices(spark: SparkSession, source: Source) -> DataFrame:
         .join(earned, "item_id", "left")
         .withColumn("past_revenue", F.zeroifnull("past_revenue"))
     )
+
+
+def _set_amounts(
+    database: Database, table: Table, column: str, requests: DataFrame, request_type: str
+) -> AmountChanges:
+    requests = requests.where(F.col("request_type") == request_type)
+    flagged, unknown = integrity.parent_rules(requests, [ForeignKey(table.id, table)], database)
+    rules = [
+        *integrity.required(table.id, "new_amount"),
+        *integrity.domain_rules(requests, CHANGE_REQUESTS),
+        *unknown,
+    ]
+    checked = materialize(integrity.with_reasons(flagged, rules))
+    amounts = integrity.good_rows(checked).select(
+        table.id, "received_at", "row_id", to_money("new_amount").alias(column)
+    )
+    applied = latest(amounts, [table.id]).select(table.id, column)
+    unusable = each_once(integrity.bad_rows(checked))
+    ignored, _ = run_together(
+        database.spark,
+        lambda: database.file_report(f"ignored_{request_type}", unusable),
+        lambda: _update(database, table, applied),
+    )
+    return AmountChanges(applied, ignored)
+
+
+def _update(database: Database, table: Table, amounts: DataFrame) -> None:
+    if not amounts.isEmpty():
+        database.replace({table: update_by_key(database[table], amounts, table.id)})

@@ -98,8 +98,9 @@ def merge_signups(database: Database, signups: DataFrame, load_time: datetime) -
         lambda: complete_rows(database, CUSTOMERS, newcomers, ["row_id"], load_time),
         lambda: database.file_report("rejected_signups", rejected),
     )
-    updated = update_by_key(customers, accepted.select("email", *_DETAILS), "email")
-    database.replace({CUSTOMERS: updated.union(inserted.select(*CUSTOMERS.columns))})
+    if not accepted.isEmpty():
+        updated = update_by_key(customers, accepted.select("email", *_DETAILS), "email")
+        database.replace({CUSTOMERS: updated.union(inserted.select(*CUSTOMERS.columns))})
     return SignupResult(inserted, rejected)
 
 

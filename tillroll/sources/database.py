@@ -58,6 +58,10 @@ class Database:
     def __getitem__(self, table: Table) -> DataFrame:
         return self.spark.table(self.qualified(table.name))
 
+    def refresh(self, table: Table) -> None:
+        """Make the next read see what other applications have done to the table."""
+        self.spark.catalog.refreshTable(self.qualified(table.name))
+
     def table_names(self) -> list[str]:
         """What the catalog lists for this database, without temporary views."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()

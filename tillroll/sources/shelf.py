@@ -16,6 +16,7 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,9 @@ class Edition:
         """Write several Parquet datasets side by side."""
         run_for_each(self.spark, lambda name: self.write(name, datasets[name]), datasets)
 
-    def extend(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a Parquet dataset without rewriting it."""
-        earlier = self.datasets[name].folders if name in self else {}
+    def extend(self, name: str, rows: DataFrame, kept: int | None = None) -> None:
+        """Add ``rows`` to a Parquet dataset, or to just its first ``kept`` folders."""
+        earlier = dict(islice(self.datasets[name].folders.items(), kept)) if name in self else {}
         self.write(name, rows)
         added = self.datasets[name]
         self.datasets[name] = Dataset(added.schema, earlier | added.folders)

@@ -16,6 +16,7 @@ from tillroll.operators.integrity import any_null
 from tillroll.operators.versions import ARRIVAL_ORDER, revisions
 from tillroll.schema import BIGINT, NEW_ORDERS, Table
 from tillroll.session import run_for_each
+from tillroll.sources.database import Database
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.shelf import Edition, Shelf, Target
@@ -80,6 +81,8 @@ class LiveJob(ABC):
 
     def __getitem__(self, table: Table) -> DataFrame:
         """A table of ``source``, opened anew so that each delivery sees its present rows."""
+        if isinstance(self.source, Database):
+            self.source.refresh(table)
         return read(self.spark, self.source, table)
 
 

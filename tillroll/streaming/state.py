@@ -13,10 +13,9 @@ from tillroll.operators.versions import pick_version
 from tillroll.session import run_for_each
 from tillroll.sources.shelf import Edition
 
-# A table of up to this many bytes is cheaper to rewrite than to keep in pieces.
+# A folder of up to this many bytes is cheaper to rewrite than to keep.
 REWRITE_BYTES_SETTING = "spark.tillroll.state.rewriteBytes"
 _DEFAULT_REWRITE_BYTES = 32 * 2**20
-_MOST_ADDITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -24,8 +23,8 @@ class KeyedTable:
     """A table that is ``combine`` applied to all rows ever merged into it.
 
     ``combine`` works key by key, and combining parts first must not change its result. A large
-    table is then a base folder plus one folder per later delivery, and the folders are only folded
-    into a new base when they have become many or large.
+    table can then take a delivery as a new folder. A folder is rewritten only once the later ones
+    have caught up with it in size, so the folders stay few and each row is rewritten few times.
     """
 
     name: str
@@ -63,15 +62,14 @@ class KeyedTable:
 
     def merge(self, edition: Edition, rows: DataFrame) -> None:
         """Add ``rows`` to the table in ``edition``."""
-        if self.name in edition and self._is_due_for_folding(edition):
-            edition.write(self.name, self.combine(rows.unionByName(edition.read(self.name))))
-        else:
-            edition.extend(self.name, self.combine(rows))
-
-    def _is_due_for_folding(self, edition: Edition) -> bool:
-        base, *additions = edition.sizes(self.name)
+        sizes = edition.sizes(self.name) if self.name in edition else []
         small = int(edition.spark.conf.get(REWRITE_BYTES_SETTING, str(_DEFAULT_REWRITE_BYTES)))
-        return base <= small or sum(additions) >= base or len(additions) >= _MOST_ADDITIONS
+        kept = 0
+        while kept < len(sizes) and sizes[kept] > max(small, sum(sizes[kept + 1 :])):
+            kept += 1
+        if kept < len(sizes):
+            rows = rows.unionByName(edition.read(self.name, slice(kept, None)))
+        edition.extend(self.name, self.combine(rows), kept)
 
 
 def merge_all(edition: Edition, rows: Mapping[KeyedTable, DataFrame]) -> None:
