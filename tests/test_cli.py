@@ -45,6 +45,19 @@ def test_empty_feeds_change_nothing(tillroll, database, tidy_data, empty_data):
     tillroll("compare", tidy_data, f"db:{database.name}")
 
 
+def test_a_batch_is_inserted_once_and_then_shown_as_bad(spark, tillroll, database, tmp_path):
+    batch = str(tmp_path / "batch")
+    spark.sql("SELECT 'Yeast' AS name, 'kg' AS unit").write.parquet(batch)
+    assert "Yeast" in tillroll("insert", database.name, "ingredients", batch)
+    assert "name:repeated" in tillroll("insert", database.name, "ingredients", batch, status=1)
+
+
+def test_copies_for_development_and_analysis_can_be_queried(tillroll, tidy_data):
+    tillroll("sample", "small_shop", tidy_data, "--share", 1)
+    tillroll("cluster", "fast_shop", "db:small_shop")
+    assert "11.43" in tillroll("run", "average_order_value", "db:fast_shop")
+
+
 def test_a_missing_source_is_reported_without_a_traceback(tillroll, tmp_path):
     assert "Path does not exist" in tillroll("run", "busiest_hours", tmp_path, status=1)
 

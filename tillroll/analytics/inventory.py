@@ -89,7 +89,7 @@ def ingredient_customer_reach(spark: SparkSession, source: Source) -> DataFrame:
         'store', store_id) AS (kind, id)"""
     everyone = (
         per_order.join(read(spark, source, ORDERS), "order_id")
-        .select("*", month_of("order_timestamp").alias("order_month"))
+        .withColumn("order_month", month_of("order_timestamp"))
         .selectExpr("*", reached)
         .where(F.isnotnull("id"))
     )

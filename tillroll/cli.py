@@ -14,9 +14,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics.audits import differing_tables
-from tillroll.errors import ConfigurationError, TillrollError
+from tillroll.errors import ConfigurationError, IntegrityError, TillrollError
 from tillroll.functions.clock import current_load_time
-from tillroll.plans import corrections, intake, lifecycle, loading, migration, transfer
+from tillroll.plans import (
+    appending,
+    corrections,
+    exports,
+    intake,
+    layout,
+    lifecycle,
+    loading,
+    migration,
+    transfer,
+)
 from tillroll.queries import LIVE_JOBS, PUBLICATIONS, QUERIES
 from tillroll.schema import ORDER_DOCUMENTS, TABLES
 from tillroll.session import start_session
@@ -59,6 +69,28 @@ def load(spark: SparkSession, database: str, source: str, salvage: bool) -> Data
     return loading.describe_load(target, result)
 
 
+def sample(spark: SparkSession, database: str, source: str, share: float, seed: int) -> None:
+    """Fill an empty database with a share of the customers and all their orders and lines."""
+    exports.cut_sample(_open(spark, source), Database(spark, database).create(), share, seed)
+
+
+def cluster(spark: SparkSession, database: str, source: str) -> None:
+    """Copy the orders and lines into a new database, laid out for analysis."""
+    layout.write_clustered(_open(spark, source), Database(spark, database).create())
+
+
+def insert(
+    spark: SparkSession, database: str, table: str, batch: str, load_time: datetime | None
+) -> DataFrame:
+    """Append a batch to one table with new ids and defaults, unless one of its rows is bad."""
+    rows, load_time = spark.read.parquet(batch), load_time or current_load_time(spark)
+    try:
+        return appending.bulk_append(Database(spark, database), _TABLES[table], rows, load_time)
+    except IntegrityError as error:
+        error.bad_rows.show(_SHOWN_ROWS, truncate=False)
+        raise
+
+
 def take_in(
     spark: SparkSession, database: str, feeds: str, load_time: datetime | None
 ) -> DataFrame:
@@ -145,6 +177,9 @@ _COMMANDS = (
     deploy,
     populate,
     load,
+    sample,
+    cluster,
+    insert,
     take_in,
     migrate,
     backfill,
@@ -164,6 +199,8 @@ _ARGUMENTS = {
     "source": {"help": _SOURCE_HELP},
     "copy": {"help": _SOURCE_HELP},
     "feeds": {"help": "a folder with the feeds as NAME.parquet"},
+    "table": {"choices": _TABLES},
+    "batch": {"help": "Parquet rows with some or all of the table's columns"},
     "report": {"help": "such as rejected_signups"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
     "job": {"choices": LIVE_JOBS},
@@ -171,6 +208,7 @@ _ARGUMENTS = {
     "state": {"help": "the folder for the job's tables and checkpoint"},
     "--location": {"help": "the database's folder; by default in Spark's warehouse"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--share": {"type": float, "default": 0.1},
     "--load-time": {"type": datetime.fromisoformat, "help": "wall-clock time; now by default"},
     "--salvage": {"action": "store_true", "help": "set bad rows aside and load the others"},
     "--tables": {"nargs": "+", "choices": _TABLES, "default": list(_TABLES)},
