@@ -97,8 +97,7 @@ def scan_in_order(
     ``totals`` and ``previous`` map new columns to the columns they are taken from. None of the
     named columns may hold nulls, and ``order_by`` may have no ties within a group.
 
-    Ordinary groups are one window each. Hot groups are cut into sorted ranges that are walked side
-    by side, and each range then takes over the totals and the last row of the ranges before it.
+    Ordinary groups are one window each. Hot groups go through ``scan_in_ranges``.
     """
     totals, previous = totals or {}, previous or {}
     hot = find_hot_keys(rows, group)
@@ -106,17 +105,32 @@ def scan_in_order(
         return _scan(rows, group, order_by, totals, previous)
 
     ordinary = _scan(rows.where(~hot.matches), group, order_by, totals, previous)
-    ranges = materialize(
-        rows.where(hot.matches)
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order_by)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    cut = scan_in_ranges(rows.where(hot.matches), group, order_by, totals=totals, previous=previous)
+    return ordinary.union(cut.select(_cast_like(ordinary)))
+
+
+def scan_in_ranges(
+    rows: DataFrame,
+    group: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    totals: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``scan_in_order`` for groups of any size; without ``group``, for the table as a whole.
+
+    The rows are cut into sorted ranges that are walked side by side, and each range then takes
+    over the totals and the last row of the ranges before it.
+    """
+    totals, previous = totals or {}, previous or {}
+    in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order_by)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     carried = _carried_in(ranges, group, order_by, totals, previous)
     continued = {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals}
     continued |= {name: F.coalesce(name, f"_carried.{name}") for name in previous}
     walked = _scan(ranges, piece, order_by, totals, previous).join(carried, piece)
-    return ordinary.union(walked.withColumns(continued).select(_cast_like(ordinary)))
+    return walked.withColumns(continued).drop("_range", "_carried")
 
 
 def _scan(
