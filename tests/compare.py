@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -12,22 +13,31 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import FEEDS, TABLES
 
+# DuckDB widens numbers as it adds them up, so only the kind of a type and a decimal's scale count.
+_KINDS = {
+    r"array<.*|.*\[\]": "list",
+    r"int|integer|bigint|hugeint": "whole number",
+    r"decimal\(\d+,": "decimal(",
+    r"varchar": "string",
+    r"timestamp_ntz": "timestamp",
+}
 
-def run_sql(sql: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` over the tables in ``folder``."""
+
+def run_sql(sql: str, folder: Path | str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as names and types, and the rows of ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for table in (*TABLES, *FEEDS):
             path = Path(folder, f"{table.file_name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.file_name} AS SELECT * FROM '{files}'")
         cursor = connection.execute(sql)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        return [(name, str(kind)) for name, kind, *_ in cursor.description], cursor.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
-    """Same columns and rows in any order. Everything but floating-point values must be equal."""
+    """Same columns, types and rows in any order. All but floating-point values must be equal."""
     columns, expected = run_sql(sql, folder)
-    assert result.columns == columns
+    assert list(map(_kind, result.dtypes)) == list(map(_kind, columns))
     actual, expected = [_plain(row) for row in result.collect()], [_plain(row) for row in expected]
 
     surplus = Counter(map(_exact_part, actual))
@@ -58,12 +68,26 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles really read, before any filter."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The part of all rows that the fullest partition holds."""
     sizes = Counter(number for (number,) in result.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
 
 
+def _kind(column: tuple[str, str]) -> tuple[str, str]:
+    name, kind = column
+    for pattern, plain in _KINDS.items():
+        kind = re.sub(f"^(?:{pattern})(?![a-z])", plain, kind.lower())
+    return name, kind
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

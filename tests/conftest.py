@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests import datasets
 from tillroll.schema import TABLES
 from tillroll.session import start_session
-from tillroll.sources.database import Database, WorkingCopy
+from tillroll.sources.database import RANGE_ROWS_SETTING, Database, WorkingCopy
 from tillroll.streaming.state import REWRITE_BYTES_SETTING
 
 
@@ -45,6 +45,7 @@ def large_spark(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     session.conf.set(REWRITE_BYTES_SETTING, 0)
+    session.conf.set(RANGE_ROWS_SETTING, 5000)
     return session
 
 
@@ -90,6 +91,13 @@ def data(request: pytest.FixtureRequest) -> Path:
     return request.getfixturevalue(f"{request.param}_data")
 
 
+@pytest.fixture
+def session(request: pytest.FixtureRequest) -> SparkSession:
+    """The session that suits ``data``: for the skewed set, the one without broadcasts."""
+    is_skewed = request.node.callspec.params["data"] == "skewed"
+    return request.getfixturevalue("large_spark" if is_skewed else "spark")
+
+
 @pytest.fixture
 def database(spark: SparkSession, tidy_data: Path) -> Database:
     """The tidy data set in a database of its own."""

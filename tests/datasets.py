@@ -190,6 +190,7 @@ class Awkward:
             schema.NEW_ORDER_ITEMS: self._feed(self._sent_line),
             schema.CHANGE_REQUESTS: self._feed(self._request),
             schema.ORDER_DOCUMENTS: self._feed(lambda: [self._body()]),
+            schema.INSERT_ROWS: self._feed(self._insert),
         }
 
     def _store(self, store_id: int) -> tuple:
@@ -241,6 +242,26 @@ class Awkward:
         request_id = self._pick(range(self.size // 12))
         return [request_id, request_type, *keys, self._sent_amount(), self._time()]
 
+    def _insert(self) -> list:
+        table = schema.ORDER_ITEMS if self._is_hot() else self.random.choice(schema.TABLES)
+        number = self.random.randrange(3 * self.size)
+        parents = (self.store_ids, self.customer_ids, self.ingredient_ids, self.item_ids)
+        keys = map(self._pick, (*parents, self.order_ids))
+        special = dict(zip(schema.INSERT_ROWS.columns[4:9], keys, strict=True))
+        special |= zip(("email", "phone_number"), self._person(number)[2:], strict=True)
+        special["name"] = self._odd(f"Herb {number}", ["Salt", "Sage", "n" * 101])
+        special["quantity"] = self._odd(2, [0, *INT_LIMITS, 2**31])
+        by_type = {schema.TEXT: self._text, schema.TIME: self._time}
+        values = {
+            field.name: special.get(field.name, by_type.get(field.type, self._sent_amount)())
+            for field in table.fields
+            if field.name != table.id
+        }
+        omitted = [name for name in values if self.random.random() < 0.08]
+        sent = [self._odd(values.get(name), [None], 0.03) for name in schema.INSERT_ROWS.columns[4:]]
+        name = self._odd(table.name, ["store_orders"], 0.02)
+        return [self._pick(range(self.size // 3)), name, omitted or self._odd([], [None], 0.5), *sent]
+
     def _body(self) -> str | None:
         def spoil(fields: dict) -> dict:
             wrong = [None, 7, "7", True, [], {}]

@@ -14,11 +14,14 @@ import pytest
 from tests.compare import rows_of, values_of
 from tests.datasets import frame, write
 from tests.failures import FailsAmongTheLines, StagedFailure
-from tillroll.analytics.audits import table_checksums
-from tillroll.plans import corrections, deletes, intake, migration, signups, tickets
+from tillroll.analytics.audits import reconcile_order_totals, table_checksums
+from tillroll.functions.clock import TRIAL_LOAD_TIME
+from tillroll.plans import corrections, deletes, inserts, intake, migration, signups, tickets
 from tillroll.schema import (
     CHANGE_REQUESTS,
     CUSTOMERS,
+    INGREDIENTS,
+    INSERT_ROWS,
     MENU_ITEMS,
     NEW_CUSTOMERS,
     NEW_ORDER_ITEMS,
@@ -28,8 +31,11 @@ from tillroll.schema import (
     ORDERS,
     RECIPES,
     STORES,
+    TABLES,
 )
-from tillroll.sources.tables import summary_rows
+from tillroll.session import run_together
+from tillroll.sources.database import Database, WorkingCopy
+from tillroll.sources.tables import read, summary_rows
 
 NOW = datetime(2025, 1, 2, 3, 4, 5)
 
@@ -63,6 +69,19 @@ def test_backfill_files_old_totals_and_a_rerun_rewrites_nothing(spark, database)
     assert database[ORDERS].inputFiles() == files
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_runaway_order_keeps_its_total_and_its_lines_add_up_exactly(spark, database, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    database = Database(session, database.name)
+    lines = [(key + 9, 6, 1, 2**31 - 1, "999.99") for key in range(43_000)]
+    database.insert({ORDER_ITEMS: frame(session, ORDER_ITEMS, lines)})
+    exact = [(6, Decimal("92340873403031790.00"))]
+    assert rows_of(corrections.backfill(database).ignored, "order_id", "line_total") == exact
+    assert rows_of(reconcile_order_totals(session, database), "order_id", "line_total") == exact
+    assert rows_of(database[ORDERS], "order_id", "total_amount")[-1] == (6, Decimal("0.02"))
+
+
 def test_ignored_corrections_come_with_their_reasons(spark, database):
     requests = [
         request(1, "set_total", "-1.005", order_id=1),
@@ -123,6 +142,43 @@ def test_a_stopped_ticket_load_is_finished_before_other_orders_get_ids(spark, da
     assert values_of(result.refused_lines, "reasons") == ["item_id:unknown", "ticket_id:refused"]
 
 
+@pytest.mark.parametrize(
+    ("late_headers", "late_lines"),
+    [([(3, 2, 70, 4, 2, NOW, None, NOW)], []), ([], [(5, 70, 3, 4, 1, NOW)])],
+)
+def test_rows_that_come_after_their_ticket_was_loaded_are_filed(
+    spark, database, late_headers, late_lines
+):
+    for headers, lines in (([], []), (late_headers, late_lines)):
+        result = tickets.load_tickets(
+            database,
+            frame(spark, NEW_ORDERS, HEADERS[:1] + headers),
+            frame(spark, NEW_ORDER_ITEMS, LINES[:2] + lines),
+        )
+    assert values_of(result.refused_headers, "reasons") == ["ticket_id:changed_after_load"]
+    assert values_of(result.refused_lines, "row_id") == [1, 2, *(line[0] for line in late_lines)]
+    assert rows_of(database[ORDERS], "order_id", "store_id", "total_amount")[6:] == [(7, 3, 17)]
+
+
+def test_insert_batches_get_defaults_or_are_filed_whole(spark, database):
+    def ingredient(row_id: int, batch_id: int, name: str, *omitted: str) -> list:
+        sent = {"row_id": row_id, "batch_id": batch_id, "table_name": "ingredients", "name": name}
+        sent |= {"unit": "kg", "omitted_columns": list(omitted)}
+        return [sent.get(column) for column in INSERT_ROWS.columns]
+
+    feed = [
+        ingredient(1, 1, "Basil", "stock_quantity"),
+        ingredient(2, 2, "Sage", "stock_quantity"),
+        ingredient(3, 2, "Basil"),
+    ]
+    decided = inserts.append_batches(database, frame(spark, INSERT_ROWS, feed * 2), NOW)
+    assert rows_of(database[INGREDIENTS])[3:] == [(4, "Basil", 0, "kg")]
+    assert rows_of(decided[INGREDIENTS].refused, "row_id", "reasons") == [
+        (2, "batch_id:rejected"),
+        (3, "stock_quantity:missing,name:taken"),
+    ]
+
+
 def test_documents_are_migrated_once_until_the_orders_are_emptied(spark, database):
     documents = frame(spark, ORDER_DOCUMENTS, DOCUMENTS)
     for _ in range(2):
@@ -136,7 +192,7 @@ def test_documents_are_migrated_once_until_the_orders_are_emptied(spark, databas
     assert rows_of(migration.migrate_orders(database, documents, NOW).loaded) == [(1, 1)]
 
 
-def test_taking_in_the_same_feeds_twice_changes_nothing(spark, database, tmp_path):
+def test_feeds_are_taken_in_once_despite_a_stop_and_a_rerun(spark, database, tmp_path):
     requests = [
         request(1, "set_price", "99.00", item_id=1),
         request(2, "delete_store", store_id=3),
@@ -145,8 +201,12 @@ def test_taking_in_the_same_feeds_twice_changes_nothing(spark, database, tmp_pat
     ]
     waiting = {NEW_CUSTOMERS: SIGNUPS, NEW_ORDERS: HEADERS, NEW_ORDER_ITEMS: LINES}
     feeds = write(tmp_path, waiting | {CHANGE_REQUESTS: requests})
-    assert intake.take_in_feeds(database, feeds, NOW).collect() == [
-        ("new_accounts", 2, 1),
+    with pytest.raises(StagedFailure):
+        intake.take_in(FailsAmongTheLines(spark, database.name), feeds, NOW)
+    result = intake.take_in(database, feeds, NOW)
+    assert [count for _, count in result.row_counts.collect()] == [3, 4, 3, 4, 4, 6, 7]
+    assert result.steps.collect() == [
+        ("new_accounts", 1, 2),
         ("tickets", 1, 1),
         ("totals", 0, 0),
         ("prices", 1, 0),
@@ -155,8 +215,27 @@ def test_taking_in_the_same_feeds_twice_changes_nothing(spark, database, tmp_pat
     # The ticket was sold at the old price, and its order saved the third store.
     assert rows_of(database[ORDERS])[-1] == (7, 4, 3, NOW, 17)
     assert values_of(database[STORES], "store_id") == [1, 2, 3]
-    assert values_of(database[CUSTOMERS], "customer_id") == [2, 3, 4, 5, 6]
+    assert values_of(database[CUSTOMERS], "customer_id") == [2, 3, 4, 5]
 
     checksums = rows_of(table_checksums(spark, database))
-    intake.take_in_feeds(database, feeds, NOW)
+    intake.take_in(database, feeds, NOW)
     assert rows_of(table_checksums(spark, database)) == checksums
+
+
+def test_a_routine_run_ends_like_its_five_jobs_in_turn(spark, awkward_data):
+    def one_by_one() -> Database:
+        database = WorkingCopy(spark, awkward_data, TABLES)
+        feeds = (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS, CHANGE_REQUESTS)
+        accounts, headers, lines, requests = (read(spark, awkward_data, feed) for feed in feeds)
+        signups.append_signups(database, accounts, TRIAL_LOAD_TIME)
+        tickets.load_tickets(database, headers, lines)
+        corrections.set_totals(database, requests)
+        corrections.set_prices(database, requests)
+        deletes.delete_rows(database, deletes.requests_by_table(requests))
+        return database
+
+    expected, found = run_together(spark, one_by_one, lambda: intake.take_in_feeds(spark, awkward_data))
+    for table in TABLES:
+        columns = [column for column in table.columns if column in found.columns]
+        rows = found.where(found.table_name == table.name)
+        assert rows_of(rows, *columns) == rows_of(expected[table], *columns)

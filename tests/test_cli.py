@@ -10,7 +10,6 @@ from tillroll import cli
 from tillroll.queries import QUERIES
 from tillroll.schema import TABLES
 from tillroll.sources.jdbc import URL_VARIABLE
-from tillroll.sources.shelf import Shelf
 
 
 @pytest.fixture
@@ -38,8 +37,10 @@ def test_a_database_from_deploy_to_drop(tillroll, tidy_data, tmp_path):
 
 
 def test_empty_feeds_change_nothing(tillroll, database, tidy_data, empty_data):
+    files = {table: set(database[table].inputFiles()) for table in TABLES}
     assert "new_accounts" in tillroll("take-in", database.name, empty_data)
-    assert not any(map(database.unused_versions, TABLES))
+    assert "refused" in tillroll("insert-batches", database.name, empty_data)
+    assert all(files[table] <= set(database[table].inputFiles()) for table in TABLES)
     tillroll("migrate", database.name, empty_data, "--load-time", "2025-01-02 03:04")
     tillroll("backfill", database.name)
     tillroll("compare", tidy_data, f"db:{database.name}")
@@ -56,6 +57,9 @@ def test_copies_for_development_and_analysis_can_be_queried(tillroll, tidy_data)
     tillroll("sample", "small_shop", tidy_data, "--share", 1)
     tillroll("cluster", "fast_shop", "db:small_shop")
     assert "11.43" in tillroll("run", "average_order_value", "db:fast_shop")
+    tillroll("index", "fast_shop", "db:small_shop")
+    assert "Kai" in tillroll("find", "fast_shop", "email", "c@example.com")
+    assert "4.03" in tillroll("find", "fast_shop", "customer_id", 3)
 
 
 def test_a_missing_source_is_reported_without_a_traceback(tillroll, tmp_path):
@@ -70,9 +74,9 @@ def test_a_refused_load_fails_and_says_where_to_look(tillroll, awkward_data):
 def test_results_are_published_in_the_output_folder(spark, tillroll, tidy_data, tmp_path):
     tillroll("run", "store_hour_profile", tidy_data, "--output", tmp_path)
     printed = tillroll("run", "masked_customer_export", tidy_data, "--output", tmp_path)
-    edition = Shelf(spark, tmp_path).current()
-    assert list(edition.datasets) == ["store_hour_profile", "masked_customers"]
-    assert edition.folders("masked_customers")[0] in printed
+    for name, count in (("store_hour_profile", 6), ("masked_customers", 4)):
+        assert str(tmp_path / name) in printed
+        assert spark.read.parquet(str(tmp_path / name)).count() == count
 
 
 def test_follow_takes_the_files_that_have_landed(tillroll, small_data, tmp_path):

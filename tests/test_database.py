@@ -1,19 +1,32 @@
-"""Creating, replacing, emptying and dropping the stored tables."""
+"""Creating, changing, emptying and dropping the stored tables."""
 
 from __future__ import annotations
 
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, values_of
-from tillroll.errors import SchemaMismatchError, TargetInUseError
-from tillroll.plans import lifecycle
-from tillroll.schema import CUSTOMERS, INGREDIENTS, ORDER_ITEMS, ORDERS, RECIPES, STORES, TABLES
-from tillroll.sources.database import Database, TrialDatabase
+from tests.datasets import frame
+from tillroll.errors import NotPublishedError, SchemaMismatchError, TargetInUseError
+from tillroll.functions.clock import TRIAL_LOAD_TIME
+from tillroll.plans import corrections, deletes, lifecycle, migration
+from tillroll.schema import (
+    CHANGE_REQUESTS,
+    CUSTOMERS,
+    INGREDIENTS,
+    ORDER_DOCUMENTS,
+    ORDER_ITEMS,
+    ORDERS,
+    RECIPES,
+    STORES,
+    TABLES,
+)
+from tillroll.sources.database import RANGE_ROWS_SETTING, Change, Database, TrialDatabase
 from tillroll.sources.tables import read_all
 
 
@@ -41,49 +54,97 @@ def test_a_name_cannot_smuggle_sql(spark):
         Database(spark, "shop`; DROP DATABASE other; --")
 
 
-def test_a_failed_replacement_leaves_every_table_as_it_was(database):
-    before = {table: rows_of(database[table]) for table in (ORDERS, ORDER_ITEMS)}
-    failing = database[ORDERS].where(F.assert_true(F.col("order_id") != 5).isNull())
-    with pytest.raises(Exception, match="is not true"):
-        database.replace({ORDERS: failing, ORDER_ITEMS: database[ORDER_ITEMS].limit(0)})
-    assert {table: rows_of(database[table]) for table in before} == before
+def without(rows: DataFrame, condition: str) -> Change:
+    return Change([rows.where(condition).select(rows[0])], lambda part: part.where(f"NOT ({condition})"))
 
 
-def test_a_reader_keeps_the_version_that_it_opened(database):
-    opened = database[CUSTOMERS]
-    for last in (3, 2):
-        database.replace({CUSTOMERS: database[CUSTOMERS].where(f"customer_id <= {last}")})
-    assert values_of(opened, "customer_id") == [1, 2, 3, 4]
-    assert values_of(database[CUSTOMERS], "customer_id") == [1, 2]
+@pytest.fixture
+def ranged(large_spark) -> Database:
+    """A thousand orders with ids far apart and two lines each, in ranges of a hundred rows."""
+    session = large_spark.newSession()
+    session.conf.set(RANGE_ROWS_SETTING, 100)
+    database = TrialDatabase(session)
+    database.create_tables([ORDERS, ORDER_ITEMS])
+    orders = frame(session, ORDERS, [(key**5, 1, 1, None, "1.00") for key in range(1000)])
+    lines = frame(session, ORDER_ITEMS, [(key, (key // 2) ** 5, 1, 1) for key in range(2000)])
+    database.insert({ORDERS: orders, ORDER_ITEMS: lines})
+    return database
+
+
+def test_a_change_rewrites_only_the_range_that_holds_its_row(ranged):
+    def folders(table) -> set[Path]:
+        return {file.parent for file in before[table] - set(data_files(ranged[table]))}
+
+    before = {table: set(data_files(ranged[table])) for table in (ORDERS, ORDER_ITEMS)}
+    assert len({file.parent for file in before[ORDERS]}) == 10
+    request = (1, 1, "set_total", None, None, None, None, 500**5, "7.00", None)
+    corrections.set_totals(ranged, frame(ranged.spark, CHANGE_REQUESTS, [request]))
+    assert (len(folders(ORDERS)), len(folders(ORDER_ITEMS))) == (1, 0)
+
+    deletes.delete_rows(ranged, {ORDERS: ranged.spark.sql("SELECT 1L request_id, 32L order_id")})
+    assert (len(folders(ORDERS)), len(folders(ORDER_ITEMS))) == (2, 1)
+    assert ranged[ORDERS].agg(F.count("*"), F.sum("total_amount")).first() == (999, 1005)
+    assert ranged[ORDER_ITEMS].count() == 1998
+
 
+def test_ranges_can_be_emptied_and_filled_again(ranged):
+    middle = f"order_id BETWEEN {250**5} AND {749**5}"
+    ranged.update({ORDERS: without(ranged[ORDERS], middle)})
+    assert ranged[ORDERS].count() == 500
+    ranged.insert({ORDERS: frame(ranged.spark, ORDERS, [(500**5,), (-7,)])})
+    ranged.update({ORDERS: without(ranged[ORDERS], f"order_id != {500**5}")})
+    assert values_of(ranged[ORDERS], "order_id") == [500**5]
 
-def test_tables_can_be_replaced_in_a_folder_with_an_odd_name(spark, tidy_data, tmp_path):
+
+def test_appends_open_a_new_range_once_the_last_is_full(ranged):
+    for first in (0, 60, 120):
+        added = [(2**52 + key,) for key in range(first, first + 60)]
+        ranged.insert({ORDERS: frame(ranged.spark, ORDERS, added)})
+    sizes = ranged.spark.table(ranged.qualified(ORDERS.name)).groupBy("id_range").count()
+    assert sizes.count() == 12 and max(values_of(sizes, "count")) <= 105
+
+
+def test_a_failed_change_leaves_every_table_as_it_was(database):
+    before = {table: rows_of(database[table]) for table in (ORDERS, ORDER_ITEMS)}
+    ids = database[ORDERS].select("order_id")
+    failing = Change([ids], lambda rows: rows.withColumn("order_id", F.expr("6 DIV (order_id - 5)")))
+    emptying = Change([ids], lambda rows: rows.limit(0))
+    for changes in ((failing, emptying), (emptying, failing)):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            database.update(dict(zip(before, changes, strict=True)))
+        assert {table: rows_of(database[table]) for table in before} == before
+
+
+def test_deleted_rows_leave_no_file_even_in_a_folder_with_an_odd_name(spark, tidy_data, tmp_path):
     database = Database(spark, "odd_folder").create(str(tmp_path / "it's a shop"))
     database.create_tables([STORES])
     database.insert({STORES: read_all(spark, tidy_data)[STORES]})
-    for last in (2, 1):
-        database.replace({STORES: database[STORES].where(f"store_id <= {last}")})
+    for last in (3, 2):
+        database.update({STORES: without(database[STORES], f"store_id = {last}")})
     assert values_of(database[STORES], "store_id") == [1]
-    earlier = database.unused_versions(STORES)
-    assert [spark.read.parquet(folder).count() for folder in earlier] == [3, 2]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 1
 
 
 def test_emptying_reaches_dependent_tables_and_restarts_only_their_ids(database):
     database.set_note(RECIPES, "state", "it's half done")
     files = data_files(database[RECIPES])
+    files += data_files(database.file_report(RECIPES, "odd_recipes", database[RECIPES]))
     assert database.truncate([INGREDIENTS]) == [INGREDIENTS, RECIPES]
     assert not any(file.exists() for file in files) and not database.notes(RECIPES)
     assert [database.next_id(table) for table in TABLES] == [4, 5, 1, 5, None, 7, 9]
+    with pytest.raises(NotPublishedError):
+        database.reports("odd_recipes")
 
 
-def test_dropping_spares_other_tables_and_allows_a_new_deploy(spark, database):
+def test_dropping_leaves_no_file_but_those_of_other_tables(spark, database):
     database[STORES].write.saveAsTable(database.qualified("store_archive"))
-    database.replace({CUSTOMERS: database[CUSTOMERS].limit(1)})
-    files = [file for table in TABLES for file in data_files(database[table])]
+    archive = data_files(spark.table(database.qualified("store_archive")))
+    deletes.delete_rows(database, {CUSTOMERS: spark.sql("SELECT 1L request_id, 1L customer_id")})
+    migration.migrate_orders(database, frame(spark, ORDER_DOCUMENTS, [(1, "{}")]), TRIAL_LOAD_TIME)
     database.drop_tables()
     database.drop_tables()
     assert database.table_names() == ["store_archive"]
     assert spark.table(database.qualified("store_archive")).count() == 3
-    assert not any(file.exists() for file in files)
+    assert set(archive[0].parents[1].rglob("*.parquet")) == set(archive)
     database.create_tables()
     assert database[CUSTOMERS].isEmpty()

@@ -25,6 +25,7 @@ def assert_read_as(spark, template: str, column: str, cases: dict) -> None:
 
 def test_only_one_complete_strict_object_is_a_document(spark):
     objects = ["{}", ' \n{"a": 1}\t', '{"a": 1, "a": 2}', '{"store": 7, "items": "none"}']
+    objects += ['{"note": "a", "note": "b", "store": 7, "items": [{"name": "x", "unit_price": 1}]}']
     others = ["", "null", "7", '"{}"', "[{}]", "{", "{}}", "{} x", "{},{}", "{'a': 1}"]
     others += ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{}],"complete":true}', '{}],"x":[{}']
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
@@ -40,6 +41,8 @@ def test_a_quantity_is_a_32_bit_json_integer(spark):
 def test_a_price_is_taken_to_cents_as_it_is_written(spark):
     prices = {"3": "3", "1.005": "1.01", "-1.005": "-1.01", "1.25e1": "12.5", "1005E-3": "1.01"}
     prices |= {"1.00499999999999999999": "1", "99999999.994": "99999999.99", "1e-400": "0"}
+    prices |= {"1.00499999999999999999e0": "1", "100499999999999999999e-20": "1"}
+    prices |= {"1.004" + "9" * 60: "1", "-1.005" + "0" * 60: "-1.01", '1, "unit_price": 2': "2"}
     cases = {text: Decimal(price) for text, price in prices.items()}
     cases |= dict.fromkeys(["99999999.995", "1e30", "1e400", '"3"', "true", "null", "{}"])
     assert_read_as(spark, '{"items": [{"unit_price": ?}]}', "items[0].unit_price", cases)

@@ -6,18 +6,20 @@ import csv
 import math
 from collections import Counter
 from itertools import product
-from pathlib import Path
 
 import pytest
 
-from tests.compare import plan_of, rows_of, values_of
+from tests.compare import rows_of, values_of
 from tests.datasets import ODD_TEXT, load
-from tillroll.plans import exports, layout, tickets
+from tests.failures import StagedFailure
+from tillroll.functions.clock import TRIAL_LOAD_TIME
+from tillroll.plans import exports, tickets
 from tillroll.schema import CUSTOMERS, NEW_ORDERS, ORDER_ITEMS, ORDERS
 from tillroll.sources import text_formats
 from tillroll.sources.database import TrialDatabase
-from tillroll.sources.shelf import Shelf
+from tillroll.sources.outbox import publish
 from tillroll.sources.tables import read, read_all, summary_rows
+from tillroll.synthetic.tables import DEFAULT_SEED, invent_customers
 
 
 @pytest.mark.parametrize(
@@ -31,9 +33,9 @@ def test_text_formats_keep_every_odd_text(spark, write, read_back):
     texts = [None, *(first + second for first, second in product(ODD_TEXT, repeat=2))]
     columns = "first string, id int, last string"
     rows = summary_rows(spark, [(text, key, text) for key, text in enumerate(texts)], columns)
-    with Shelf(spark).publish() as edition:
-        write(edition, "texts", rows)
-    assert rows_of(read_back(edition, "texts", columns)) == rows_of(rows)
+    with publish(spark) as outbox:
+        write(outbox, "texts", rows)
+    assert rows_of(read_back(outbox, "texts", columns)) == rows_of(rows)
 
 
 def test_a_rerun_replaces_the_extract_and_any_csv_reader_can_read_it(
@@ -41,21 +43,36 @@ def test_a_rerun_replaces_the_extract_and_any_csv_reader_can_read_it(
 ):
     for source in (awkward_data, tidy_data):
         exports.dashboard_sales_extract(spark, source, tmp_path)
-    [folder] = Shelf(spark, tmp_path).current().folders("sales")
-    files = [path.read_text().splitlines() for path in Path(folder).glob("*.csv")]
+    files = [path.read_text().splitlines() for path in (tmp_path / "sales").rglob("*.csv")]
     sales = [sale for lines in files for sale in csv.DictReader(lines)]
     assert Counter(sale["customer_name"] for sale in sales) == {"Sam Lee": 5, "Kai Roy": 2, "": 1}
 
 
+def test_a_failed_run_publishes_nothing_and_leaves_no_draft(spark, tmp_path):
+    with publish(spark, tmp_path) as outbox:
+        outbox.write("numbers", spark.range(1))
+    with pytest.raises(StagedFailure), publish(spark, tmp_path) as failing:
+        failing.write("numbers", spark.range(10))
+        raise StagedFailure
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert outbox.read("numbers").count() == 1
+
+
+def test_masking_invented_customers_changes_every_one_of_them(spark):
+    customers = invent_customers(spark, 1200, DEFAULT_SEED, TRIAL_LOAD_TIME)
+    masked = exports.masked_customer_export(spark, {CUSTOMERS: customers})
+    for column in ("first_name", "last_name", "email", "phone_number"):
+        assert set(values_of(masked, column)).isdisjoint(values_of(customers, column))
+
+
 def test_every_batch_of_headers_is_published_whole_on_one_side(spark, awkward_data, tmp_path):
     decisions = tickets.validate_order_batches(spark, awkward_data, tmp_path)
     accepted = dict(rows_of(decisions, "batch_id", "accepted"))
-    edition = Shelf(spark, tmp_path).current()
     sent = {row["row_id"]: accepted[row["batch_id"]] for row in load(awkward_data, NEW_ORDERS)}
     for name, side in (("accepted", True), ("rejected", False)):
         expected = sorted(row_id for row_id in sent if sent[row_id] is side)
-        assert values_of(edition.read(name), "row_id") == expected
-    assert all(values_of(edition.read("rejected"), "reasons"))
+        assert values_of(spark.read.parquet(str(tmp_path / name)), "row_id") == expected
+    assert all(values_of(spark.read.parquet(str(tmp_path / "rejected")), "reasons"))
 
 
 def test_masking_keeps_ids_and_needs_nothing_personal(spark, awkward_data):
@@ -90,11 +107,3 @@ def test_a_sample_keeps_whole_customers_on_any_cluster(spark, large_spark, data)
 
     scattered = {table: rows.repartition(3) for table, rows in read_all(large_spark, data).items()}
     assert rows_of(exports.sample_consistent_subset(large_spark, scattered)) == sample
-
-
-def test_clustered_tables_join_without_a_shuffle_and_skip_other_months(large_spark, small_data):
-    database = TrialDatabase(large_spark)
-    layout.write_clustered(small_data, database)
-    assert "Exchange" not in plan_of(database[ORDERS].join(database[ORDER_ITEMS], "order_id"))
-    plan = plan_of(database[ORDERS].where("order_month = '2024-03-01' AND store_id = 7"))
-    assert "PartitionFilters: [isnotnull(order_month" in plan and "EqualTo(store_id,7)" in plan

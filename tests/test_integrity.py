@@ -12,7 +12,7 @@ from tests.datasets import TIDY, frame, write
 from tillroll.analytics.audits import audit_database, differing_tables
 from tillroll.errors import IntegrityError, SchemaMismatchError
 from tillroll.operators.integrity import bad_rows, check_table
-from tillroll.plans.appending import bulk_append
+from tillroll.plans.appending import append_rows
 from tillroll.schema import CUSTOMERS, INGREDIENTS, MENU_ITEMS, ORDER_ITEMS, ORDERS, RECIPES
 from tillroll.sources.tables import read_all, summary_rows
 
@@ -42,9 +42,9 @@ def test_rules_on_one_added_row(spark, tidy_data, table, added, reasons):
     assert values_of(bad_rows(checked), "reasons") == reasons
 
 
-def test_bulk_append_hands_back_new_ids_and_defaults(spark, database):
+def test_an_append_hands_back_new_ids_and_defaults(spark, database):
     batch = summary_rows(spark, [("Yeast", "kg"), ("Basil", "kg")], "name string, unit string")
-    appended = bulk_append(database, INGREDIENTS, batch, NOW, order_by=["name"])
+    appended = append_rows(database, INGREDIENTS, batch, NOW, order_by=["name"])
     expected = [(4, "Basil", 0, "kg"), (5, "Yeast", 0, "kg")]
     assert rows_of(appended, *INGREDIENTS.columns) == expected
     assert rows_of(database[INGREDIENTS])[3:] == expected
@@ -53,21 +53,21 @@ def test_bulk_append_hands_back_new_ids_and_defaults(spark, database):
 def test_a_clash_with_a_stored_row_rejects_the_whole_batch(spark, database):
     batch = summary_rows(spark, [("Yeast", "kg"), ("Salt", "kg")], "name string, unit string")
     with pytest.raises(IntegrityError) as raised:
-        bulk_append(database, INGREDIENTS, batch, NOW)
+        append_rows(database, INGREDIENTS, batch, NOW)
     assert rows_of(raised.value.bad_rows, "name", "reasons") == [("Salt", "name:repeated")]
     assert database[INGREDIENTS].count() == 3
 
     with pytest.raises(IntegrityError):
-        bulk_append(database, RECIPES, frame(spark, RECIPES, [(1, 1, "1.00")]), NOW)
+        append_rows(database, RECIPES, frame(spark, RECIPES, [(1, 1, "1.00")]), NOW)
     with pytest.raises(SchemaMismatchError, match="colour"):
-        bulk_append(database, INGREDIENTS, batch.withColumnRenamed("unit", "colour"), NOW)
+        append_rows(database, INGREDIENTS, batch.withColumnRenamed("unit", "colour"), NOW)
 
 
 def test_a_price_that_does_not_fit_is_rejected_and_not_stored_as_null(spark, database):
     rows = [("Gold Leaf", "Side", Decimal("99999999.995"))]
     batch = summary_rows(spark, rows, "name string, category string, price decimal(14,3)")
     with pytest.raises(IntegrityError) as raised:
-        bulk_append(database, MENU_ITEMS, batch, NOW)
+        append_rows(database, MENU_ITEMS, batch, NOW)
     assert values_of(raised.value.bad_rows, "reasons") == ["price:out_of_range"]
 
 
@@ -81,3 +81,10 @@ def test_checksums_ignore_row_order_and_notice_one_moved_value(spark, tidy_data,
     copy[ORDERS] = [swapped if order[0] == 3 else order for order in copy[ORDERS]]
     copy[RECIPES] += copy[RECIPES][:1] * 2
     assert differing_tables(spark, tidy_data, write(tmp_path, copy)) == [RECIPES.name, ORDERS.name]
+
+
+def test_checksums_tell_one_repeated_row_from_another(spark, tmp_path):
+    first, second = (
+        write(tmp_path / str(place), {RECIPES: [TIDY[RECIPES][place]] * 2}) for place in (0, 1)
+    )
+    assert differing_tables(spark, first, second) == [RECIPES.name]

@@ -13,17 +13,19 @@ from tests.datasets import load
 from tillroll.analytics import sketches
 from tillroll.schema import ORDERS
 
-on_all_data = pytest.mark.parametrize("data", ["large", "awkward", "empty"], indirect=True)
+on_all_data = pytest.mark.parametrize(
+    "data", ["large", "awkward", "empty", "skewed"], indirect=True
+)
 
 
 @on_all_data
-def test_distinct_customers(spark, data):
+def test_distinct_customers(session, data):
     buyers = defaultdict(list)
     for order in load(data, ORDERS):
         if order["customer_id"] is not None:
             for period in (f"{order['order_timestamp']:%Y-%m}", "all"):
                 buyers[order["store_id"], period].append(order["customer_id"])
-    estimates = rows_of(sketches.approx_distinct_customers(spark, data))
+    estimates = rows_of(sketches.approx_distinct_customers(session, data))
     assert [row[:2] for row in estimates] == sorted(buyers)
     for store, period, orders, estimate in estimates:
         assert orders == len(buyers[store, period])
@@ -31,11 +33,11 @@ def test_distinct_customers(spark, data):
 
 
 @on_all_data
-def test_order_value_percentiles(spark, data):
+def test_order_value_percentiles(session, data):
     totals = defaultdict(list)
     for order in load(data, ORDERS):
         totals[order["store_id"]].append(order["total_amount"])
-    estimates = rows_of(sketches.approx_order_value_percentiles(spark, data))
+    estimates = rows_of(sketches.approx_order_value_percentiles(session, data))
     assert [row[:2] for row in estimates] == sorted((store, len(totals[store])) for store in totals)
     for store, orders, *percentiles in estimates:
         ranked = sorted(totals[store])
@@ -46,12 +48,12 @@ def test_order_value_percentiles(spark, data):
 
 
 @on_all_data
-def test_store_overlap_is_exact_until_a_sketch_fills(spark, data):
+def test_store_overlap_is_exact_until_a_sketch_fills(session, data):
     buyers = defaultdict(set)
     for order in load(data, ORDERS):
         if order["customer_id"] is not None:
             buyers[order["store_id"]].add(order["customer_id"])
-    assert rows_of(sketches.approx_store_overlap(spark, data)) == [
+    assert rows_of(sketches.approx_store_overlap(session, data)) == [
         (a, b, len(buyers[a] & buyers[b]), len(buyers[a] | buyers[b]))
         for a, b in combinations(sorted(buyers), 2)
     ]

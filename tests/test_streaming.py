@@ -9,17 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, rows_scanned, values_of
 from tests.datasets import frame
 from tests.failures import StagedFailure
 from tillroll.queries import LIVE_JOBS, REPLAYS
-from tillroll.schema import NEW_ORDERS, STORES
+from tillroll.schema import CUSTOMERS, NEW_ORDER_ITEMS, NEW_ORDERS, ORDERS, STORES
 from tillroll.sources.database import Database
 from tillroll.sources.shelf import Shelf
 from tillroll.statements import statement_for
 from tillroll.streaming.ingest import QUARANTINE, OrderIngest
 from tillroll.streaming.job import LiveJob, watch_folder
-from tillroll.streaming.sales import RevenuePerStore
+from tillroll.streaming.sales import PopularItems, RevenuePerStore, TopCustomers
 from tillroll.streaming.state import sum_table
 from tillroll.streaming.visits import CustomerVisits
 
@@ -89,6 +89,44 @@ def test_a_late_order_joins_two_stored_visits(spark, tidy_data):
     assert rows_of(job.result()) == [(1, 1, NOON, NOON + timedelta(hours=1), 3)]
 
 
+def test_a_delivery_of_visits_skips_the_events_of_earlier_days(large_spark, tidy_data):
+    job = CustomerVisits(large_spark, tidy_data)
+    job.deliver(frame(large_spark, NEW_ORDERS, [header(key, key, 1, minute=key) for key in range(99)]))
+    next_day = frame(large_spark, NEW_ORDERS, [header(99, 99, 1, minute=24 * 60)])
+    assert rows_scanned(job.events.stored_for(job.shelf.current(), next_day)) == 0
+
+
+def test_the_ranking_of_items_is_stored_with_each_delivery(spark, tidy_data):
+    job = PopularItems(spark, tidy_data)
+    job.deliver(frame(spark, NEW_ORDER_ITEMS, [(1, 7, 1, 4, 2, NOON), (2, 7, 2, 3, 5, NOON)]))
+    stored = job.shelf.current().read("report")
+    assert rows_of(stored) == [(3, "Flatbread", 1, 5, 1), (4, "Sorbet", 1, 2, 2)]
+
+
+def test_all_customers_are_ranked_only_if_a_leader_falls_or_accounts_change(spark, database):
+    ranked = []
+
+    class Watched(TopCustomers):
+        def report(self, sums):
+            ranked.append(sums.count())
+            return super().report(sums)
+
+    def deliver(row_id: int, customer: int, amount: str) -> list[int]:
+        job.deliver(frame(spark, NEW_ORDERS, [(row_id, 1, customer, customer, 1, NOON, amount, NOON)]))
+        return values_of(job.result(), "customer_id")
+
+    orders = frame(spark, ORDERS, [(key, key, 1, NOON, f"{key}0.00") for key in range(10, 22)])
+    accounts = frame(spark, CUSTOMERS, [(key,) for key in range(10, 22)])
+    database.insert({CUSTOMERS: accounts.where("customer_id < 21"), ORDERS: orders})
+    job = Watched(spark, database)
+    assert deliver(1, 1, "1.00") == [*range(11, 21)]
+    assert deliver(2, 3, "500.00") == [3, *range(12, 21)]
+    assert deliver(3, 3, "1.00") == [*range(11, 21)]
+    database.insert({CUSTOMERS: accounts.where("customer_id = 21")})
+    assert deliver(4, 2, "1.00") == [*range(12, 22)]
+    assert ranked == [15, 11, 15, 15]
+
+
 def test_a_large_table_takes_a_delivery_without_being_rewritten(large_spark, tidy_data):
     job = OrderIngest(large_spark, tidy_data)
     job.deliver(frame(large_spark, NEW_ORDERS, [header(key, key, 1) for key in range(100)]))

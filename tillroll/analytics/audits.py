@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import later_than
@@ -52,20 +52,22 @@ def audit_database(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def checksum_of(rows: DataFrame) -> Column:
+    """The aggregate ``checksum``: the sum of the rows' hashes, in which each repeat counts."""
+    # The hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return F.zeroifnull(F.sum(row_hash.cast("decimal(38,0)"))).alias("checksum")
+
+
 def table_checksums(spark: SparkSession, source: Source) -> DataFrame:
-    """Each table's row count and a 64-bit ``checksum`` of all its values, in any order of rows.
+    """Each table's row count and a ``checksum`` of all its values, in any order of rows.
 
     Equal counts don't show that a copy is faithful. This does, with one scan and no large shuffle.
     """
 
     def summarise(table: Table) -> DataFrame:
-        # The hash skips nulls, so it is told where they are.
-        row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
-        return read(spark, source, table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.bit_xor(row_hash)).alias("checksum"),
-        )
+        rows, name = read(spark, source, table).select(table.columns), F.lit(table.name)
+        return rows.agg(name.alias("table_name"), F.count("*").alias("row_count"), checksum_of(rows))
 
     return union_all(map(summarise, TABLES))
 

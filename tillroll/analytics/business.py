@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import mean_money, sum_money
 from tillroll.operators import union_all
 from tillroll.operators.ordering import top_k
-from tillroll.operators.skew import is_small
 from tillroll.schema import CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES, TABLES
 from tillroll.sources.tables import Source, read
 
-_SPARE_LEADERS = 100
-
 
 def revenue_per_store(spark: SparkSession, source: Source) -> DataFrame:
     """The sum of the stored order totals of each known store with orders, highest first."""
@@ -34,21 +31,9 @@ def lifetime_spend(orders: DataFrame) -> DataFrame:
 
 
 def best_customers(spend: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """The ``k`` known customers with the highest ``lifetime_spend``, with their names.
-
-    A large customer table is searched for the leading ids alone. It is shuffled only if fewer than
-    ``k`` of them turn out to be known.
-    """
+    """The ``k`` known customers with the highest ``lifetime_spend``, with their names."""
     names = customers.select("customer_id", "first_name", "last_name")
-
-    def best(rows: DataFrame, count: int) -> DataFrame:
-        return top_k(rows, "lifetime_spend", "customer_id", count)
-
-    if not is_small(names):
-        leaders = best(names.join(best(spend, k + _SPARE_LEADERS), "customer_id"), k).toArrow()
-        if leaders.num_rows == k:
-            return spend.sparkSession.createDataFrame(leaders)
-    return best(names.join(spend, "customer_id"), k)
+    return top_k(names.join(spend, "customer_id"), "lifetime_spend", "customer_id", k)
 
 
 def top_customers(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import day_of, month_of
-from tillroll.functions.money import from_cents, sum_money, to_cents
+from tillroll.functions.money import sum_money
 from tillroll.functions.text import plain_email, plain_phone
 from tillroll.operators.components import connected_components
 from tillroll.operators.ordering import exact_quantiles, scan_in_order
@@ -77,7 +77,7 @@ def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
-        "spend_score": to_cents("lifetime_spend"),
+        "spend_score": F.col("lifetime_spend") * 100,
     }
     limits = exact_quantiles(buyers.withColumns(merits), list(merits), TOP_SCORE)
     scores = {
@@ -96,14 +96,14 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         read(spark, source, ORDERS)
         .where(F.isnotnull("customer_id"))
         .groupBy("customer_id", month_of("order_timestamp").alias("month"))
-        .agg(F.sum(to_cents("total_amount")).alias("cents"))
+        .agg(sum_money().alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast(INT).alias("months_since")
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         months.groupBy("cohort_month", months_since)
-        .agg(F.count("*").alias("active_customers"), from_cents(F.sum("cents")).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), sum_money("spend").alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .selectExpr(
             "cohort_month",

@@ -22,13 +22,15 @@ from tillroll.sources.tables import Source, read
 def ingredient_daily_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each ingredient every store used each day. Negative quantities subtract.
 
-    Sales are added up per item before the recipes multiply their rows.
+    Sales are added up per item, and each store's day, now no longer than the menu, is brought
+    together before the recipes multiply its rows. With the recipes broadcast, no shuffle follows.
     """
     day = day_of("order_timestamp").alias("order_date")
     return (
         lines_with_orders(spark, source, ["item_id", "quantity"], ["store_id", day])
         .groupBy("store_id", "order_date", "item_id")
         .agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+        .repartition("store_id", "order_date")
         .join(read(spark, source, RECIPES), "item_id")
         .groupBy("store_id", "order_date", "ingredient_id")
         .agg(_quantity_used().alias("quantity_used"), F.sum("lines").alias("line_count"))
@@ -43,7 +45,6 @@ def ingredient_stock_cover(spark: SparkSession, source: Source) -> DataFrame:
     days = 28
     orders = read(spark, source, ORDERS)
     _, last_day = date_span(orders)
-    # A literal bound on the stored column lets the scan skip older data.
     start = datetime.combine(last_day - timedelta(days=days - 1), time.min)
     recent = orders.where(F.col("order_timestamp") >= wall_clock(start)).select("order_id")
     lines = read(spark, source, ORDER_ITEMS).select("order_id", "item_id", "quantity")

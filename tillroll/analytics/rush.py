@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import interval, slot_of
-from tillroll.functions.money import from_cents, to_cents
+from tillroll.functions.money import TOTAL
 from tillroll.operators.ordering import scan_in_order, top_k_per_group
 from tillroll.operators.skew import lookup
 from tillroll.schema import ORDERS
@@ -29,19 +29,18 @@ def store_peak_rush(spark: SparkSession, source: Source) -> DataFrame:
     quarter an hour later. That is a running total, so no order is ever compared with another.
     """
     time, step = F.col("order_timestamp"), F.col("step")
-    slot, cents = slot_of(time, _SLOT).alias("slot"), to_cents("total_amount").alias("cents")
-    orders = read(spark, source, ORDERS).select("order_id", "store_id", time, slot, cents)
+    orders = read(spark, source, ORDERS).drop("customer_id").withColumn("slot", slot_of(time, _SLOT))
     steps = lookup(orders, materialize(_edge_slots(orders)), ["store_id", "slot"]).withColumns(
         {
             "rush_start": F.when(step == _LEAVES, time).otherwise(time - interval(_SPAN)),
-            "signed_cents": step * F.col("cents"),
+            "signed_amount": step * F.col("total_amount"),
         }
     )
     walked = scan_in_order(
         steps,
         ["store_id", "first_slot"],
         ["rush_start", "step", "order_id"],
-        totals={"orders_gained": "step", "cents_gained": "signed_cents"},
+        totals={"orders_gained": "step", "amount_gained": "signed_amount"},
     )
     # Just before an order leaves, the span starts with it. Of orders at the same time, the first to
     # leave sees them all, and the ranking prefers it.
@@ -49,7 +48,7 @@ def store_peak_rush(spark: SparkSession, source: Source) -> DataFrame:
         "store_id",
         "rush_start",
         F.expr("opening_orders + orders_gained + 1").alias("order_count"),
-        from_cents(F.expr("opening_cents + cents_gained + cents")).alias("revenue"),
+        F.expr("opening_amount + amount_gained + total_amount").cast(TOTAL).alias("revenue"),
     )
     return top_k_per_group(spans, ["store_id"], "order_count", "rush_start", 1).drop("place")
 
@@ -68,15 +67,15 @@ def _edge_slots(orders: DataFrame) -> DataFrame:
     edges = f"stack(2, slot, {_LEAVES}, slot + {_SLOTS_PER_SPAN}, {_ENTERS}) AS (slot, step)"
     return (
         orders.groupBy("store_id", "slot")
-        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
         .withColumns(
             {
                 "opening_orders": ahead("orders", _SLOTS_PER_SPAN),
-                "opening_cents": ahead("cents", _SLOTS_PER_SPAN),
+                "opening_amount": ahead("amount", _SLOTS_PER_SPAN),
                 "at_most": ahead("orders", _SLOTS_PER_SPAN + 1),
             }
         )
         .withColumn("to_beat", F.max("opening_orders").over(in_store))
         .where("at_most >= to_beat")
-        .selectExpr("store_id", "slot AS first_slot", "opening_orders", "opening_cents", edges)
+        .selectExpr("store_id", "slot AS first_slot", "opening_orders", "opening_amount", edges)
     )

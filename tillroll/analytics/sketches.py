@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.clock import month_of
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.operators.skew import task_group
-from tillroll.schema import MONEY, ORDERS
+from tillroll.schema import ORDERS
 from tillroll.session import shuffle_partitions
+from tillroll.sources.outbox import Target, publish
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shelf import Shelf, Target
 from tillroll.sources.tables import Source, read
 
 # 2^14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
@@ -52,10 +52,10 @@ def approx_distinct_customers(
 
     The monthly sketches are published in ``target``, and the answer is read from them alone.
     """
-    with Shelf(spark, target).publish() as edition:
-        edition.write("customer_sketches", monthly_customer_sketches(read(spark, source, ORDERS)))
+    with publish(spark, target) as outbox:
+        outbox.write("customer_sketches", monthly_customer_sketches(read(spark, source, ORDERS)))
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
-    stored = edition.read("customer_sketches")
+    stored = outbox.read("customer_sketches")
     return customers_per_period(stored.withColumn("period_name", F.explode(periods)))
 
 
@@ -63,7 +63,7 @@ def approx_order_value_percentiles(spark: SparkSession, source: Source) -> DataF
     """The median and upper percentiles of each store's order totals; each is one of its totals."""
     cents = to_cents("total_amount")
     quantiles = F.percentile_approx(cents, list(PERCENTILES.values()), _PERCENTILE_ACCURACY)
-    amounts = {name: from_cents(F.col("cents")[at], MONEY) for at, name in enumerate(PERCENTILES)}
+    amounts = {name: from_cents(F.col("cents")[at]) for at, name in enumerate(PERCENTILES)}
     return (
         read(spark, source, ORDERS)
         .groupBy("store_id")

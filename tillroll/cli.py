@@ -19,7 +19,9 @@ from tillroll.functions.clock import current_load_time
 from tillroll.plans import (
     appending,
     corrections,
+    erasure,
     exports,
+    inserts,
     intake,
     layout,
     lifecycle,
@@ -27,12 +29,13 @@ from tillroll.plans import (
     migration,
     transfer,
 )
-from tillroll.queries import LIVE_JOBS, PUBLICATIONS, QUERIES
-from tillroll.schema import ORDER_DOCUMENTS, TABLES
+from tillroll.queries import LIVE_JOBS, MODELS, PUBLICATIONS, QUERIES
+from tillroll.schema import INSERT_ROWS, ORDER_DOCUMENTS, TABLES
 from tillroll.session import start_session
 from tillroll.sources.database import Database
+from tillroll.sources.files import Location
 from tillroll.sources.jdbc import URL_VARIABLE, SqlDatabase
-from tillroll.sources.shelf import Shelf
+from tillroll.sources.outbox import publish
 from tillroll.sources.tables import Source, read, summary_rows
 from tillroll.streaming.job import watch_folder
 from tillroll.synthetic.tables import DEFAULT_SEED, Sizes
@@ -79,24 +82,52 @@ def cluster(spark: SparkSession, database: str, source: str) -> None:
     layout.write_clustered(_open(spark, source), Database(spark, database).create())
 
 
+def index(spark: SparkSession, database: str, source: str) -> None:
+    """Add copies of the customers, orders and lines to a database, sorted for lookups."""
+    layout.write_lookups(_open(spark, source), Database(spark, database).create())
+
+
+def find(spark: SparkSession, database: str, column: str, value: str) -> DataFrame:
+    """Look an account, a customer's orders or an item's lines up in the sorted copies."""
+    rows = layout.sorted_by(Database(spark, database), column)
+    return rows.where(rows[column] == value)
+
+
 def insert(
     spark: SparkSession, database: str, table: str, batch: str, load_time: datetime | None
 ) -> DataFrame:
     """Append a batch to one table with new ids and defaults, unless one of its rows is bad."""
     rows, load_time = spark.read.parquet(batch), load_time or current_load_time(spark)
     try:
-        return appending.bulk_append(Database(spark, database), _TABLES[table], rows, load_time)
+        return appending.append_rows(Database(spark, database), _TABLES[table], rows, load_time)
     except IntegrityError as error:
         error.bad_rows.show(_SHOWN_ROWS, truncate=False)
         raise
 
 
+def insert_batches(
+    spark: SparkSession, database: str, feeds: str, load_time: datetime | None
+) -> DataFrame:
+    """Append the waiting insert batches to the tables they name, and set bad batches aside."""
+    feed, load_time = read(spark, feeds, INSERT_ROWS), load_time or current_load_time(spark)
+    decided = inserts.append_batches(Database(spark, database), feed, load_time).items()
+    counts = [(table.name, rows.appended.count(), rows.refused.count()) for table, rows in decided]
+    return summary_rows(spark, counts, "table_name string, appended bigint, refused bigint")
+
+
 def take_in(
     spark: SparkSession, database: str, feeds: str, load_time: datetime | None
 ) -> DataFrame:
     """Apply the waiting sign-ups, tickets and change requests."""
     load_time = load_time or current_load_time(spark)
-    return intake.take_in_feeds(Database(spark, database), feeds, load_time)
+    result = intake.take_in(Database(spark, database), feeds, load_time)
+    result.steps.show()
+    return result.row_counts
+
+
+def erase(spark: SparkSession, database: str, source: str) -> None:
+    """Store copies of the raw sign-ups and documents without the accounts that are to be deleted."""
+    erasure.erase_deleted_customers(_open(spark, source), Database(spark, database).create())
 
 
 def migrate(
@@ -134,14 +165,14 @@ def run(spark: SparkSession, query: str, source: str, output: str | None) -> Dat
     function, tables = QUERIES[query], _open(spark, source)
     if output is None:
         return function(spark, tables)
-    shelf = Shelf(spark, output)
     if function in PUBLICATIONS:
         function(spark, tables, output)
     else:
-        with shelf.publish() as edition:
-            edition.write(query, function(spark, tables))
-    edition = shelf.current()
-    published = [(name, folder) for name in edition.datasets for folder in edition.folders(name)]
+        rows = function(spark, tables, output) if function in MODELS else function(spark, tables)
+        with publish(spark, output) as outbox:
+            outbox.write(query, rows)
+    names = sorted(name for name in Location(spark, output).names() if not name.startswith("_"))
+    published = [(name, f"{output.rstrip('/')}/{name}") for name in names]
     return summary_rows(spark, published, "dataset string, folder string")
 
 
@@ -156,9 +187,10 @@ def follow(
     return live.result()
 
 
-def export(spark: SparkSession, source: str, append: bool) -> None:
+def export(spark: SparkSession, source: str, append: bool, rules: bool) -> None:
     """Copy the seven tables into the SQL database that the environment names."""
-    transfer.export_tables(spark, _open(spark, source), _sql_database(), create=not append)
+    tables = _open(spark, source)
+    transfer.export_tables(spark, tables, _sql_database(), create=not append, rules=rules)
 
 
 def compare(spark: SparkSession, source: str, copy: str) -> None:
@@ -179,8 +211,12 @@ _COMMANDS = (
     load,
     sample,
     cluster,
+    index,
+    find,
     insert,
+    insert_batches,
     take_in,
+    erase,
     migrate,
     backfill,
     reset,
@@ -200,6 +236,8 @@ _ARGUMENTS = {
     "copy": {"help": _SOURCE_HELP},
     "feeds": {"help": "a folder with the feeds as NAME.parquet"},
     "table": {"choices": _TABLES},
+    "column": {"choices": layout.LOOKUPS},
+    "value": {"help": "compared exactly"},
     "batch": {"help": "Parquet rows with some or all of the table's columns"},
     "report": {"help": "such as rejected_signups"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see the command 'queries'"},
@@ -215,6 +253,7 @@ _ARGUMENTS = {
     "--output": {"help": "the folder to publish in"},
     "--once": {"action": "store_true", "help": "stop after the files that are already there"},
     "--append": {"action": "store_true", "help": "insert into tables that exist"},
+    "--rules": {"action": "store_true", "help": "create the tables with all rules and indexes"},
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import ColumnOrName, as_column
 from tillroll.functions.clock import interval, wall_clock
 from tillroll.functions.money import CENT, from_cents
-from tillroll.schema import BIGINT, INT, MONEY
+from tillroll.schema import BIGINT, INT
 
 _SECOND = timedelta(seconds=1)
 
@@ -39,7 +39,7 @@ def draw_int(bits: Column, low: Column | int, high: Column | int) -> Column:
 
 def draw_decimal(bits: Column, low: Decimal, high: Decimal) -> Column:
     """A uniform value with two places, both ends included."""
-    return from_cents(draw_int(bits, int(low / CENT), int(high / CENT)), MONEY)
+    return from_cents(draw_int(bits, int(low / CENT), int(high / CENT)))
 
 
 def draw_choice(bits: Column, words: Sequence[str]) -> Column:

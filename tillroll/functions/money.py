@@ -1,8 +1,4 @@
-"""Exact money arithmetic. Nothing passes through floats, and half a cent goes away from zero.
-
-Spark adds up decimals of more than 18 digits as objects. The sums here add whole cents as 64-bit
-integers instead, which is just as exact and two to three times as fast.
-"""
+"""Exact money arithmetic. Nothing passes through floats, and half a cent goes away from zero."""
 
 from __future__ import annotations
 
@@ -20,8 +16,6 @@ CENT = Decimal("0.01")
 TOTAL = DecimalType(20, 2)
 GRAND_TOTAL = DecimalType(30, 2)
 
-_HALF_OF_THE_DIGITS = 10**5
-
 
 def to_money(amount: ColumnOrName) -> Column:
     """``amount`` to the nearest cent, or null if it doesn't fit a money column."""
@@ -33,9 +27,9 @@ def to_cents(amount: ColumnOrName) -> Column:
     return (as_column(amount) * 100).cast(BIGINT)
 
 
-def from_cents(cents: ColumnOrName, result: DecimalType = TOTAL) -> Column:
-    """A whole number of cents as an amount."""
-    return (as_column(cents) * F.lit(CENT)).cast(result)
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as a money column."""
+    return (as_column(cents) * F.lit(CENT)).cast(MONEY)
 
 
 def placeholder_total() -> Column:
@@ -43,25 +37,19 @@ def placeholder_total() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def line_amount() -> Column:
+def line_amount(quantity: ColumnOrName = "quantity") -> Column:
     """``quantity`` times ``unit_price``. Any 32-bit quantity at any price fits the result."""
-    return F.expr("quantity * unit_price").cast(TOTAL)
+    return (as_column(quantity) * F.col("unit_price")).cast(TOTAL)
 
 
 def sum_money(amount: ColumnOrName = "total_amount") -> Column:
-    """The aggregate that adds up a money column, to at most 9 * 10^16."""
-    return from_cents(F.sum(to_cents(amount)))
+    """The aggregate that adds up a money column."""
+    return F.sum(amount).cast(TOTAL)
 
 
 def sum_line_amounts(quantity: ColumnOrName = "quantity") -> Column:
-    """The aggregate that adds up a 32-bit ``quantity`` times ``unit_price``.
-
-    One extreme line would overflow 64 bits, so the price's high and low digits are added apart.
-    """
-    price, quantity = to_cents("unit_price"), as_column(quantity)
-    high = F.sum(quantity * F.call_function("div", price, F.lit(_HALF_OF_THE_DIGITS)))
-    low = F.sum(quantity * (price % _HALF_OF_THE_DIGITS))
-    return (high * F.lit(_HALF_OF_THE_DIGITS * CENT) + low * F.lit(CENT)).cast(GRAND_TOTAL)
+    """The aggregate that adds up a 32-bit ``quantity`` times ``unit_price``."""
+    return F.sum(line_amount(quantity)).cast(GRAND_TOTAL)
 
 
 def mean_money(total: ColumnOrName, count: ColumnOrName) -> Column:

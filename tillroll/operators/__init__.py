@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.schema import Table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats included. Columns are matched by name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def stack_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows of unlike tables, each with its ``table_name`` and null in the columns it lacks."""
+    labelled = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

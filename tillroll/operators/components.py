@@ -71,8 +71,9 @@ def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    labelled = edges
     for end in "ab":
         labels = merged.selectExpr(f"vertex AS {end}", f"component AS new_{end}")
-        edges = lookup(edges, labels, end)
-    between = edges.where("new_a != new_b")
+        labelled = lookup(labelled, labels, end, base=edges)
+    between = labelled.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

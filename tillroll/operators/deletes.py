@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
 from tillroll.operators.skew import flag_matches, lookup, narrow_to
-from tillroll.schema import BIGINT, TABLES, OnDelete, Table, children_of
+from tillroll.schema import BIGINT, TABLES, ForeignKey, OnDelete, Table, children_of
+from tillroll.sources.database import Change
 from tillroll.sources.tables import Tables
 
 
@@ -45,32 +47,33 @@ def check_requests(tables: Tables, table: Table, requests: DataFrame) -> DataFra
     return flag_matches(counted, refused, "request_id", "refused")
 
 
-def after_deleting(tables: Tables, keys: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-    """The new contents of every table that changes when the rows with ``keys`` are deleted.
+def deletions(keys: Mapping[Table, DataFrame]) -> dict[Table, Change]:
+    """What becomes of every table that is affected when the rows with ``keys`` are deleted.
 
     The keys must exist and must have passed ``check_requests``. Rows that had no parent before are
     left as they are.
     """
     deleted = {table: rows.select(*table.key).distinct() for table, rows in keys.items()}
-    contents = {}
-    for table in TABLES:
-        touched = [
-            key
-            for key in table.foreign_keys
-            if key.parent in deleted and key.on_delete is not OnDelete.RESTRICT
-        ]
-        if table not in deleted and not touched:
-            continue
-        rows = tables[table]
-        for key in touched:
+
+    def followed_keys(table: Table) -> list[ForeignKey]:
+        losing_parents = (key for key in table.foreign_keys if key.parent in deleted)
+        return [key for key in losing_parents if key.on_delete is not OnDelete.RESTRICT]
+
+    def remaining(table: Table, stored: DataFrame) -> DataFrame:
+        rows = stored
+        for key in followed_keys(table):
             if key.on_delete is OnDelete.CASCADE:
-                rows = lookup(rows, deleted[key.parent], key.column, "anti")
+                rows = lookup(rows, deleted[key.parent], key.column, "anti", base=stored)
             else:
                 rows = _detach(rows, deleted[key.parent], key.column)
-        if table in deleted:
-            rows = rows.join(deleted[table], list(table.key), "anti")
-        contents[table] = rows.select(*table.columns)
-    return contents
+        return rows.join(deleted[table], list(table.key), "anti") if table in deleted else rows
+
+    changes = {}
+    for table in TABLES:
+        causes = [table, *(key.parent for key in followed_keys(table))]
+        if reached_by := [deleted[cause] for cause in causes if cause in deleted]:
+            changes[table] = Change(reached_by, partial(remaining, table))
+    return changes
 
 
 def detach_orphans(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:

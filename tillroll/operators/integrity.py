@@ -6,15 +6,17 @@ whole load, jobs that set bad rows aside and audits that only count them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillroll.operators import union_all
-from tillroll.operators.skew import flag_matches, narrow_to
+from tillroll.operators.skew import flag_matches, lookup, narrow_to
 from tillroll.schema import BIGINT, ForeignKey, Table
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
@@ -62,7 +64,9 @@ def domain_rules(rows: DataFrame, table: Table) -> list[Rule]:
 
 
 def row_rules(rows: DataFrame, table: Table) -> list[Rule]:
-    """All rules of ``table`` that one row alone decides."""
+    """All rules of ``table`` that one row alone decides. New rows may still lack their id."""
+    if table.id not in rows.columns:
+        table = replace(table, fields=tuple(f for f in table.fields if f.name != table.id))
     return [*required_rules(table), *domain_rules(rows, table)]
 
 
@@ -74,11 +78,32 @@ def parent_rules(
     for key in foreign_keys:
         flag = f"_{key.column}_known"
         ids = narrow_to(parents[key.parent].select(key.column), rows, key.column)
-        flagged = flag_matches(flagged, ids, key.column, flag)
+        flagged = flag_matches(flagged, ids, key.column, flag, base=rows)
         rules.append(Rule(key.column, "unknown", F.isnotnull(key.column) & ~F.col(flag)))
     return flagged, rules
 
 
+def claim_rules(
+    flagged: DataFrame, rows: DataFrame, unique: Iterable[Sequence[str]], stored: DataFrame
+) -> tuple[DataFrame, list[Rule]]:
+    """A unique value is ``taken`` if a stored row has it, or one with a smaller ``row_id``.
+
+    ``flagged`` are the feed's ``rows`` with any earlier flags. Returns them with further flags,
+    and the rules that read these.
+    """
+    rules = []
+    for columns in map(list, unique):
+        holder = f"_{columns[0]}_holder"
+        held = narrow_to(stored.select(columns), rows, *columns)
+        claims = rows.select(*columns, "row_id").unionByName(held, allowMissingColumns=True)
+        # A stored row has no row id, and leaves the value to no new row at all.
+        first = F.expr("if(every(row_id IS NOT NULL), min(row_id), NULL)").alias(holder)
+        flagged = lookup(flagged, claims.groupBy(columns).agg(first), columns, "left", base=rows)
+        taken = ~any_null(columns) & ~F.col(holder).eqNullSafe(F.col("row_id"))
+        rules.append(Rule("+".join(columns), "taken", taken))
+    return flagged, rules
+
+
 def reasons(rules: Iterable[Rule], *earlier: str) -> Column:
     """The broken rules of a row, like ``email:missing,last_name:too_long``; null if none is."""
     listed = F.concat_ws(",", *earlier, *(F.when(rule.broken, rule.reason) for rule in rules))
@@ -102,6 +127,14 @@ def bad_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reasons"))
 
 
+def split_batches(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of sound batches, and all rows of batches with a bad one, each with ``reasons``."""
+    spoiled = bad_rows(checked).select("batch_id").distinct()
+    rejected = lookup(checked, spoiled, "batch_id", "semi").fillna("batch_id:rejected", "reasons")
+    accepted = lookup(checked, spoiled, "batch_id", "anti")
+    return accepted.select(checked.columns).drop("reasons"), rejected.select(checked.columns)
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether one of ``columns`` is null, in a form that reaches the Parquet scan."""
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
@@ -113,58 +146,96 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counted.where("count > 1").drop("count")
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """A table's rows with ``reasons``, their number, and the number of bad ones."""
+
+    checked: DataFrame
+    row_count: int
+    bad_count: int
+
+
 def check_table(
     rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``reasons`` for all rules of ``table``, as if ``rows`` were added to the ``stored`` ones.
-
-    Keys, unique values and parents are checked on distinct values only. Rows are joined to the
-    offending values just for those rules that turn out to be broken, so a sound table's rows are
-    never shuffled.
+    """Add ``reasons`` for all rules of ``table``, as if ``rows`` were added to the ``stored`` ones."""
+    return inspect_table(rows, table, parents, stored).checked
+
+
+def inspect_table(
+    rows: DataFrame,
+    table: Table,
+    parents: Tables,
+    stored: DataFrame | None = None,
+    named: Mapping[str, DataFrame] | None = None,
+) -> Inspection:
+    """``check_table`` with a tally. ``named`` has a column's distinct values, if already known.
+
+    Keys, unique values and parents are checked on distinct values only, and the pass over the keys
+    also counts the rows and their own flaws. Rows are joined to the offending values just for those
+    rules that turn out to be broken, so a sound table's rows are never shuffled.
     """
     flagged, rules = rows, row_rules(rows, table)
-    for rule in _broken(list(_set_rules(rows, table, parents, stored))):
-        columns, flag = rule.offenders.columns, f"_breaks_{len(rules)}"
-        flagged = flag_matches(flagged, materialize(rule.offenders), columns, flag)
-        rules.append(Rule("+".join(columns), rule.violation, F.col(flag)))
-    return with_reasons(flagged, rules)
-
-
-@dataclass(frozen=True)
-class _SetRule:
-    """A rule that other rows decide. ``alarm`` has rows if and only if ``offenders`` has."""
-
-    violation: str
-    offenders: DataFrame
-    alarm: DataFrame
+    tally = _tally_by_key(rows, table, rules, stored)
+    set_rules = list(_set_rules(rows, table, parents, stored, named or {}))
+    # The tally stands in for the first of these rules, which is the key's.
+    alarms = (
+        offenders.select(F.lit(str(number)).alias("finding"), F.lit(1).alias("count"))
+        for number, (_, offenders) in enumerate(set_rules[1:], 1)
+    )
+    found = dict(union_all([tally, *alarms]).groupBy("finding").sum("count").collect())
+
+    for number, (violation, offenders) in enumerate(set_rules):
+        if found.get(str(number)):
+            columns, flag = offenders.columns, f"_breaks_{number}"
+            flagged = flag_matches(flagged, materialize(offenders), columns, flag, base=rows)
+            rules.append(Rule("+".join(columns), violation, F.col(flag)))
+    checked = with_reasons(flagged, rules)
+    bad_count = found.get("flawed", 0) if flagged is rows else bad_rows(checked).count()
+    return Inspection(checked, found.get("rows", 0), bad_count)
 
 
 def _set_rules(
-    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None
-) -> Iterator[_SetRule]:
+    rows: DataFrame,
+    table: Table,
+    parents: Tables,
+    stored: DataFrame | None,
+    named: Mapping[str, DataFrame],
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each rule that other rows decide, the key's first: its violation and the offending values."""
     for columns in (table.key, *([name] for name in table.unique_columns)):
         values = rows.select(*columns)
         if stored is not None:
             values = values.union(narrow_to(stored.select(*columns), rows, *columns))
-        repeated = repeated_values(values, columns)
-        is_id = [field.dataType for field in values.schema] == [BIGINT]
-        yield _SetRule("repeated", repeated, _blocks_with_repeats(values) if is_id else repeated)
+        yield "repeated", repeated_values(values, columns)
     for key in table.foreign_keys:
-        named = rows.select(key.column).where(F.isnotnull(key.column)).distinct()
-        unknown = named.join(parents[key.parent], key.column, "anti")
-        yield _SetRule("unknown", unknown, unknown)
+        values = named.get(key.column, rows.select(key.column).distinct()).select(key.column)
+        known = parents[key.parent]
+        yield "unknown", values.where(F.isnotnull(key.column)).join(known, key.column, "anti")
 
 
-def _blocks_with_repeats(ids: DataFrame) -> DataFrame:
-    """The blocks of 64 consecutive ids that have more rows than ids.
+def _tally_by_key(
+    rows: DataFrame, table: Table, rules: Sequence[Rule], stored: DataFrame | None
+) -> DataFrame:
+    """Parts of three counts: the ``rows``, the ``flawed`` ones, and under ``0`` the repeated keys.
 
-    A block travels as one bit mask, so serial ids make a shuffle up to 64 times smaller.
+    Sixty-four consecutive ids travel as one bit mask, so serial ids make a far smaller shuffle.
     """
-    blocks = ids.toDF("id").where("id IS NOT NULL").groupBy(F.shiftright("id", 6))
-    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(id & 63))))")
-    return blocks.agg(surplus.alias("surplus")).where("surplus > 0")
-
-
-def _broken(rules: Sequence[_SetRule]) -> list[_SetRule]:
-    alarms = (rule.alarm.select(F.lit(number).alias("number")) for number, rule in enumerate(rules))
-    return [rules[number] for (number,) in sorted(union_all(alarms).distinct().collect())]
+    flawed = reduce(or_, (rule.broken for rule in rules))
+    keys = rows.select(*table.key, F.coalesce(flawed, F.lit(False)).alias("flawed"))
+    if stored is not None:
+        held = narrow_to(stored.select(*table.key), rows, *table.key)
+        keys = keys.unionByName(held, allowMissingColumns=True)
+    complete = F.count_if(~any_null(table.key))
+    if table.id and keys.schema[table.id].dataType == BIGINT:
+        groups = keys.groupBy(F.shiftright(table.id, 6))
+        different = F.expr(f"bit_count(bit_or(shiftleft(1L, int({table.id} & 63))))")
+    else:
+        groups, different = keys.groupBy(*table.key), F.least(complete, F.lit(1))
+    counts = {
+        "rows": F.count("flawed"),
+        "flawed": F.count_if("flawed"),
+        "0": complete - F.zeroifnull(different),
+    }
+    counted = groups.agg(*(count.alias(name) for name, count in counts.items()))
+    return counted.unpivot([], list(counts), "finding", "count")

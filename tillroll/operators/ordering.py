@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranges import constants
 from tillroll.operators.skew import find_hot_keys
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize
@@ -31,14 +32,22 @@ def number_sorted(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     Each task numbers its own sorted range, and one count per range says how far to shift its
     numbers. The rows are written before they are counted, so a lost executor can't change them.
     """
-    numbers = {"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()}
-    numbered = materialize(rows.withColumns(numbers))
+    return close_gaps(materialize(number_by_task(rows, key)), key, start)
+
+
+def number_by_task(rows: DataFrame, key: str) -> DataFrame:
+    """The first half of ``number_sorted``: ascending numbers, with gaps between the tasks."""
+    return rows.withColumns({"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()})
+
+
+def close_gaps(numbered: DataFrame, key: str, start: int) -> DataFrame:
+    """The second half of ``number_sorted``, for rows of ``number_by_task`` that were written."""
     ranges = sorted(numbered.groupBy("_range").agg(F.min(key), F.count("*")).collect())
     shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for range_no, first, count in ranges:
         shifts[range_no] = start - first
         start += count
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+    shift = constants(shifts)[F.col("_range")]
     return numbered.withColumn(key, F.col(key) + shift).drop("_range")
 
 
@@ -59,13 +68,14 @@ def top_k_per_group(
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[int]]:
-    """Per integer column, the smallest values with 1, 2, ... of ``parts`` of the rows at or below.
+    """Per column of whole numbers, the least values that 1, 2, ... of ``parts`` don't exceed.
 
     Equal values are counted first. Running counts are then taken within bands of 65,536 values and
     over the bands' totals, so no task sorts a whole column. Without rows, the lists are empty.
     """
     values = rows.unpivot([], list(columns), "name", "value")
-    counts = values.groupBy("name", F.shiftright("value", 16).alias("band"), "value").count()
+    band = F.floor(F.col("value") / 2**16).alias("band")
+    counts = values.groupBy("name", band, "value").count()
     in_column = Window.partitionBy("name")
     bands = counts.groupBy("name", "band").agg(F.sum("count").alias("rows"))
     bands = bands.withColumns(

@@ -17,10 +17,8 @@ from pyspark.sql.types import IntegralType
 
 from tillroll.session import shuffle_partitions
 
-_FEWEST_BYTES_PER_TASK = 2**17
 _SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 20
-_MOST_HOT_KEYS = 1000
 # The pieces of a hot key land in random partitions, so they must be small to spread evenly.
 _PIECES_PER_PARTITION = 16
 
@@ -44,20 +42,6 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Split a small input over several cores before costly work on each row, such as parsing.
-
-    Spark reads a file of a few megabytes in one task. Larger inputs are left as they are. For
-    joined rows, ``origin`` names the input that sets their size.
-    """
-    origin = rows if origin is None else origin
-    if not is_small(origin):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(estimated_bytes(origin) // _FEWEST_BYTES_PER_TASK, cores)
-    return rows.repartition(tasks) if tasks > 1 else rows
-
-
 def task_group(spark: SparkSession) -> Column:
     """An extra grouping column for merging large sketches in two steps, not all in one task."""
     return F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))
@@ -71,8 +55,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     fingerprint = F.xxhash64(*key)
     sample = rows.select(fingerprint.alias("fingerprint")).sample(_SAMPLED_SHARE, seed=0)
     counted = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint")
-    counts = dict(counted.limit(_MOST_HOT_KEYS + 1).collect())
-    partition_rows = counts.pop(None, 0) / max(shuffle_partitions(rows.sparkSession), 8)
+    # Fewer keys than there are partitions can each fill one, which leaves a place for the total.
+    partitions = max(shuffle_partitions(rows.sparkSession), 8)
+    counts = dict(counted.limit(partitions).collect())
+    partition_rows = counts.pop(None, 0) / partitions
     limit = max(partition_rows, _FEWEST_SAMPLED_ROWS)
     hot = [value for value, count in counts.items() if count > limit]
     if not hot:
@@ -82,15 +68,21 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``parents``, which have few rows per key: inner, left, semi or anti.
 
     Spark broadcasts a side that is small. Otherwise the rows of hot keys are salted over many tasks
-    and only the parents of those keys are repeated, once per salt.
+    and only the parents of those keys are repeated, once per salt. If ``rows`` come out of other
+    joins, ``base`` names the table that their keys come from, so that only it is sampled.
     """
     key = [on] if isinstance(on, str) else list(on)
-    hot = None if is_small(parents) or is_small(rows) else find_hot_keys(rows, key)
+    base = rows if base is None else base
+    hot = None if is_small(parents) or is_small(base) else find_hot_keys(base, key)
     if hot is None:
         return rows.join(parents, key, how)
     # A retried task has to salt its rows the same way, which rules out random numbers and computed
@@ -104,11 +96,15 @@ def lookup(
 
 
 def flag_matches(
-    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str
+    rows: DataFrame,
+    keys: DataFrame,
+    on: str | Sequence[str],
+    flag: str,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add the boolean ``flag``: whether a row's key is among ``keys``, which hold each key once."""
     key = [on] if isinstance(on, str) else list(on)
-    found = lookup(rows, keys.select(*key, F.lit(True).alias(flag)), key, "left")
+    found = lookup(rows, keys.select(*key, F.lit(True).alias(flag)), key, "left", base)
     return found.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 

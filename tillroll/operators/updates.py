@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
 from tillroll.functions.money import sum_line_amounts
 from tillroll.operators.skew import lookup
-from tillroll.schema import Default, Table
+from tillroll.schema import Default, Field, Table
 
 
 def apply_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
@@ -18,13 +18,14 @@ def apply_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFr
 
     An explicit null is a value that the sender chose, and stays.
     """
-    omitted = {}
-    for field in table.fields:
-        if field.name not in rows.columns:
-            at_load = field.default is Default.LOAD_TIME
-            default = wall_clock(load_time) if at_load else F.lit(field.default)
-            omitted[field.name] = default.cast(field.type)
-    return rows.withColumns(omitted)
+    omitted = [field for field in table.fields if field.name not in rows.columns]
+    return rows.withColumns({field.name: default_of(field, load_time) for field in omitted})
+
+
+def default_of(field: Field, load_time: datetime) -> Column:
+    """What a column holds if the sender leaves it out; null if it has no default."""
+    at_load = field.default is Default.LOAD_TIME
+    return (wall_clock(load_time) if at_load else F.lit(field.default)).cast(field.type)
 
 
 def update_by_key(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tillroll.errors import IntegrityError, SchemaMismatchError
 from tillroll.operators.integrity import bad_rows, check_table
-from tillroll.operators.ordering import assign_keys
+from tillroll.operators.ordering import assign_keys, close_gaps, number_by_task
 from tillroll.operators.skew import lookup, narrow_to
 from tillroll.operators.updates import apply_defaults
 from tillroll.schema import ORDER_ITEMS, ORDERS, Table
 from tillroll.session import run_for_each, run_together
 from tillroll.sources.database import Database
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shelf import Shelf
 
 _ORDER_TABLES = (ORDERS, ORDER_ITEMS)
+_PENDING = "pending"
 
 
 def complete_rows(
@@ -30,7 +30,7 @@ def complete_rows(
     return apply_defaults(numbered, table, load_time)
 
 
-def bulk_append(
+def append_rows(
     database: Database,
     table: Table,
     rows: DataFrame,
@@ -45,7 +45,7 @@ def bulk_append(
     if unknown := sorted(set(rows.columns) - {*table.columns, *order_by}):
         raise SchemaMismatchError(f"{table.name} has no column {', '.join(unknown)}")
     if table in _ORDER_TABLES:
-        OrderJournal(database).finish_stopped_run()
+        finish_stopped_append(database)
     if table.id is None or table.id in rows.columns:
         batch = apply_defaults(materialize(rows), table, load_time)
     else:
@@ -58,66 +58,73 @@ def bulk_append(
 
 
 class OrderJournal:
-    """Appends orders with their lines exactly once per origin, the sender's own order number.
+    """Appends orders with their lines exactly once per ``origin``, the sender's own order number.
 
-    Two tables cannot be appended to in one step. So the numbered rows are first committed to a
-    journal, together with the origins they came from. A run that stopped halfway is finished from
-    the journal, and an origin that is in the journal is never numbered again.
+    Two tables cannot be appended to in one step. Rows have to be written down to be numbered
+    anyway, so that is done in side tables, and a note then says that they are due. A run that
+    stopped halfway is finished from there, and an admitted origin is never numbered again.
     """
 
-    def __init__(self, database: Database) -> None:
-        self._database = database
-        # Emptying the orders clears this note, so a reset database starts a new journal.
-        name = database.notes(ORDERS).get("journal")
-        if name is None:
-            name = uuid4().hex
-            database.set_note(ORDERS, "journal", name)
-        self._shelf = Shelf(database.spark, f"{database.location}/order-journals/{name}", keep=1)
+    def __init__(self, database: Database, origin: str) -> None:
+        self._database, self._origin = database, origin
+        finish_stopped_append(database)
 
-    def append(self, headers: DataFrame, lines: DataFrame, origin: str) -> DataFrame:
-        """Append the new ones of ``headers``, one row per value of ``origin``, and their ``lines``.
+    def admitted(self) -> DataFrame | None:
+        """Each origin appended so far, with its ``order_id`` and what its header said besides."""
+        admitted = self._database.read_beside(ORDERS, f"admitted_by_{self._origin}")
+        return None if admitted is None else admitted.drop("run")
+
+    def append(self, headers: DataFrame, lines: DataFrame, *remembered: str) -> DataFrame:
+        """Append the new ones of ``headers``, one row per origin, and their ``lines``.
 
         Orders are numbered by origin, and lines by origin and ``line_no``. Lines without a header
-        are ignored. Returns the ``order_id`` of every such origin that any run has appended.
+        are ignored. Returns ``admitted``, which keeps the headers' columns named in ``remembered``.
         """
-        database, admitted = self._database, f"admitted_by_{origin}"
-        self.finish_stopped_run()
-        headers = headers.select(origin, *ORDERS.columns[1:])
+        database, origin = self._database, self._origin
+        headers = headers.select(origin, *ORDERS.columns[1:], *remembered)
         lines = lines.select(origin, "line_no", "item_id", "quantity", "unit_price")
-        if admitted in (journal := self._shelf.current()):
-            known = narrow_to(journal.read(admitted), headers, origin)
-            headers = headers.join(known, origin, "anti")
-
+        if (admitted := self.admitted()) is not None:
+            headers = headers.join(narrow_to(admitted, headers, origin), origin, "anti")
         first_ids = run_for_each(database.spark, database.next_id, _ORDER_TABLES)
-        orders = assign_keys(headers, "order_id", [origin], first_ids[ORDERS])
-        order_ids = orders.select(origin, "order_id")
-        lines = lookup(lines, order_ids, origin)
-        lines = assign_keys(lines, "order_item_id", [origin, "line_no"], first_ids[ORDER_ITEMS])
-
-        pending = {ORDERS: orders.to(ORDERS.schema), ORDER_ITEMS: lines.to(ORDER_ITEMS.schema)}
-        with self._shelf.publish() as edition:
-            run_together(
-                database.spark,
-                lambda: edition.write_all({table.name: rows for table, rows in pending.items()}),
-                lambda: edition.extend(admitted, order_ids),
-            )
-        self._store(pending)
-        return edition.read(admitted)
-
-    def finish_stopped_run(self) -> None:
-        """Store the rows that a run numbered and then failed to store, if there are any."""
-        journal = self._shelf.current()
-
-        def missing(table: Table) -> DataFrame:
-            pending = journal.read(table.name)
-            stored = narrow_to(self._database[table].select(table.id), pending, table.id)
-            return pending.join(stored, table.id, "anti")
-
-        if ORDERS.name in journal:
-            self._store({table: missing(table) for table in _ORDER_TABLES})
-
-    def _store(self, pending: dict[Table, DataFrame]) -> None:
-        self._database.insert(pending)
-        with self._shelf.publish() as edition:
-            for table in pending:
-                edition.withdraw(table.name)
+
+        def number(table: Table, in_order: DataFrame) -> DataFrame:
+            written = database.write_beside(table, _PENDING, origin, number_by_task(in_order, table.id))
+            return close_gaps(written, table.id, first_ids[table])
+
+        orders = number(ORDERS, headers.orderBy(origin))
+        lines = lookup(lines, orders.select(origin, "order_id"), origin)
+        lines = number(ORDER_ITEMS, lines.orderBy(origin, "line_no"))
+        due = {"origin": origin, **{table.name: first_ids[table] for table in _ORDER_TABLES}}
+        database.set_note(ORDERS, _PENDING, json.dumps(due))
+        _store(database, due, orders, {ORDERS: orders, ORDER_ITEMS: lines})
+        return self.admitted()
+
+
+def finish_stopped_append(database: Database) -> None:
+    """Store the orders and lines that a run numbered and then failed to store, if there are any."""
+    if (note := database.notes(ORDERS).get(_PENDING)) is None:
+        _drop_pending(database)
+        return
+    due, pending, missing = json.loads(note), {}, {}
+    for table in _ORDER_TABLES:
+        written = database.read_beside(table, _PENDING).drop("run")
+        pending[table] = close_gaps(written, table.id, due[table.name])
+        stored = narrow_to(database[table].select(table.id), pending[table], table.id)
+        missing[table] = pending[table].join(stored, table.id, "anti")
+    _store(database, due, pending[ORDERS], missing)
+
+
+def _store(database: Database, due: dict, orders: DataFrame, rows: dict[Table, DataFrame]) -> None:
+    admitted, run = orders.drop(*ORDERS.columns[1:]), f"from_{due[ORDERS.name]}"
+    run_together(
+        database.spark,
+        lambda: database.insert(rows),
+        lambda: database.write_beside(ORDERS, f"admitted_by_{due['origin']}", run, admitted),
+    )
+    database.set_note(ORDERS, _PENDING, None)
+    _drop_pending(database)
+
+
+def _drop_pending(database: Database) -> None:
+    for table in _ORDER_TABLES:
+        database.drop_beside(table, _PENDING)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tillroll.schema import (
     Table,
 )
 from tillroll.session import run_together
-from tillroll.sources.database import Database, WorkingCopy
+from tillroll.sources.database import Change, Database, WorkingCopy
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
@@ -45,7 +46,7 @@ def backfill(database: Database) -> AmountChanges:
     compared = stored.join(line_totals(database[ORDER_ITEMS]), "order_id")
     stale = compared.where("old_total != line_total")
     stale = integrity.with_reasons(stale, [integrity.fits("line_total", MONEY)])
-    stale = database.file_report("backfilled_totals", stale)
+    stale = database.file_report(ORDERS, "backfilled_totals", stale)
     new_total = to_money("line_total").alias("total_amount")
     applied = integrity.good_rows(stale).select("order_id", new_total)
     _update(database, ORDERS, applied)
@@ -118,7 +119,7 @@ def _set_amounts(
     unusable = each_once(integrity.bad_rows(checked))
     ignored, _ = run_together(
         database.spark,
-        lambda: database.file_report(f"ignored_{request_type}", unusable),
+        lambda: database.file_report(table, f"ignored_{request_type}", unusable),
         lambda: _update(database, table, applied),
     )
     return AmountChanges(applied, ignored)
@@ -126,4 +127,5 @@ def _set_amounts(
 
 def _update(database: Database, table: Table, amounts: DataFrame) -> None:
     if not amounts.isEmpty():
-        database.replace({table: update_by_key(database[table], amounts, table.id)})
+        correct = partial(update_by_key, updates=amounts, key=table.id)
+        database.update({table: Change([amounts.select(table.id)], correct)})

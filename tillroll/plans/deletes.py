@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.operators.deletes import after_deleting, check_requests, ids_in_use
+from tillroll.operators.deletes import check_requests, deletions, ids_in_use
 from tillroll.operators.skew import flag_matches, lookup
 from tillroll.schema import (
     CHANGE_REQUESTS,
@@ -51,20 +51,20 @@ def delete_rows(database: Database, requests: Mapping[Table, DataFrame]) -> dict
     """Run delete requests, each a ``request_id`` with keys of one table, against any tables.
 
     All requests are checked before anything changes, so their order doesn't matter. The decisions,
-    described at ``check_requests``, are returned and filed under ``deletes_from_<table>``. Tables
-    that no accepted request reaches are not rewritten.
+    described at ``check_requests``, are returned and filed under ``deletes_from_<table>``. Only
+    the ranges of ids that an accepted request reaches are rewritten.
     """
     accepted = {}
 
     def decide(table: Table) -> DataFrame:
         decisions = check_requests(database, table, requests[table])
-        decisions = database.file_report(f"deletes_from_{table.name}", decisions)
+        decisions = database.file_report(table, f"deletes_from_{table.name}", decisions)
         if not (ids := decisions.where("NOT refused")).isEmpty():
             accepted[table] = ids
         return decisions
 
     decisions = run_for_each(database.spark, decide, requests)
-    database.keep_only(after_deleting(database, accepted))
+    database.delete(deletions(accepted))
     return decisions
 
 

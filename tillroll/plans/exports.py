@@ -11,16 +11,16 @@ from tillroll.functions.draws import draw_fraction, random_bits
 from tillroll.functions.money import TOTAL, line_amount
 from tillroll.functions.text import full_name
 from tillroll.operators import union_all
-from tillroll.operators.skew import flag_matches, lookup, spread
+from tillroll.operators.skew import flag_matches, lookup
 from tillroll.operators.updates import with_line_totals
 from tillroll.schema import BIGINT, CUSTOMERS, MENU_ITEMS, ORDER_ITEMS, ORDERS, STORES
 from tillroll.session import run_for_each
 from tillroll.sources import text_formats
 from tillroll.sources.database import Database, TrialDatabase
-from tillroll.sources.shelf import Shelf, Target
+from tillroll.sources.outbox import Target, publish
 from tillroll.sources.tables import Source, read
 from tillroll.synthetic.tables import DEFAULT_SEED
-from tillroll.synthetic.text import person
+from tillroll.synthetic.text import disguise
 
 # Each business question: the report that answers it, the column it is about, and its measure.
 QUESTIONS = {
@@ -51,16 +51,16 @@ def publish_business_report(
 
     Returns them as published, in one ranked list of ``subject_id`` and ``measure``.
     """
-    with Shelf(spark, target).publish() as edition:
+    with publish(spark, target) as outbox:
 
         def answer(question: str) -> None:
             report, _, _ = QUESTIONS[question]
-            edition.write(question, report(spark, source))
+            outbox.write(question, report(spark, source))
 
         run_for_each(spark, answer, QUESTIONS)
 
     answers = union_all(
-        edition.read(question).select(
+        outbox.read(question).select(
             F.lit(question).alias("question"),
             (F.col(subject) if subject else F.lit(None)).cast(BIGINT).alias("subject_id"),
             F.col(measure).cast(TOTAL).alias("measure"),
@@ -84,13 +84,13 @@ def dashboard_sales_extract(
 
     orders = lookup(read(spark, source, ORDERS).drop("total_amount"), names, "customer_id", "left")
     lines = read(spark, source, ORDER_ITEMS)
-    sales = spread(lookup(lines, orders, "order_id"), origin=lines)
+    sales = lookup(lines, orders, "order_id")
     # The labels from the small tables are added last, so that they aren't shuffled with the lines.
-    sales = lookup(lookup(sales, cities, "store_id", "left"), menu, "item_id", "left")
+    sales = lookup(lookup(sales, cities, "store_id", "left"), menu, "item_id", "left", base=lines)
     sales = sales.withColumn("line_amount", line_amount())
-    with Shelf(spark, target).publish() as edition:
-        text_formats.write_csv(edition, "sales", sales.to(StructType.fromDDL(SALES_EXTRACT_SCHEMA)))
-    return text_formats.read_csv(edition, "sales", SALES_EXTRACT_SCHEMA)
+    with publish(spark, target) as outbox:
+        text_formats.write_csv(outbox, "sales", sales.to(StructType.fromDDL(SALES_EXTRACT_SCHEMA)))
+    return text_formats.read_csv(outbox, "sales", SALES_EXTRACT_SCHEMA)
 
 
 def export_order_receipts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -105,12 +105,11 @@ def export_order_receipts(spark: SparkSession, source: Source, target: Target =
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(line)).alias("receipt_lines"))
     )
-    orders = read(spark, source, ORDERS)
-    receipts = spread(orders.join(lines, "order_id", "left"), origin=orders)
+    receipts = read(spark, source, ORDERS).join(lines, "order_id", "left")
     receipts = receipts.withColumn("receipt_lines", F.coalesce("receipt_lines", F.array()))
-    with Shelf(spark, target).publish() as edition:
-        text_formats.write_json(edition, "receipts", receipts)
-    return text_formats.read_json(edition, "receipts", RECEIPT_SCHEMA)
+    with publish(spark, target) as outbox:
+        text_formats.write_json(outbox, "receipts", receipts)
+    return text_formats.read_json(outbox, "receipts", RECEIPT_SCHEMA)
 
 
 def masked_customer_export(
@@ -121,10 +120,10 @@ def masked_customer_export(
     The real names, e-mails and phones are never even read, so nothing of them can be recovered.
     """
     impersonal = read(spark, source, CUSTOMERS).select("customer_id", "created_at")
-    masked = impersonal.withColumns(person(seed, "customer_id")).select(*CUSTOMERS.columns)
-    with Shelf(spark, target).publish() as edition:
-        edition.write("masked_customers", masked)
-    return edition.read("masked_customers")
+    masked = impersonal.withColumns(disguise(seed, "customer_id")).select(*CUSTOMERS.columns)
+    with publish(spark, target) as outbox:
+        outbox.write("masked_customers", masked)
+    return outbox.read("masked_customers")
 
 
 def cut_sample(source: Source, database: Database, share: float, seed: int) -> None:

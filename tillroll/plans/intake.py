@@ -2,46 +2,105 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import union_all
+from tillroll.analytics.audits import checksum_of
+from tillroll.analytics.business import table_row_counts
+from tillroll.functions.clock import TRIAL_LOAD_TIME
+from tillroll.operators import stack_tables, union_all
 from tillroll.plans.corrections import set_prices, set_totals
 from tillroll.plans.deletes import delete_rows, requests_by_table
-from tillroll.plans.signups import merge_signups
+from tillroll.plans.signups import append_signups
 from tillroll.plans.tickets import load_tickets
-from tillroll.schema import CHANGE_REQUESTS, NEW_CUSTOMERS, NEW_ORDER_ITEMS, NEW_ORDERS
-from tillroll.sources.database import Database
+from tillroll.schema import (
+    CHANGE_REQUESTS,
+    CUSTOMERS,
+    NEW_CUSTOMERS,
+    NEW_ORDER_ITEMS,
+    NEW_ORDERS,
+    ORDER_ITEMS,
+    TABLES,
+)
+from tillroll.session import run_together
+from tillroll.sources.database import Database, WorkingCopy
 from tillroll.sources.tables import Source, read, summary_rows
 
+_FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS, CHANGE_REQUESTS)
+_PROGRESS = "intake"
 
-def take_in_feeds(database: Database, feeds: Source, load_time: datetime) -> DataFrame:
-    """Apply the sign-ups, tickets, corrections and deletes of ``feeds``, in that order.
+
+@dataclass(frozen=True)
+class Intake:
+    """What each ``step`` has ``accepted`` and ``set_aside``, and the tables' rows afterwards."""
+
+    steps: DataFrame
+    row_counts: DataFrame
+
+
+def take_in(database: Database, feeds: Source, load_time: datetime) -> Intake:
+    """Apply the sign-ups, tickets, totals, prices and deletes of ``feeds``, in that order.
 
     Tickets come before price changes, so that they are priced as they were sold, and before
-    deletes, so that they protect the stores and items they name. One row per ``step`` says how many
-    accounts, tickets, keys or requests it ``accepted`` and how many records it ``set_aside``.
+    deletes, so that they protect the stores and items they name. The catalog notes how far the
+    latest feeds have got. Calling this again with the same feeds goes on from there, and changes
+    nothing if they are done.
     """
-    spark, outcomes = database.spark, []
-    requests = read(spark, feeds, CHANGE_REQUESTS)
+    spark = database.spark
+    waiting = {feed: read(spark, feeds, feed) for feed in _FEEDS}
+    requests = waiting[CHANGE_REQUESTS]
+
+    def new_accounts() -> tuple[DataFrame, DataFrame]:
+        result = append_signups(database, waiting[NEW_CUSTOMERS], load_time)
+        return result.inserted, result.rejected
 
-    def record(step: str, accepted: DataFrame, set_aside: DataFrame) -> None:
-        outcomes.append((step, accepted.count(), set_aside.count()))
+    def tickets() -> tuple[DataFrame, DataFrame]:
+        result = load_tickets(database, waiting[NEW_ORDERS], waiting[NEW_ORDER_ITEMS])
+        return result.accepted_headers, result.refused_headers
 
-    signups = merge_signups(database, read(spark, feeds, NEW_CUSTOMERS), load_time)
-    record("new_accounts", signups.inserted, signups.rejected)
+    def totals() -> tuple[DataFrame, DataFrame]:
+        result = set_totals(database, requests)
+        return result.applied, result.ignored
 
-    headers, lines = read(spark, feeds, NEW_ORDERS), read(spark, feeds, NEW_ORDER_ITEMS)
-    tickets = load_tickets(database, headers, lines)
-    sent = headers.select("ticket_id").distinct()
-    record("tickets", tickets.loaded.join(sent, "ticket_id"), tickets.refused_headers)
+    def prices() -> tuple[DataFrame, DataFrame]:
+        result = set_prices(database, requests)
+        return result.applied, result.ignored
 
-    for step, correct in (("totals", set_totals), ("prices", set_prices)):
-        changes = correct(database, requests)
-        record(step, changes.applied, changes.ignored)
+    def deletes() -> tuple[DataFrame, DataFrame]:
+        decisions = delete_rows(database, requests_by_table(requests)).values()
+        decided = union_all(rows.select("request_id", "refused").distinct() for rows in decisions)
+        return decided.where("NOT refused"), decided.where("refused")
 
-    decisions = delete_rows(database, requests_by_table(requests)).values()
-    deletes = union_all(rows.select("request_id", "refused").distinct() for rows in decisions)
-    record("deletes", deletes.where("NOT refused"), deletes.where("refused"))
-    return summary_rows(spark, outcomes, "step string, accepted bigint, set_aside bigint")
+    checksums = union_all(rows.agg(checksum_of(rows)) for rows in waiting.values())
+    identity = str(checksums.agg(F.sum("checksum")).first()[0])
+    # The note goes when the lines are emptied, which any reset of the sales implies.
+    done = json.loads(database.notes(ORDER_ITEMS).get(_PROGRESS, "{}")).get(identity, [])
+    for step in (new_accounts, tickets, totals, prices, deletes)[len(done) :]:
+        done.append([step.__name__, *run_together(spark, *(rows.count for rows in step()))])
+        database.set_note(ORDER_ITEMS, _PROGRESS, json.dumps({identity: done}))
+    steps = summary_rows(spark, done, "step string, accepted bigint, set_aside bigint")
+    return Intake(steps, table_row_counts(spark, database))
+
+
+def take_in_feeds(spark: SparkSession, source: Source) -> DataFrame:
+    """Try a whole routine run: sign-ups, tickets, corrections and deletes, in that order.
+
+    Runs ``take_in`` on a copy, and returns every row of the seven tables afterwards with its
+    ``table_name``, its ids and those columns that the run can write.
+    """
+    database = WorkingCopy(spark, source, TABLES)
+    take_in(database, source, TRIAL_LOAD_TIME)
+    return stack_tables({table: database[table] for table in TABLES}).select(
+        "table_name",
+        *(table.id for table in TABLES if table.id),
+        *CUSTOMERS.columns[1:],
+        "price",
+        "order_timestamp",
+        "total_amount",
+        "quantity",
+        "unit_price",
+    )

@@ -1,39 +1,56 @@
-"""Lay the two large tables out on disk so that they need no indexes."""
+"""Lay the large tables out on disk so that they need no indexes."""
 
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.clock import month_of
-from tillroll.functions.money import sum_money
+from tillroll.functions.clock import day_of, month_of, wall_clock
+from tillroll.functions.money import GRAND_TOTAL, sum_line_amounts, sum_money
+from tillroll.operators import union_all
 from tillroll.operators.skew import estimated_bytes, find_hot_keys, lookup
-from tillroll.schema import ORDER_ITEMS, ORDERS
-from tillroll.session import run_together
+from tillroll.schema import CHANGE_REQUESTS, CUSTOMERS, NEW_CUSTOMERS, ORDER_ITEMS, ORDERS, TEXT
+from tillroll.session import run_for_each, run_together
 from tillroll.sources.database import Database, TrialDatabase
 from tillroll.sources.tables import Source, read
 
-_SMALLEST_BUCKET = 2**20
-_LARGEST_BUCKET = 256 * 2**20
+# Each column that can be looked up, and the table that it searches.
+LOOKUPS = {
+    "email": CUSTOMERS,
+    "phone_number": CUSTOMERS,
+    "customer_id": ORDERS,
+    "item_id": ORDER_ITEMS,
+}
+
+_SMALLEST_BUCKET = 4 * 2**20
+# Each bucket of orders is divided among the stores, so it has to be large to give sound files.
+_LARGEST_BUCKET = 2 * 2**30
+_ROW_GROUPS_PER_FILE = 8
+_FEWEST_LOOKUP_FILES = 16
+_LARGEST_LOOKUP_FILE = 512 * 2**20
 
 
 def write_clustered(source: Source, database: Database, buckets: int | None = None) -> None:
     """Create read-only copies of the orders and lines in ``database``, for analysis.
 
-    Both have the same buckets on ``order_id``, so their join needs no shuffle. The orders are also
-    split into folders by ``order_month`` and sorted by store and time within each file. A filter on
-    the month skips folders, and one on the store or time skips row groups and pages.
+    Both have the same buckets on ``order_id``, so their join needs no shuffle. The orders also have
+    a folder per store, and each file runs through time in several row groups. So a filter on the
+    store skips folders, and one on the added ``order_date`` skips row groups.
     """
     spark = database.spark
     orders, lines = read(spark, source, ORDERS), read(spark, source, ORDER_ITEMS)
     buckets = buckets or _bucket_count(lines)
 
     def write_orders() -> None:
-        dated = orders.withColumn("order_month", month_of("order_timestamp"))
-        writer = dated.repartition(buckets, "order_id").write.partitionBy("order_month")
-        writer.bucketBy(buckets, "order_id").sortBy("store_id", "order_timestamp")
+        count, stores = orders.agg(F.count("*"), F.approx_count_distinct("store_id")).first()
+        group_rows = count // (max(stores, 1) * buckets * _ROW_GROUPS_PER_FILE) + 1
+        dated = orders.withColumn("order_date", day_of("order_timestamp"))
+        writer = dated.repartition(buckets, "order_id").write.partitionBy("store_id")
+        writer.bucketBy(buckets, "order_id").sortBy("order_timestamp")
+        writer.option("parquet.block.row.count.limit", group_rows)
         writer.saveAsTable(database.qualified(ORDERS.name), "parquet")
 
     def write_lines() -> None:
@@ -43,21 +60,35 @@ def write_clustered(source: Source, database: Database, buckets: int | None = No
     run_together(spark, write_orders, write_lines)
 
 
-def _bucket_count(lines: DataFrame) -> int:
-    """One bucket per core, as far as that keeps the buckets' sizes within their limits."""
-    spark, size = lines.sparkSession, estimated_bytes(lines)
-    for_all_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUCKET + 2)
-    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(for_all_cores, math.ceil(size / _LARGEST_BUCKET)), allowed)
+def orders_between(database: Database, start: datetime, end: datetime) -> DataFrame:
+    """The clustered orders from ``start`` to just before ``end``.
 
+    Spark hands Parquet no filter on a wall-clock time, so the dates do the skipping.
+    """
+    time, on_dates = F.col("order_timestamp"), F.col("order_date").between(start.date(), end.date())
+    return database[ORDERS].where(on_dates & (time >= wall_clock(start)) & (time < wall_clock(end)))
 
-def _by_bucket(lines: DataFrame, buckets: int) -> DataFrame:
-    """One task, and so one file, per bucket; the lines of a huge order get tasks of their own."""
-    hot = find_hot_keys(lines, ["order_id"])
-    if hot is None:
-        return lines.repartition(buckets, "order_id")
-    ordinary = lines.where(~hot.matches).repartition(buckets, "order_id")
-    return ordinary.union(lines.where(hot.matches).repartition(hot.pieces, "order_item_id"))
+
+def write_lookups(source: Source, database: Database) -> None:
+    """Create a read-only copy of a table for each of ``LOOKUPS``, like ``orders_by_customer_id``.
+
+    A copy is sorted by its column across all files, so a filter on one value passes over the
+    files of all others on their footers. The id comes second, which spreads a house account or a
+    best seller over as many files and tasks as it fills.
+    """
+
+    def write(column: str) -> None:
+        rows, order = read(database.spark, source, LOOKUPS[column]), (column, LOOKUPS[column].id)
+        files = max(math.ceil(estimated_bytes(rows) / _LARGEST_LOOKUP_FILE), _FEWEST_LOOKUP_FILES)
+        in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        in_order.write.saveAsTable(_lookup_name(database, column), "parquet")
+
+    run_for_each(database.spark, write, LOOKUPS)
+
+
+def sorted_by(database: Database, column: str) -> DataFrame:
+    """The copy that ``write_lookups`` made for ``column``."""
+    return database.spark.table(_lookup_name(database, column))
 
 
 def write_clustered_facts(
@@ -71,7 +102,8 @@ def write_clustered_facts(
     database = target or TrialDatabase(spark)
     write_clustered(source, database)
     group = ["store_id", "order_month"]
-    orders, lines = database[ORDERS], database[ORDER_ITEMS].select("order_id", "quantity")
+    orders = database[ORDERS].withColumn("order_month", month_of("order_timestamp"))
+    lines = database[ORDER_ITEMS].select("order_id", "quantity")
     sold = (
         lookup(lines, orders.select("order_id", *group), "order_id")
         .groupBy(*group)
@@ -83,3 +115,62 @@ def write_clustered_facts(
         .join(sold, group, "left")
         .fillna(0, ["line_count", "units"])
     )
+
+
+def write_lookup_tables(
+    spark: SparkSession, source: Source, target: Database | None = None
+) -> DataFrame:
+    """Store customers, orders and lines laid out for lookups by e-mail, phone, customer and item.
+
+    Runs ``write_lookups`` into ``target`` or a trial database, and looks up there every value that
+    the sign-ups and change requests name: its rows, their first and last id, and their amount.
+    """
+    database = target or TrialDatabase(spark)
+    write_lookups(source, database)
+    amounts = {CUSTOMERS: F.lit(None), ORDERS: sum_money(), ORDER_ITEMS: sum_line_amounts()}
+
+    def answer(column: str) -> DataFrame:
+        table = LOOKUPS[column]
+        feed = read(spark, source, NEW_CUSTOMERS if table is CUSTOMERS else CHANGE_REQUESTS)
+        asked = feed.select(column).dropna().distinct()
+        found = (
+            lookup(sorted_by(database, column), asked, column, "semi")
+            .groupBy(column)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(table.id).alias("first_id"),
+                F.max(table.id).alias("last_id"),
+                amounts[table].cast(GRAND_TOTAL).alias("amount"),
+            )
+        )
+        return asked.join(found, column, "left").select(
+            F.lit(column).alias("lookup_name"),
+            F.col(column).cast(TEXT).alias("lookup_value"),
+            F.zeroifnull("row_count").alias("row_count"),
+            "first_id",
+            "last_id",
+            "amount",
+        )
+
+    return union_all(run_for_each(spark, answer, LOOKUPS).values())
+
+
+def _lookup_name(database: Database, column: str) -> str:
+    return database.qualified(f"{LOOKUPS[column].name}_by_{column}")
+
+
+def _bucket_count(lines: DataFrame) -> int:
+    """One bucket per core, as far as that keeps the buckets' sizes within their limits."""
+    spark, size = lines.sparkSession, estimated_bytes(lines)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUCKET + 2)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(for_all_cores, math.ceil(size / _LARGEST_BUCKET)), allowed)
+
+
+def _by_bucket(lines: DataFrame, buckets: int) -> DataFrame:
+    """One task, and so one file, per bucket; the lines of a huge order get tasks of their own."""
+    hot = find_hot_keys(lines, ["order_id"])
+    if hot is None:
+        return lines.repartition(buckets, "order_id")
+    ordinary = lines.where(~hot.matches).repartition(buckets, "order_id")
+    return ordinary.union(lines.where(hot.matches).repartition(hot.pieces, "order_item_id"))

@@ -5,16 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analytics.audits import audit_table
+from tillroll.analytics.audits import audit_table, checksum_of
 from tillroll.errors import TargetInUseError, TillrollError
 from tillroll.functions.clock import TRIAL_LOAD_TIME
 from tillroll.functions.money import placeholder_total
 from tillroll.operators.deletes import detach_orphans
-from tillroll.operators.integrity import bad_rows, check_table, good_rows
-from tillroll.operators.updates import with_line_totals
+from tillroll.operators.integrity import Inspection, bad_rows, good_rows, inspect_table
+from tillroll.operators.updates import line_totals
 from tillroll.plans.corrections import backfill
 from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Table, load_waves
 from tillroll.session import run_for_each
@@ -43,7 +43,13 @@ def load(source: Source, database: Database) -> LoadResult:
     before the first write, and the bad rows are filed under ``rejected_<table>``.
     """
     database.prepare_empty()
-    return _check_and_store(read_all(database.spark, source), database)
+    spark = database.spark
+    checked, result = _check(read_all(spark, source))
+    if faulty := result.faulty_tables:
+        run_for_each(spark, lambda table: _file_rejected(database, table, checked[table]), faulty)
+    else:
+        database.insert(checked)
+    return result
 
 
 def load_dataset(spark: SparkSession, source: Source, target: Database | None = None) -> DataFrame:
@@ -69,11 +75,11 @@ def salvage(source: Source, database: Database) -> LoadResult:
         rows = read(spark, source, table)
         if table is ORDERS:
             rows = materialize(detach_orphans(rows, table, database))
-        checked = check_table(rows, table, database)
-        result.rows_read[table], result.bad_rows[table] = _tally(checked)
-        if result.bad_rows[table]:
-            _file_rejected(database, table, checked)
-        database.insert({table: good_rows(checked)})
+        found = inspect_table(rows, table, database)
+        result.rows_read[table], result.bad_rows[table] = found.row_count, found.bad_count
+        if found.bad_count:
+            _file_rejected(database, table, found.checked)
+        database.insert({table: good_rows(found.checked)})
 
     for wave in load_waves(TABLES):
         run_for_each(spark, store, wave)
@@ -108,16 +114,27 @@ def describe_load(database: Database, result: LoadResult) -> DataFrame:
 
 
 def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -> DataFrame:
-    """Invent, check and store a whole database, then count and audit what was stored."""
+    """Invent, check and store a whole database, then count what was stored and its bad rows.
+
+    A stored table with the checksum of the checked rows has none. Any other is audited anew.
+    """
     spark = database.spark
     database.prepare_empty()
-    invented = invent_dataset(spark, sizes, seed, load_time)
-    if faulty := _check_and_store(invented, database).faulty_tables:
+    checked, result = _check(invent_dataset(spark, sizes, seed, load_time))
+    if faulty := result.faulty_tables:
         raise TillrollError(f"invented rows break the rules of {faulty[0].name}")
+    sent, sound = {table: Observation() for table in TABLES}, {}
+    for table in TABLES:
+        rows = checked[table].to(table.schema)
+        sound[table] = rows.observe(sent[table], checksum_of(rows).cast("string").alias("checksum"))
+    database.insert(sound)
 
     def outcome(table: Table) -> tuple:
-        figures = ["count(*)", f"max({table.id or 'NULL'})", "count(reasons)"]
-        return table.name, *audit_table(database, table).selectExpr(*figures).first()
+        stored, highest = database[table], F.max(table.id or F.lit(None))
+        count, max_id, checksum = stored.agg(F.count("*"), highest, checksum_of(stored)).first()
+        intact = checksum == int(sent[table].get["checksum"])
+        bad = 0 if intact else bad_rows(audit_table(database, table)).count()
+        return table.name, count, max_id, bad
 
     return summary_rows(
         spark,
@@ -161,33 +178,24 @@ def load_orders_in_stages(source: Source, database: Database) -> None:
     database.set_note(ORDERS, "staged_load", "finished")
 
 
-def _check_and_store(tables: Tables, database: Database) -> LoadResult:
-    spark, checked, result = database.spark, {}, LoadResult({}, {})
+def _check(tables: Tables) -> tuple[dict[Table, DataFrame], LoadResult]:
+    """The seven tables with true totals and ``reasons``. The lines are read three times."""
+    totals = materialize(line_totals(tables[ORDER_ITEMS]))
 
-    def check(table: Table) -> None:
+    def inspect(table: Table) -> Inspection:
         rows = tables[table]
         if table is ORDERS:
-            rows = materialize(_with_true_totals(rows, tables[ORDER_ITEMS]))
-        checked[table] = check_table(rows, table, tables)
-        result.rows_read[table], result.bad_rows[table] = _tally(checked[table])
-
-    run_for_each(spark, check, TABLES)
-    if faulty := result.faulty_tables:
-        run_for_each(spark, lambda table: _file_rejected(database, table, checked[table]), faulty)
-    else:
-        database.insert(checked)
-    return result
-
-
-def _with_true_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The total stays wider than its column, so that the check finds a sum that doesn't fit."""
-    total = F.coalesce("line_total", "total_amount")
-    return with_line_totals(orders, lines).withColumn("total_amount", total).select(*orders.columns)
-
+            # The total stays wider than its column, so that the check finds a sum that doesn't fit.
+            total = F.coalesce("line_total", "total_amount")
+            totalled = rows.join(totals, "order_id", "left").withColumn("total_amount", total)
+            rows = materialize(totalled.select(rows.columns))
+        return inspect_table(rows, table, tables, named={"order_id": totals})
 
-def _tally(checked: DataFrame) -> tuple[int, int]:
-    return checked.agg(F.count("*"), F.count("reasons")).first()
+    found = run_for_each(totals.sparkSession, inspect, TABLES)
+    rows_read = {table: found[table].row_count for table in TABLES}
+    bad_counts = {table: found[table].bad_count for table in TABLES}
+    return {table: found[table].checked for table in TABLES}, LoadResult(rows_read, bad_counts)
 
 
 def _file_rejected(database: Database, table: Table, checked: DataFrame) -> None:
-    database.file_report(f"rejected_{table.name}", bad_rows(checked))
+    database.file_report(table, f"rejected_{table.name}", bad_rows(checked))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import TRIAL_LOAD_TIME
@@ -14,7 +14,7 @@ from tillroll.functions.text import cut_phone
 from tillroll.operators import integrity
 from tillroll.operators.integrity import Rule
 from tillroll.operators.ordering import assign_keys, next_id
-from tillroll.operators.skew import lookup, narrow_to
+from tillroll.operators.skew import is_small, lookup, narrow_to
 from tillroll.plans.appending import OrderJournal
 from tillroll.schema import (
     CUSTOMERS,
@@ -28,8 +28,8 @@ from tillroll.schema import (
 from tillroll.session import run_together
 from tillroll.sources.database import Database, WorkingCopy
 from tillroll.sources.documents import CUSTOMER_FIELDS, document_lines, parse_documents
+from tillroll.sources.outbox import Target, publish
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shelf import Shelf, Target
 from tillroll.sources.tables import Source, read
 
 
@@ -48,9 +48,10 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
     unknown customer leaves the order without one. Other documents are filed with body, ``status``
     and ``reasons`` under ``quarantined_documents``. A rerun adds no document twice.
     """
-    # The bodies are most of the bytes, so they stay behind until a document is set aside.
+    # The bodies are most of the bytes, so only those go on that might be set aside.
     needed = ["document_id", "is_object", "order_timestamp", "store_phone", "email", "items"]
-    parsed = parse_documents(documents, load_time).select(needed)
+    body = F.when(_surely_sound(database), None).otherwise(F.col("body")).alias("body")
+    parsed = parse_documents(documents, load_time).select(*needed, body)
     parsed = materialize(parsed.dropDuplicates(["document_id"]))
     lines = _usable_lines(parsed, database[MENU_ITEMS])
     checked = materialize(_check_documents(parsed, lines, database))
@@ -61,11 +62,12 @@ def migrate_orders(database: Database, documents: DataFrame, load_time: datetime
         "if(is_object, 'invalid', 'malformed') AS status",
         "if(is_object, reasons, 'body:no_json_object') AS reasons",
     )
-    set_aside = lookup(documents, faults, "document_id").dropDuplicates(["document_id"])
+    bodies = parsed.select("document_id", "body").where(F.isnotnull("body"))
+    set_aside = bodies.join(faults, "document_id", "right")
     loaded, quarantined = run_together(
         database.spark,
-        lambda: OrderJournal(database).append(accepted, lines, "document_id"),
-        lambda: database.file_report("quarantined_documents", set_aside),
+        lambda: OrderJournal(database, "document_id").append(accepted, lines),
+        lambda: database.file_report(ORDERS, "quarantined_documents", set_aside),
     )
     return Migration(loaded, quarantined)
 
@@ -124,10 +126,10 @@ def migrate_document_customers(
     first_id = next_id(customers, "customer_id")
     new = assign_keys(people.where("is_new"), "customer_id", ["first_document"], first_id)
     listed = people.where("NOT is_new").unionByName(new)
-    with Shelf(spark, target).publish() as edition:
+    with publish(spark, target) as outbox:
         columns = ["email", "customer_id", "is_new", "details.*", "document_count"]
-        edition.write("document_customers", listed.select(columns))
-    return edition.read("document_customers")
+        outbox.write("document_customers", listed.select(columns))
+    return outbox.read("document_customers")
 
 
 def document_lines_with_defaults(
@@ -139,6 +141,28 @@ def document_lines_with_defaults(
     return document_lines(parsed, "order_timestamp").distinct()
 
 
+def _surely_sound(database: Database) -> Column:
+    """A test that needs no shuffle and that no faulty document passes.
+
+    It looks at the stores and the menu whole, so it passes nothing unless both are small.
+    """
+    phones, names = database[STORES].select("phone_number"), database[MENU_ITEMS].select("name")
+    if not (is_small(phones) and is_small(names)):
+        return F.lit(False)
+
+    def is_modest(item: Column) -> Column:
+        return to_money(item["unit_price"] * item["quantity"] * F.size("items")).isNotNull()
+
+    unknown_names = F.array_except("items.item_name", names.agg(F.collect_set("name")).scalar())
+    return (
+        F.isnotnull("order_timestamp")
+        & F.array_contains(phones.agg(F.collect_set("phone_number")).scalar(), F.col("store_phone"))
+        & (F.array_size("items") > 0)
+        & F.forall("items", is_modest)
+        & (F.size(unknown_names) == 0)
+    )
+
+
 def _usable_lines(parsed: DataFrame, menu_items: DataFrame) -> DataFrame:
     """The documents' lines that name a menu item and have a quantity and a price."""
     items = _smallest_ids(menu_items, "item_id", "name").toDF("item_name", "item_id")
@@ -158,8 +182,8 @@ def _check_documents(parsed: DataFrame, lines: DataFrame, database: Database) ->
         "email",
         "array_size(items) AS _lines",
     )
-    headers = lookup(headers, _smallest_ids(customers, "customer_id", "email"), "email", "left")
-    headers = lookup(headers, stores, "phone_number", "left").drop("email", "phone_number")
+    matched = lookup(headers, _smallest_ids(customers, "customer_id", "email"), "email", "left")
+    matched = lookup(matched, stores, "phone_number", "left", base=headers)
     sums = lines.groupBy("document_id").agg(
         F.count("*").alias("_good_lines"), sum_line_amounts().alias("line_total")
     )
@@ -170,7 +194,8 @@ def _check_documents(parsed: DataFrame, lines: DataFrame, database: Database) ->
         Rule("items", "invalid", F.expr("coalesce(_good_lines, 0) < _lines")),
         integrity.fits("line_total", MONEY),
     ]
-    return integrity.with_reasons(headers.join(sums, "document_id", "left"), rules)
+    totalled = matched.drop("email", "phone_number").join(sums, "document_id", "left")
+    return integrity.with_reasons(totalled, rules)
 
 
 def _smallest_ids(rows: DataFrame, id_column: str, by: str) -> DataFrame:

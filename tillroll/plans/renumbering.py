@@ -11,7 +11,7 @@ from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup
 from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, Table
 from tillroll.session import run_together
-from tillroll.sources.database import Database, TrialDatabase, WorkingCopy
+from tillroll.sources.database import Change, Database, TrialDatabase, WorkingCopy
 from tillroll.sources.tables import Source, read
 
 
@@ -63,14 +63,17 @@ def merge_accounts(database: Database, groups: DataFrame) -> DataFrame:
     approved. The accounts that went are returned, and filed under ``merged_accounts``.
     """
     leaving = groups.where("customer_id != group_id").select("customer_id", "group_id")
-    merged = database.file_report("merged_accounts", leaving)
-    orders = lookup(database[ORDERS], merged, "customer_id", "left")
-    database.keep_only(
-        {
-            ORDERS: orders.withColumn("customer_id", F.coalesce("group_id", "customer_id")),
-            CUSTOMERS: database[CUSTOMERS].join(merged, "customer_id", "anti"),
-        }
-    )
+    merged = database.file_report(CUSTOMERS, "merged_accounts", leaving)
+    ids = merged.select("customer_id")
+
+    def hand_over(orders: DataFrame) -> DataFrame:
+        found = lookup(orders, merged, "customer_id", "left")
+        return found.withColumn("customer_id", F.coalesce("group_id", "customer_id"))
+
+    def close(accounts: DataFrame) -> DataFrame:
+        return accounts.join(ids, "customer_id", "anti")
+
+    database.delete({ORDERS: Change([ids], hand_over), CUSTOMERS: Change([ids], close)})
     return merged
 
 

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import TRIAL_LOAD_TIME
 from tillroll.functions.text import cut_phone
-from tillroll.operators.integrity import Rule, bad_rows, good_rows, row_rules, with_reasons
+from tillroll.operators.integrity import (
+    Rule,
+    bad_rows,
+    claim_rules,
+    good_rows,
+    row_rules,
+    split_batches,
+    with_reasons,
+)
 from tillroll.operators.skew import lookup, narrow_to
 from tillroll.operators.updates import update_by_key
 from tillroll.operators.versions import each_once, latest
 from tillroll.plans.appending import complete_rows
 from tillroll.schema import CUSTOMERS, NEW_CUSTOMERS
 from tillroll.session import run_together
-from tillroll.sources.database import Database, WorkingCopy
+from tillroll.sources.database import Change, Database, WorkingCopy
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
@@ -39,24 +48,13 @@ def append_signups(database: Database, signups: DataFrame, load_time: datetime)
     with a smaller ``row_id``. Rejected batches are filed under ``rejected_signups``.
     """
     rows = materialize(each_once(_with_cut_phone(signups)))
-    flagged, rules = rows, row_rules(rows, NEW_CUSTOMERS)
-    for column in ("email", "phone_number"):
-        stored = narrow_to(database[CUSTOMERS].select(column), rows, column)
-        claims = rows.select(column, "row_id").unionByName(stored, allowMissingColumns=True)
-        # A stored customer has no row id, and leaves the value to no sign-up at all.
-        holder = F.expr("if(every(row_id IS NOT NULL), min(row_id), NULL)").alias(f"_{column}_row")
-        flagged = lookup(flagged, claims.groupBy(column).agg(holder), column, "left")
-        taken = F.expr(f"{column} IS NOT NULL AND NOT _{column}_row <=> row_id")
-        rules.append(Rule(column, "taken", taken))
-    checked = materialize(with_reasons(flagged, rules).select(*rows.columns, "reasons"))
-
-    spoiled = bad_rows(checked).select("batch_id").distinct()
-    accepted = lookup(checked, spoiled, "batch_id", "anti").select(*rows.columns)
-    rejected = lookup(checked, spoiled, "batch_id", "semi").fillna("batch_id:rejected", "reasons")
+    flagged, taken = claim_rules(rows, rows, [["email"], ["phone_number"]], database[CUSTOMERS])
+    checked = with_reasons(flagged, [*row_rules(rows, NEW_CUSTOMERS), *taken])
+    accepted, rejected = split_batches(materialize(checked.select(*rows.columns, "reasons")))
     inserted, rejected = run_together(
         database.spark,
         lambda: complete_rows(database, CUSTOMERS, accepted, ["row_id"], load_time),
-        lambda: database.file_report("rejected_signups", rejected.select(*checked.columns)),
+        lambda: database.file_report(CUSTOMERS, "rejected_signups", rejected),
     )
     database.insert({CUSTOMERS: inserted})
     return SignupResult(inserted, rejected)
@@ -96,11 +94,12 @@ def merge_signups(database: Database, signups: DataFrame, load_time: datetime) -
     inserted, rejected = run_together(
         database.spark,
         lambda: complete_rows(database, CUSTOMERS, newcomers, ["row_id"], load_time),
-        lambda: database.file_report("rejected_signups", rejected),
+        lambda: database.file_report(CUSTOMERS, "rejected_signups", rejected),
     )
     if not accepted.isEmpty():
-        updated = update_by_key(customers, accepted.select("email", *_DETAILS), "email")
-        database.replace({CUSTOMERS: updated.union(inserted.select(*CUSTOMERS.columns))})
+        update = partial(update_by_key, updates=accepted.select("email", *_DETAILS), key="email")
+        database.update({CUSTOMERS: Change([accepted.select("email")], update)})
+        database.insert({CUSTOMERS: inserted})
     return SignupResult(inserted, rejected)
 
 

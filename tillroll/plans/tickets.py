@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_amount, sum_line_amounts, to_money
 from tillroll.operators import integrity
 from tillroll.operators.integrity import Rule, bad_rows, good_rows, with_reasons
-from tillroll.operators.skew import flag_matches, lookup
+from tillroll.operators.skew import flag_matches, lookup, narrow_to
 from tillroll.operators.updates import snapshot_prices
 from tillroll.operators.versions import each_once, latest
 from tillroll.plans.appending import OrderJournal
 from tillroll.schema import INT, MENU_ITEMS, MONEY, NEW_ORDER_ITEMS, NEW_ORDERS, ORDER_ITEMS, ORDERS
 from tillroll.session import run_for_each, run_together
 from tillroll.sources.database import Database, WorkingCopy
+from tillroll.sources.outbox import Target, publish
 from tillroll.sources.scratch import materialize
-from tillroll.sources.shelf import Shelf, Target
 from tillroll.sources.tables import Source, read
 
 
 @dataclass(frozen=True)
 class TicketLoad:
-    """The ``order_id`` of each ticket loaded so far, and this run's refused headers and lines."""
+    """The ``order_id`` of each ticket loaded so far, and what this run accepted and refused."""
 
     loaded: DataFrame
+    accepted_headers: DataFrame
     refused_headers: DataFrame
     refused_lines: DataFrame
 
@@ -53,24 +54,27 @@ def store_priced_lines(lines: DataFrame, menu_items: DataFrame, target: Target =
     priced = good_rows(checked).select(
         "ticket_id", "line_no", "item_id", F.col("quantity").cast(INT), "unit_price"
     )
-    with Shelf(lines.sparkSession, target).publish() as edition:
-        edition.write_all(
+    with publish(lines.sparkSession, target) as outbox:
+        outbox.write_all(
             {
                 "priced_lines": priced.withColumn("line_amount", line_amount()),
                 "unpriced_lines": bad_rows(checked),
             }
         )
-    return edition.read("priced_lines")
+    return outbox.read("priced_lines")
 
 
 def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> TicketLoad:
     """Append the latest version of each sound ticket as an order with lines at menu prices.
 
     The total is computed from the lines; the till's amount is ignored. A ticket with any fault is
-    filed whole under ``refused_ticket_headers`` and ``refused_ticket_lines``. A ticket that an
-    earlier run loaded is skipped, so the job can be restarted or rerun on a growing feed.
+    filed whole under ``refused_ticket_headers`` and ``refused_ticket_lines``.
+
+    The job can be restarted or rerun on a growing feed. A ticket that an earlier run loaded is
+    skipped. If it has gained or changed a row since, its order stays as it is and the ticket is
+    filed as ``changed_after_load``, because the order may have been corrected or deleted meanwhile.
     """
-    spark = database.spark
+    spark, journal = database.spark, OrderJournal(database, "ticket_id")
     headers, lines = run_together(
         spark,
         lambda: materialize(latest(headers.where(F.isnotnull("ticket_id")), NEW_ORDERS.key)),
@@ -79,6 +83,7 @@ def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> Ti
     sums = lines.groupBy("ticket_id").agg(
         F.count("reasons").alias("_bad_lines"),
         sum_line_amounts(F.when(F.isnull("reasons"), F.col("quantity"))).alias("line_total"),
+        F.bit_xor(F.xxhash64("row_id")).alias("_line_versions"),
     )
     flagged, unknown = integrity.parent_rules(headers, NEW_ORDERS.foreign_keys, database)
     rules = [
@@ -88,18 +93,24 @@ def load_tickets(database: Database, headers: DataFrame, lines: DataFrame) -> Ti
         Rule("lines", "invalid", F.col("_bad_lines") > 0),
         integrity.fits("line_total", MONEY),
     ]
-    checked = materialize(with_reasons(flagged.join(sums, "ticket_id", "left"), rules))
+    version = F.xxhash64("row_id", "_line_versions")
+    flagged = flagged.join(sums, "ticket_id", "left").withColumn("version", version)
+    if (admitted := journal.admitted()) is not None:
+        earlier = admitted.selectExpr("ticket_id", "version AS _loaded_version")
+        flagged = flagged.join(narrow_to(earlier, headers, "ticket_id"), "ticket_id", "left")
+        rules.append(Rule("ticket_id", "changed_after_load", F.expr("version != _loaded_version")))
+    checked = materialize(with_reasons(flagged, rules))
     accepted = good_rows(checked).withColumn("total_amount", to_money("line_total"))
     refused_lines = lookup(lines, accepted.select("ticket_id"), "ticket_id", "anti")
     refused_lines = refused_lines.fillna("ticket_id:refused", "reasons")
 
     loaded, *refused = run_together(
         spark,
-        lambda: OrderJournal(database).append(accepted, good_rows(lines), "ticket_id"),
-        lambda: database.file_report("refused_ticket_headers", bad_rows(checked)),
-        lambda: database.file_report("refused_ticket_lines", refused_lines),
+        lambda: journal.append(accepted, good_rows(lines), "version"),
+        lambda: database.file_report(ORDERS, "refused_ticket_headers", bad_rows(checked)),
+        lambda: database.file_report(ORDERS, "refused_ticket_lines", refused_lines),
     )
-    return TicketLoad(loaded, *refused)
+    return TicketLoad(loaded.select("ticket_id", "order_id"), accepted, *refused)
 
 
 def load_new_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,7 +146,7 @@ def validate_order_batches(spark: SparkSession, source: Source, target: Target =
     in_batch = ["batch_id", "ticket_id"]
     flagged, unknown = integrity.parent_rules(headers, NEW_ORDERS.foreign_keys, parents)
     repeated = integrity.repeated_values(headers, in_batch)
-    flagged = materialize(flag_matches(flagged, repeated, in_batch, "_repeated"))
+    flagged = materialize(flag_matches(flagged, repeated, in_batch, "_repeated", base=headers))
     faults = {
         "null_rows": integrity.required_rules(NEW_ORDERS),
         "repeated_rows": [Rule("ticket_id", "repeated", F.col("_repeated"))],
@@ -147,15 +158,13 @@ def validate_order_batches(spark: SparkSession, source: Source, target: Target =
         *(F.count(integrity.reasons(rules)).alias(name) for name, rules in faults.items()),
     )
     checked = with_reasons(flagged, [rule for rules in faults.values() for rule in rules])
-    spoiled = bad_rows(checked).select("batch_id").distinct()
-    accepted = lookup(headers, spoiled, "batch_id", "anti")
-    rejected = lookup(checked, spoiled, "batch_id", "semi")
-    with Shelf(spark, target).publish() as edition:
-        edition.write_all(
+    accepted, rejected = integrity.split_batches(checked)
+    with publish(spark, target) as outbox:
+        outbox.write_all(
             {
                 "decisions": counts.withColumn("accepted", F.greatest(*faults) == 0),
                 "accepted": accepted.withColumn("total_amount", to_money("total_amount")),
-                "rejected": rejected.fillna("batch_id:rejected", "reasons"),
+                "rejected": rejected,
             }
         )
-    return edition.read("decisions")
+    return outbox.read("decisions")

@@ -22,7 +22,10 @@ from tillroll.models import anomalies, forecast, recommendations, retention, seg
 from tillroll.plans import (
     corrections,
     deletes,
+    erasure,
     exports,
+    inserts,
+    intake,
     layout,
     lifecycle,
     loading,
@@ -79,13 +82,13 @@ REPORTS = (
     stores.top_customers_per_store,
     stores.store_hour_profile,
     rush.store_peak_rush,
+    anomalies.unusual_order_scores,
     deletes.blocked_deletes,
     migration.document_lines_with_defaults,
 )
 
-# These learn from the orders.
+# These learn from the orders, and take a folder for their figures as a third argument.
 MODELS = (
-    anomalies.unusual_order_scores,
     forecast.forecast_store_orders,
     recommendations.recommend_menu_items,
     retention.predict_customer_return,
@@ -112,8 +115,12 @@ TRIAL_RUNS = (
     deletes.delete_customers_keep_orders,
     deletes.delete_menu_items,
     deletes.apply_delete_requests,
+    erasure.erase_customer_data,
     exports.sample_consistent_subset,
+    inserts.bulk_append,
+    intake.take_in_feeds,
     layout.write_clustered_facts,
+    layout.write_lookup_tables,
     lifecycle.deploy_schema,
     lifecycle.reset_database,
     lifecycle.truncate_with_dependents,
@@ -126,6 +133,7 @@ TRIAL_RUNS = (
     signups.append_customer_batches,
     signups.upsert_customers,
     tickets.load_new_orders,
+    transfer.deploy_sql_schema,
     transfer.sql_database_round_trip,
 )
 

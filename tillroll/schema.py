@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DecimalType,
     IntegerType,
@@ -50,7 +51,10 @@ class OnDelete(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its rules. ``stored_as`` is the narrower type that a feed value has to fit."""
+    """A column and its rules. ``stored_as`` is the narrower type that a feed value has to fit.
+
+    In a SQL database, an ``indexed`` column leads an index.
+    """
 
     name: str
     type: DataType
@@ -59,6 +63,7 @@ class Field:
     unique: bool = False
     default: int | Default | None = None
     stored_as: DataType | None = None
+    indexed: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,13 +77,17 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
-    """A table or feed. ``exported_as`` is its name in a data folder, where that differs."""
+    """A table or feed. ``exported_as`` is its name in a data folder, where that differs.
+
+    Its rows are stored in ranges of its first key column, or else of ``stored_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     exported_as: str | None = None
+    stored_by: str | None = None
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -87,6 +96,10 @@ class Table:
     def file_name(self) -> str:
         return self.exported_as or self.name
 
+    @property
+    def range_key(self) -> str:
+        return self.stored_by or self.key[0]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -178,9 +191,9 @@ ORDERS = Table(
     "orders",
     (
         Field("order_id", BIGINT),
-        Field("customer_id", BIGINT, required=False),
-        Field("store_id", BIGINT),
-        Field("order_timestamp", TIME, default=Default.LOAD_TIME),
+        Field("customer_id", BIGINT, required=False, indexed=True),
+        Field("store_id", BIGINT, indexed=True),
+        Field("order_timestamp", TIME, default=Default.LOAD_TIME, indexed=True),
         Field("total_amount", MONEY),
     ),
     key=("order_id",),
@@ -195,8 +208,8 @@ ORDER_ITEMS = Table(
     "order_items",
     (
         Field("order_item_id", BIGINT),
-        Field("order_id", BIGINT),
-        Field("item_id", BIGINT),
+        Field("order_id", BIGINT, indexed=True),
+        Field("item_id", BIGINT, indexed=True),
         Field("quantity", INT, default=1),
         Field("unit_price", MONEY),
     ),
@@ -205,6 +218,7 @@ ORDER_ITEMS = Table(
         ForeignKey("order_id", ORDERS, OnDelete.CASCADE),
         ForeignKey("item_id", MENU_ITEMS, OnDelete.RESTRICT),
     ),
+    stored_by="order_id",
 )
 
 # Every table stands after its parents.
@@ -282,7 +296,31 @@ ORDER_DOCUMENTS = Table(
     key=("document_id",),
 )
 
-FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS, CHANGE_REQUESTS, ORDER_DOCUMENTS)
+
+def _optional(data_type: DataType, names: str) -> list[Field]:
+    return [Field(name, data_type, required=False) for name in names.split()]
+
+
+# One row for any table. It fills that table's columns, except its id and those it lists as omitted.
+INSERT_ROWS = Table(
+    "insert_rows",
+    (
+        _ROW_ID,
+        _BATCH_ID,
+        Field("table_name", TEXT),
+        Field("omitted_columns", ArrayType(TEXT), required=False),
+        *_optional(BIGINT, "store_id customer_id ingredient_id item_id order_id"),
+        *_optional(TEXT, "address city first_name last_name email phone_number"),
+        *_optional(TEXT, "name unit category size"),
+        *_optional(RAW_AMOUNT, "stock_quantity price quantity_required total_amount"),
+        *_optional(BIGINT, "quantity"),
+        *_optional(RAW_AMOUNT, "unit_price"),
+        *_optional(TIME, "opened_at created_at order_timestamp"),
+    ),
+    key=("row_id",),
+)
+
+FEEDS = (NEW_CUSTOMERS, NEW_ORDERS, NEW_ORDER_ITEMS, CHANGE_REQUESTS, ORDER_DOCUMENTS, INSERT_ROWS)
 
 
 def children_of(parent: Table) -> list[tuple[Table, ForeignKey]]:

@@ -1,33 +1,58 @@
 """The order database as Parquet tables in Spark's catalog.
 
-Parquet has no ``UPDATE`` or ``DELETE``, so a changed table is written to a new folder and the
-catalog is then pointed at it. Until that moment readers see the old rows, and a failed job leaves
-them as they were. Earlier versions stay on disk. One job at a time may write to a database.
+Parquet has no ``UPDATE`` or ``DELETE``, so each table is partitioned into ranges of ids, and a change
+overwrites only the ranges that hold a changed row. Spark swaps a partition once its new files are
+complete, so a failed job leaves the old rows as they were, and a finished one leaves none behind.
+
+What jobs keep about a table, such as refused rows, lies in side tables named after it, which go when
+it is emptied or dropped. One job at a time may write to a database.
 """
 
 from __future__ import annotations
 
 import atexit
-import json
+import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.errors import TargetInUseError
+from tillroll.errors import NotPublishedError, TargetInUseError
+from tillroll.functions.ranges import range_start
+from tillroll.operators import union_all
 from tillroll.operators.ordering import next_id
+from tillroll.operators.skew import estimated_bytes, lookup
 from tillroll.schema import TABLES, Table, load_waves, with_dependents
 from tillroll.session import run_for_each
-from tillroll.sources.files import Location
-from tillroll.sources.scratch import scratch_path, write_and_reopen
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.tables import Source, read
 
+# About so many rows make one range, which is the least that a change rewrites.
+RANGE_ROWS_SETTING = "spark.tillroll.table.rangeRows"
+_DEFAULT_RANGE_ROWS = 200_000_000
+# The partition column holds the first id of a row's range. Readers of a ``Database`` don't see it.
+_RANGE = "id_range"
+_FIRST_RANGE = -(2**63)
 _NOTE = "tillroll."
 
 
+@dataclass(frozen=True)
+class Change:
+    """``apply`` turns some of a table's rows into what they should become.
+
+    It may alter or leave out only rows that match one of ``keys`` in all of that frame's columns,
+    and no row's ``Table.range_key``.
+    """
+
+    keys: Sequence[DataFrame]
+    apply: Callable[[DataFrame], DataFrame]
+
+
 class Database:
     """A catalog database. ``database[ORDERS]`` reads a table.
 
@@ -46,17 +71,12 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}`{clause}")
         return self
 
-    @cached_property
-    def location(self) -> str:
-        """The database's folder."""
-        return self.spark.catalog.getDatabase(self.name).locationUri
-
     def qualified(self, table_name: str) -> str:
         """A table's full name, for use in SQL."""
         return f"`{self.name}`.`{table_name}`"
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.spark.table(self.qualified(table.name))
+        return self._with_ranges(table).drop(_RANGE)
 
     def refresh(self, table: Table) -> None:
         """Make the next read see what other applications have done to the table."""
@@ -73,12 +93,7 @@ class Database:
         if present := sorted({table.name for table in tables} & set(self.table_names())):
             raise TargetInUseError(f"{self.name} already has {', '.join(present)}")
         for table in tables:
-            name = self.qualified(table.name)
-            self.spark.catalog.createTable(name, source="parquet", schema=table.schema)
-            # Rows left in the default folder would keep the table from being created again.
-            folder = f"{self._versions(table)}/{_run_name()}"
-            Location(self.spark, folder).make_folder()
-            self._point_at(table, folder)
+            self._create(table.name, table.schema, f"{_RANGE} bigint")
 
     def prepare_empty(self, tables: Iterable[Table] = TABLES) -> None:
         """Create those of ``tables`` that are missing, and fail if one of the others has rows."""
@@ -99,89 +114,185 @@ class Database:
         """Append rows to tables, parents first."""
 
         def append(table: Table) -> None:
-            rows[table].to(table.schema).write.insertInto(self.qualified(table.name))
+            added = rows[table].to(table.schema)
+            self._write(table, added, self._ranges_for(table, added), "INTO")
 
         for wave in load_waves(rows):
             run_for_each(self.spark, append, wave)
 
-    def replace(self, rows: Mapping[Table, DataFrame]) -> None:
-        """Give tables new contents, which may be computed from the present ones.
+    def update(self, changes: Mapping[Table, Change]) -> None:
+        """Rewrite the ranges that ``changes`` reach. The files of all other ranges stay.
 
-        All contents are written before the first table is switched. Children are switched first,
-        so that no reader finds a child whose parent was deleted.
+        Nothing is swapped before all new rows have been computed. Children are swapped first, so
+        that no reader finds a child whose parent was deleted.
         """
+        found = run_for_each(self.spark, lambda table: self._reached(table, changes[table]), changes)
+        tables = [table for table in reversed(_parents_first(changes)) if found[table]]
 
-        def write(table: Table) -> str:
-            folder = f"{self._versions(table)}/{_run_name()}"
-            rows[table].to(table.schema).write.parquet(folder)
-            return folder
+        def changed(table: Table) -> DataFrame:
+            reached = self._with_ranges(table).where(F.col(_RANGE).isin(found[table])).drop(_RANGE)
+            rows = changes[table].apply(reached).to(table.schema)
+            return rows if table is tables[0] else materialize(rows)
 
-        folders = run_for_each(self.spark, write, rows)
-        for table in reversed(_parents_first(folders)):
-            self._point_at(table, folders[table])
+        for table, rows in run_for_each(self.spark, changed, tables).items():
+            self._overwrite(table, rows, found[table])
 
-    def keep_only(self, rows: Mapping[Table, DataFrame]) -> None:
-        """``replace`` for deletes. The ids that go are never handed out again.
+    def delete(self, changes: Mapping[Table, Change]) -> None:
+        """``update`` for changes that leave rows out. Their ids are never handed out again.
 
         Otherwise a request that is sent twice could delete a newcomer with the same id.
         """
-        for table, first_free in run_for_each(self.spark, self.next_id, rows).items():
+        for table, first_free in run_for_each(self.spark, self.next_id, changes).items():
             if first_free is not None:
                 self.set_note(table, "next_id", str(first_free))
-        self.replace(rows)
-
-    def unused_versions(self, table: Table) -> list[str]:
-        """The folders of a table's earlier or failed versions, oldest first.
-
-        They still hold deleted rows. It is for the operator to expire them, when no job runs.
-        """
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table.name)} AS JSON")
-        current = json.loads(described.collect()[0][0])["location"]
-        names = sorted(Location(self.spark, self._versions(table)).names())
-        return [f"{self._versions(table)}/{name}" for name in names if not current.endswith(name)]
+        self.update(changes)
 
     def truncate(self, tables: Iterable[Table] = TABLES) -> list[Table]:
         """Empty ``tables`` and all that depend on them, children first, and say which these are.
 
-        The schemas stay, the ids start at 1 again and the notes go. Delete rules don't apply.
+        The schemas stay and the ids start at 1 again. Notes and side tables go. Delete rules
+        don't apply.
         """
         emptied = with_dependents(tables)
         for table in reversed(emptied):
-            self.spark.sql(f"TRUNCATE TABLE {self.qualified(table.name)}")
+            self._drop_ranges(table, self._ranges(table))
             for key in self.notes(table):
-                self._alter(table, f"UNSET TBLPROPERTIES ({_literal(_NOTE + key)})")
+                self.set_note(table, key, None)
+        self._drop_side_tables(emptied)
         return emptied
 
     def drop_tables(self) -> None:
-        """Drop those of the seven tables that exist, children first, and nothing else."""
+        """Drop those of the seven tables that exist, children first, with their side tables."""
+        self._drop_side_tables(TABLES)
         for table in reversed(TABLES):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
+            self._drop(table.name)
 
     def notes(self, table: Table) -> dict[str, str]:
         """What jobs have noted about a table's rows for their next run."""
         listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table.name)}").collect()
         return {key.removeprefix(_NOTE): value for key, value in listed if key.startswith(_NOTE)}
 
-    def set_note(self, table: Table, key: str, value: str) -> None:
-        """Keep ``value`` in the catalog until the table is emptied."""
-        self._alter(table, f"SET TBLPROPERTIES ({_literal(_NOTE + key)} = {_literal(value)})")
+    def set_note(self, table: Table, key: str, value: str | None) -> None:
+        """Keep ``value`` in the catalog until the table is emptied; None takes the note away."""
+        name = _literal(_NOTE + key)
+        if value is None:
+            self._alter(table, f"UNSET TBLPROPERTIES IF EXISTS ({name})")
+        else:
+            self._alter(table, f"SET TBLPROPERTIES ({name} = {_literal(value)})")
+
+    def write_beside(self, table: Table, name: str, run: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the partition ``run`` of a side table of ``table``, and return them."""
+        side_name = _side_name(table, name)
+        self._create(side_name, rows.schema, "run string")
+        self._insert("OVERWRITE", side_name, f"run = {_literal(run)}", rows)
+        return self.spark.table(self.qualified(side_name)).where(F.col("run") == run).drop("run")
+
+    def read_beside(self, table: Table, name: str) -> DataFrame | None:
+        """All partitions of a side table of ``table``; None if there is no such table."""
+        side_name = self.qualified(_side_name(table, name))
+        if not self.spark.catalog.tableExists(side_name):
+            return None
+        return _with_true_size(self.spark.table(side_name), "run")
 
-    def file_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep one run's findings, such as rejected rows, beside the tables, and return them."""
-        return write_and_reopen(rows, f"{self.location}/job-reports/{name}/run={_run_name()}")
+    def drop_beside(self, table: Table, name: str) -> None:
+        """Drop a side table of ``table`` if it exists."""
+        self._drop(_side_name(table, name))
+
+    def file_report(self, table: Table, name: str, rows: DataFrame) -> DataFrame:
+        """Keep one run's findings about ``table``, such as rejected rows, and return them."""
+        run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        return self.write_beside(table, name, run, rows)
 
     def reports(self, name: str) -> DataFrame:
         """The findings of all runs under ``name``; the column ``run`` sorts them by time."""
-        return self.spark.read.parquet(f"{self.location}/job-reports/{name}")
+        listed = self.table_names()
+        for table in TABLES:
+            if _side_name(table, name) in listed:
+                return self.read_beside(table, name)
+        raise NotPublishedError(f"no job has filed a report named {name} in {self.name}")
 
-    def _alter(self, table: Table, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} {change}")
+    def _with_ranges(self, table: Table) -> DataFrame:
+        rows = self.spark.table(self.qualified(table.name))
+        return _with_true_size(rows, _RANGE) if _RANGE in rows.columns else rows
+
+    def _ranges(self, table: Table) -> list[int]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").collect()
+        return sorted(int(name.partition("=")[2]) for (name,) in listed)
+
+    def _ranges_for(self, table: Table, added: DataFrame) -> list[int]:
+        """The table's ranges, and new ones for those ``added`` ids that would overfill the last.
 
-    def _point_at(self, table: Table, folder: str) -> None:
-        self._alter(table, f"SET LOCATION {_literal(folder)}")
+        New ranges follow the ids' quantiles, so they are even whatever gaps the ids have.
+        """
+        starts, key = sorted({_FIRST_RANGE, *self._ranges(table)}), F.col(table.range_key)
+        most_rows = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
+        last = self._with_ranges(table).where(F.col(_RANGE) == starts[-1])
+        # A row takes more than a byte, so rows that take few bytes need not be counted.
+        if estimated_bytes(last) + estimated_bytes(added) <= most_rows:
+            return starts
+        held, highest = last.agg(F.count("*"), F.max(key)).first()
+        beyond = added.where(key > (starts[-1] if highest is None else highest))
+        count, room = beyond.count(), max(most_rows - held, 0)
+        if shares := [first / count for first in range(room, count, most_rows)]:
+            accuracy = 100 * math.ceil(count / most_rows)
+            starts += beyond.agg(F.percentile_approx(key, shares, accuracy)).first()[0]
+        return sorted(set(starts))
+
+    def _reached(self, table: Table, change: Change) -> list[int]:
+        """The ranges in which ``change`` may alter a row. Only its key columns are read."""
+        if len(ranges := self._ranges(table)) < 2:
+            return ranges
+        stored = self._with_ranges(table)
+        matching = union_all(
+            lookup(stored.select(*keys.columns, _RANGE), keys, keys.columns, "semi").select(_RANGE)
+            for keys in change.keys
+        )
+        return sorted(start for (start,) in matching.distinct().collect())
+
+    def _overwrite(self, table: Table, rows: DataFrame, starts: Sequence[int]) -> None:
+        """Spark overwrites only the partitions that get rows, so the emptied ones are dropped."""
+        own_ranges = rows.select(range_start(table.range_key, starts)).distinct()
+        filled = {start for (start,) in own_ranges.collect()}
+        self._write(table, rows, starts, "OVERWRITE")
+        self._drop_ranges(table, [start for start in starts if start not in filled])
+
+    def _write(self, table: Table, rows: DataFrame, starts: Sequence[int], mode: str) -> None:
+        ranged = rows.withColumn(_RANGE, range_start(table.range_key, starts))
+        if len(starts) > 1:
+            # Otherwise every task might write a file into every range.
+            self._insert(mode, table.name, _RANGE, ranged.hint("rebalance", _RANGE))
+        elif mode == "OVERWRITE":
+            # A partition that is named outright would be cleared before its new rows are written.
+            self._insert(mode, table.name, _RANGE, ranged)
+        else:
+            self._insert(mode, table.name, f"{_RANGE} = {starts[0]}", rows)
+
+    def _create(self, name: str, columns: StructType, partition_column: str) -> None:
+        declared = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({declared}) USING parquet"
+            f" PARTITIONED BY ({partition_column}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        )
+
+    def _insert(self, mode: str, name: str, partition: str, rows: DataFrame) -> None:
+        target = f"{self.qualified(name)} PARTITION ({partition})"
+        self.spark.sql(f"INSERT {mode} {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
+    def _drop_ranges(self, table: Table, starts: Sequence[int]) -> None:
+        if starts:
+            self._alter(table, "DROP " + ", ".join(f"PARTITION ({_RANGE} = {at})" for at in starts))
+
+    def _drop_side_tables(self, tables: Iterable[Table]) -> None:
+        prefixes = tuple(_side_name(table, "") for table in tables)
+        for name in self.table_names():
+            if name.startswith(prefixes):
+                self._drop(name)
+
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def _versions(self, table: Table) -> str:
-        return f"{self.location}/table-versions/{table.name}"
+    def _alter(self, table: Table, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} {change}")
 
 
 class TrialDatabase(Database):
@@ -222,12 +333,17 @@ class WorkingCopy(TrialDatabase):
         return read(self.spark, self._source, table)
 
 
+def _with_true_size(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Spark takes a partitioned table for endless until a filter makes it list the partitions."""
+    return rows.where(F.isnotnull(partition_column))
+
+
 def _parents_first(tables: Iterable[Table]) -> list[Table]:
     return sorted(tables, key=lambda table: table.depth)
 
 
-def _run_name() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+def _side_name(table: Table, name: str) -> str:
+    return f"tillroll_{table.name}__{name}"
 
 
 def _literal(text: str) -> str:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from decimal import ROUND_DOWN, Context
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
 from tillroll.functions.json_values import json_int, json_money, json_string, json_time
-from tillroll.operators.skew import spread
 
 # The leaves are variants, so that a field of the wrong kind spoils only itself.
 DOCUMENT_FIELDS = """
@@ -26,12 +28,10 @@ CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone_number")
 # before a mark that no body can know. It is one complete value only if that mark comes second.
 _END_MARK = uuid4().hex
 _WRAPPER = ('{"bodies":[', ',{"mark":"' + _END_MARK + '"}]}')
-_WRAPPED = f"struct<bodies: array<struct<{DOCUMENT_FIELDS}, mark: string>>, unparsed: string>"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_WRAPPED = f"struct<bodies: array<struct<{DOCUMENT_FIELDS}, mark: string>>>"
+# Spark reads some numbers through a double, which is only sure to keep so many digits.
+_EXACT_DIGITS = 15
+_INEXACT_NUMBER = rf"[0-9.]{{{_EXACT_DIGITS + 1}}}[eE]|[0-9.]{{38}}"
 
 
 def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
@@ -41,19 +41,17 @@ def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
     ``store_phone``, the ``CUSTOMER_FIELDS`` and ``items``, in which an element that is no object is
     null. An absent time is ``load_time`` and an absent quantity is 1; an explicit null stays null.
     """
-    wrapped = F.concat(F.lit(_WRAPPER[0]), "body", F.lit(_WRAPPER[1]))
-    # The variant parser refuses an object that repeats a key; the other one takes the last value.
-    parsed = F.coalesce(
-        F.try_parse_json(wrapped).try_cast(_WRAPPED),
-        F.from_json(wrapped, _WRAPPED, _STRICT_JSON),
-    )
-    sound = F.isnull("wrapper.unparsed") & (F.get("wrapper.bodies", 1)["mark"] == _END_MARK)
+    # Spark's parser refuses an object that repeats a key. Only such rare bodies go through Python.
+    is_hard = F.isnull("wrapper") | F.col("body").rlike(_INEXACT_NUMBER)
+    second_try = F.when(F.isnull("plain"), F.col("wrapper")).otherwise(_parse(F.col("plain")))
+    sound = F.get("wrapper.bodies", 1)["mark"] == _END_MARK
     document = F.col("document")
     time = document["order_timestamp"]
     return (
-        spread(documents)
         # Filters don't pass a generator, so each body is parsed once whatever the caller adds.
-        .withColumn("wrapper", F.explode_outer(F.array(parsed)))
+        documents.withColumn("wrapper", F.explode_outer(F.array(_parse(F.col("body")))))
+        .withColumn("plain", _restate(F.when(is_hard, F.make_valid_utf8("body"))))
+        .withColumn("wrapper", F.explode_outer(F.array(second_try)))
         .withColumn("document", F.when(sound, F.get("wrapper.bodies", 0)))
         .select(
             *documents.columns,
@@ -77,6 +75,39 @@ def document_lines(parsed: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _parse(body: Column) -> Column:
+    wrapped = F.concat(F.lit(_WRAPPER[0]), body, F.lit(_WRAPPER[1]))
+    return F.try_parse_json(wrapped).try_cast(_WRAPPED)
+
+
+def _restate(body: Column) -> Column:
+    """The same JSON with the last value of a repeated key, and no digits that a double would alter.
+
+    Cutting digits off, unlike rounding them, never carries a price across half a cent. Text that
+    is no JSON gives null.
+    """
+
+    # Defined here so that it travels with the task, and executors need not have this package.
+    def restate(bodies: pa.Array) -> pa.Array:
+        digits = Context(prec=_EXACT_DIGITS, rounding=ROUND_DOWN, Emax=300, traps=[])
+
+        def cut(number: str) -> float:
+            return float(digits.create_decimal(number))
+
+        def whole(number: str) -> int | float:
+            return int(number) if len(number) <= _EXACT_DIGITS else cut(number)
+
+        def plain(text: str) -> str | None:
+            try:
+                return json.dumps(json.loads(text, parse_float=cut, parse_int=whole), allow_nan=False)
+            except (ValueError, RecursionError):
+                return None
+
+        return pa.array([text and plain(text) for text in bodies.to_pylist()], bodies.type)
+
+    return F.arrow_udf(restate, "string")(body)
+
+
 def _typed_item(item: Column) -> Column:
     absent = item["quantity"].isNull()
     typed = F.struct(

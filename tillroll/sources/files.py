@@ -30,6 +30,15 @@ class Location:
         """The bytes in a folder and below it."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When a file was last written, in milliseconds."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def move_to(self, destination: Location) -> None:
+        """Rename to a path that doesn't exist yet."""
+        if destination.exists() or not self._files.rename(self._path, destination._path):
+            raise FileExistsError(destination._path.toString())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -1,34 +1,29 @@
-"""Publish several datasets to a folder so that they change together or not at all.
+"""Keep a live job's datasets in a folder so that they change together or not at all.
 
 Overwriting a folder shows readers half an output and loses the old one if the job fails. Here every
 write goes to a new subfolder, and a small index file, written last, says which subfolders make up
 the edition. The index with the highest number is the current one::
 
     target/editions/0000000002.json
-    target/sales/0000000001-5be0.../
-    target/sales/0000000002-97c1.../
+    target/sums/0000000001-5be0.../
+    target/sums/0000000002-97c1.../
 """
 
 from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import islice
-from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.errors import NotPublishedError
-from tillroll.session import run_for_each
 from tillroll.sources.files import Location, OwnFolder
-from tillroll.sources.scratch import scratch_path
-
-# A folder to write to. Without one, a job writes to scratch space.
-Target = str | PathLike | None
+from tillroll.sources.outbox import Target, target_folder
 
 
 @dataclass(frozen=True)
@@ -61,32 +56,24 @@ class Edition:
         return list(self._dataset(name).folders.values())
 
     def read(self, name: str, part: slice = slice(None)) -> DataFrame:
-        """A Parquet dataset, or ``part`` of its folders."""
+        """A dataset, or ``part`` of its folders."""
         schema = StructType.fromJson(self._dataset(name).schema)
         return self.spark.read.schema(schema).parquet(*self.folders(name)[part])
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", **options) -> None:
+    def write(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of a dataset."""
         folder = OwnFolder(self.spark, f"{self.root}/{name}", f"{self.number:010d}")
-        rows.write.save(folder.path, file_format, **options)
+        rows.write.parquet(folder.path)
         self.written.append(folder)
         self.datasets[name] = Dataset(rows.schema.jsonValue(), {folder.name: folder.size()})
 
-    def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
-        """Write several Parquet datasets side by side."""
-        run_for_each(self.spark, lambda name: self.write(name, datasets[name]), datasets)
-
     def extend(self, name: str, rows: DataFrame, kept: int | None = None) -> None:
-        """Add ``rows`` to a Parquet dataset, or to just its first ``kept`` folders."""
+        """Add ``rows`` to a dataset, or to just its first ``kept`` folders."""
         earlier = dict(islice(self.datasets[name].folders.items(), kept)) if name in self else {}
         self.write(name, rows)
         added = self.datasets[name]
         self.datasets[name] = Dataset(added.schema, earlier | added.folders)
 
-    def withdraw(self, name: str) -> None:
-        """Leave a dataset out of this edition and the following ones."""
-        del self.datasets[name]
-
     def _dataset(self, name: str) -> Dataset:
         if name not in self:
             raise NotPublishedError(f"nothing named {name} has been published in {self.root}")
@@ -102,7 +89,7 @@ class Shelf:
 
     def __init__(self, spark: SparkSession, target: Target = None, keep: int = 10) -> None:
         self.spark = spark
-        self.root = fspath(target).rstrip("/") if target else scratch_path(spark, "output")
+        self.root = target_folder(spark, target)
         self._own: list[OwnFolder] = []
         self._recent: deque[Edition] = deque(maxlen=keep)
         indexes = Location(spark, f"{self.root}/editions").names()

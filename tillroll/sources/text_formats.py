@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tillroll.sources.shelf import Edition
+from tillroll.sources.outbox import Outbox
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # RFC 4180 quoting. A null is an empty field and empty text is "". Unless the second escape is
@@ -20,9 +20,9 @@ _CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSe
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(edition: Edition, name: str, rows: DataFrame) -> None:
+def write_csv(outbox: Outbox, name: str, rows: DataFrame) -> None:
     """Write ``rows`` as CSV files that each have a header."""
-    edition.write(
+    outbox.write(
         name,
         rows,
         "csv",
@@ -34,19 +34,19 @@ def write_csv(edition: Edition, name: str, rows: DataFrame) -> None:
     )
 
 
-def read_csv(edition: Edition, name: str, schema: str) -> DataFrame:
+def read_csv(outbox: Outbox, name: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote."""
     # The reader stands the null marker in for an unquoted empty field. With a marker that no text
     # equals, the quoted empty field is left alone.
-    reader = edition.spark.read.options(multiLine=True, nullValue=uuid4().hex, **_CSV)
-    return reader.csv(edition.folders(name), schema, mode="FAILFAST")
+    reader = outbox.spark.read.options(multiLine=True, nullValue=uuid4().hex, **_CSV)
+    return reader.csv(outbox.path(name), schema, mode="FAILFAST")
 
 
-def write_json(edition: Edition, name: str, rows: DataFrame) -> None:
+def write_json(outbox: Outbox, name: str, rows: DataFrame) -> None:
     """Write one JSON document per row and line, with its nulls spelled out."""
-    edition.write(name, rows, "json", ignoreNullFields=False, **_TIMES)
+    outbox.write(name, rows, "json", ignoreNullFields=False, **_TIMES)
 
 
-def read_json(edition: Edition, name: str, schema: str) -> DataFrame:
+def read_json(outbox: Outbox, name: str, schema: str) -> DataFrame:
     """Read what ``write_json`` wrote."""
-    return edition.spark.read.json(edition.folders(name), schema, mode="FAILFAST")
+    return outbox.spark.read.json(outbox.path(name), schema, mode="FAILFAST")

@@ -18,8 +18,9 @@ from tillroll.schema import BIGINT, NEW_ORDERS, Table
 from tillroll.session import run_for_each
 from tillroll.sources.database import Database
 from tillroll.sources.files import Location
+from tillroll.sources.outbox import Target
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.shelf import Edition, Shelf, Target
+from tillroll.sources.shelf import Edition, Shelf
 from tillroll.sources.tables import Source, read
 from tillroll.streaming.state import merge_all, sum_table, version_table
 
@@ -119,6 +120,11 @@ class LiveSums(LiveJob):
         """A result to derive from the sums after each delivery, if they aren't the result."""
         return None
 
+    def update_report(self, edition: Edition, contributions: DataFrame) -> None:
+        """Store the report anew, now that a delivery's ``contributions`` are in the sums."""
+        if (report := self.report(self.sums.read(edition))) is not None:
+            edition.write("report", report)
+
     def deliver(self, delivery: DataFrame) -> None:
         if self.shelf.current().number == 0 and (history := self.history()) is not None:
             with self.shelf.publish() as edition:
@@ -137,8 +143,7 @@ class LiveSums(LiveJob):
         ]
         contributions = changes.select(*self.group, *signed)
         merge_all(edition, {self.versions: incoming, self.sums: contributions})
-        if (report := self.report(self.sums.read(edition))) is not None:
-            edition.write("report", report)
+        self.update_report(edition, contributions)
 
     def result(self) -> DataFrame:
         edition = self.shelf.current()

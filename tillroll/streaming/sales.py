@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 from datetime import timedelta
+from os import PathLike
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.business import best_customers
@@ -12,9 +16,11 @@ from tillroll.analytics.stores import daily_sales
 from tillroll.functions.clock import day_of, hour_start, later_than
 from tillroll.functions.money import TOTAL, mean_money, sum_money, to_money
 from tillroll.operators.integrity import any_null
-from tillroll.operators.ordering import assign_keys
 from tillroll.operators.skew import lookup
 from tillroll.schema import BIGINT, CUSTOMERS, INT, MENU_ITEMS, NEW_ORDER_ITEMS, ORDERS, STORES
+from tillroll.sources.database import Database
+from tillroll.sources.files import Location
+from tillroll.sources.shelf import Edition
 from tillroll.sources.tables import Source
 from tillroll.streaming.job import LiveSums
 
@@ -60,6 +66,42 @@ class TopCustomers(LiveSums):
     def report(self, sums: DataFrame) -> DataFrame:
         return best_customers(sums.drop("order_count"), self[CUSTOMERS], 10)
 
+    def update_report(self, edition: Edition, contributions: DataFrame) -> None:
+        """Rank the old leaders with the customers that the delivery touched.
+
+        Nobody else can move up unless a leader's sum falls or the customers table changes. Only
+        then, or if that table isn't made of files, is everyone ranked.
+        """
+        version, contenders = self._customers_version(), None
+        if version is not None and "report" in edition:
+            leaders = edition.read("report").collect()
+            if {leader.customers_version for leader in leaders} == {version}:
+                contenders = self._contenders(edition, contributions, leaders)
+        ranked = self.report(self.sums.read(edition) if contenders is None else contenders)
+        edition.write("report", ranked.withColumn("customers_version", F.lit(version).cast("string")))
+
+    def result(self) -> DataFrame:
+        return super().result().drop("customers_version")
+
+    def _contenders(
+        self, edition: Edition, contributions: DataFrame, leaders: list[Row]
+    ) -> DataFrame | None:
+        """The sums of the leaders and the touched customers; None if a leader has lost ground."""
+        ids = edition.read("report").select(*self.group).union(contributions.select(*self.group))
+        stored = self.sums.stored_for(edition, ids).join(ids, "customer_id", "semi")
+        sums = self.sums.combine(stored)
+        of_leaders = sums.where(F.col("customer_id").isin([row.customer_id for row in leaders]))
+        now = dict(of_leaders.select("customer_id", "lifetime_spend").collect())
+        held = all(now.get(row.customer_id, -math.inf) >= row.lifetime_spend for row in leaders)
+        return sums if held else None
+
+    def _customers_version(self) -> str | None:
+        if not isinstance(self.source, str | PathLike | Database):
+            return None
+        files = sorted(self[CUSTOMERS].inputFiles())
+        stamps = [(file, Location(self.spark, unquote(file)).modified()) for file in files]
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()
+
 
 class PopularItems(LiveSums):
     """Lines and units per menu item, from each line's latest version, ranked by ``place``."""
@@ -75,11 +117,11 @@ class PopularItems(LiveSums):
     def measures(self) -> dict[str, Column]:
         return {"total_quantity_sold": F.col("quantity")}
 
-    def result(self) -> DataFrame:
-        named = self[MENU_ITEMS].select("item_id", "name").join(super().result(), "item_id")
-        fewest_last = named.withColumn("shortfall", -F.col("total_quantity_sold"))
-        ranked = assign_keys(fewest_last, "place", ["shortfall", "item_id"])
-        return ranked.select(*named.columns, F.col("place").cast(INT))
+    def report(self, sums: DataFrame) -> DataFrame:
+        """The ranking sees one row per item, so the menu bounds it."""
+        named = self[MENU_ITEMS].select("item_id", "name").join(sums, "item_id")
+        most_first = Window.orderBy(F.desc("total_quantity_sold"), "item_id")
+        return named.withColumn("place", F.row_number().over(most_first))
 
 
 class HourlyOrders(LiveSums):

@@ -44,8 +44,8 @@ class KeyedTable:
     def stored_for(self, edition: Edition, delivery: DataFrame) -> DataFrame | None:
         """At least the stored rows with the delivery's keys, uncombined; None at the start.
 
-        Tills number their records as they go, so the span of a delivery's keys lets the scan of a
-        large table skip most of its history.
+        A key that leads with a serial number or a date moves on with the feed, so the span of a
+        delivery's keys lets the scan of a large table skip most of its history.
         """
         if self.name not in edition:
             return None
@@ -69,7 +69,7 @@ class KeyedTable:
             kept += 1
         if kept < len(sizes):
             rows = rows.unionByName(edition.read(self.name, slice(kept, None)))
-        edition.extend(self.name, self.combine(rows), kept)
+        edition.extend(self.name, self.combine(rows).sortWithinPartitions(self.key[0]), kept)
 
 
 def merge_all(edition: Edition, rows: Mapping[KeyedTable, DataFrame]) -> None:

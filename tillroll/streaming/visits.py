@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.clock import hour_start, later_than
+from tillroll.functions.clock import day_of, hour_start, later_than
 from tillroll.operators.integrity import any_null
 from tillroll.sources.shelf import Edition
 from tillroll.sources.tables import Source
@@ -46,12 +46,14 @@ def join_visits(spans: DataFrame) -> DataFrame:
 class CustomerVisits(LiveJob):
     """Each customer's visits to each store. A late order can join two stored visits into one."""
 
-    events = distinct_table("events", [*_VISITOR, "order_timestamp"])
+    # The date leads, because Spark hands Parquet no filter on a wall-clock time.
+    events = distinct_table("events", ["order_date", "order_timestamp", *_VISITOR])
     visits = KeyedTable("visits", _VISITOR, join_visits)
 
     def update(self, delivery: DataFrame, edition: Edition) -> None:
-        events = delivery.select(*self.events.key).where(~any_null(self.events.key))
-        spans = self.events.unseen(edition, events, delivery).selectExpr(
+        dated = delivery.withColumn("order_date", day_of("order_timestamp"))
+        events = dated.select(*self.events.key).where(~any_null(self.events.key))
+        spans = self.events.unseen(edition, events, events).selectExpr(
             *_VISITOR,
             "order_timestamp AS visit_start",
             "order_timestamp AS visit_end",

@@ -28,6 +28,7 @@ from tillroll.schema import (
     Table,
 )
 from tillroll.session import run_together
+from tillroll.sources.scratch import materialize
 from tillroll.synthetic import text, words
 
 DEFAULT_SEED = 0
@@ -206,11 +207,12 @@ def invent_dataset(
     customers = invent_customers(spark, sizes.customers, seed, load_time)
     ingredients = invent_ingredients(spark, sizes.ingredients, seed)
     menu_items = invent_menu_items(spark, sizes.menu_items, seed)
-    recipes, orders, invented = run_together(
+    order_ids = _ids(spark, ORDERS, sizes.orders)
+    recipes, orders, lines = run_together(
         spark,
-        lambda: invent_recipes(menu_items, ingredients, seed),
+        lambda: materialize(invent_recipes(menu_items, ingredients, seed)),
         lambda: invent_orders(sizes.orders, customers, stores, seed, load_time),
-        lambda: invent_order_items(_ids(spark, ORDERS, sizes.orders), menu_items, seed),
+        lambda: materialize(invent_order_items(order_ids, menu_items, seed).lines),
     )
     return {
         STORES: stores,
@@ -219,7 +221,7 @@ def invent_dataset(
         MENU_ITEMS: menu_items,
         RECIPES: recipes,
         ORDERS: orders,
-        ORDER_ITEMS: invented.lines,
+        ORDER_ITEMS: lines,
     }
 
 

@@ -36,6 +36,28 @@ def person(seed: int, key: str) -> dict[str, Column]:
     }
 
 
+def disguise(seed: int, key: str) -> dict[str, Column]:
+    """Like ``person``, in forms that neither real people nor ``person`` have.
+
+    Names are runs of syllables, mail goes to a domain of its own, and the phone is the scrambled
+    id in sixteen hexadecimal digits.
+    """
+
+    def name(purpose: str) -> Column:
+        syllables = (_word(seed, f"{purpose} {place}", key, words.SYLLABLES) for place in range(4))
+        return F.initcap(F.concat(*syllables))
+
+    first_name, last_name = name("masked first name"), name("masked last name")
+    mailbox = F.lower(F.concat_ws(".", first_name, last_name, key))
+    scrambled = F.col(key).bitwiseXOR(random_bits(seed, "masked phone"))
+    return {
+        "first_name": first_name,
+        "last_name": last_name,
+        "email": F.concat(mailbox, F.lit("@masked.example")),
+        "phone_number": F.concat(F.lit("+00 "), F.lpad(F.hex(scrambled), 16, "0")),
+    }
+
+
 def street_address(seed: int, key: str) -> Column:
     """An address like ``12 Alder Lane``, which may repeat."""
     return F.concat_ws(
