@@ -18,7 +18,7 @@ from tillroll.models import anomalies, forecast, recommendations, retention, seg
 from tillroll.schema import MENU_ITEMS, ORDER_ITEMS, ORDERS
 from tillroll.sources.tables import read
 
-on_odd_data = pytest.mark.parametrize("data", ["awkward", "tidy", "empty"], indirect=True)
+on_odd_data = pytest.mark.parametrize("data", ["awkward", "tidy", "empty", "skewed"], indirect=True)
 
 
 def split_orders(folder: Path, days: int) -> tuple[list[dict], list[dict], date]:
@@ -41,11 +41,11 @@ def test_forecast_beats_each_stores_mean(spark, large_data):
 
 
 @on_odd_data
-def test_forecast_covers_every_earlier_store_and_held_out_date(spark, data):
+def test_forecast_covers_every_earlier_store_and_held_out_date(session, data):
     earlier, later, start = split_orders(data, 28)
     past = Counter(order["store_id"] for order in earlier)
     actual = Counter((order["store_id"], order["day"]) for order in later)
-    rows = rows_of(forecast.forecast_store_orders(spark, data))
+    rows = rows_of(forecast.forecast_store_orders(session, data))
     days = [start + timedelta(days) for days in range(28)]
     assert [row[:2] for row in rows] == [(store, day) for store in sorted(past) for day in days]
     for store, day, orders, baseline, predicted in rows:
@@ -80,18 +80,43 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, medium_data):
     assert rows.return_probability.mean() == pytest.approx(rows.returned.mean(), abs=0.1)
 
 
+def test_a_short_history_still_ranks_customers_and_is_calibrated(spark, medium_data):
+    _, _, start = split_orders(medium_data, 180)
+    orders = read(spark, medium_data, ORDERS).where(F.col("order_timestamp").cast("date") >= start)
+    figures = retention.backtest_returns(orders).metrics
+    # Ninety days show few customers leaving, which holds any ranking to about two thirds here.
+    assert figures["area_under_roc"] > 0.63
+    assert figures["mean_probability"] == pytest.approx(figures["share_returned"], abs=0.05)
+
+
+@pytest.mark.parametrize(
+    ("model", "name", "first_column"),
+    [
+        (forecast.forecast_store_orders, "forecast", "baseline_squared_error model_squared_error"),
+        (retention.predict_customer_return, "return", "area_under_roc mean_probability share_returned"),
+        (recommendations.recommend_menu_items, "recommendation", "baseline_hits model_hits"),
+        (segments.segment_customers, "segment", "0 1 2 3 4 5"),
+    ],
+)
+def test_a_model_publishes_its_figures(spark, small_data, tmp_path, model, name, first_column):
+    model(spark, small_data, tmp_path)
+    figures = rows_of(spark.read.parquet(str(tmp_path / f"{name}_figures")))
+    assert [str(row[0]) for row in figures] == first_column.split()
+    assert all(value >= 0 for row in figures for value in row[1:])
+
+
 @on_odd_data
-def test_every_earlier_customer_gets_a_return_probability(spark, data):
+def test_every_earlier_customer_gets_a_return_probability(session, data):
     earlier, later, _ = split_orders(data, 90)
     past = Counter(order["customer_id"] for order in earlier if order["customer_id"] is not None)
     returners = {order["customer_id"] for order in later}
-    rows = rows_of(retention.predict_customer_return(spark, data))
+    rows = rows_of(retention.predict_customer_return(session, data))
     assert [row[:3] for row in rows] == [(key, past[key], key in returners) for key in sorted(past)]
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
-@pytest.mark.parametrize("data", ["medium", "awkward", "empty"], indirect=True)
-def test_recommendations_are_untried_and_beat_the_best_sellers(spark, data):
+@pytest.mark.parametrize("data", ["medium", "awkward", "empty", "skewed"], indirect=True)
+def test_recommendations_are_untried_and_beat_the_best_sellers(session, data):
     earlier, later, _ = split_orders(data, 60)
     menu, baskets = {item["item_id"] for item in load(data, MENU_ITEMS)}, defaultdict(set)
     for line in load(data, ORDER_ITEMS):
@@ -105,7 +130,7 @@ def test_recommendations_are_untried_and_beat_the_best_sellers(spark, data):
     buyers = Counter(item for items in tried.values() for item in items)
     best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
 
-    result = recommendations.backtest_recommendations(spark, data)
+    result = recommendations.backtest_recommendations(session, data)
     offers, hits, baseline_hits = defaultdict(set), 0, 0
     for customer, place, item, hit in rows_of(result.rows):
         offers[customer].add(item)
@@ -133,7 +158,7 @@ def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, medium_da
 
 
 @on_odd_data
-def test_segments_report_each_customers_true_shares(spark, data):
+def test_segments_report_each_customers_true_shares(session, data):
     category = {item["item_id"]: item["category"] for item in load(data, MENU_ITEMS)}
     buyer = {order["order_id"]: order["customer_id"] for order in load(data, ORDERS)}
     units = defaultdict(Counter)
@@ -141,7 +166,7 @@ def test_segments_report_each_customers_true_shares(spark, data):
         customer, name = buyer.get(line["order_id"]), category.get(line["item_id"])
         if customer is not None and name in segments.CATEGORIES and line["quantity"] > 0:
             units[customer][name] += line["quantity"]
-    rows = rows_of(segments.segment_customers(spark, data))
+    rows = rows_of(segments.segment_customers(session, data))
     assert [row[0] for row in rows] == sorted(units)
     for customer, *shares, segment in rows:
         bought = units[customer]
@@ -171,7 +196,7 @@ def test_planted_orders_score_highest_for_the_right_reason(spark, tmp_path):
 
 
 @on_odd_data
-def test_every_order_gets_a_finite_score(spark, data):
-    scores = rows_of(anomalies.unusual_order_scores(spark, data), "order_id", "unusual_score")
+def test_every_order_gets_a_finite_score(session, data):
+    scores = rows_of(anomalies.unusual_order_scores(session, data), "order_id", "unusual_score")
     assert [key for key, _ in scores] == sorted(order["order_id"] for order in load(data, ORDERS))
     assert all(0 <= score < math.inf for _, score in scores)

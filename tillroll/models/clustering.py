@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import run_for_each
 from tillroll.sources.scratch import materialize
 
-# With fewer distinct points per cluster, k-means|| may start with too few centres and then fail.
-_POINTS_FOR_PARALLEL_START = 10
 
-
-def with_clusters(rows: DataFrame, label: str, clusters: int, **settings) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, label: str, clusters: int, seed: int, starts: int = 1, **settings
+) -> DataFrame:
     """Replace the vector column ``features`` with ``label``, a cluster's number from 0.
 
     The model is fitted on the distinct vectors, weighted by their rows, and has no more clusters
-    than there are of those. ``settings`` are passed on to Spark's ``KMeans``.
+    than there are of those. It begins from randomly drawn vectors, ``starts`` times side by side,
+    and the tightest result wins. ``settings`` are passed on to Spark's ``KMeans``.
     """
     points = materialize(rows.groupBy("features").count())
-    distinct = points.count()
-    if distinct < 2:
+    k = min(clusters, points.count())
+    if k < 2:
         return rows.drop("features").withColumn(label, F.lit(0))
-    if distinct < _POINTS_FOR_PARALLEL_START * clusters:
-        settings["initMode"] = "random"
-    learner = KMeans(k=min(clusters, distinct), weightCol="count", predictionCol=label, **settings)
-    return learner.fit(points).transform(rows).drop("features")
+
+    def fit(start: int) -> KMeansModel:
+        learner = KMeans(k=k, initMode="random", seed=seed + start, weightCol="count", **settings)
+        return learner.setPredictionCol(label).fit(points)
+
+    models = run_for_each(rows.sparkSession, fit, range(starts)).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(rows).drop("features")

@@ -8,19 +8,31 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillroll.sources.outbox import Target, publish
+from tillroll.sources.tables import summary_rows
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Evaluated:
-    """A model's rows and the figures that say how good they are."""
+    """A model's rows and the figures that say how good they are.
+
+    ``table`` holds the figures if they are more than one number per name.
+    """
 
     model: str
     rows: DataFrame
     metrics: dict
-
-    def reported(self) -> DataFrame:
-        """Log the figures and hand over the rows."""
+    table: DataFrame | None = None
+
+    def reported(self, target: Target) -> DataFrame:
+        """Publish the figures in ``target`` as ``<model>_figures``, and hand over the rows."""
+        spark, table = self.rows.sparkSession, self.table
+        if table is None:
+            table = summary_rows(spark, self.metrics.items(), "figure string, value double")
+        with publish(spark, target) as outbox:
+            outbox.write(f"{self.model}_figures", table.coalesce(1))
         log.info("%s: %s", self.model, self.metrics)
         return self.rows
 

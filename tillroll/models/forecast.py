@@ -11,6 +11,7 @@ from tillroll.analytics.facts import date_span
 from tillroll.analytics.stores import daily_sales
 from tillroll.models.evaluation import Evaluated, holdout_start
 from tillroll.schema import ORDERS
+from tillroll.sources.outbox import Target
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
@@ -51,12 +52,15 @@ def backtest_forecast(orders: DataFrame, horizon: int = 28) -> Evaluated:
         "sum(pow(forecast_orders - actual_orders, 2)) AS model_squared_error",
         "sum(pow(baseline_orders - actual_orders, 2)) AS baseline_squared_error",
     )
-    return Evaluated("store order forecast", forecasts, errors.first().asDict())
+    return Evaluated("forecast", forecasts, errors.first().asDict())
 
 
-def forecast_store_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """Actual, baseline and forecast orders per store for the latest four weeks."""
-    return backtest_forecast(read(spark, source, ORDERS)).reported()
+def forecast_store_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Actual, baseline and forecast orders per store for the latest four weeks.
+
+    ``target`` gets the squared errors of model and baseline as ``forecast_figures``.
+    """
+    return backtest_forecast(read(spark, source, ORDERS)).reported(target)
 
 
 def _orders_per_weight(past: DataFrame, start: date, history_days: int) -> list[float]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +13,10 @@ from tillroll.models.evaluation import Evaluated, holdout_start
 from tillroll.operators.baskets import purchases
 from tillroll.operators.skew import lookup
 from tillroll.schema import MENU_ITEMS, ORDERS
+from tillroll.sources.outbox import Target
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
-# Items are hashed into this many features, which bounds the model whatever the menu's length.
-_FEATURES = 4096
 # A taste's own buyers are topped up with this many average customers, so small tastes lean on all.
 _PRIOR_CUSTOMERS = 10
 
@@ -49,7 +48,7 @@ def backtest_recommendations(
         )
         .where("size(tried) > 0")
     )
-    customers = _with_taste(customers, tastes, seed)
+    customers = _with_taste(customers, menu, tastes, seed)
     rankings = materialize(_rank_menu(customers, tastes))
 
     def untried(ranking: str) -> Column:
@@ -65,18 +64,24 @@ def backtest_recommendations(
     offers = ranked.select("*", each_offer).selectExpr(
         "customer_id", "at + 1 AS place", "item_id", "array_contains(bought_later, item_id) AS hit"
     )
-    return Evaluated("menu recommendations", offers, metrics.first().asDict())
+    return Evaluated("recommendation", offers, metrics.first().asDict())
 
 
-def recommend_menu_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Five untried items per customer, and whether they bought each in the latest 60 days."""
-    return backtest_recommendations(spark, source).reported()
+def recommend_menu_items(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Five untried items per customer, and whether they bought each in the latest 60 days.
+
+    ``target`` gets the hits of model and baseline as ``recommendation_figures``.
+    """
+    return backtest_recommendations(spark, source).reported(target)
 
 
-def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
-    hashed = HashingTF(inputCol="tried", outputCol="features", numFeatures=_FEATURES, binary=True)
-    settings = {"distanceMeasure": "cosine", "initMode": "random", "maxIter": 10, "seed": seed}
-    return materialize(with_clusters(hashed.transform(customers), "taste", tastes, **settings))
+def _with_taste(customers: DataFrame, menu: DataFrame, tastes: int, seed: int) -> DataFrame:
+    """Each item is a feature of its own. Their list is as long as a single centre of the model."""
+    items = [str(item) for (item,) in sorted(menu.distinct().collect())]
+    encoder = CountVectorizerModel.from_vocabulary(items or [""], "names", "features", binary=True)
+    named = customers.withColumn("names", F.col("tried").cast("array<string>"))
+    points, settings = encoder.transform(named).drop("names"), {"distanceMeasure": "cosine"}
+    return materialize(with_clusters(points, "taste", tastes, seed, maxIter=10, **settings))
 
 
 def _rank_menu(customers: DataFrame, tastes: int) -> DataFrame:

@@ -12,11 +12,12 @@ from tillroll.analytics.facts import date_span
 from tillroll.functions.clock import day_of
 from tillroll.models.evaluation import Evaluated, holdout_start
 from tillroll.schema import ORDERS
+from tillroll.sources.outbox import Target
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
-# No feature looks back further than the last of these, so that it means the same in training,
-# which has a shorter history, as in prediction.
+# No feature looks back further than the last of these, or than training can see, so that it means
+# the same there as in prediction.
 _LOOKBACK_DAYS = (30, 90, 180)
 
 
@@ -24,10 +25,14 @@ def backtest_returns(orders: DataFrame, horizon: int = 90) -> Evaluated:
     """Predict who orders on the last ``horizon`` dates, by logistic regression on earlier orders.
 
     The model learns on the same question one horizon earlier: given a customer's orders up to then,
-    did they come back before the held-out dates began?
+    did they come back before the held-out dates began? If the history is too short for that, the
+    question is asked about its later half, and the rate of return is carried over to the horizon.
     """
-    _, last_day = date_span(orders)
-    age = F.date_diff(F.lit(holdout_start(last_day, horizon)), day_of("order_timestamp"))
+    first_day, last_day = date_span(orders)
+    start = holdout_start(last_day, horizon)
+    window = min(max((start - first_day).days // 2, 1), horizon)
+    sight = max((start - first_day).days - window, 1)
+    age = F.date_diff(F.lit(start), day_of("order_timestamp"))
     customers = materialize(
         orders.where(F.isnotnull("customer_id"))
         .select("customer_id", age.alias("age"))
@@ -35,10 +40,10 @@ def backtest_returns(orders: DataFrame, horizon: int = 90) -> Evaluated:
         .agg(
             F.expr("count_if(age > 0)").alias("past_orders"),
             F.expr("any(age <= 0)").alias("returned"),
-            _habits(0).alias("habits"),
-            F.expr(f"any(age > {horizon})").alias("known_earlier"),
-            F.expr(f"double(any(age BETWEEN 1 AND {horizon}))").alias("label"),
-            _habits(horizon).alias("earlier_habits"),
+            _habits(0, sight).alias("habits"),
+            F.expr(f"any(age > {window})").alias("known_earlier"),
+            F.expr(f"double(any(age BETWEEN 1 AND {window}))").alias("label"),
+            _habits(window, sight).alias("earlier_habits"),
         )
         .where("past_orders > 0")
     )
@@ -52,22 +57,28 @@ def backtest_returns(orders: DataFrame, horizon: int = 90) -> Evaluated:
     else:
         # With one outcome or none there is nothing to tell apart; use the rule of succession.
         scored, probability = customers, F.lit((returners + 1) / (count + 2))
+    probability = 1 - (1 - probability) ** (horizon / window)
     predictions = scored.select(
         "customer_id", "past_orders", "returned", probability.alias("return_probability")
     )
-    return Evaluated("customer return", predictions, _quality(predictions))
+    return Evaluated("return", predictions, _quality(predictions))
 
 
-def predict_customer_return(spark: SparkSession, source: Source) -> DataFrame:
-    """Each earlier customer's chance of ordering in the latest 90 days, and whether they did."""
-    return backtest_returns(read(spark, source, ORDERS)).reported()
+def predict_customer_return(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
+    """Each earlier customer's chance of ordering in the latest 90 days, and whether they did.
+
+    ``target`` gets the area under the ROC curve and the calibration as ``return_figures``.
+    """
+    return backtest_returns(read(spark, source, ORDERS)).reported(target)
 
 
-def _habits(days_before: int) -> Column:
+def _habits(days_before: int, sight: int) -> Column:
     """Aggregates order ages to frequency, recency and tenure as of ``days_before`` the holdout."""
-    age, longest = f"(age - {days_before})", _LOOKBACK_DAYS[-1]
+    age, longest = f"(age - {days_before})", min(_LOOKBACK_DAYS[-1], sight)
     measures = [
-        *(f"count_if({age} BETWEEN 1 AND {days})" for days in _LOOKBACK_DAYS),
+        *(f"count_if({age} BETWEEN 1 AND {min(days, sight)})" for days in _LOOKBACK_DAYS),
         f"least(min({age}) FILTER (WHERE {age} > 0), {longest})",
         f"least(max({age}) FILTER (WHERE {age} > 0), {longest})",
     ]

@@ -12,8 +12,9 @@ from tillroll.models.evaluation import Evaluated
 from tillroll.operators.baskets import purchases
 from tillroll.operators.skew import lookup
 from tillroll.schema import MENU_ITEMS
+from tillroll.sources.outbox import Target
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Source, read
+from tillroll.sources.tables import Source, read, summary_rows
 
 CATEGORIES = ("Pizza", "Drink", "Side", "Dessert")
 SHARES = [f"{category.lower()}_share" for category in CATEGORIES]
@@ -34,14 +35,17 @@ def category_shares(spark: SparkSession, source: Source) -> DataFrame:
 def find_segments(shares: DataFrame, segments: int = 6, seed: int = 0) -> Evaluated:
     """Add a k-means ``segment`` to ``category_shares``. The metrics hold the centres and sizes."""
     vectors = materialize(shares).withColumn("features", array_to_vector(F.array(*SHARES)))
-    segmented = with_clusters(vectors, "segment", segments, maxIter=100, tol=2e-3, seed=seed)
-    profiles = segmented.groupBy("segment").agg(
-        F.count("*").alias("size"), F.array(*map(F.avg, SHARES)).alias("centre")
-    )
-    metrics = {row.segment: {"size": row.size, "centre": row.centre} for row in profiles.collect()}
-    return Evaluated("customer segments", segmented, metrics)
+    segmented = with_clusters(vectors, "segment", segments, seed, starts=3, maxIter=100, tol=2e-3)
+    profiles = segmented.groupBy("segment").agg(F.count("*"), *map(F.avg, SHARES)).collect()
+    metrics = {segment: {"size": size, "centre": centre} for segment, size, *centre in profiles}
+    columns = ["segment int", "size bigint", *(f"{share} double" for share in SHARES)]
+    table = summary_rows(shares.sparkSession, profiles, ", ".join(columns))
+    return Evaluated("segment", segmented, metrics, table)
 
 
-def segment_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Each buying customer's category shares and one of six segments."""
-    return find_segments(category_shares(spark, source)).reported()
+def segment_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Each buying customer's category shares and one of six segments.
+
+    ``target`` gets each segment's size and centre as ``segment_figures``.
+    """
+    return find_segments(category_shares(spark, source)).reported(target)
