@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +19,6 @@ def null_safe(*columns: Column | str) -> Column:
     return F.struct(*(value.alias(f"part_{place}") for place, value in enumerate(values)))
 
 
-def constants(values: Iterable[int], element_type: str = "bigint") -> Column:
-    """An array constant. Thousands of elements still make a single node of the plan."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

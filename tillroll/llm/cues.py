@@ -37,7 +37,7 @@ def find_cues(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.n
     chance, precision = (all_inside + 1) / (all_inside + all_outside + 2), inside / (inside + outside)
     surprise = inside * np.log(precision / chance)
     surprise += outside * np.log(np.maximum(1 - precision, 1e-9) / (1 - chance))
-    telling = (precision >= max(_LEAST_PRECISION, chance)) & (surprise > np.log(len(inside) + 1) + 2)
+    telling = (precision >= max(_LEAST_PRECISION, chance)) & (surprise > np.log(len(inside) + 1))
     return inside.index[telling].to_numpy()
 
 

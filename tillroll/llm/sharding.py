@@ -15,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import constants, pack, unpack
+from tillroll.functions.ranges import constants
+from tillroll.llm.columns import pack, unpack
 from tillroll.operators.ordering import assign_keys
 from tillroll.sources.files import Location
 

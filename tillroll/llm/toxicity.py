@@ -135,12 +135,14 @@ def fit(
     tokenise, blocks = Tokeniser(), list(block_slices(texts, _TRAINING_BLOCK_BYTES))
     cues = find_cues(texts, toxic, tokenise) if spans is None else None
     # Only features of toxic tokens get a weight of their own, which keeps the model small.
-    tags, features = [], np.empty(0, np.uint64)
+    tags, toxic_words = [], []
     for block in blocks:
         tokens = tokenise(texts[block])
         marked = mark_cues(tokens, toxic[block], cues) if spans is None else _mark(tokens, spans[block])
-        features = np.union1d(features, tokens.features[tokens.word_no[marked]])
+        toxic_words.append(tokens.features[np.unique(tokens.word_no[marked])])
         tags.append(marked)
+    distinct_words = np.unique(np.vstack(toxic_words), axis=0) if blocks else np.empty(0, np.uint64)
+    features, forms = np.unique(distinct_words, return_counts=True)
     known, lessons = pd.Index(features), []
     for block, marked in zip(blocks, tags, strict=True):
         tokens = tokenise(texts[block])
@@ -156,18 +158,22 @@ def fit(
     )
     if not lessons:
         return model
-    optimiser = Adam([model.weights, model.bias, model.transitions], rate=0.2, steps=steps)
+    # A stem that many toxic words share may grow larger than a single word, so new forms are found.
+    scale, unscaled = np.append(np.sqrt(forms), 1), np.zeros_like(model.weights)
+    optimiser = Adam([unscaled, model.bias, model.transitions], rate=0.2, steps=steps)
     for lesson in islice(cycle(lessons), steps):
-        optimiser.step(_gradients(model, lesson, _WEIGHT_PENALTY / len(lessons)))
+        by_weight, *others = _gradients(model, lesson)
+        optimiser.step([scale * by_weight + _WEIGHT_PENALTY / len(lessons) * unscaled, *others])
+        model.weights[:] = scale * unscaled
     return _calibrate(model, lessons, toxic)
 
 
-def _gradients(model: ToxicityModel, lesson: _Lesson, penalty: float) -> list[np.ndarray]:
+def _gradients(model: ToxicityModel, lesson: _Lesson) -> list[np.ndarray]:
     """The slope of the negative log likelihood: expected counts less observed ones."""
     chain = model.chain(lesson.feature_no, lesson.word_no, lesson.first)
     surplus = chain.marginals() - lesson.tags
     by_word = np.bincount(lesson.word_no, surplus, len(lesson.feature_no))
-    by_weight = penalty * model.weights
+    by_weight = np.zeros_like(model.weights)
     np.add.at(by_weight, lesson.feature_no.ravel(), by_word.repeat(lesson.feature_no.shape[1]))
     observed = np.bincount((2 * np.roll(lesson.tags, 1) + lesson.tags)[~lesson.first], minlength=4)
     by_transition = chain.expected_transitions() - observed.reshape(2, 2) + model.transitions
