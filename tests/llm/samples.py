@@ -25,7 +25,8 @@ _SYLLABLES = "ba ce di fo gu ha ji ka le mi no pu ra se ti vo".split()
 
 def prose(seed: int, words: int, syllables: Sequence[str] = _SYLLABLES) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 # Nulls in every column, texts without words, one very long text, repeated rows and repeated ids.

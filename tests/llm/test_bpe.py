@@ -1,4 +1,4 @@
-"""Pieces equal those of the split pattern, ids those of tiktoken, and decoding restores the text."""
+"""Pieces equal those of the split pattern, ids those of tiktoken, and decoding restores texts."""
 
 from __future__ import annotations
 
@@ -47,7 +47,8 @@ def soup(count: int) -> list[str]:
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 64, 1001])
 def test_a_scan_equals_taking_the_steps_one_by_one(length):
     steps = np.arange(length)
-    assert list(states_before(steps, np.int64(5), np.add, np.add)) == list(5 + steps.cumsum() - steps)
+    states = states_before(steps, np.int64(5), np.add, np.add)
+    assert list(states) == list(5 + steps.cumsum() - steps)
 
 
 def test_pieces_are_the_matches_of_the_split_pattern(vocabulary):
@@ -67,12 +68,13 @@ def test_ids_equal_tiktokens_for_all_scripts_and_long_pieces_with_any_cache(
     batches = [
         soup(2000),
         ["".join(f"{character}'s 1{character}" for character in characters)],
-        [unit * count for unit in ("a", "ab", " ", "0", "=", "李") for count in (2, 3, 64, 65, 5000)],
+        [unit * count for unit in ("ab", *"a 0=李") for count in (2, 3, 64, 65, 5000)],
         ["".join(chance.choices("etaoinsé", k=size)) for size in range(1, 300)],
         ["", ""],
     ]
     for batch in batches * 2:
-        assert codec.encode(pa.array(batch)).to_pylist() == list(map(library.encode_ordinary, batch))
+        expected = list(map(library.encode_ordinary, batch))
+        assert codec.encode(pa.array(batch)).to_pylist() == expected
 
 
 def test_the_report_has_the_digests_of_tiktokens_ids(spark, library, medium_data):

@@ -22,7 +22,8 @@ def test_the_stages_in_turn(spark, medium_data, monkeypatch):
 
         return name, run
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*entry) for entry in corpus_pipeline.STAGES])
+    stages = [watched(*entry) for entry in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     encoded = corpus_pipeline.run(spark, str(medium_data))
     given, polite, distinct, masked, mixed = results.values()
     assert all(rows[0].asDict().keys() == given[0].asDict().keys() for rows in results.values())

@@ -39,7 +39,8 @@ def test_keeping_every_hash_gives_the_exact_measures(spark):
     shared = prose(0, 40)
     pairs = [(f"{shared} {prose(1, 9)}", f"{prose(2, 70)}\n{shared.upper()}"), ("a b", "A\tb")]
     expected = [
-        (len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in (map(shingles, two) for two in pairs)
+        (len(a & b) / len(a), len(a & b) / len(a | b))
+        for a, b in (map(shingles, pair) for pair in pairs)
     ]
     assert compare(spark, pairs, Sketcher(fraction=1)) == expected
 
@@ -64,13 +65,15 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     # The parts overlap by four words, so that together they have every shingle.
     parts = [" ".join(words[start:end]) for start, end in ((0, 5), (1, 300), (296, 600), (0, 600))]
     row = summary_rows(spark, [parts], "a string, b string, c string, whole string")
-    merged, whole = row.select(sketcher.merge(*map(sketcher.sketch, "abc")), sketcher.sketch("whole")).first()
+    from_parts = sketcher.merge(*map(sketcher.sketch, "abc"))
+    merged, whole = row.select(from_parts, sketcher.sketch("whole")).first()
     assert merged == whole
 
 
 def test_a_text_is_looked_up_in_a_whole_corpus(large_spark):
     corpus = add_sketches(texts(large_spark, (prose(key % 3, 500) for key in range(9))))
-    new = texts(large_spark, [prose(1, 500), f"{prose(2, 500)} {prose(7, 500)}", prose(8, 500), None])
+    half_known = f"{prose(2, 500)} {prose(7, 500)}"
+    new = texts(large_spark, [prose(1, 500), half_known, prose(8, 500), None])
     shares = [share for _, share in rows_of(containment_in_corpus(add_sketches(new), corpus))]
     assert shares == [1, pytest.approx(0.5, abs=0.12), 0, 0]
 

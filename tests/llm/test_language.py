@@ -10,12 +10,21 @@ import numpy as np
 import pytest
 
 from tests.compare import rows_of
-from tests.llm.samples import assert_keeps_extra_columns, documents, load, odd_documents, prose, texts
+from tests.llm.samples import (
+    assert_keeps_extra_columns,
+    documents,
+    load,
+    odd_documents,
+    prose,
+    texts,
+)
 from tillroll.llm.language import identify_language, train_language_model
 from tillroll.llm.queries import document_languages
 
 SYLLABLES = {"aa": ["ba", "di", "ko"], "bb": ["ba", "ko", "zü"], "cc": ["λο", "γα", "ba"]}
-TRAINING = [(key, prose(key, 50, SYLLABLES[lang]), lang) for key, lang in enumerate([*SYLLABLES, "aa"])]
+TRAINING = [
+    (key, prose(key, 50, SYLLABLES[lang]), lang) for key, lang in enumerate([*SYLLABLES, "aa"])
+]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +78,8 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = documents(spark, [(1, "same", "zz"), (2, "same", "aa")])
     for training, expected in ((docs, ("aa", 0.5)), (docs.limit(0), ("und", 0.0))):
         model = train_language_model(training)
-        assert rows_of(identify_language(docs, model), "language", "language_score") == [expected] * 2
+        found = identify_language(docs, model)
+        assert rows_of(found, "language", "language_score") == [expected] * 2
         assert identify_language(docs.limit(0), model).collect() == []
 
 

@@ -33,7 +33,8 @@ def standard_targets(sizes: Counter) -> dict:
     weights, full = {source: place % 3 + 1 for place, source in enumerate(in_order)}, {}
     while True:
         level = (sizes.total() - sum(full.values())) / sum(weights.values())
-        if not (over := [source for source in weights if weights[source] * level > 3 * sizes[source]]):
+        over = [source for source in weights if weights[source] * level > 3 * sizes[source]]
+        if not over:
             return full | {source: weight * level for source, weight in weights.items()}
         for source in over:
             full[source] = 3 * sizes[source]
@@ -73,7 +74,9 @@ def test_every_stretch_of_the_mix_has_the_target_proportions_on_any_partitioning
     assert [row.words_before for row in mixed] == list(range(0, 900, 10))
     from_b = accumulate(row.source == "b" for row in mixed)
     assert all(abs(count - drawn * 2 / 3) <= 1 for drawn, count in enumerate(from_b, 1))
-    first, second = ([row.doc_id for row in mixed if (row.source, row.epoch) == ("b", at)] for at in (0, 1))
+    first, second = (
+        [row.doc_id for row in mixed if (row.source, row.epoch) == ("b", epoch)] for epoch in (0, 1)
+    )
     assert first != second and sorted(first) == sorted(second) == list(range(2, 90, 3))
 
 

@@ -53,7 +53,8 @@ def test_the_gradients_are_those_of_the_loss(model, monkeypatch):
     model = replace(model, filters=model.filters.astype(float), output=model.output / 50)
 
     def loss(name: str, step: np.ndarray) -> float:
-        scores = replace(model, **{name: getattr(model, name) + step}).score(values)["quality_score"]
+        moved = replace(model, **{name: getattr(model, name) + step})
+        scores = moved.score(values)["quality_score"]
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, slope in zip(vars(model), model.gradients(values, labels, chance), strict=True):
@@ -71,7 +72,8 @@ def test_the_last_bytes_of_a_long_text_count_and_its_neighbours_do_not(spark, mo
 
 
 def test_odd_rows_and_empty_tables_get_scores(spark, model):
-    scored = quality.score_quality(odd_documents(spark).withColumn("quality_score", F.lit("x")), model)
+    docs = odd_documents(spark).withColumn("quality_score", F.lit("old"))
+    scored = quality.score_quality(docs, model)
     assert_keeps_extra_columns(scored)
     scores = dict(scored.select("text", "quality_score").collect())
     assert scored.count() == len(ODD_ROWS) and scores[None] == scores[""]
@@ -91,7 +93,8 @@ def test_the_sample_keeps_its_bounds_and_whole_texts_however_the_rows_are_split(
     docs = texts(spark, values)
     labels = docs.select("doc_id", F.lit(True).alias("label"))
     first, second = (
-        draw_examples(docs.repartition(parts), labels, max_rows=60, max_bytes=3000) for parts in (1, 7)
+        draw_examples(docs.repartition(parts), labels, max_rows=60, max_bytes=3000)
+        for parts in (1, 7)
     )
     drawn = first["text"].to_pylist()
     assert first == second and set(drawn) <= set(values)

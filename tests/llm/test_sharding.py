@@ -23,7 +23,8 @@ from tillroll.llm.sharding import load_map, rebalance, shard_records, write_shar
 
 def assert_gapless(places: list[tuple[int, int]]) -> None:
     counts = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, at) for shard in sorted(counts) for at in range(counts[shard])]
+    expected = [(shard, at) for shard in counts for at in range(counts[shard])]
+    assert sorted(places) == sorted(expected)
 
 
 def assert_even(rows: list, shards: int) -> None:

@@ -9,9 +9,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import largest_task_share, rows_of, values_of
-from tests.llm.samples import ODD_ROWS, assert_keeps_extra_columns, load, odd_documents, prose, texts
+from tests.llm.samples import (
+    ODD_ROWS,
+    assert_keeps_extra_columns,
+    load,
+    odd_documents,
+    prose,
+    texts,
+)
 from tillroll.llm import gray_index
 from tillroll.llm.queries import near_duplicate_groups
 from tillroll.llm.simhash import drop_near_duplicates, group_near_duplicates
@@ -36,7 +44,8 @@ def components(vertices, edges) -> set[frozenset]:
 
 
 def close_pairs(fingerprints: dict, distance: int) -> list[tuple]:
-    keys, bits = list(fingerprints), np.array([value % 2**64 for value in fingerprints.values()], "u8")
+    keys = list(fingerprints)
+    bits = np.array([fingerprints[key] % 2**64 for key in keys], np.uint64)
     close = np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= distance)
     return [(keys[a], keys[b]) for a, b in close]
 
@@ -91,13 +100,15 @@ def test_odd_rows_get_their_fingerprints_and_groups(spark):
         ids[simhash(text)] += [] if key is None else [key]
     found = group_near_duplicates(odd_documents(spark)).collect()
     assert sorted(map(str, ((key, bits % 2**64, group) for key, bits, group in found))) == sorted(
-        str((key, simhash(text), min(ids[simhash(text)], default=None))) for key, text, *_ in ODD_ROWS
+        str((key, simhash(text), min(ids[simhash(text)], default=None)))
+        for key, text, *_ in ODD_ROWS
     )
 
 
 def test_one_row_of_each_group_stays_even_among_odd_rows(spark):
     docs = odd_documents(spark)
-    shouted = docs.where("doc_id = 6").selectExpr("60L", "upper(text) || ' and more'", "* EXCEPT (doc_id, text)")
+    louder = {"doc_id": F.lit(60), "text": F.expr("upper(text) || ' and more'")}
+    shouted = docs.where("doc_id = 6").withColumns(louder)
     kept = drop_near_duplicates(docs.union(shouted))
     assert kept.columns == docs.columns
     assert_keeps_extra_columns(kept)

@@ -64,7 +64,8 @@ def test_many_bands_with_ties_and_very_unequal_scales(spark, monkeypatch):
 
 def test_odd_vectors_take_no_part_and_short_ones_are_filled_with_zeros(spark):
     usable = [(1, [1.0, -2.0]), (2, [3.0]), (2, [3.0]), (3, []), (2**63 - 1, [-0.001, 1.0, 5.0])]
-    odd = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e300]), (None, [1.0])]
+    odd = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e300])]
+    odd.append((None, [1.0]))
     vectors = table(spark, usable + odd).withColumns({"id": F.lit(0), "attributes": F.lit("x")})
     expected = brute_force(usable, dict(usable).items(), 9)
     assert rows_of(topk.top_k_search(vectors, vectors, 9)) == expected

@@ -36,8 +36,9 @@ def insulting(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     # Half of the toxic rows are copies of one text, whose harmless words must not become cues.
-    values = [prose(key, 80) if key % 4 else insulting(key % 8 and key) for key in range(400)]
-    docs = texts(spark, (f"{text} harmless" if key % 8 == 0 else text for key, text in enumerate(values)))
+    values = [prose(key, 80) if key % 4 else insulting(key) for key in range(400)]
+    values[::8] = [f"{insulting(0)} harmless"] * 50
+    docs = texts(spark, values)
     return train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
 
 
@@ -47,7 +48,8 @@ def test_forward_backward_equals_summing_over_all_taggings():
     marginals, counts = [], np.zeros((2, 2))
     for start, end in pairwise(offsets):
         tags = np.array(list(product([0, 1], repeat=end - start)))
-        weights = np.exp(tags @ emissions[start:end] + transitions[tags[:, :-1], tags[:, 1:]].sum(1))
+        between = transitions[tags[:, :-1], tags[:, 1:]].sum(axis=1)
+        weights = np.exp(tags @ emissions[start:end] + between)
         weights /= weights.sum()
         marginals += list(weights @ tags)
         np.add.at(counts, (tags[:, :-1], tags[:, 1:]), weights[:, None])
@@ -69,7 +71,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
 
 
 def test_spans_point_at_insults_and_their_new_forms_at_the_end_of_a_long_text(spark, model):
-    values = [f"🍕 {prose(999, 50_000)} Grumx, ZORBWIT! ba snärlum", "grumx ba grumx", "harmless " * 9]
+    long = f"🍕 {prose(999, 50_000)} Grumx, ZORBWIT! ba snärlum"
+    values = [long, "grumx ba grumx", "harmless " * 9]
     scored = score_toxicity(texts(spark, values).coalesce(1), model)
     rows = sorted(scored.collect())
     assert [[row.text[span.start : span.end] for span in row.toxic_spans] for row in rows] == [
@@ -82,7 +85,7 @@ def test_spans_point_at_insults_and_their_new_forms_at_the_end_of_a_long_text(sp
 
 
 def test_given_spans_label_the_tokens(spark):
-    docs = texts(spark, (f"{'blorp flimp' if key % 2 else ''} {prose(key, 30)}" for key in range(60)))
+    docs = texts(spark, ("blorp flimp " * (key % 2) + prose(key, 30) for key in range(60)))
     marked = "if(doc_id % 2 = 1, array(named_struct('start', 6, 'end', 11)), NULL) AS marked"
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic", marked)
     model = train_toxicity_model(docs, labels, spans_column="marked")
@@ -100,7 +103,9 @@ def test_odd_rows_stay_unchanged_and_only_toxic_ones_go(spark, model):
     assert drop_toxic(docs.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (7, 0), (7, None), (None, 1)], [(1, 1), (2, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 0), (2, 0), (7, 0), (7, None), (None, 1)], [(1, 1), (2, 0)]]
+)
 def test_labels_that_show_no_insult_reject_nothing(spark, labels):
     docs, labels = odd_documents(spark), summary_rows(spark, labels, "doc_id bigint, toxic int")
     assert drop_toxic(docs, train_toxicity_model(docs, labels)).count() == len(ODD_ROWS)

@@ -30,7 +30,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def block_slices(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of whole values: ``size`` bytes or elements and one value more."""
+    """Cut texts or lists into runs of whole values, which pass ``size`` by one value at most."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     starts = offsets_of(measure(values).fill_null(0).to_numpy() + 1)[:-1]
     firsts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()

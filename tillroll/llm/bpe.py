@@ -1,8 +1,8 @@
 """Encode texts with byte-level byte-pair encoding, and decode the ids again.
 
-Texts are cut into pieces by ``pretokenize``. A task merges each distinct piece once and remembers the
-result; the pieces that are new to it are merged side by side in arrays. Nothing is shuffled, and the
-ids are those that tiktoken gives for the same ranks without special tokens.
+Texts are cut into pieces by ``pretokenize``. A task merges each distinct piece once and remembers
+the result; the pieces that are new to it are merged side by side in arrays. Nothing is shuffled,
+and the ids are those that tiktoken gives for the same ranks without special tokens.
 """
 
 from __future__ import annotations
@@ -101,7 +101,8 @@ class Codec:
         self._split = Splitter(vocabulary.kinds)
         self._tokens = slices_of(vocabulary.data, vocabulary.offsets)
         self._lengths = np.diff(vocabulary.offsets)
-        self._pairs, self._merged = pd.Index(vocabulary.pairs), np.append(vocabulary.merged, _NO_MERGE)
+        self._pairs = pd.Index(vocabulary.pairs)
+        self._merged = np.append(vocabulary.merged, _NO_MERGE)
         # A piece that is a token is never merged. Ids are remembered as packed 32-bit numbers.
         ids = np.arange(len(self._tokens), dtype=np.int32)
         packed = slices_of(ids, np.arange(len(ids) + 1))

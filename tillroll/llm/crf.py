@@ -4,9 +4,9 @@ A tagging y of one text has a probability in proportion to
 
     exp(sum of emission[t] * y[t]  +  sum of transition[y[t - 1], y[t]])
 
-(Lafferty, McCallum and Pereira, "Conditional random fields", ICML 2001). With two tags, a message is
-one number, the odds of tag 1, and a step along the chain is a 2 x 2 matrix. All tokens of a block of
-texts go through one associative scan, so the result is exact for texts of any length.
+(Lafferty, McCallum and Pereira, "Conditional random fields", ICML 2001). With two tags, a message
+is one number, the odds of tag 1, and a step along the chain is a 2 x 2 matrix. All tokens of a
+block of texts go through one associative scan, so the result is exact for texts of any length.
 """
 
 from __future__ import annotations

@@ -26,7 +26,8 @@ def find_cues(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.n
     distinct = _one_of_each_family(texts, flagged, tokenise)
     if flagged[distinct].all() or not flagged[distinct].any():
         return np.empty(0, np.uint64)
-    inside = pd.concat(_sightings(texts.filter(distinct & flagged), tokenise)).groupby(level=0).sum()
+    by_block = _sightings(texts.filter(distinct & flagged), tokenise)
+    inside = pd.concat(by_block).groupby(level=0).sum()
     all_inside, all_outside = inside.sum(), 0
     inside = inside[inside > _MOST_SIGHTINGS_PER_TEXT]
     outside = np.zeros(len(inside))
@@ -34,7 +35,8 @@ def find_cues(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.n
         outside += sightings.reindex(inside.index, fill_value=0).to_numpy()
         all_outside += sightings.sum()
 
-    chance, precision = (all_inside + 1) / (all_inside + all_outside + 2), inside / (inside + outside)
+    chance = (all_inside + 1) / (all_inside + all_outside + 2)
+    precision = inside / (inside + outside)
     surprise = inside * np.log(precision / chance)
     surprise += outside * np.log(np.maximum(1 - precision, 1e-9) / (1 - chance))
     telling = (precision >= max(_LEAST_PRECISION, chance)) & (surprise > np.log(len(inside) + 1))

@@ -2,9 +2,9 @@
 
 Every text is cut at the same threshold, so a shingle is kept either in all sketches or in none. A
 sketch therefore grows with its text, the union of sketches is the sketch of the union, and a
-paragraph can be found in a book, which a sketch of fixed size cannot do (Broder, "On the resemblance
-and containment of documents", 1997; Irber et al., "Lightweight compositional analysis of
-metagenomes with FracMinHash", 2022). Everything here is built from Spark's own functions.
+paragraph can be found in a book, which a sketch of fixed size cannot do (Broder, "On the
+resemblance and containment of documents", 1997; Irber et al., "Lightweight compositional analysis
+of metagenomes with FracMinHash", 2022). Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Each source queues its documents in shuffled order, once per epoch. A document's
 is its source's words so far divided by the source's target. Sorting all queues by that time
 interleaves them so that every stretch of the mix has the target proportions, and the mix ends at
 the budget (Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing algorithm",
-SIGCOMM 1989). The schedule is made of ids and sizes only, with Spark's own functions. Running totals
-are taken in sorted ranges, so no source has to fit one task.
+SIGCOMM 1989). The schedule is made of ids and sizes only, with Spark's own functions. Running
+totals are taken in sorted ranges, so no source has to fit one task.
 """
 
 from __future__ import annotations

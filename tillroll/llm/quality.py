@@ -1,9 +1,9 @@
 """Score the quality of texts with a small convolutional network over their bytes.
 
 A text is covered with overlapping chunks. Learned filters slide over each chunk and are max-pooled,
-which tells what the chunk holds and, as in a run of one repeated word, what it lacks. A hidden layer
-rates the chunk, and the mean and the maximum over all chunks give one probability. Bytes need no
-tokenizer, so the network works for any script.
+which tells what the chunk holds and, as in a run of one repeated word, what it lacks. A hidden
+layer rates the chunk, and the mean and the maximum over all chunks give one probability. Bytes need
+no tokenizer, so the network works for any script.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _DROPOUT = 0.2
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The weights. ``filters`` has a row of responses for each position in a filter and each byte."""
+    """The weights. ``filters`` has a row of responses per position in a filter and byte."""
 
     filters: np.ndarray
     filter_bias: np.ndarray

@@ -28,7 +28,9 @@ MASK = "[REDACTED]"
 
 # In each pattern, the one group is the secret. These kinds are reported whatever their verdict.
 BASE_PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": r"(AKIA[A-Z0-9]{12,})",
     "hex": r"([0-9a-f]{32,})",
 }
@@ -39,7 +41,9 @@ WIDER_PATTERNS = {
     "prefixed": r"\b((?:gh[opsu]_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ)[A-Za-z0-9_.-]{19,}[A-Za-z0-9])",
     "random": r"([A-Za-z0-9+/_]{20,}={0,2})",
 }
-_KINDS = {kind: re.compile(rule, re.ASCII) for kind, rule in (BASE_PATTERNS | WIDER_PATTERNS).items()}
+_KINDS = {
+    kind: re.compile(rule, re.ASCII) for kind, rule in (BASE_PATTERNS | WIDER_PATTERNS).items()
+}
 # One pass of Arrow's linear-time matcher clears most texts. A random string has a digit in it.
 _ANY_CANDIDATE = "|".join(
     [
@@ -96,7 +100,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership, *, text_column: str = "t
     """
     clean, suspects = _judge(docs, ownership, text_column)
     nothing = F.array().cast(suspects.schema["secrets"].dataType)
-    return unpack(suspects, "secrets").union(unpack(clean.withColumn("secrets", nothing), "secrets"))
+    clean = clean.withColumn("secrets", nothing)
+    return unpack(suspects, "secrets").union(unpack(clean, "secrets"))
 
 
 def redact_secrets(
@@ -133,7 +138,10 @@ def _judge(docs: DataFrame, ownership: Ownership, text_column: str) -> tuple[Dat
         F.col("row")[column] for column in (ownership.owner_column, ownership.repository_column)
     )
     sightings = suspects.select(
-        "text_key", null_safe(owner).alias("owner"), repository.alias("repository"), F.inline("found")
+        "text_key",
+        null_safe(owner).alias("owner"),
+        repository.alias("repository"),
+        F.inline("found"),
     )
     spread = (
         sightings.select("digest", "owner", "repository")
@@ -155,7 +163,8 @@ def _verdict(ownership: Ownership) -> Column:
     widely_copied = (F.col("owners") >= ownership.example_owners) & (
         F.col("repositories") >= ownership.example_repositories
     )
-    return F.when(widely_copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
+    by_looks = F.when(F.col("looks_live"), "live").otherwise("placeholder")
+    return F.when(widely_copied, "example").otherwise(by_looks)
 
 
 def _ordered_spans() -> Column:

@@ -1,8 +1,9 @@
 """Group near-duplicate texts by their SimHash fingerprints, and keep one of each group.
 
-Similar texts share most shingles, so the majority vote over the shingles' hashes differs in few bits
-(Charikar, "Similarity estimation techniques from rounding algorithms", STOC 2002). Texts are read
-once; from then on a document is an id and eight bytes, and equal fingerprints are searched only once.
+Similar texts share most shingles, so the majority vote over the shingles' hashes differs in few
+bits (Charikar, "Similarity estimation techniques from rounding algorithms", STOC 2002). Texts are
+read once; from then on a document is an id and eight bytes, and equal fingerprints are searched
+only once.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def _group(keyed: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     members = materialize(add_simhash(keyed, shingle_words=shingle_words).drop("text"))
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("key").alias("key")))
     linked = connected_components(link_fingerprints(distinct, max_distance))
-    labelled = distinct.join(linked.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
+    labelled = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
     group = F.coalesce("component", "fingerprint").alias("group")
     return members, materialize(labelled.select("fingerprint", "key", group))
 

@@ -156,7 +156,8 @@ def _search_block(
         origins = np.where(asked < 0, lowest + (2**digits - 1), lowest)
         scores = (origins * asked.astype(object)).sum(axis=1)[query]
         for digit, bitmap in enumerate(total):
-            scores += (bitmap.view(np.uint8)[query, row // 8] >> row % 8 & 1).astype(object) << digit
+            bits = bitmap.view(np.uint8)[query, row // 8] >> row % 8 & 1
+            scores += bits.astype(object) << digit
         yield np.stack([asking[query], ids[row], scores.astype(np.int64)])
 
 

@@ -1,8 +1,8 @@
 """Tag toxic spans with a linear-chain conditional random field, and score whole documents by them.
 
-The field gives every token the probability that it is toxic. Runs of likely tokens are the offending
-spans. The probabilities add up to the expected number of toxic tokens, from which a calibration on
-the documents' labels makes the document's score.
+The field gives every token the probability that it is toxic. Runs of likely tokens are the
+offending spans. The probabilities add up to the expected number of toxic tokens, from which a
+calibration on the documents' labels makes the document's score.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from tillroll.llm.tokens import Tokeniser, Tokens
 REJECT_AT = 0.7
 
 _COLUMNS = (
-    "toxicity_score double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
+    "toxicity_score double,"
+    " toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 )
 _TRAINING_BLOCK_BYTES = 2**18
 _WEIGHT_PENALTY = 0.05
@@ -109,7 +110,9 @@ def train_toxicity_model(
     return fit(examples["text"].combine_chunks(), examples["label.toxic"].to_numpy(), spans, steps)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text"
+) -> DataFrame:
     """Add ``toxicity_score``, from 0 to 1, and ``toxic_spans`` to every row without a shuffle.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and the highest ``probability``
@@ -121,7 +124,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, *, reject_at: float = REJECT_AT, text_column: str = "text"
+    docs: DataFrame,
+    model: ToxicityModel,
+    *,
+    reject_at: float = REJECT_AT,
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose ``score_toxicity`` lies below ``reject_at``."""
     scored = score_toxicity(pack(docs), model, text_column=f"row.{text_column}")
@@ -138,7 +145,10 @@ def fit(
     tags, toxic_words = [], []
     for block in blocks:
         tokens = tokenise(texts[block])
-        marked = mark_cues(tokens, toxic[block], cues) if spans is None else _mark(tokens, spans[block])
+        if spans is None:
+            marked = mark_cues(tokens, toxic[block], cues)
+        else:
+            marked = _mark(tokens, spans[block])
         toxic_words.append(tokens.features[np.unique(tokens.word_no[marked])])
         tags.append(marked)
     distinct_words = np.unique(np.vstack(toxic_words), axis=0) if blocks else np.empty(0, np.uint64)
