@@ -72,7 +72,8 @@ def rows_scanned(result: DataFrame) -> int:
     """How many rows the file scans of a plan without shuffles really read, before any filter."""
     result.collect()
     scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+    counts = (scans.apply(at).metrics().apply("numOutputRows") for at in range(scans.size()))
+    return sum(count.value() for count in counts)
 
 
 def largest_task_share(result: DataFrame) -> float:

@@ -258,9 +258,11 @@ class Awkward:
             if field.name != table.id
         }
         omitted = [name for name in values if self.random.random() < 0.08]
-        sent = [self._odd(values.get(name), [None], 0.03) for name in schema.INSERT_ROWS.columns[4:]]
+        columns = schema.INSERT_ROWS.columns[4:]
+        sent = [self._odd(values.get(name), [None], 0.03) for name in columns]
         name = self._odd(table.name, ["store_orders"], 0.02)
-        return [self._pick(range(self.size // 3)), name, omitted or self._odd([], [None], 0.5), *sent]
+        batch_id = self._pick(range(self.size // 3))
+        return [batch_id, name, omitted or self._odd([], [None], 0.5), *sent]
 
     def _body(self) -> str | None:
         def spoil(fields: dict) -> dict:

@@ -234,7 +234,9 @@ def test_a_routine_run_ends_like_its_five_jobs_in_turn(spark, awkward_data):
         deletes.delete_rows(database, deletes.requests_by_table(requests))
         return database
 
-    expected, found = run_together(spark, one_by_one, lambda: intake.take_in_feeds(spark, awkward_data))
+    expected, found = run_together(
+        spark, one_by_one, lambda: intake.take_in_feeds(spark, awkward_data)
+    )
     for table in TABLES:
         columns = [column for column in table.columns if column in found.columns]
         rows = found.where(found.table_name == table.name)

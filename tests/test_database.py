@@ -55,7 +55,8 @@ def test_a_name_cannot_smuggle_sql(spark):
 
 
 def without(rows: DataFrame, condition: str) -> Change:
-    return Change([rows.where(condition).select(rows[0])], lambda part: part.where(f"NOT ({condition})"))
+    ids = rows.where(condition).select(rows[0])
+    return Change([ids], lambda part: part.where(f"NOT ({condition})"))
 
 
 @pytest.fixture
@@ -107,7 +108,8 @@ def test_appends_open_a_new_range_once_the_last_is_full(ranged):
 def test_a_failed_change_leaves_every_table_as_it_was(database):
     before = {table: rows_of(database[table]) for table in (ORDERS, ORDER_ITEMS)}
     ids = database[ORDERS].select("order_id")
-    failing = Change([ids], lambda rows: rows.withColumn("order_id", F.expr("6 DIV (order_id - 5)")))
+    impossible = F.expr("6 DIV (order_id - 5)")
+    failing = Change([ids], lambda rows: rows.withColumn("order_id", impossible))
     emptying = Change([ids], lambda rows: rows.limit(0))
     for changes in ((failing, emptying), (emptying, failing)):
         with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

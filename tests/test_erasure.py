@@ -49,13 +49,14 @@ def test_the_rest_of_a_document_stays_as_written_and_a_rerun_leaves_no_trace(spa
     feeds = {
         CUSTOMERS: TIDY[CUSTOMERS],
         NEW_CUSTOMERS: [(1, 1, "Kai", "Roy", "c@example.com", "555-0103")],
-        ORDER_DOCUMENTS: [(1, body.replace("?", r'{"last_name": "Roy", "email": "c@example.com"}'))],
+        ORDER_DOCUMENTS: [(1, body.replace("?", '{"last_name": "Roy", "email": "c@example.com"}'))],
     }
     database = Database(spark, "cleaned_feeds").create(str(tmp_path / "cleaned"))
     erase_customer_data(spark, write(tmp_path / "before", feeds), database)
     feeds[CHANGE_REQUESTS] = [(1, 1, "delete_customer", None, 3)]
     cleaned = erase_customer_data(spark, write(tmp_path / "after", feeds), database)
 
-    assert rows_of(cleaned, "outcome", "body") == [("erased", None), ("erased", body.replace("?", "null"))]
+    without_customer = body.replace("?", "null")
+    assert rows_of(cleaned, "outcome", "body") == [("erased", None), ("erased", without_customer)]
     files = list((tmp_path / "cleaned").rglob("*.parquet"))
     assert files and not any("Roy" in str(pq.read_table(file).to_pylist()) for file in files)

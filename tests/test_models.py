@@ -93,7 +93,11 @@ def test_a_short_history_still_ranks_customers_and_is_calibrated(spark, medium_d
     ("model", "name", "first_column"),
     [
         (forecast.forecast_store_orders, "forecast", "baseline_squared_error model_squared_error"),
-        (retention.predict_customer_return, "return", "area_under_roc mean_probability share_returned"),
+        (
+            retention.predict_customer_return,
+            "return",
+            "area_under_roc mean_probability share_returned",
+        ),
         (recommendations.recommend_menu_items, "recommendation", "baseline_hits model_hits"),
         (segments.segment_customers, "segment", "0 1 2 3 4 5"),
     ],

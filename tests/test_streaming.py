@@ -91,7 +91,8 @@ def test_a_late_order_joins_two_stored_visits(spark, tidy_data):
 
 def test_a_delivery_of_visits_skips_the_events_of_earlier_days(large_spark, tidy_data):
     job = CustomerVisits(large_spark, tidy_data)
-    job.deliver(frame(large_spark, NEW_ORDERS, [header(key, key, 1, minute=key) for key in range(99)]))
+    earlier = [header(key, key, 1, minute=key) for key in range(99)]
+    job.deliver(frame(large_spark, NEW_ORDERS, earlier))
     next_day = frame(large_spark, NEW_ORDERS, [header(99, 99, 1, minute=24 * 60)])
     assert rows_scanned(job.events.stored_for(job.shelf.current(), next_day)) == 0
 
@@ -112,7 +113,8 @@ def test_all_customers_are_ranked_only_if_a_leader_falls_or_accounts_change(spar
             return super().report(sums)
 
     def deliver(row_id: int, customer: int, amount: str) -> list[int]:
-        job.deliver(frame(spark, NEW_ORDERS, [(row_id, 1, customer, customer, 1, NOON, amount, NOON)]))
+        ticket = (row_id, 1, customer, customer, 1, NOON, amount, NOON)
+        job.deliver(frame(spark, NEW_ORDERS, [ticket]))
         return values_of(job.result(), "customer_id")
 
     orders = frame(spark, ORDERS, [(key, key, 1, NOON, f"{key}0.00") for key in range(10, 22)])

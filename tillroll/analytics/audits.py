@@ -67,7 +67,8 @@ def table_checksums(spark: SparkSession, source: Source) -> DataFrame:
 
     def summarise(table: Table) -> DataFrame:
         rows, name = read(spark, source, table).select(table.columns), F.lit(table.name)
-        return rows.agg(name.alias("table_name"), F.count("*").alias("row_count"), checksum_of(rows))
+        figures = F.count("*").alias("row_count"), checksum_of(rows)
+        return rows.agg(name.alias("table_name"), *figures)
 
     return union_all(map(summarise, TABLES))
 

@@ -29,7 +29,8 @@ def store_peak_rush(spark: SparkSession, source: Source) -> DataFrame:
     quarter an hour later. That is a running total, so no order is ever compared with another.
     """
     time, step = F.col("order_timestamp"), F.col("step")
-    orders = read(spark, source, ORDERS).drop("customer_id").withColumn("slot", slot_of(time, _SLOT))
+    slot = slot_of(time, _SLOT)
+    orders = read(spark, source, ORDERS).drop("customer_id").withColumn("slot", slot)
     steps = lookup(orders, materialize(_edge_slots(orders)), ["store_id", "slot"]).withColumns(
         {
             "rush_start": F.when(step == _LEAVES, time).otherwise(time - interval(_SPAN)),

@@ -126,7 +126,7 @@ def take_in(
 
 
 def erase(spark: SparkSession, database: str, source: str) -> None:
-    """Store copies of the raw sign-ups and documents without the accounts that are to be deleted."""
+    """Store copies of the raw sign-ups and documents without the accounts to be deleted."""
     erasure.erase_deleted_customers(_open(spark, source), Database(spark, database).create())
 
 

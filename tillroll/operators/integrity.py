@@ -66,7 +66,7 @@ def domain_rules(rows: DataFrame, table: Table) -> list[Rule]:
 def row_rules(rows: DataFrame, table: Table) -> list[Rule]:
     """All rules of ``table`` that one row alone decides. New rows may still lack their id."""
     if table.id not in rows.columns:
-        table = replace(table, fields=tuple(f for f in table.fields if f.name != table.id))
+        table = replace(table, fields=table.sent_fields)
     return [*required_rules(table), *domain_rules(rows, table)]
 
 
@@ -158,7 +158,7 @@ class Inspection:
 def check_table(
     rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``reasons`` for all rules of ``table``, as if ``rows`` were added to the ``stored`` ones."""
+    """Add ``reasons`` for all rules of ``table``, as if ``rows`` joined the ``stored`` ones."""
     return inspect_table(rows, table, parents, stored).checked
 
 

@@ -37,7 +37,8 @@ def number_sorted(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
 
 def number_by_task(rows: DataFrame, key: str) -> DataFrame:
     """The first half of ``number_sorted``: ascending numbers, with gaps between the tasks."""
-    return rows.withColumns({"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()})
+    numbers = {"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()}
+    return rows.withColumns(numbers)
 
 
 def close_gaps(numbered: DataFrame, key: str, start: int) -> DataFrame:

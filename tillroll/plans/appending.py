@@ -88,7 +88,8 @@ class OrderJournal:
         first_ids = run_for_each(database.spark, database.next_id, _ORDER_TABLES)
 
         def number(table: Table, in_order: DataFrame) -> DataFrame:
-            written = database.write_beside(table, _PENDING, origin, number_by_task(in_order, table.id))
+            with_gaps = number_by_task(in_order, table.id)
+            written = database.write_beside(table, _PENDING, origin, with_gaps)
             return close_gaps(written, table.id, first_ids[table])
 
         orders = number(ORDERS, headers.orderBy(origin))

@@ -1,4 +1,4 @@
-"""Erase the people who asked to be deleted from the raw feeds, which the delete rules don't reach."""
+"""Erase the people who asked to be deleted from the raw feeds, which no delete rule reaches."""
 
 from __future__ import annotations
 

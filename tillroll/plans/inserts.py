@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def append_batches(
 
     def decide(table: Table) -> Inserted:
         accepted, refused = integrity.split_batches(_check(database, table, feed, load_time))
-        values = (F.col(field.name).cast(field.type) for field in table.fields if field.name != table.id)
+        values = (F.col(field.name).cast(field.type) for field in table.sent_fields)
         accepted = accepted.select("row_id", *values)
 
         def number() -> DataFrame:
@@ -54,7 +55,8 @@ def append_batches(
             return assign_keys(accepted, table.id, ["row_id"], database.next_id(table))
 
         report = f"refused_inserts_into_{table.name}"
-        return Inserted(*run_together(spark, number, lambda: database.file_report(table, report, refused)))
+        file_refused = partial(database.file_report, table, report, refused)
+        return Inserted(*run_together(spark, number, file_refused))
 
     decided = run_for_each(spark, decide, TABLES)
     database.insert({table: inserted.appended for table, inserted in decided.items()})
@@ -84,8 +86,7 @@ def _check(database: Database, table: Table, feed: DataFrame, load_time: datetim
         F.when(F.array_contains("omitted_columns", field.name), default_of(field, load_time))
         .otherwise(F.col(field.name))
         .alias(field.name)
-        for field in table.fields
-        if field.name != table.id
+        for field in table.sent_fields
     ]
     rows = feed.where(F.col("table_name") == table.name).select("row_id", "batch_id", *values)
     unique = [[column] for column in table.unique_columns] if table.id else [table.key]

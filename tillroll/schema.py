@@ -104,6 +104,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def sent_fields(self) -> tuple[Field, ...]:
+        """What the sender of a new row provides: all but the table's own id."""
+        return tuple(field for field in self.fields if field.name != self.id)
+
     @property
     def unique_columns(self) -> list[str]:
         """The columns, other than the key, in which no value may repeat."""

@@ -1,11 +1,12 @@
 """The order database as Parquet tables in Spark's catalog.
 
-Parquet has no ``UPDATE`` or ``DELETE``, so each table is partitioned into ranges of ids, and a change
-overwrites only the ranges that hold a changed row. Spark swaps a partition once its new files are
-complete, so a failed job leaves the old rows as they were, and a finished one leaves none behind.
+Parquet has no ``UPDATE`` or ``DELETE``, so each table is partitioned into ranges of ids, and a
+change overwrites only the ranges that hold a changed row. Spark swaps a partition once its new
+files are complete, so a failed job leaves the old rows as they were, and a finished one leaves none
+behind.
 
-What jobs keep about a table, such as refused rows, lies in side tables named after it, which go when
-it is emptied or dropped. One job at a time may write to a database.
+What jobs keep about a table, such as refused rows, lies in side tables named after it, which go
+when it is emptied or dropped. One job at a time may write to a database.
 """
 
 from __future__ import annotations
@@ -126,7 +127,8 @@ class Database:
         Nothing is swapped before all new rows have been computed. Children are swapped first, so
         that no reader finds a child whose parent was deleted.
         """
-        found = run_for_each(self.spark, lambda table: self._reached(table, changes[table]), changes)
+        spark = self.spark
+        found = run_for_each(spark, lambda table: self._reached(table, changes[table]), changes)
         tables = [table for table in reversed(_parents_first(changes)) if found[table]]
 
         def changed(table: Table) -> DataFrame:
@@ -134,7 +136,7 @@ class Database:
             rows = changes[table].apply(reached).to(table.schema)
             return rows if table is tables[0] else materialize(rows)
 
-        for table, rows in run_for_each(self.spark, changed, tables).items():
+        for table, rows in run_for_each(spark, changed, tables).items():
             self._overwrite(table, rows, found[table])
 
     def delete(self, changes: Mapping[Table, Change]) -> None:

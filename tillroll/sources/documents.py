@@ -99,7 +99,8 @@ def _restate(body: Column) -> Column:
 
         def plain(text: str) -> str | None:
             try:
-                return json.dumps(json.loads(text, parse_float=cut, parse_int=whole), allow_nan=False)
+                document = json.loads(text, parse_float=cut, parse_int=whole)
+                return json.dumps(document, allow_nan=False)
             except (ValueError, RecursionError):
                 return None
 

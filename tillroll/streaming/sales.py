@@ -78,7 +78,8 @@ class TopCustomers(LiveSums):
             if {leader.customers_version for leader in leaders} == {version}:
                 contenders = self._contenders(edition, contributions, leaders)
         ranked = self.report(self.sums.read(edition) if contenders is None else contenders)
-        edition.write("report", ranked.withColumn("customers_version", F.lit(version).cast("string")))
+        stamp = F.lit(version).cast("string")
+        edition.write("report", ranked.withColumn("customers_version", stamp))
 
     def result(self) -> DataFrame:
         return super().result().drop("customers_version")
