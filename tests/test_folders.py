@@ -27,7 +27,8 @@ def test_a_cluster_has_to_name_its_shared_folder():
 def test_datasets_change_together_or_not_at_all(spark, tmp_path):
     shelf = Shelf(spark, tmp_path)
     with shelf.publish() as edition:
-        edition.write_all({"a": spark.range(1), "b": spark.range(2)})
+        edition.write("a", spark.range(1))
+        edition.write("b", spark.range(2))
     with pytest.raises(StagedFailure), shelf.publish() as edition:
         edition.write("a", spark.range(10))
         edition.extend("b", spark.range(10))

@@ -94,6 +94,7 @@ def test_a_delivery_of_visits_skips_the_events_of_earlier_days(large_spark, tidy
     earlier = [header(key, key, 1, minute=key) for key in range(99)]
     job.deliver(frame(large_spark, NEW_ORDERS, earlier))
     next_day = frame(large_spark, NEW_ORDERS, [header(99, 99, 1, minute=24 * 60)])
+    next_day = next_day.selectExpr("*", "date(order_timestamp) AS order_date")
     assert rows_scanned(job.events.stored_for(job.shelf.current(), next_day)) == 0
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
 from tillroll.operators.skew import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, temporary_tables
 
 # A task works on this many Arrow batches at a time: 100,000 baskets with Spark's default batch.
 _BATCHES_AT_ONCE = 10
@@ -76,26 +76,27 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     found = [counts.selectExpr("array_distinct(array(item_a, item_b)) AS item_ids", "together")]
     level = counts.where("item_a < item_b").selectExpr("array(item_a) AS prefix", "item_b AS item")
     rows = baskets.selectExpr("array()::array<bigint> AS prefix", "item_ids AS later", "1L AS sets")
-    while True:
-        partners = level.groupBy("prefix").agg(F.collect_list("item").alias("partners"))
-        partners = partners.where("size(partners) > 1")
-        if partners.isEmpty():
-            return union_all(found)
-        rows = materialize(
-            lookup(_extend_prefixes(rows), partners, "prefix")
-            .withColumn("later", F.array_intersect("later", "partners"))
-            .where("size(later) > 1")
-            .groupBy("prefix", "later")
-            .agg(F.sum("sets").alias("sets"))
-        )
-        level = materialize(
-            _extend_prefixes(rows)
-            .withColumn("item", F.explode("later"))
-            .groupBy("prefix", "item")
-            .agg(F.sum("sets").alias("together"))
-            .where(F.col("together") >= needed)
-        )
-        found.append(level.selectExpr("array_append(prefix, item) AS item_ids", "together"))
+    with temporary_tables(baskets.sparkSession) as keep:
+        while True:
+            partners = level.groupBy("prefix").agg(F.collect_list("item").alias("partners"))
+            partners = partners.where("size(partners) > 1")
+            if partners.isEmpty():
+                return union_all(found)
+            rows = keep(
+                lookup(_extend_prefixes(rows), partners, "prefix")
+                .withColumn("later", F.array_intersect("later", "partners"))
+                .where("size(later) > 1")
+                .groupBy("prefix", "later")
+                .agg(F.sum("sets").alias("sets"))
+            )
+            level = materialize(
+                _extend_prefixes(rows)
+                .withColumn("item", F.explode("later"))
+                .groupBy("prefix", "item")
+                .agg(F.sum("sets").alias("together"))
+                .where(F.col("together") >= needed)
+            )
+            found.append(level.selectExpr("array_append(prefix, item) AS item_ids", "together"))
 
 
 def _extend_prefixes(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, temporary_tables
 
 # A task works on this many Arrow batches at a time: a million edges with Spark's default batch.
 _BATCHES_AT_ONCE = 100
@@ -25,22 +25,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph shrinks geometrically, so the passes are logarithmic in the size of a component
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    for pass_no in count():
-        merged = materialize(_merge_neighbours(edges, pass_no))
-        merges.append(merged)
-        edges = materialize(_contract(edges, merged))
-        if edges.isEmpty():
-            break
+    with temporary_tables(edges.sparkSession) as keep:
+        edges, merges = keep(edges.select("a", "b")), []
+        for pass_no in count():
+            merges.append(keep(_merge_neighbours(edges, pass_no)))
+            edges = keep(_contract(edges, merges[-1]))
+            if edges.isEmpty():
+                break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        onward = labels.selectExpr("vertex AS component", "component AS merged_into")
-        followed = lookup(merged, onward, "component", "left")
-        component = F.coalesce("merged_into", "component").alias("component")
-        labels = materialize(followed.select("vertex", component))
-    return labels
+        labels = merges.pop()
+        for merged in reversed(merges):
+            onward = labels.selectExpr("vertex AS component", "component AS merged_into")
+            followed = lookup(merged, onward, "component", "left")
+            component = F.coalesce("merged_into", "component").alias("component")
+            labels = keep(followed.select("vertex", component))
+        return materialize(labels)
 
 
 def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tillroll.sources.documents import CUSTOMER_FIELDS, parse_documents
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Source, read
 
+_FEEDS = (NEW_CUSTOMERS, ORDER_DOCUMENTS)
+
 
 def erase_deleted_customers(source: Source, database: Database) -> None:
     """Store copies of the sign-ups and old order documents without the people to be deleted.
@@ -30,22 +33,25 @@ def erase_deleted_customers(source: Source, database: Database) -> None:
     object can't be checked, so it is ``unreadable`` and dropped. All else is ``kept`` as it is.
 
     The copies are the tables ``new_customers`` and ``order_documents`` of ``database``, and a rerun
-    replaces them. No erased value is written anywhere, not even to scratch space.
+    replaces them. No erased value is stored, not even in scratch space.
     """
     spark = database.spark
     requests = requests_by_table(read(spark, source, CHANGE_REQUESTS), [CUSTOMERS])[CUSTOMERS]
     accounts = read(spark, source, CUSTOMERS).select("customer_id", "email")
     leaving = lookup(accounts, requests.select("customer_id").distinct(), "customer_id", "semi")
-    emails = leaving.select("email").distinct()
-    cleaned = {
-        NEW_CUSTOMERS: lambda: _clean_signups(read(spark, source, NEW_CUSTOMERS), emails),
-        ORDER_DOCUMENTS: lambda: _clean_documents(read(spark, source, ORDER_DOCUMENTS), emails),
-    }
+    # The e-mails are written down, so that Spark knows their size, under a salt that isn't.
+    digest = F.sha2(F.concat(F.lit(uuid4().hex), "email"), 256)
+    digests = materialize(leaving.select(digest.alias("digest")).distinct())
 
     def store(feed: Table) -> None:
-        cleaned[feed]().write.saveAsTable(database.qualified(feed.name), "parquet", "overwrite")
+        rows, clean = read(spark, source, feed), _clean_signups
+        if feed is ORDER_DOCUMENTS:
+            rows, clean = parse_documents(rows, TRIAL_LOAD_TIME), _clean_documents
+        flagged = flag_matches(rows.withColumn("digest", digest), digests, "digest", "erased")
+        cleaned = clean(flagged).select(*feed.columns, "outcome")
+        cleaned.write.saveAsTable(database.qualified(feed.name), "parquet", "overwrite")
 
-    run_for_each(spark, store, cleaned)
+    run_for_each(spark, store, _FEEDS)
 
 
 def erase_customer_data(
@@ -58,37 +64,23 @@ def erase_customer_data(
     """
     database = target or TrialDatabase(spark)
     erase_deleted_customers(source, database)
-    records = {
-        feed: database[feed].withColumnRenamed(feed.id, "record_id")
-        for feed in (NEW_CUSTOMERS, ORDER_DOCUMENTS)
-    }
+    records = {feed: database[feed].withColumnRenamed(feed.id, "record_id") for feed in _FEEDS}
     columns = ["table_name", "record_id", "outcome", *CUSTOMER_FIELDS, "body"]
     return stack_tables(records).select(columns).distinct()
 
 
-def _clean_signups(signups: DataFrame, emails: DataFrame) -> DataFrame:
+def _clean_signups(signups: DataFrame) -> DataFrame:
     erased = F.col("erased")
     blanked = {name: F.when(~erased, F.col(name)) for name in CUSTOMER_FIELDS}
-    cleaned = flag_matches(signups, emails, "email", "erased").withColumns(blanked)
-    outcome = F.when(erased, "erased").otherwise("kept")
-    return cleaned.select(*signups.columns, outcome.alias("outcome"))
-
-
-def _clean_documents(documents: DataFrame, emails: DataFrame) -> DataFrame:
-    """The bodies are most of the bytes, so they are joined only to the ids that must change."""
-    parsed = parse_documents(documents, TRIAL_LOAD_TIME).select("document_id", "is_object", "email")
-    changing = materialize(
-        flag_matches(parsed, emails, "email", "erased")
-        .where("erased OR NOT is_object")
-        .selectExpr("document_id", "if(erased, 'erased', 'unreadable') AS outcome")
-        .distinct()
-    )
-    outcome = F.col("outcome")
-    edited = _without_customer(F.when(outcome == "erased", F.col("body")))
-    return lookup(documents, changing, "document_id", "left").withColumns(
+    return signups.withColumns(blanked | {"outcome": F.when(erased, "erased").otherwise("kept")})
+
+
+def _clean_documents(documents: DataFrame) -> DataFrame:
+    erased, readable, body = F.col("erased"), F.col("is_object"), F.col("body")
+    return documents.withColumns(
         {
-            "body": F.when(outcome.isNull(), F.col("body")).otherwise(edited),
-            "outcome": F.coalesce(outcome, F.lit("kept")),
+            "body": F.when(erased, _without_customer(F.when(erased, body))).when(readable, body),
+            "outcome": F.when(erased, "erased").when(readable, "kept").otherwise("unreadable"),
         }
     )
 

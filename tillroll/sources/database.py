@@ -108,7 +108,10 @@ class Database:
         """The id that the next appended row gets: one more than any stored or deleted id."""
         if table.id is None:
             return None
-        after_stored = next_id(self[table], table.id)
+        rows = self._with_ranges(table)
+        if table.range_key == table.id and len(starts := self._ranges(table)) > 1:
+            rows = rows.where(F.col(_RANGE) == starts[-1])
+        after_stored = next_id(rows, table.id)
         return max(after_stored, int(self.notes(table).get("next_id", after_stored)))
 
     def insert(self, rows: Mapping[Table, DataFrame]) -> None:
@@ -233,23 +236,29 @@ class Database:
         if estimated_bytes(last) + estimated_bytes(added) <= most_rows:
             return starts
         held, highest = last.agg(F.count("*"), F.max(key)).first()
-        beyond = added.where(key > (starts[-1] if highest is None else highest))
+        highest = starts[-1] if highest is None else highest
+        beyond = added.where(key > highest)
         count, room = beyond.count(), max(most_rows - held, 0)
         if shares := [first / count for first in range(room, count, most_rows)]:
             accuracy = 100 * math.ceil(count / most_rows)
-            starts += beyond.agg(F.percentile_approx(key, shares, accuracy)).first()[0]
+            # The quantiles pass through doubles, which can pull a huge id below the stored ones.
+            cuts = beyond.agg(F.percentile_approx(key, shares, accuracy)).first()[0]
+            starts += [max(cut, highest + 1) for cut in cuts]
         return sorted(set(starts))
 
     def _reached(self, table: Table, change: Change) -> list[int]:
-        """The ranges in which ``change`` may alter a row. Only its key columns are read."""
-        if len(ranges := self._ranges(table)) < 2:
-            return ranges
-        stored = self._with_ranges(table)
-        matching = union_all(
-            lookup(stored.select(*keys.columns, _RANGE), keys, keys.columns, "semi").select(_RANGE)
-            for keys in change.keys
-        )
-        return sorted(start for (start,) in matching.distinct().collect())
+        """The ranges in which ``change`` may alter a row. Ids say so without any stored row."""
+        if len(starts := self._ranges(table)) < 2:
+            return starts
+
+        def ranges_of(keys: DataFrame) -> DataFrame:
+            if table.range_key in keys.columns:
+                return keys.select(range_start(table.range_key, starts).alias(_RANGE))
+            stored = self._with_ranges(table).select(*keys.columns, _RANGE)
+            return lookup(stored, keys, keys.columns, "semi").select(_RANGE)
+
+        reached = union_all(map(ranges_of, change.keys)).distinct()
+        return sorted(start for (start,) in reached.collect())
 
     def _overwrite(self, table: Table, rows: DataFrame, starts: Sequence[int]) -> None:
         """Spark overwrites only the partitions that get rows, so the emptied ones are dropped."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -31,13 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
         folder = OwnFolder(spark, parent, "tillroll")
         folder.remove_on_exit()
         _application_folders[key] = folder
-    return f"{_application_folders[key].path}/{purpose}-{uuid4().hex}"
+    return _application_folders[key].path
 
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
@@ -55,6 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_reopen(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Hand out a ``materialize`` for the steps of a loop. Its tables go when the block ends."""
+    folder = OwnFolder(spark, _application_folder(spark), "steps")
+    try:
+        yield lambda rows: write_and_reopen(rows, f"{folder.path}/{uuid4().hex}")
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions of a block, and leave nothing behind.
