@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
-from tillroll.llm.bpe import encode
+from tillroll.llm.bpe import encode_and_decode
+from tillroll.llm.columns import text_of
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.secret_scan import redact_secrets
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.toxicity import drop_toxic
 from tillroll.session import start_session
-from tillroll.sources.scratch import scratch_path, write_and_reopen
+from tillroll.sources.scratch import materialize, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. Null and empty texts have none."""
-    encoded = encode(docs, corpus.standard_vocabulary(), offsets=False)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    """Replace each text by its ``token_ids``, ``n_tokens`` and whether they decode to it again.
+
+    Every row stays, repeats too. Null and empty texts have no tokens.
+    """
+    encoded = encode_and_decode(docs, corpus.standard_vocabulary())
+    added = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "lossless": F.col("decoded") == text_of("text").cast("binary"),
+    }
+    return encoded.withColumns(added).drop("text", "decoded")
 
 
 STAGES = [
@@ -77,9 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     executor costs a part of one stage at most.
     """
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_and_reopen(stage(spark, docs, sf_dir), scratch_path(spark, name))
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_tables(spark) as write_and_reread:
+        for _, stage in earlier:
+            docs = write_and_reread(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:

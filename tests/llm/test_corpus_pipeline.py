@@ -41,6 +41,7 @@ def test_the_stages_in_turn(spark, medium_data, monkeypatch):
 
     assert set(mixed) < set(masked) and max(Counter(mixed).values()) in (2, 3)
 
+    assert encoded.where("NOT lossless").isEmpty()
     decoded = bpe.decode(encoded, corpus.standard_vocabulary()).select("doc_id", "decoded")
     assert sorted(decoded.collect()) == sorted((row.doc_id, row.text.encode()) for row in mixed)
 

@@ -1,8 +1,9 @@
 """Prepare a text corpus for training language models: filter, deduplicate, mix, shard and encode.
 
 Operators take and return DataFrames. Those that add columns keep all others, whatever they are
-called; an input column with the name of a result column is replaced. Nothing else in the library
-depends on this package.
+called; an input column with the name of a result column is replaced. Texts are never cut, so a task
+needs memory for about 25 times its longest one. Nothing else in the library depends on this
+package.
 """
 
 import sys

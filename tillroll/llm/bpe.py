@@ -62,16 +62,14 @@ def read_vocabulary(path: str | PathLike) -> Vocabulary:
     return Vocabulary(*bytes_of(tokens), pairs, merged, kind_table())
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True, text_column: str = "text"
-) -> DataFrame:
-    """Add the ``token_ids`` of each whole text and, if wanted, their ``token_offsets``.
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
+    """Add the ``token_ids`` of each whole text and their ``token_offsets``.
 
     The offsets count UTF-8 bytes and lead from any run of tokens back to its part of the text.
     Null and empty texts have no tokens. Every row stays, and repeated texts get the same ids.
     """
     shared = share(docs.sparkSession, vocabulary)
-    columns = "token_ids array<int>" + (", token_offsets array<int>" if offsets else "")
+    columns = "token_ids array<int>, token_offsets array<int>"
     return add_columns(docs, text_of(text_column), lambda: Codec(shared()).with_offsets, columns)
 
 

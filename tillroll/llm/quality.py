@@ -29,6 +29,8 @@ _HIDDEN_UNITS = 16
 _PADDING = 256
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_CLASS_AND_STEP = 8
+# So that one huge text can't stall training, a step draws at most so many of its chunks.
+_CHUNKS_PER_TEXT_AND_STEP = 128
 _DROPOUT = 0.2
 
 
@@ -53,7 +55,7 @@ class QualityModel:
         self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator
     ) -> list[np.ndarray]:
         """The slope of the mean cross-entropy under dropout, in the order of the fields."""
-        chunks, offsets = _cut(texts)
+        chunks, offsets = _cut(texts, random)
         slabs = [(slab.max(axis=0), slab.argmax(axis=0)) for slab in self._convolve(chunks)]
         pooled, peak_at = map(np.concatenate, zip(*slabs, strict=True))
         kept = (random.random(pooled.shape) >= _DROPOUT) / (1 - _DROPOUT)
@@ -165,17 +167,22 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int, seed: int) -> QualityMode
     return model
 
 
-def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All chunks as rows of symbols, and each text's offset among them.
+def _cut(
+    texts: pa.Array, random: np.random.Generator | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """All chunks, or a training step's draw of them, and each text's offset among them.
 
     The last chunk of a text ends with its last byte, so only short texts hold padding.
     """
     data, byte_offsets = bytes_of(texts)
     lengths = np.diff(byte_offsets)
     last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
-    counts = -(-last_starts // CHUNK_STRIDE) + 1
+    needed = -(-last_starts // CHUNK_STRIDE) + 1
+    counts = needed if random is None else np.minimum(needed, _CHUNKS_PER_TEXT_AND_STEP)
     offsets, text_no = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
     chunk_no = np.arange(len(text_no)) - offsets[text_no]
+    for long in np.flatnonzero(counts < needed):
+        chunk_no[text_no == long] = random.choice(needed[long], counts[long], replace=False)
     starts = byte_offsets[text_no] + np.minimum(chunk_no * CHUNK_STRIDE, last_starts[text_no])
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
     inside = np.arange(CHUNK_BYTES) < lengths[text_no, None]

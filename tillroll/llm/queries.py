@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import corpus
 from tillroll.llm.bpe import encode_and_decode
 from tillroll.llm.corpus import Folder, read_table
+from tillroll.llm.fingerprints import add_sketches
 from tillroll.llm.language import identify_language, train_language_model
 from tillroll.llm.mixing import mix_report
 from tillroll.llm.quality import score_quality, train_quality_model
@@ -78,6 +79,11 @@ def near_duplicate_groups(spark: SparkSession, folder: Folder) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_sketches(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's sketch: an eighth of the hashes of its five-word shingles."""
+    return add_sketches(read_table(spark, folder, "documents")).select("doc_id", "sketch")
+
+
 def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     """How likely each document is toxic and where, by a tagger that never saw held-out labels."""
     docs = read_table(spark, folder, "documents")
@@ -106,6 +112,20 @@ def token_digests(
     )
 
 
+REPORTS = (
+    nearest_embeddings,
+    secret_findings,
+    quality_scores,
+    document_languages,
+    document_shards,
+    near_duplicate_groups,
+    document_sketches,
+    toxicity_scores,
+    source_mix,
+    token_digests,
+)
+
+
 def _decision(score: str, threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),
