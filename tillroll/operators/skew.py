@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from tillroll.session import shuffle_partitions
 
+_ROW_GROUP_BYTES = 128 * 2**20
 _SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 20
 # The pieces of a hot key land in random partitions, so they must be small to spread evenly.
@@ -42,6 +43,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a stored table out before work that costs far more than a shuffle, such as parsing.
+
+    Parquet splits only between row groups, so this matters whenever a table has fewer of them than
+    half the cores: below half a terabyte on 8,000 cores. Other tables are left as they are.
+    """
+    cores, files = table.sparkSession.sparkContext.defaultParallelism, len(table.inputFiles())
+    row_groups = max(files, estimated_bytes(table) // _ROW_GROUP_BYTES)
+    return table.repartition(cores) if files and 2 * row_groups < cores else table
+
+
 def task_group(spark: SparkSession) -> Column:
     """An extra grouping column for merging large sketches in two steps, not all in one task."""
     return F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))

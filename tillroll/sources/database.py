@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tillroll.operators import union_all
 from tillroll.operators.ordering import next_id
 from tillroll.operators.skew import estimated_bytes, lookup
 from tillroll.schema import TABLES, Table, load_waves, with_dependents
-from tillroll.session import run_for_each
+from tillroll.session import run_for_each, run_together
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.tables import Source, read
 
@@ -54,6 +55,15 @@ class Change:
     apply: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """The new rows of some ranges. Spark overwrites none that gets no row, so those are listed."""
+
+    rows: DataFrame
+    starts: list[int]
+    emptied: list[int]
+
+
 class Database:
     """A catalog database. ``database[ORDERS]`` reads a table.
 
@@ -130,27 +140,20 @@ class Database:
         Nothing is swapped before all new rows have been computed. Children are swapped first, so
         that no reader finds a child whose parent was deleted.
         """
-        spark = self.spark
-        found = run_for_each(spark, lambda table: self._reached(table, changes[table]), changes)
-        tables = [table for table in reversed(_parents_first(changes)) if found[table]]
-
-        def changed(table: Table) -> DataFrame:
-            reached = self._with_ranges(table).where(F.col(_RANGE).isin(found[table])).drop(_RANGE)
-            rows = changes[table].apply(reached).to(table.schema)
-            return rows if table is tables[0] else materialize(rows)
-
-        for table, rows in run_for_each(spark, changed, tables).items():
-            self._overwrite(table, rows, found[table])
+        self._swap(self._prepare(changes))
 
     def delete(self, changes: Mapping[Table, Change]) -> None:
         """``update`` for changes that leave rows out. Their ids are never handed out again.
 
         Otherwise a request that is sent twice could delete a newcomer with the same id.
         """
-        for table, first_free in run_for_each(self.spark, self.next_id, changes).items():
-            if first_free is not None:
-                self.set_note(table, "next_id", str(first_free))
-        self.update(changes)
+
+        def retire_ids(table: Table) -> None:
+            self.set_note(table, "next_id", str(self.next_id(table)))
+
+        retiring = (partial(retire_ids, table) for table in changes if table.id)
+        rewrites, *_ = run_together(self.spark, partial(self._prepare, changes), *retiring)
+        self._swap(rewrites)
 
     def truncate(self, tables: Iterable[Table] = TABLES) -> list[Table]:
         """Empty ``tables`` and all that depend on them, children first, and say which these are.
@@ -260,12 +263,31 @@ class Database:
         reached = union_all(map(ranges_of, change.keys)).distinct()
         return sorted(start for (start,) in reached.collect())
 
-    def _overwrite(self, table: Table, rows: DataFrame, starts: Sequence[int]) -> None:
-        """Spark overwrites only the partitions that get rows, so the emptied ones are dropped."""
-        own_ranges = rows.select(range_start(table.range_key, starts)).distinct()
-        filled = {start for (start,) in own_ranges.collect()}
-        self._write(table, rows, starts, "OVERWRITE")
-        self._drop_ranges(table, [start for start in starts if start not in filled])
+    def _prepare(self, changes: Mapping[Table, Change]) -> dict[Table, _Rewrite]:
+        """Compute and set aside the new rows. Only the first table to be swapped needs no copy."""
+        waves = load_waves(changes)
+
+        def prepare(table: Table) -> _Rewrite | None:
+            if not (starts := self._reached(table, changes[table])):
+                return None
+            reached = self._with_ranges(table).where(F.col(_RANGE).isin(starts)).drop(_RANGE)
+            rows = changes[table].apply(reached).to(table.schema)
+            rows = rows if waves[-1] == [table] else materialize(rows)
+            if len(starts) == 1:
+                return _Rewrite(rows, starts, emptied=starts if rows.isEmpty() else [])
+            filled = rows.select(range_start(table.range_key, starts)).distinct().collect()
+            return _Rewrite(rows, starts, sorted(set(starts) - {start for (start,) in filled}))
+
+        prepared = run_for_each(self.spark, prepare, changes)
+        return {table: rewrite for table, rewrite in prepared.items() if rewrite}
+
+    def _swap(self, rewrites: Mapping[Table, _Rewrite]) -> None:
+        def overwrite(table: Table) -> None:
+            self._write(table, rewrites[table].rows, rewrites[table].starts, "OVERWRITE")
+            self._drop_ranges(table, rewrites[table].emptied)
+
+        for wave in reversed(load_waves(rewrites)):
+            run_for_each(self.spark, overwrite, wave)
 
     def _write(self, table: Table, rows: DataFrame, starts: Sequence[int], mode: str) -> None:
         ranged = rows.withColumn(_RANGE, range_start(table.range_key, starts))

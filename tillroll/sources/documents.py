@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import wall_clock
 from tillroll.functions.json_values import json_int, json_money, json_string, json_time
+from tillroll.operators.skew import use_all_cores
 
 # The leaves are variants, so that a field of the wrong kind spoils only itself.
 DOCUMENT_FIELDS = """
@@ -31,7 +32,7 @@ _WRAPPER = ('{"bodies":[', ',{"mark":"' + _END_MARK + '"}]}')
 _WRAPPED = f"struct<bodies: array<struct<{DOCUMENT_FIELDS}, mark: string>>>"
 # Spark reads some numbers through a double, which is only sure to keep so many digits.
 _EXACT_DIGITS = 15
-_INEXACT_NUMBER = rf"[0-9.]{{{_EXACT_DIGITS + 1}}}[eE]|[0-9.]{{38}}"
+_INEXACT_NUMBER = f"[0-9][0-9.]{{{_EXACT_DIGITS}}}"
 
 
 def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
@@ -48,8 +49,9 @@ def parse_documents(documents: DataFrame, load_time: datetime) -> DataFrame:
     document = F.col("document")
     time = document["order_timestamp"]
     return (
+        use_all_cores(documents)
         # Filters don't pass a generator, so each body is parsed once whatever the caller adds.
-        documents.withColumn("wrapper", F.explode_outer(F.array(_parse(F.col("body")))))
+        .withColumn("wrapper", F.explode_outer(F.array(_parse(F.col("body")))))
         .withColumn("plain", _restate(F.when(is_hard, F.make_valid_utf8("body"))))
         .withColumn("wrapper", F.explode_outer(F.array(second_try)))
         .withColumn("document", F.when(sound, F.get("wrapper.bodies", 0)))
