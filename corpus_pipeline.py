@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared folder and read again by the next, so a lost
     executor costs a part of one stage at most.
     """
-    docs = corpus.read_table(spark, sf_dir, "documents")
+    docs = corpus.read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with temporary_tables(spark) as write_and_reread:
         for _, stage in earlier:

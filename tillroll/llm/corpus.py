@@ -19,6 +19,7 @@ from tillroll.llm.mixing import Recipe
 from tillroll.llm.secret_scan import Ownership
 from tillroll.llm.toxicity import ToxicityModel, train_toxicity_model
 from tillroll.operators.ordering import number_sorted
+from tillroll.operators.skew import use_all_cores
 
 Folder = str | PathLike
 
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.parquet(f"{fspath(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The documents, for costly work on each: dealt out if their files would leave cores idle."""
+    return use_all_cores(read_table(spark, folder, "documents"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

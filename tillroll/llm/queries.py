@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
 from tillroll.llm.bpe import encode_and_decode
-from tillroll.llm.corpus import Folder, read_table
+from tillroll.llm.corpus import Folder, read_documents, read_table
 from tillroll.llm.fingerprints import add_sketches
 from tillroll.llm.language import identify_language, train_language_model
 from tillroll.llm.mixing import mix_report
@@ -43,12 +43,13 @@ def quality_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     """How likely each document is good, by a network that never saw the held-out labels."""
     docs = read_table(spark, folder, "documents")
     model = train_quality_model(docs, corpus.training_labels(spark, folder))
-    return score_quality(docs, model).select(*_decision("quality_score", 0.5))
+    scored = score_quality(read_documents(spark, folder), model)
+    return scored.select(*_decision("quality_score", 0.5))
 
 
 def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
-    docs, held_out = read_table(spark, folder, "documents"), corpus.in_fold(2, 4)
+    docs, held_out = read_documents(spark, folder), corpus.in_fold(2, 4)
     return identify_language(docs, train_language_model(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -75,19 +76,18 @@ def document_shards(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
-    groups = group_near_duplicates(read_table(spark, folder, "documents"))
+    groups = group_near_duplicates(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def document_sketches(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's sketch: an eighth of the hashes of its five-word shingles."""
-    return add_sketches(read_table(spark, folder, "documents")).select("doc_id", "sketch")
+    return add_sketches(read_documents(spark, folder)).select("doc_id", "sketch")
 
 
 def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     """How likely each document is toxic and where, by a tagger that never saw held-out labels."""
-    docs = read_table(spark, folder, "documents")
-    scored = score_toxicity(docs, corpus.toxicity_model(spark, folder))
+    scored = score_toxicity(read_documents(spark, folder), corpus.toxicity_model(spark, folder))
     return scored.select(*_decision("toxicity_score", REJECT_AT), "toxic_spans")
 
 
@@ -102,7 +102,7 @@ def token_digests(
     spark: SparkSession, folder: Folder, tokenizer_folder: Folder | None = None
 ) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of what they decode to."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_and_decode(docs, corpus.standard_vocabulary(tokenizer_folder)).select(
         "doc_id",
