@@ -44,7 +44,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def label_is_held_out() -> Column:
-    """A third of the labels is never learned from, so that the classifiers can be judged on it."""
+    """A third of the labels is never learned from, so that the classifiers can be tested on it."""
     return in_fold(1, 3)
 
 

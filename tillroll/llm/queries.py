@@ -27,7 +27,7 @@ def nearest_embeddings(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Per document: its base secrets by kind with a digest, all spans, and their verdicts."""
+    """Per document: its base secrets by kind with a digest, all spans, and their statuses."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     base = F.filter("secrets", lambda span: span["kind"].isin(*BASE_PATTERNS))
     return scan_secrets(docs, corpus.OWNERSHIP).select(
@@ -35,7 +35,7 @@ def secret_findings(spark: SparkSession, folder: Folder) -> DataFrame:
         *(_count_secrets("kind", kind) for kind in BASE_PATTERNS),
         F.sha2(_span_list(base), 256).alias("base_sha256"),
         _span_list(F.col("secrets")).alias("spans"),
-        *(_count_secrets("verdict", verdict) for verdict in ("live", "example", "placeholder")),
+        *(_count_secrets("status", status) for status in ("live", "example", "placeholder")),
     )
 
 

@@ -26,7 +26,7 @@ from tillroll.sources.scratch import materialize
 
 MASK = "[REDACTED]"
 
-# In each pattern, the one group is the secret. These kinds are reported whatever their verdict.
+# In each pattern, the one group is the secret. These kinds are reported whatever their status.
 BASE_PATTERNS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,7 +34,7 @@ BASE_PATTERNS = {
     "access": r"(AKIA[A-Z0-9]{12,})",
     "hex": r"([0-9a-f]{32,})",
 }
-# These would also hit documentation and identifiers, so they are reported only if judged live.
+# These would also hit documentation and identifiers, so they are reported only if they are live.
 WIDER_PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)",
     "url_password": r"://[^\s/:@]+:([^\s/:@]+)@",
@@ -92,13 +92,13 @@ def scan_secrets(docs: DataFrame, ownership: Ownership, *, text_column: str = "t
     """Add ``secrets``, the spans found in each whole text, ordered by start and then by kind.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), the ``repositories``
-    and ``owners`` that hold its value, and a ``verdict``: ``example`` if it is widely copied,
+    and ``owners`` that hold its value, and a ``status``: ``example`` if it is widely copied,
     else ``live`` or ``placeholder`` by its looks.
 
     Null and empty texts have no spans. Every row comes back, repeated ones too, and repeats don't
     raise the counts. Only texts that hold a candidate are shuffled.
     """
-    clean, suspects = _judge(docs, ownership, text_column)
+    clean, suspects = _classify(docs, ownership, text_column)
     nothing = F.array().cast(suspects.schema["secrets"].dataType)
     clean = clean.withColumn("secrets", nothing)
     return unpack(suspects, "secrets").union(unpack(clean, "secrets"))
@@ -116,7 +116,7 @@ def redact_secrets(
     All rows and columns stay. Texts without a span, null ones included, are unchanged. If the
     table has ``length_column``, it is set to the code points of each changed text.
     """
-    clean, suspects = _judge(docs, ownership, text_column)
+    clean, suspects = _classify(docs, ownership, text_column)
     text = F.col("row")[text_column]
     masked = F.arrow_udf(_mask, "string")(text_of(text), "secrets")
     row = F.col("row").withField(text_column, masked)
@@ -127,7 +127,9 @@ def redact_secrets(
     return unpack(suspects.withColumn("row", redacted)).union(unpack(clean))
 
 
-def _judge(docs: DataFrame, ownership: Ownership, text_column: str) -> tuple[DataFrame, DataFrame]:
+def _classify(
+    docs: DataFrame, ownership: Ownership, text_column: str
+) -> tuple[DataFrame, DataFrame]:
     """The packed rows without candidates, and those with candidates and their ``secrets``."""
     text = text_of(F.col("row")[text_column])
     searched = add_columns(pack(docs), text, lambda: _search, f"found array<{_CANDIDATE}>")
@@ -149,17 +151,17 @@ def _judge(docs: DataFrame, ownership: Ownership, text_column: str) -> tuple[Dat
         .groupBy("digest")
         .agg(F.count("*").alias("repositories"), F.count_distinct("owner").alias("owners"))
     )
-    # Copies of a text have the same spans, so these are judged once and then handed to each copy.
+    # Copies of a text have the same spans, so these are classified once and handed to each copy.
     spans = materialize(sightings.drop("owner", "repository").distinct())
-    judged = lookup(spans, spread, "digest").withColumn("verdict", _verdict(ownership))
-    reported = judged.where((F.col("kind_no") < len(BASE_PATTERNS)) | (F.col("verdict") == "live"))
+    classified = lookup(spans, spread, "digest").withColumn("status", _status(ownership))
+    reported = classified.where(f"kind_no < {len(BASE_PATTERNS)} OR status = 'live'")
     per_text = reported.groupBy("text_key").agg(_ordered_spans().alias("secrets"))
     found = lookup(suspects.drop("found"), per_text, "text_key", "left")
     clean = searched.where("size(found) = 0").select("row")
     return clean, found.select("row", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
-def _verdict(ownership: Ownership) -> Column:
+def _status(ownership: Ownership) -> Column:
     widely_copied = (F.col("owners") >= ownership.example_owners) & (
         F.col("repositories") >= ownership.example_repositories
     )
@@ -168,7 +170,7 @@ def _verdict(ownership: Ownership) -> Column:
 
 
 def _ordered_spans() -> Column:
-    kinds, details = F.lit(list(_KINDS)), ["end", "verdict", "repositories", "owners"]
+    kinds, details = F.lit(list(_KINDS)), ["end", "status", "repositories", "owners"]
     return F.transform(
         F.sort_array(F.collect_list(F.struct("start", "kind_no", *details))),
         lambda span: F.struct(
