@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.compare import plan_of, rows_of
 from tillroll.llm import topk
 from tillroll.llm.queries import nearest_embeddings
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import summary_rows
 from tillroll.statements import statement_for
 
@@ -58,7 +57,7 @@ def test_many_bands_with_ties_and_very_unequal_scales(spark, monkeypatch):
     def quantised(some):
         return topk.quantise(table(spark, some), 256, "vec_id", "embedding")
 
-    index = materialize(topk.build_index(quantised(rows), block_rows=70))
+    index = topk.build_index(quantised(rows), block_rows=70)
     assert rows_of(topk.search(index, quantised(queries), 7)) == brute_force(rows, queries, 7)
 
 

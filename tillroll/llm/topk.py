@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import top_k_per_group
+from tillroll.operators.ordering import number_sorted, top_k_per_group
 from tillroll.sources.scratch import materialize
 
 _INDEX = "ids array<bigint>, lowest array<bigint>, digits int, slices binary"
@@ -47,7 +47,7 @@ def top_k_search(
     candidate takes a rank. Other columns are ignored, and empty tables give no rows. A returned
     score that doesn't fit 64 bits is an error.
     """
-    index = materialize(build_index(quantise(vectors, scale, id_column, vector_column)))
+    index = build_index(quantise(vectors, scale, id_column, vector_column))
     return search(index, quantise(queries, scale, id_column, vector_column), k)
 
 
@@ -66,18 +66,18 @@ def quantise(vectors: DataFrame, scale: float, id_column: str, vector_column: st
 
 
 def build_index(quantised: DataFrame, block_rows: int = 10_000) -> DataFrame:
-    """One row per block of up to ``block_rows`` vectors. It can be stored and searched again."""
+    """A stored table with a numbered row per block of up to ``block_rows`` vectors."""
 
     def slice_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), block_rows):
                 yield _index_block(batch.slice(first, block_rows).sort_by("id"))
 
-    return quantised.mapInArrow(slice_up, _INDEX)
+    return number_sorted(quantised.mapInArrow(slice_up, _INDEX), "block_no", start=0)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Answer quantised ``queries`` from a stored index.
+    """Answer quantised ``queries`` from an index, which can be searched any number of times.
 
     Both sides are cut into bands of bounded size, and each pair of bands is one task. Neither
     side is broadcast, and a task passes on only ``k`` rows per query.
@@ -97,7 +97,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def answer(block_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
         return _answer(block_rows, query_rows, k)
 
-    index_band = F.pmod(F.hash("ids"), F.lit(index_bands))
+    index_band = (F.col("block_no") % index_bands).cast("int")
     query_band = F.pmod(F.hash("id"), F.lit(query_bands))
     matches = (
         deal(index, index_band * query_bands, 1, query_bands)
