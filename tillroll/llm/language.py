@@ -98,23 +98,29 @@ def train_language_model(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_grams(batches, longest_gram, hash_bits)
 
+    # A language comes back as one row, which is at most twice as large as its part of the model.
+    entry = F.struct(F.col("bucket").cast("int").alias("bucket"), "count")
     counted = (
         examples.mapInArrow(count_grams, "language string, bucket bigint, count bigint")
         .groupBy("language", "bucket")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").cast("float").alias("count"))
+        .groupBy("language")
+        .agg(F.collect_list(entry).alias("entries"))
         .toArrow()
+        .sort_by("language")
     )
-    languages = counted["language"].unique().sort()
-    counts = np.zeros((buckets + 1, len(languages)))
-    columns = pc.index_in(counted["language"], languages).to_numpy()
-    counts[counted["bucket"].to_numpy(), columns] = counted["count"].to_numpy()
+    languages, counts = counted["language"], np.zeros((buckets + 1, len(counted)), np.float32)
+    for column, entries in zip(counts.T, counted["entries"], strict=True):
+        used, numbers = entries.values.flatten()
+        column[used.to_numpy()] = numbers.to_numpy()
     grams, texts = counts[:buckets], counts[buckets]
-    shares = (1 - smoothing) * grams / np.maximum(grams.sum(axis=0), 1) + smoothing / buckets
+    totals = np.maximum(grams.sum(axis=0, dtype=float), 1).astype(np.float32)
+    shares = (1 - smoothing) * grams / totals + smoothing / buckets
     return LanguageModel(
         languages=tuple(languages.to_pylist()),
         longest_gram=longest_gram,
         log_priors=np.log(texts / texts.sum()),
-        log_probabilities=np.pad(np.log(shares), [(0, 1), (0, 0)]).astype(np.float32),
+        log_probabilities=np.pad(np.log(shares), [(0, 1), (0, 0)]),
     )
 
 
