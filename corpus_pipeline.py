@@ -4,7 +4,8 @@ Toxic documents go, one of each group of near duplicates stays, credentials are
 are mixed to their weights and the result is encoded. Each stage takes a session, the documents that
 the stage before it kept, and the corpus folder (see ``tillroll.llm.corpus``).
 
-Every stage keeps columns that it doesn't know, and turns an empty table into an empty table.
+Every stage reads whole texts of any length, keeps columns that it doesn't know whatever they are
+called, and turns an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -59,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, ``n_tokens`` and whether they decode to it again.
 
-    Every row stays, repeats too. Null and empty texts have no tokens.
+    Every row stays, repeats too. Null and empty texts have no tokens. Columns named like the
+    results, or ``decoded``, are replaced.
     """
     encoded = encode_and_decode(docs, corpus.standard_vocabulary())
     added = {

@@ -67,6 +67,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text"
 
     The offsets count UTF-8 bytes and lead from any run of tokens back to its part of the text.
     Null and empty texts have no tokens. Every row stays, and repeated texts get the same ids.
+    Other columns stay, except earlier results, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, vocabulary)
     columns = "token_ids array<int>, token_offsets array<int>"

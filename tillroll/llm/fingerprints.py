@@ -70,7 +70,11 @@ def add_sketches(
     text_column: str = "text",
     sketch_column: str = "sketch",
 ) -> DataFrame:
-    """Add each text's sketch without a shuffle. Every row stays; equal texts get equal sketches."""
+    """Add the ``Sketcher.sketch`` of each whole text, without a shuffle.
+
+    Every row stays, and equal texts get equal sketches; null and empty ones get the empty sketch.
+    Other columns stay, except an earlier ``sketch_column``, and an empty table stays empty.
+    """
     return docs.withColumn(sketch_column, sketcher.sketch(text_column))
 
 

@@ -130,7 +130,8 @@ def identify_language(
     """Add each whole text's likeliest ``language`` and its probability, ``language_score``.
 
     Ties go to the language that sorts first. The answer is ``und`` with score 0 for a null text,
-    for one without a letter, and for all texts if the model knows no language. Every row stays.
+    for one without a letter, and for all texts if the model knows no language. Every row stays,
+    repeats included, and so does every column but earlier answers. An empty table stays empty.
     """
     if not model.languages:
         return docs.withColumns({"language": F.lit(UNDETERMINED), "language_score": F.lit(0.0)})

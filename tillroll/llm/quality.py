@@ -136,7 +136,8 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_column: str = "t
     """Add ``quality_score``, from 0 to 1, to every row without a shuffle.
 
     Only the text decides, all of it, so repeated texts tie. Null counts as empty, and a text
-    shorter than a chunk is padded.
+    shorter than a chunk is padded. Other columns stay, except an earlier score, and an empty table
+    stays empty.
     """
     shared = share(docs.sparkSession, model)
     return add_columns(docs, text_of(text_column), lambda: shared().score, "quality_score double")

@@ -96,7 +96,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership, *, text_column: str = "t
     else ``live`` or ``placeholder`` by its looks.
 
     Null and empty texts have no spans. Every row comes back, repeated ones too, and repeats don't
-    raise the counts. Only texts that hold a candidate are shuffled.
+    raise the counts. Other columns stay, except an earlier ``secrets``, and an empty table stays
+    empty. Only texts that hold a candidate are shuffled.
     """
     clean, suspects = _classify(docs, ownership, text_column)
     nothing = F.array().cast(suspects.schema["secrets"].dataType)

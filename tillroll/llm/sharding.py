@@ -76,7 +76,8 @@ def shard_records(
 
     A record weighs its text's UTF-8 bytes plus one, so null and empty texts weigh one. Every row
     comes back, also with a null id; repeated rows take neighbouring positions. No record is cut,
-    so one very long text can leave the shards uneven. An empty table still gets a map.
+    so one very long text can leave the shards uneven. An empty table still gets a map. Other
+    columns stay, unless they are named like the added ones.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -55,7 +55,8 @@ def group_near_duplicates(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that
     chains of links reach. It is named after its smallest id, which is null only if all are. Texts
-    without words form a group like any other copies. Other columns are ignored.
+    without words form a group like any other copies, and a repeated row comes back each time.
+    Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
     members, groups = _group(keyed, shingle_words, max_distance)
@@ -76,7 +77,7 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each group of ``group_near_duplicates``.
 
     The smallest id stays, and a null id only if the group has no other. Exactly one row stays even
-    if it is repeated, and a row in a group of its own always does.
+    if it is repeated, and a row in a group of its own always does. An empty table stays empty.
     """
     key = null_safe(F.isnull(id_column), id_column, F.xxhash64(text_column))
     keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))

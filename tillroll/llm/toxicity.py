@@ -117,7 +117,8 @@ def score_toxicity(
 
     A span has ``start`` and ``end`` (code points, end exclusive) and the highest ``probability``
     of its tokens. Only the text decides, all of it, so repeated texts tie. Null and empty texts
-    have no spans and score like a text without toxic tokens.
+    have no spans and score like a text without toxic tokens. Other columns stay, except earlier
+    results, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     return add_columns(docs, text_of(text_column), lambda: shared().tagger(), _COLUMNS)
