@@ -32,13 +32,14 @@ _COLUMNS = (
 )
 _TRAINING_BLOCK_BYTES = 2**18
 _WEIGHT_PENALTY = 0.05
+_NEGLIGIBLE = 0.05
 # For the constant, the toxic tokens and the length. Length may excuse little, or padding would.
 _CALIBRATION_RIDGE = np.array([0.01, 0.3, 30.0])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has one entry for each of ``features``, and a last one for all unknown ones."""
+    """``weights`` has one entry for each of ``features``, and a zero for all unknown ones."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -53,7 +54,7 @@ class ToxicityModel:
             tokens = tokenise(texts)
             chain = self.chain(_look_up(known, tokens.features), tokens.word_no, tokens.first())
             marginals = chain.marginals()
-            evidence = _evidence(tokens.per_text(marginals), np.diff(tokens.offsets))
+            evidence = _evidence(tokens.per_text(_notable(marginals)), np.diff(tokens.offsets))
             return {
                 "toxicity_score": sigmoid(evidence @ self.calibration),
                 "toxic_spans": _spans(tokens, marginals),
@@ -163,14 +164,14 @@ def fit(
     model = ToxicityModel(
         features=features,
         weights=np.zeros(len(features) + 1),
-        bias=np.array([-6.0]),
+        bias=np.array([-8.0]),
         transitions=np.zeros((2, 2)),
         calibration=np.zeros(len(_CALIBRATION_RIDGE)),
     )
     if not lessons:
         return model
     # A stem that many toxic words share may grow larger than a single word, so new forms are found.
-    scale, unscaled = np.append(np.sqrt(forms), 1), np.zeros_like(model.weights)
+    scale, unscaled = np.append(np.sqrt(forms), 0), np.zeros_like(model.weights)
     optimiser = Adam([unscaled, model.bias, model.transitions], rate=0.2, steps=steps)
     for lesson in islice(cycle(lessons), steps):
         by_weight, *others = _gradients(model, lesson)
@@ -195,12 +196,17 @@ def _calibrate(model: ToxicityModel, lessons: list[_Lesson], toxic: np.ndarray)
     evidence = []
     for lesson in lessons:
         marginals = model.chain(lesson.feature_no, lesson.word_no, lesson.first).marginals()
-        expected = np.diff(np.pad(marginals.cumsum(), (1, 0))[lesson.offsets])
+        expected = np.diff(np.pad(_notable(marginals).cumsum(), (1, 0))[lesson.offsets])
         evidence.append(_evidence(expected, np.diff(lesson.offsets)))
     calibration = logistic_regression(np.vstack(evidence), toxic, _CALIBRATION_RIDGE)
     return replace(model, calibration=calibration)
 
 
+def _notable(marginals: np.ndarray) -> np.ndarray:
+    """Without the slight doubt about every word, which would add up over a long, clean text."""
+    return np.where(marginals > _NEGLIGIBLE, marginals, 0)
+
+
 def _evidence(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Per text: a constant, and logarithms of its toxic tokens and of its length beyond a page."""
     return np.column_stack([np.ones(len(lengths)), np.log(expected + 0.1), np.log1p(lengths / 500)])
