@@ -230,7 +230,8 @@ class Database:
     def _ranges_for(self, table: Table, added: DataFrame) -> list[int]:
         """The table's ranges, and new ones for those ``added`` ids that would overfill the last.
 
-        New ranges follow the ids' quantiles, so they are even whatever gaps the ids have.
+        New ranges follow the ids' quantiles, so they are even whatever gaps the ids have. Lines
+        take over the ranges of their orders, which spares the largest table two passes.
         """
         starts, key = sorted({_FIRST_RANGE, *self._ranges(table)}), F.col(table.range_key)
         most_rows = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
@@ -240,6 +241,9 @@ class Database:
             return starts
         held, highest = last.agg(F.count("*"), F.max(key)).first()
         highest = starts[-1] if highest is None else highest
+        for parent in (to.parent for to in table.foreign_keys if to.column == table.stored_by):
+            if len(inherited := self._ranges(parent)) > 1:
+                return starts + [start for start in inherited if start > highest]
         beyond = added.where(key > highest)
         count, room = beyond.count(), max(most_rows - held, 0)
         if shares := [first / count for first in range(room, count, most_rows)]:
