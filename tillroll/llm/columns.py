@@ -45,5 +45,7 @@ def fetch(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Rows with equal keys count as copies and shrink to one before they are shuffled.
     """
     copies = Window.partitionBy("key").orderBy("key")
-    numbered = pack(rows, key=key).withColumn("copy_no", F.row_number().over(copies))
+    # Keys of the very same type let the join use the window's shuffle.
+    packed = pack(rows, key=key.cast(wanted.schema["key"].dataType))
+    numbered = packed.withColumn("copy_no", F.row_number().over(copies))
     return numbered.where("copy_no = 1").select("key", "row").join(wanted, "key")
