@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.compare import largest_task_share, rows_of, values_of
+from tests.compare import largest_task_share, plan_of, rows_of, values_of
 from tests.llm.samples import (
     ODD_ROWS,
     assert_keeps_extra_columns,
@@ -62,7 +62,7 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, medium_data, tmp_pat
     )
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(3, 70), (5, None)])
+@pytest.mark.parametrize(("distance", "block_size"), [(3, 70), (6, None)])
 def test_the_index_loses_no_link_among_chains_and_dense_clusters(spark, distance, block_size):
     chance, values = random.Random(0), {0, 2**63, 2**64 - 1}
 
@@ -92,6 +92,8 @@ def test_upper_nodes_prune_exactly_the_blocks_that_differ_too_much(spark):
     blocks = spark.range(512).selectExpr("id AS node", "id ^ (id >> 1) AS pattern", "511L AS mask")
     # Each pattern of nine bits has nine neighbours, and a pair is listed once.
     assert gray_index.close_blocks(blocks, 512, 1).count() == 512 + 512 * 9 // 2
+    leading = blocks.selectExpr("node", "pattern << 55 AS pattern", "mask << 55 AS mask")
+    assert gray_index.close_blocks(leading, 512, 3).count() == 512 + 512 * 9 // 2
 
 
 def test_odd_rows_get_their_fingerprints_and_groups(spark):
@@ -115,6 +117,11 @@ def test_one_row_of_each_group_stays_even_among_odd_rows(spark):
     assert values_of(kept, "doc_id") == [None, -(2**63), 1, 4, 5, 6, 7, 7, 2**63 - 1]
 
 
+def test_texts_are_shuffled_only_once(large_spark):
+    plan = plan_of(drop_near_duplicates(texts(large_spark, ["one", "two"])))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(texts(spark, [])).collect() == []
 

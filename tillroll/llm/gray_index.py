@@ -7,6 +7,9 @@ down, so the differences between two nodes accumulate, and as soon as they pass
 below the two are dropped together (Tang et al., "Efficient processing of Hamming-distance-based
 similarity-search queries over MapReduce", EDBT 2015).
 
+Of two close fingerprints' halves, one holds at most half of the allowed differences. So there are
+two indexes, each led by one half and allowing only so many there, which prunes far earlier.
+
 The levels above a block are tables that Spark descends with joins. The levels within two blocks
 are descended by one task.
 """
@@ -18,14 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import assign_keys
-from tillroll.session import shuffle_partitions
+from tillroll.session import run_together, shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 2**12, 2**20
+_HALF = 32
 _TABLE_FAN_OUT = 16
 _TASK_FAN_OUT = 4
 _NODE_PAIRS_AT_ONCE = 2**12
@@ -44,20 +48,15 @@ def link_fingerprints(
     if block_size is None:
         per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
         block_size = min(max(per_core, _SMALLEST_BLOCK), _LARGEST_BLOCK)
-    blocks = materialize(_cut_into_blocks(fingerprints, block_size))
-    pairs = close_blocks(blocks, math.ceil(total / block_size), max_distance)
 
-    def link(pair: pa.Table) -> pa.Table:
-        members = [block.values.to_numpy() for block in pair.sort_by("node")["members"]]
-        return _spanning_forest(members, max_distance)
+    def search(values: Column) -> DataFrame:
+        blocks = _cut_into_blocks(fingerprints.select(values.alias("fingerprint")), block_size)
+        return _link_blocks(materialize(blocks), math.ceil(total / block_size), max_distance)
 
-    return (
-        pairs.withColumn("node", F.explode(F.array_distinct(F.array("left", "right"))))
-        .join(blocks.select("node", "members"), "node")
-        .repartition(shuffle_partitions(spark), "left", "right")
-        .groupBy("left", "right")
-        .applyInArrow(link, "a bigint, b bigint")
+    high_first, low_first = run_together(
+        spark, lambda: search(F.col("fingerprint")), lambda: search(_swap_halves("fingerprint"))
     )
+    return high_first.union(low_first.select(_swap_halves("a"), _swap_halves("b")))
 
 
 def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
@@ -84,13 +83,35 @@ def close_blocks(blocks: DataFrame, count: int, max_distance: int) -> DataFrame:
         first = F.col(side) * _TABLE_FAN_OUT
         children = pairs.withColumn(side, F.explode(F.sequence(first, first + _TABLE_FAN_OUT - 1)))
         pairs = children.join(nodes.toDF(side, f"{side}_pattern", f"{side}_mask"), side)
-    differences = F.expr("bit_count((left_pattern ^ right_pattern) & left_mask & right_mask)")
-    close = (F.col("left") <= F.col("right")) & (differences <= max_distance)
-    return pairs.where(close).select("left", "right")
+    differing = F.expr("(left_pattern ^ right_pattern) & left_mask & right_mask")
+    return pairs.where(
+        (F.col("left") <= F.col("right"))
+        & (F.bit_count(F.shiftrightunsigned(differing, _HALF)) <= max_distance // 2)
+        & (F.bit_count(differing) <= max_distance)
+    ).select("left", "right")
+
+
+def _swap_halves(column: str) -> Column:
+    return F.shiftleft(column, _HALF).bitwiseOR(F.shiftrightunsigned(column, _HALF))
+
+
+def _link_blocks(blocks: DataFrame, count: int, max_distance: int) -> DataFrame:
+    def link(pair: pa.Table) -> pa.Table:
+        members = [block.values.to_numpy() for block in pair.sort_by("node")["members"]]
+        return _spanning_forest(members, max_distance)
+
+    return (
+        close_blocks(blocks, count, max_distance)
+        .withColumn("node", F.explode(F.array_distinct(F.array("left", "right"))))
+        .join(blocks.select("node", "members"), "node")
+        .repartition(shuffle_partitions(blocks.sparkSession), "left", "right")
+        .groupBy("left", "right")
+        .applyInArrow(link, "a bigint, b bigint")
+    )
 
 
 def _cut_into_blocks(fingerprints: DataFrame, block_size: int) -> DataFrame:
-    ranked = with_gray_rank(fingerprints.select("fingerprint"))
+    ranked = with_gray_rank(fingerprints)
     numbered = assign_keys(ranked, "place", ["rank"], start=0)
     members = F.sort_array(F.collect_list(F.struct("place", "fingerprint")))["fingerprint"]
     return numbered.groupBy(F.expr(f"place DIV {block_size}").alias("node")).agg(
@@ -105,7 +126,7 @@ def _spanning_forest(blocks: list[np.ndarray], max_distance: int) -> pa.Table:
     fingerprints = np.concatenate(blocks)
     second_start = len(fingerprints) - len(blocks[-1])
     roots, waiting, held = np.arange(len(fingerprints)), [], 0
-    for left, right in close_members(blocks[0], blocks[-1], max_distance):
+    for left, right in _close_members(blocks[0], blocks[-1], max_distance):
         waiting.append(np.stack([left, right + second_start]))
         held += len(left)
         if held > len(roots):
@@ -116,7 +137,7 @@ def _spanning_forest(blocks: list[np.ndarray], max_distance: int) -> pa.Table:
     return pa.table({"a": fingerprints[roots[linked]], "b": fingerprints[linked]})
 
 
-def close_members(
+def _close_members(
     left: np.ndarray, right: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of close pairs from two sorted blocks; for one block twice, each pair once.
@@ -136,7 +157,8 @@ def close_members(
         if level:
             differing &= left_masks.take(lefts, 1)[:, None]
             differing &= right_masks.take(rights, 1)
-        close = np.flatnonzero(np.bitwise_count(differing) <= max_distance)
+        close = np.flatnonzero(np.bitwise_count(differing >> _HALF) <= max_distance // 2)
+        close = close[np.bitwise_count(differing.ravel()[close]) <= max_distance]
         children, pair = np.divmod(close, len(lefts))
         lefts = lefts[pair] * _TASK_FAN_OUT + children // _TASK_FAN_OUT
         rights = rights[pair] * _TASK_FAN_OUT + children % _TASK_FAN_OUT
