@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.business import table_row_counts
 from tillroll.operators import union_all
 from tillroll.operators.deletes import check_requests, deletions, ids_in_use
 from tillroll.operators.skew import flag_matches, lookup
@@ -22,7 +23,7 @@ from tillroll.schema import (
     TABLES,
     Table,
 )
-from tillroll.session import run_for_each
+from tillroll.session import run_for_each, run_together
 from tillroll.sources.database import Database, WorkingCopy
 from tillroll.sources.tables import Source, read, read_all, summary_rows
 
@@ -144,16 +145,19 @@ def apply_delete_requests(spark: SparkSession, source: Source) -> DataFrame:
     """
     database = WorkingCopy(spark, source, TABLES)
     delete_rows(database, requests_by_table(read(spark, source, CHANGE_REQUESTS)))
-
-    def outcome(table: Table) -> tuple:
-        given, stored = read(spark, source, table), database[table]
-        before, after = given.count(), stored.count()
-        updated = _mark_detached(given, stored).where("detached").count() if table is ORDERS else 0
-        return table.name, before, before - after, updated, after
-
+    orders = _mark_detached(read(spark, source, ORDERS), database[ORDERS])
+    before, after, detached = run_together(
+        spark,
+        lambda: dict(table_row_counts(spark, source).collect()),
+        lambda: dict(table_row_counts(spark, database).collect()),
+        orders.where("detached").count,
+    )
     return summary_rows(
         spark,
-        run_for_each(spark, outcome, TABLES).values(),
+        (
+            (name, rows, rows - after[name], detached if name == ORDERS.name else 0, after[name])
+            for name, rows in before.items()
+        ),
         "table_name string, rows_before bigint, rows_deleted bigint, rows_updated bigint,"
         " rows_after bigint",
     )
