@@ -59,10 +59,9 @@ def group_near_duplicates(
     Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
-    members, groups = _group(keyed, shingle_words, max_distance)
-    names = groups.groupBy("group").agg(F.min("key").alias("component_id"))
-    named = materialize(lookup(groups, names, "group").select("fingerprint", "component_id"))
-    grouped = lookup(members, named, "fingerprint")
+    members, distinct = _group(keyed, shingle_words, max_distance)
+    names = distinct.select("fingerprint", F.col("leader").alias("component_id"))
+    grouped = lookup(members, names, "fingerprint")
     return grouped.select(F.col("key").alias(id_column), "fingerprint", "component_id")
 
 
@@ -81,18 +80,20 @@ def drop_near_duplicates(
     """
     key = null_safe(F.isnull(id_column), id_column, F.xxhash64(text_column))
     keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    _, groups = _group(keyed, shingle_words, max_distance)
-    return unpack(fetch(docs, key, groups.groupBy("group").agg(F.min("key").alias("key"))))
+    _, distinct = _group(keyed, shingle_words, max_distance)
+    return unpack(fetch(docs, key, distinct.where("key = leader").select("key")))
 
 
 def _group(keyed: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and fingerprint, and each fingerprint's lowest ``key`` and ``group``."""
+    """The rows' fingerprints, and per fingerprint its lowest ``key`` and its group's ``leader``."""
     members = materialize(add_simhash(keyed, shingle_words=shingle_words).drop("text"))
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    linked = connected_components(link_fingerprints(distinct, max_distance))
-    labelled = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
-    group = F.coalesce("component", "fingerprint").alias("group")
-    return members, materialize(labelled.select("fingerprint", "key", group))
+    components = connected_components(link_fingerprints(distinct, max_distance))
+    linked = components.withColumnRenamed("vertex", "fingerprint")
+    by_group = distinct.join(linked, "fingerprint").groupBy("component")
+    led = lookup(linked, by_group.agg(F.min("key").alias("leader")), "component")
+    leader = F.coalesce("leader", "key")
+    return members, distinct.join(led, "fingerprint", "left").withColumn("leader", leader)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
