@@ -61,8 +61,8 @@ def _merge_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
             columns = {"vertex": vertices, "component": vertices[roots], "rank": ranks[roots]}
             yield pa.RecordBatch.from_pydict(columns)
 
-    # Ranges keep a vertex's edges together, yet cut a hub's edges into several tasks.
-    ranked = edges.repartitionByRange("a", "b").select(
+    # Tasks take the edges as they are stored, so a hub's edges are shared among them.
+    ranked = edges.select(
         "a", "b", *(F.xxhash64(F.lit(pass_no), end).alias(f"rank_{end}") for end in "ab")
     )
     proposals = ranked.mapInArrow(label_locally, "vertex bigint, component bigint, rank bigint")
