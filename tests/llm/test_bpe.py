@@ -86,7 +86,10 @@ def test_the_report_has_the_digests_of_tiktokens_ids(spark, library, medium_data
         expected.append((row["doc_id"], len(ids), *digests))
     result = token_digests(spark, medium_data)
     assert sorted(result.collect()) == sorted(expected)
-    assert "Exchange" not in plan_of(result)
+
+
+def test_encoding_and_decoding_need_no_shuffle(spark, vocabulary):
+    assert "Exchange" not in plan_of(bpe.encode_and_decode(texts(spark, ["one"]), vocabulary))
 
 
 def test_odd_rows_come_back_from_their_ids_and_offsets(spark, vocabulary, library):
