@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.audits import audit_table, checksum_of
@@ -123,16 +123,13 @@ def populate(database: Database, sizes: Sizes, seed: int, load_time: datetime) -
     checked, result = _check(invent_dataset(spark, sizes, seed, load_time))
     if faulty := result.faulty_tables:
         raise TillrollError(f"invented rows break the rules of {faulty[0].name}")
-    sent, sound = {table: Observation() for table in TABLES}, {}
-    for table in TABLES:
-        rows = checked[table].to(table.schema)
-        sound[table] = rows.observe(sent[table], checksum_of(rows).cast("string").alias("checksum"))
-    database.insert(sound)
+    database.insert(checked)
 
     def outcome(table: Table) -> tuple:
         stored, highest = database[table], F.max(table.id or F.lit(None))
         count, max_id, checksum = stored.agg(F.count("*"), highest, checksum_of(stored)).first()
-        intact = checksum == int(sent[table].get["checksum"])
+        sent = checked[table].to(table.schema)
+        intact = checksum == sent.agg(checksum_of(sent)).first()[0]
         bad = 0 if intact else bad_rows(audit_table(database, table)).count()
         return table.name, count, max_id, bad
 
