@@ -6,6 +6,7 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ from tests.llm.samples import (
     prose,
     texts,
 )
+from tillroll.llm.corpus import read_documents, read_table, toxicity_model
 from tillroll.llm.crf import Chain
+from tillroll.llm.cues import find_cues, mark_cues
 from tillroll.llm.queries import toxicity_scores
+from tillroll.llm.tokens import Tokeniser
 from tillroll.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tillroll.sources.tables import summary_rows
 
@@ -70,6 +74,25 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     assert np.mean([found for truth, found in outcomes if not truth]) < 0.01
 
 
+def test_a_few_hundred_labels_catch_nearly_as_much_as_thousands(spark, medium_data, large_data):
+    scored = score_toxicity(read_documents(spark, large_data), toxicity_model(spark, medium_data))
+    labelled = scored.join(read_table(spark, large_data, "labels"), "doc_id")
+    share = F.expr("avg(int(toxicity_score >= 0.7))")
+    rejected = dict(labelled.groupBy("toxic").agg(share).collect())
+    assert rejected[1] > 0.85
+    assert rejected[0] < 0.01
+
+
+def test_cues_of_a_rare_language_are_found_but_not_a_word_that_one_text_repeats():
+    toxic = [insulting(key) for key in range(100)]
+    toxic += [f"{prose(key, 80)} quorl quorl" for key in (100, 101)]
+    toxic += [prose(102, 80) + " harmless" * 50, "", "?!"]
+    values, tokenise = toxic + [prose(key, 80) for key in range(200, 400)], Tokeniser()
+    cues = find_cues(pa.array(values), np.arange(len(values)) < len(toxic), tokenise)
+    marked = mark_cues(tokenise(pa.array(["grumx quorl harmless ba"])), np.array([True]), cues)
+    assert marked.tolist() == [True, True, False, False]
+
+
 def test_spans_point_at_insults_and_their_new_forms_at_the_end_of_a_long_text(spark, model):
     long = f"🍕 {prose(999, 50_000)} Grumx, ZORBWIT! ba snärlum"
     values = [long, "grumx ba grumx", "harmless " * 9]

@@ -17,25 +17,46 @@ from tillroll.llm.tokens import Tokeniser, Tokens, scramble
 
 # Of the sightings of a cue, at least this share lies in flagged texts.
 _LEAST_PRECISION = 0.75
-# One text can vouch for a word beginning with at most so many different words.
+# One text can vouch for a feature at most so many times, and a cue needs more than that.
 _MOST_SIGHTINGS_PER_TEXT = 3
 
 
 def find_cues(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.ndarray:
-    """The features that pass a likelihood-ratio test, corrected for how many were tried."""
+    """The features that set the flagged texts apart from the clean ones.
+
+    The flagged texts that no cue explains yet are tested again by themselves, until that finds
+    nothing new. This brings out the cues of a rare language, which the common one drowns at first.
+    """
     distinct = _one_of_each_family(texts, flagged, tokenise)
-    if flagged[distinct].all() or not flagged[distinct].any():
-        return np.empty(0, np.uint64)
-    by_block = _sightings(texts.filter(distinct & flagged), tokenise)
-    inside = pd.concat(by_block).groupby(level=0).sum()
-    all_inside, all_outside = inside.sum(), 0
-    inside = inside[inside > _MOST_SIGHTINGS_PER_TEXT]
-    outside = np.zeros(len(inside))
-    for sightings in _sightings(texts.filter(distinct & ~flagged), tokenise):
-        outside += sightings.reindex(inside.index, fill_value=0).to_numpy()
+    unexplained, clean = texts.filter(distinct & flagged), texts.filter(distinct & ~flagged)
+    cues = np.empty(0, np.uint64)
+    if not (len(unexplained) and len(clean)):
+        return cues
+    inside = _all_sightings(unexplained, tokenise)
+    outside, all_outside = 0 * inside[inside > _MOST_SIGHTINGS_PER_TEXT], 0
+    for sightings in _sightings(clean, tokenise):
+        outside += sightings.reindex(outside.index, fill_value=0)
         all_outside += sightings.sum()
 
-    chance = (all_inside + 1) / (all_inside + all_outside + 2)
+    while len(found := _telling(inside, outside, all_outside)):
+        cues = np.append(cues, found)
+        unexplained = unexplained.filter(~_carry_any(unexplained, found, tokenise))
+        if not len(unexplained):
+            break
+        inside = _all_sightings(unexplained, tokenise)
+    return cues
+
+
+def mark_cues(tokens: Tokens, flagged: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """Whether each token carries a cue and lies in a flagged text."""
+    return _carries(tokens, cues) & flagged[tokens.text_no]
+
+
+def _telling(inside: pd.Series, outside: pd.Series, all_outside: int) -> np.ndarray:
+    """The features that pass a likelihood-ratio test, corrected for how many were tried."""
+    chance = (inside.sum() + 1) / (inside.sum() + all_outside + 2)
+    inside = inside[inside > _MOST_SIGHTINGS_PER_TEXT]
+    outside = outside.reindex(inside.index)
     precision = inside / (inside + outside)
     surprise = inside * np.log(precision / chance)
     surprise += outside * np.log(np.maximum(1 - precision, 1e-9) / (1 - chance))
@@ -43,20 +64,30 @@ def find_cues(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.n
     return inside.index[telling].to_numpy()
 
 
-def mark_cues(tokens: Tokens, flagged: np.ndarray, cues: np.ndarray) -> np.ndarray:
-    """Whether each token carries a cue and lies in a flagged text."""
-    return np.isin(tokens.features, cues).any(axis=1)[tokens.word_no] & flagged[tokens.text_no]
+def _carries(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
+    return np.isin(tokens.features, cues).any(axis=1)[tokens.word_no]
+
+
+def _carry_any(texts: pa.Array, cues: np.ndarray, tokenise: Tokeniser) -> np.ndarray:
+    by_block = (tokenise(texts[block]) for block in block_slices(texts))
+    return np.concatenate([tokens.per_text(_carries(tokens, cues)) > 0 for tokens in by_block])
+
+
+def _all_sightings(texts: pa.Array, tokenise: Tokeniser) -> pd.Series:
+    return pd.concat(_sightings(texts, tokenise)).groupby(level=0).sum()
 
 
 def _sightings(texts: pa.Array, tokenise: Tokeniser) -> Iterator[pd.Series]:
     """For each block of texts, how often each feature is sighted."""
     for block in block_slices(texts):
         tokens = tokenise(texts[block])
-        words = pd.DataFrame({"text": tokens.text_no, "word": tokens.word_no}).drop_duplicates()
-        features = tokens.features[words["word"]]
-        seen = {"feature": features.ravel(), "text": np.repeat(words["text"], features.shape[1])}
-        per_text = pd.DataFrame(seen).groupby(["feature", "text"], sort=False).size()
-        yield per_text.clip(upper=_MOST_SIGHTINGS_PER_TEXT).groupby(level=0, sort=False).sum()
+        words, repeats = np.unique(tokens.text_no << 32 | tokens.word_no, return_counts=True)
+        feature_no, features = pd.factorize(tokens.features.ravel())
+        feature_no = feature_no.reshape(tokens.features.shape)[words & 0xFFFFFFFF]
+        pair_no, pairs = pd.factorize((feature_no << 32 | words[:, None] >> 32).ravel())
+        per_text = np.bincount(pair_no, repeats.repeat(feature_no.shape[1]))
+        vouched = np.minimum(per_text, _MOST_SIGHTINGS_PER_TEXT)
+        yield pd.Series(np.bincount(pairs >> 32, vouched, len(features)), features)
 
 
 def _one_of_each_family(texts: pa.Array, flagged: np.ndarray, tokenise: Tokeniser) -> np.ndarray:
