@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import largest_task_share, plan_of, rows_of
 from tests.llm.samples import (
     ODD_ROWS,
     assert_keeps_extra_columns,
@@ -81,6 +81,22 @@ def test_copies_that_outweigh_a_shard_are_scattered(large_spark, tmp_path):
     assert rows_of(written, *sharded.columns) == rows_of(sharded)
 
 
+def test_a_heavy_slot_is_numbered_by_many_tasks_just_as_by_one(spark, tmp_path):
+    def shard_with(tasks: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        text = "if(id % 3 = 0, 'the same', concat('own ', id)) AS text"
+        return shard_records(session.range(6000).selectExpr("id AS doc_id", text), 2, str(tmp_path))
+
+    by_one, by_many = shard_with(1), shard_with(16)
+    assert plan_of(by_many).count("shufflepartitionidpassthrough") == 1
+    assert "partitioning(" not in plan_of(by_many)
+    assert by_many.where("text = 'the same'").select("virtual_slot").distinct().count() == 1
+    assert largest_task_share(by_many) < 0.1
+    assert rows_of(by_many) == rows_of(by_one)
+    assert_gapless(rows_of(by_many, "shard", "position"))
+
+
 def test_odd_rows_and_empty_tables_are_sharded(spark, tmp_path):
     docs = odd_documents(spark).withColumnRenamed("lang", "shard")
     assert shard_records(docs.limit(0), 3, str(tmp_path)).collect() == []

@@ -2,25 +2,29 @@
 
 A record's slot follows from its hash alone, and a small, versioned map says which shard owns each
 slot. Rebalancing edits that map, so only the records of the slots it hands over ever move. Records
-are touched by built-in Spark functions only; the planning sees one row per slot.
+are touched by built-in Spark functions only, and shuffled once; the planning sees one row per slot,
+or per piece of a slot that is too heavy for one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranges import constants
 from tillroll.llm.columns import pack, unpack
-from tillroll.operators.ordering import assign_keys
+from tillroll.session import shuffle_partitions
 from tillroll.sources.files import Location
 
 _NO_SHARD = -1
+# Slots are cut until a task holds at least so many pieces, which keeps the tasks even.
+_PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -85,13 +89,13 @@ def shard_records(
     stored = load_map(spark, map_folder) or SlotMap(0, shards, (_NO_SHARD,) * slots)
     record_id, text = F.col(id_column), F.col(text_column)
 
-    slot_map = stored
-    sizes, counts = _weigh(rows, slot_map, record_id, text)
+    slot_map, slots = stored, len(stored.owners)
+    sizes, counts = _weigh(rows, slot_map.slot_of(record_id, text), slots, text)
     share = sum(sizes) / shards
     heavy = {slot for slot, size in enumerate(sizes) if size > share and counts[slot] > 1}
     if heavy - slot_map.scattered:
         slot_map = replace(slot_map, scattered=slot_map.scattered | heavy)
-        sizes, counts = _weigh(rows, slot_map, record_id, text)
+        sizes, counts = _weigh(rows, slot_map.slot_of(record_id, text), slots, text)
     owners = rebalance(slot_map.owners, sizes, shards, tolerance)
     slot_map = replace(slot_map, shards=shards, owners=owners)
     if slot_map != stored:
@@ -99,14 +103,10 @@ def shard_records(
         slot_map.save(spark, map_folder)
 
     placed = pack(rows, id=record_id, virtual_slot=slot_map.slot_of(record_id, text))
-    placed = placed.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
-    numbered = assign_keys(placed, "position", ["shard", "virtual_slot", "id"], start=0)
-    shard_starts = constants(accumulate(_per_shard(owners, counts, shards), initial=0))
-    added = {
-        "position": F.col("position") - shard_starts[F.col("shard")],
-        "map_version": F.lit(slot_map.version),
-    }
-    return unpack(numbered.withColumns(added), "virtual_slot", "shard", *added)
+    numbered = _add_positions(placed, F.col("row")[text_column], owners, sizes, counts)
+    shard, version = slot_map.shard_of(F.col("virtual_slot")), F.lit(slot_map.version)
+    mapped = numbered.withColumns({"shard": shard, "map_version": version})
+    return unpack(mapped, "virtual_slot", "shard", "position", "map_version")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -167,14 +167,45 @@ def rebalance(
     return tuple(owners)
 
 
-def _weigh(
-    rows: DataFrame, slot_map: SlotMap, record_id: Column, text: Column
-) -> tuple[list[int], list[int]]:
-    """The bytes and the records of each slot."""
-    sizes, counts = [0] * len(slot_map.owners), [0] * len(slot_map.owners)
-    by_slot = rows.groupBy(slot_map.slot_of(record_id, text))
-    for slot, size, count in by_slot.agg(F.sum(record_size(text)), F.count("*")).collect():
-        sizes[slot], counts[slot] = size, count
+def _add_positions(
+    placed: DataFrame, text: Column, owners: Sequence[int], sizes: list[int], counts: list[int]
+) -> DataFrame:
+    """Number each shard's records by slot, and within a slot by the hash of their ids.
+
+    Heavy slots are cut into ranges of that hash. The pieces' bytes say which task gets them, and
+    their counts where their numbers begin, so no record is sampled or written down first, and a
+    task that runs again gives the same numbers.
+    """
+    tasks, total = shuffle_partitions(placed.sparkSession), sum(sizes) + 1
+    cuts = [math.ceil(size * tasks * _PIECES_PER_TASK / total) or 1 for size in sizes]
+    piece_owners = [owner for owner, cut in zip(owners, cuts, strict=True) for _ in range(cut)]
+    slot, lot = F.col("virtual_slot"), F.shiftrightunsigned(F.xxhash64("id"), 32)
+    first_piece = constants(accumulate(cuts, initial=0))[slot]
+    piece = (first_piece + F.shiftright(lot * constants(cuts)[slot], 32)).cast("int")
+    if len(piece_owners) > len(owners):
+        sizes, counts = _weigh(placed, piece, len(piece_owners), text)
+
+    task_of, start_of, filled, bytes_before = [0] * len(sizes), [0] * len(sizes), Counter(), 0
+    for number, owner in sorted(enumerate(piece_owners), key=lambda entry: entry[1]):
+        task_of[number], start_of[number] = bytes_before * tasks // total, filled[owner]
+        bytes_before += sizes[number]
+        filled[owner] += counts[number]
+
+    in_piece = F.row_number().over(Window.partitionBy("task", "piece").orderBy(lot, "id"))
+    return (
+        placed.withColumn("piece", piece)
+        .withColumn("task", constants(task_of, "int")[F.col("piece")])
+        .repartitionById(tasks, "task")
+        .withColumn("position", constants(start_of)[F.col("piece")] + in_piece - 1)
+    )
+
+
+def _weigh(rows: DataFrame, part: Column, parts: int, text: Column) -> tuple[list[int], list[int]]:
+    """The bytes and the records in each of so many numbered ``parts``, such as the slots."""
+    sizes, counts = [0] * parts, [0] * parts
+    by_part = rows.groupBy(part.alias("part")).agg(F.sum(record_size(text)), F.count("*"))
+    for number, size, count in by_part.collect():
+        sizes[number], counts[number] = size, count
     return sizes, counts
 
 
