@@ -50,6 +50,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, *, positions: bool = False) ->
     wordless texts are never drawn, and each copy of a repeated row queues by itself. The same
     rows and seed give the same mix, however they are partitioned: tied finish times go by the
     shuffle. Null ids count like others, all columns stay, and an empty table gives an empty mix.
+    Rows that agree in id, source and text are copies, and one of them stands for all.
     """
     drawn = _schedule(docs, recipe).where("drawn").select("key", "epoch", "words_before")
     mixed = fetch(docs, recipe.key(), drawn).orderBy("words_before")
