@@ -9,5 +9,7 @@ from importlib.resources import files
 def statement_for(query: Callable) -> str | None:
     """The DuckDB SQL in the folder ``sql`` beside ``query``; None if SQL can't state its result."""
     package, _, _ = query.__module__.rpartition(".")
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text() if statement.is_file() else None
