@@ -5,7 +5,8 @@ are mixed to their weights and the result is encoded. Each stage takes a session
 the stage before it kept, and the corpus folder (see ``tillroll.llm.corpus``).
 
 Every stage reads whole texts of any length, keeps columns that it doesn't know whatever they are
-called, and turns an empty table into an empty table.
+called, and turns an empty table into an empty table. Each sizes the session's buffers for whole
+texts (see ``tillroll.llm.buffers``), so it can also run by itself; ``run`` sets them back.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
 from tillroll.llm.bpe import encode_and_decode
+from tillroll.llm.buffers import size_buffers_for_texts, text_buffers
 from tillroll.llm.columns import text_of
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.secret_scan import redact_secrets
@@ -33,6 +35,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Only the whole text decides, so copies share their fate. Null and empty texts stay.
     """
+    size_buffers_for_texts(spark)
     return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
@@ -41,11 +44,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows become one, and so do all null, empty and wordless texts. Null ids come last.
     """
+    size_buffers_for_texts(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and correct ``n_chars``. All rows stay; those without any are unchanged."""
+    size_buffers_for_texts(spark)
     return redact_secrets(docs, corpus.OWNERSHIP, length_column="n_chars")
 
 
@@ -54,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Repeats keep their id. Null is a source like any other; texts without words are never drawn.
     """
+    size_buffers_for_texts(spark)
     return mix_sources(docs, corpus.standard_recipe(docs))
 
 
@@ -63,6 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, repeats too. Null and empty texts have no tokens. Columns named like the
     results, or ``decoded``, are replaced.
     """
+    size_buffers_for_texts(spark)
     encoded = encode_and_decode(docs, corpus.standard_vocabulary())
     added = {
         "n_tokens": F.size("token_ids").cast("bigint"),
@@ -88,7 +95,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = corpus.read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    with temporary_tables(spark) as write_and_reread:
+    with text_buffers(spark), temporary_tables(spark) as write_and_reread:
         for _, stage in earlier:
             docs = write_and_reread(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import assert_keeps_extra_columns, load, odd_documents
-from tillroll.llm import bpe, corpus
+from tests.llm.samples import assert_keeps_extra_columns, load, odd_documents, prose, texts
+from tillroll.llm import batches, bpe, corpus
 
 
 def test_the_stages_in_turn(spark, medium_data, monkeypatch):
@@ -53,3 +53,41 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_data, stage):
     assert_keeps_extra_columns(result)
     assert not result.isEmpty() and nothing.collect() == []
     assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes
+
+
+@pytest.mark.parametrize("name", ["toxicity", "simhash_near_dedup", "secret_scan", "bpe_encoding"])
+def test_a_run_of_long_texts_passes_a_worker_with_little_room(spark, small_data, monkeypatch, name):
+    cut = batches.block_slices
+
+    def cut_if_it_fits(batch):
+        if batch.nbytes > 6 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes:,} bytes")
+        return cut(batch)
+
+    monkeypatch.setattr(batches, "block_slices", cut_if_it_fits)
+    session = spark.newSession()
+    # Made-up texts of about 100 KB each.
+    docs = texts(session, (f"{prose(key, 200)} " * 100 for key in range(80))).coalesce(1)
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, str(small_data))
+    if name == "bpe_encoding":
+        assert result.where("lossless").count() == 80
+    else:
+        assert sorted(result.collect()) == sorted(docs.collect())
+
+
+def test_a_run_keeps_the_callers_buffer_sizes_and_sets_its_own_back(spark, small_data, monkeypatch):
+    session, during = spark.newSession(), {}
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    before = session.conf.getAll
+
+    def stage(session, docs, folder):
+        during.update(session.conf.getAll)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+    corpus_pipeline.run(session, str(small_data))
+    assert dict(during.items() - before.items()) == {
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+        "parquet.hadoop.vectored.io.enabled": "false",
+    }
+    assert session.conf.getAll == before
